@@ -1,7 +1,7 @@
-"""Strict JSON on top of Spark's VARIANT type.
+"""Strict JSON from Spark's two parsers.
 
-`from_json` cannot tell a missing key from a null or from a value of the wrong type, and a
-validator needs exactly those distinctions. A variant keeps them.
+`from_json` reads values quickly, but it ignores trailing text and cannot tell a missing key from
+a null. A variant keeps the document's whole structure, at a few times the cost.
 """
 
 from __future__ import annotations
@@ -9,12 +9,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Escaped, because a pattern ends up in generated code, where a lone brace breaks `explain`.
+CLOSING_BRACE = r"\x7d"
+
 
 def utf8_text(payload: Column) -> Column:
     """Bytes as text; null unless they are well-formed UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def parse_fields(payload: Column, schema: str) -> Column:
+    """Top-level values as a struct.
+
+    A double is null unless it was a JSON number; a string takes any value, as its JSON text.
+    """
+    return F.from_json(utf8_text(payload), schema, STRICT_SYNTAX)
+
+
+def has_room_only_for(payload: Column, members: int) -> Column:
+    """True if the text has too few commas for more `members` and ends at its first closing brace.
+
+    Once that many values have been read from it, it can hold no further key and no trailing text.
+    """
+    member = f"[^,{CLOSING_BRACE}]*+"
+    pattern = rf"^{','.join([member] * members)}{CLOSING_BRACE}[ \t\r\n]*\z"
+    return payload.cast("string").rlike(pattern)
+
+
 def parse_sealed(payload: Column) -> Column:
     """Parse `payload` as the first element of a JSON array that ends with its own digest.
 
@@ -32,16 +55,11 @@ def unseal(sealed: Column, payload: Column, target_type: str) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", target_type))
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's type without parameters: STRING, VOID for JSON null, DECIMAL, ARRAY and so on."""
-    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-
-
-def json_number(value: Column) -> Column:
-    """A JSON number as a double. Text and booleans, which a cast would convert, give null."""
-    return F.when(json_kind(value).isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def is_json_value(value: Column) -> Column:
+    """True for a variant that holds anything but JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def json_string(value: Column) -> Column:
-    """A JSON string as text; null for every other kind of value."""
+    """A variant that holds a JSON string, as text; null for every other kind of value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

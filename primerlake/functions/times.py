@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # YYYY-MM-DDThh:mm:ss, an optional fraction, then Z or ±hh:mm.
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 
+ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def as_utc(moment: datetime | None = None) -> datetime:
     """`moment`, or now, as a naive UTC time. A naive argument is taken to be UTC already."""
@@ -26,6 +28,11 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned TIMESTAMP as the lake stores it. A cast would give the session's wall clock."""
+    return utc_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr(ONE_MICROSECOND)
+
+
 def day_of(timestamp: str) -> Column:
     """The UTC day of a stored instant."""
     return F.col(timestamp).cast("date")
@@ -39,9 +46,8 @@ def parse_instant(text: Column) -> Column:
     """
     zoned = F.replace(text, F.lit("Z"), F.lit("+00:00"))
     wall_clock = F.left(zoned, F.length(zoned) - 6).try_cast("timestamp_ntz")
-    minutes = F.substring(zoned, -5, 2).try_cast("int") * 60 + F.substring(zoned, -2, 2).try_cast(
-        "int"
-    )
+    hours = F.substring(zoned, -5, 2).try_cast("int")
+    minutes = hours * 60 + F.substring(zoned, -2, 2).try_cast("int")
     offset = F.when(F.substring(zoned, -6, 1) == "-", -minutes).otherwise(minutes)
     return F.when(text.rlike(ISO_INSTANT), wall_clock - F.make_dt_interval(mins=offset))
 

@@ -80,8 +80,9 @@ def _standardised(points: DataFrame) -> DataFrame:
 
 
 def _cluster(scaled: DataFrame, count: int, seed: int) -> _Clustering:
-    model = KMeans(k=count, seed=seed, initSteps=4, maxIter=100, tol=5e-3, predictionCol="cluster")
-    fitted = model.fit(scaled)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=count, seed=seed, solver="row", initSteps=4, maxIter=100, tol=5e-3)
+    fitted = learner.setPredictionCol("cluster").fit(scaled)
     members = fitted.transform(scaled)
     means = [F.avg(name).alias(name) for name in MEASURES]
     clusters = members.groupBy("cluster").agg(F.count("*"), *means).collect()

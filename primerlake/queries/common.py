@@ -31,7 +31,7 @@ def union_sql(selects: Iterable[str]) -> str:
 
 def number_sql(column: str) -> str:
     """A floating-point column with NaN read as null."""
-    return f"nullif({column}, 'NaN'::DOUBLE)"
+    return f"if(isnan({column}), NULL, {column})"
 
 
 def rate_sql(literate: str) -> str:

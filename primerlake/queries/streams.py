@@ -24,11 +24,11 @@ from primerlake.sources.lake import Lake
 from primerlake.streaming import dead_letters
 from primerlake.streaming.alerts import raise_early_warnings
 from primerlake.streaming.consumer import Consumer, first_arrivals
-from primerlake.streaming.contract import STUDENT_RESULT, validate
+from primerlake.streaming.contract import STUDENT_RESULT
 from primerlake.streaming.event_log import import_events
 from primerlake.streaming.live_estimates import follow_municipalities, follow_states
 from primerlake.streaming.monitors import daily_rates, keep_current, lag_by_run
-from primerlake.streaming.publisher import publish_year
+from primerlake.streaming.publisher import decode_messages, publish_year
 
 
 def _consumer_of_existing_log(spark: SparkSession, data_dir: str) -> Consumer:
@@ -73,11 +73,11 @@ GROUP BY publish_day"""
 
 
 def event_backfill_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish last year's scored students as messages; return them as the consumer reads them."""
+    """Publish last year's scored students as messages and return them read back and decoded."""
     sink = scratch_path(spark, "messages")
     publish_year(read_table(spark, data_dir, STUDENTS), RESULT_YEAR, sink, RUN_TIME)
     identity, *others = STUDENT_RESULT.names
-    return validate(spark.read.parquet(sink)).select(identity, "ordering_key", *others)
+    return decode_messages(spark.read.parquet(sink)).select(identity, "ordering_key", *others)
 
 
 def event_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ from primerlake.domain import (
     PUBLIC_TOTAL,
     STUDENTS,
 )
-from primerlake.functions.measures import is_set, percentage, total, totals
+from primerlake.functions.measures import is_set, percentage, totals
 from primerlake.operators.checks import Expectation, expectation_report
 from primerlake.operators.codes import Codebook
 from primerlake.operators.profiling import group_counts
 from primerlake.operators.reshape import nans_as_nulls, stack, union_all
 from primerlake.plans.networks import DICTIONARY_TABLE, with_network_name
 from primerlake.plans.students import flag_presence
+from primerlake.session import small_frame
 
 LEVEL_PREFIX = "proporcao_aluno_nivel_"
 
@@ -87,18 +88,26 @@ def presence_against_score(raw: DataFrame) -> DataFrame:
 
 def anomaly_profile(raw: DataFrame, networks: Codebook, anomaly: Column | str) -> DataFrame:
     """The students that meet `anomaly`: in total, by year and network, and by outcome."""
-    breakdowns = {"total": [], "year_network": ["ano", "rede_nome"], "outcome": ["alfabetizado"]}
     keys = ["ano", "rede_nome", "alfabetizado"]
     found = with_network_name(flag_presence(raw), networks).where(anomaly)
-    cells = group_counts(found, *keys, "id_municipio")
-    measures = [
-        total("row_count").alias("row_count"),
-        F.count_distinct("id_municipio").alias("municipalities"),
-    ]
-    groups = {name: cells.groupBy(*by).agg(*measures) for name, by in breakdowns.items()}
+    # Grouping sets give no total for no rows, so one row that counts for nothing is always there.
+    nobody = small_frame(raw.sparkSession, [(0,)], "row_count bigint")
+    breakdown = (
+        F.when(F.grouping("ano") == 0, "year_network")
+        .when(F.grouping("alfabetizado") == 0, "outcome")
+        .otherwise("total")
+    )
     share = percentage("row_count", raw.agg(F.count("*")).scalar()).alias("share_pct")
-    return stack("breakdown", groups).select(
-        "breakdown", *keys, "row_count", share, "municipalities"
+    return (
+        union_all([found.withColumn("row_count", F.lit(1)), nobody])
+        .groupingSets([[], ["ano", "rede_nome"], ["alfabetizado"]], *keys)
+        .agg(
+            breakdown.alias("breakdown"),
+            *totals(["row_count"]),
+            F.count_distinct("id_municipio").alias("municipalities"),
+        )
+        .where("row_count > 0 OR breakdown = 'total'")
+        .select("breakdown", *keys, "row_count", share, "municipalities")
     )
 
 

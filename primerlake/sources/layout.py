@@ -22,7 +22,7 @@ SILVER = Area("silver", PROCESSING_DAY, "the Silver build (`silver`)")
 GOLD = Area("gold", PROCESSING_DAY, "the Gold build (`gold`)")
 QUARANTINE = Area("quarentena", PROCESSING_DAY, "the Silver build (`silver`)")
 CONTROL = Area("controle", PROCESSING_DAY, "the stream ingest (`consume`)")
-AREAS = (BRONZE, SILVER, GOLD, QUARANTINE, CONTROL)
+AREAS = {area.name: area for area in (BRONZE, SILVER, GOLD, QUARANTINE, CONTROL)}
 
 
 def plain_name(name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.functions.json_values import (
-    json_kind,
-    json_number,
+    has_room_only_for,
+    is_json_value,
     json_string,
+    parse_fields,
     parse_sealed,
     unseal,
 )
@@ -38,12 +40,14 @@ class Kind(Enum):
     TEXT = "anything; what is not a string is kept as its JSON text"
 
 
-SQL_TYPES = {
+STORED_TYPES = {
     Kind.VERSION: "bigint",
     Kind.NUMBER: "double",
     Kind.IDENTITY: "string",
     Kind.TEXT: "string",
 }
+# Version 1.0 is version 1, and only a variant shows whether an id really was a string.
+PARSED_TYPES = {**STORED_TYPES, Kind.VERSION: "double", Kind.IDENTITY: "variant"}
 
 
 class Field(NamedTuple):
@@ -53,6 +57,10 @@ class Field(NamedTuple):
     kind: Kind = Kind.TEXT
     reason: str | None = None
 
+    @property
+    def fault(self) -> str:
+        return self.reason or f"{self.name} invalido"
+
 
 @dataclass(frozen=True)
 class EventContract:
@@ -77,9 +85,8 @@ class EventContract:
     def identity(self) -> str:
         return self.of_kind(Kind.IDENTITY)[0].name
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{field.name} {SQL_TYPES[field.kind]}" for field in self.fields)
+    def schema(self, types: Mapping[Kind, str] = STORED_TYPES) -> str:
+        return ", ".join(f"`{field.name}` {types[field.kind]}" for field in self.fields)
 
 
 # Version 1 of the student result event, with the `motivo` stored for each kind of bad value.
@@ -103,53 +110,58 @@ def validate(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> D
 
     Adds the contract's fields, null where unreadable; `motivo`, the first fault, null for a
     valid message; `missing_keys` and `bad_version`, which detail those two faults; and
-    `has_extra_keys`. Every payload is parsed once.
+    `has_extra_keys`.
     """
-    payload = F.col("payload")
-    parsed = with_columns_once(messages, {"_sealed": parse_sealed(payload)})
-    members = unseal(F.col("_sealed"), payload, "map<string,variant>")
-    opened = parsed.withColumn("_members", members)
-    values = {field.name: _read_field(field, contract.version) for field in contract.fields}
-    read = with_columns_once(opened, {**values, "_keys": F.map_keys("_members")})
+    payload, motivo = F.col("payload"), F.col("motivo")
+    is_object = F.expr("_unusual IS NULL OR _keys IS NOT NULL")
+    is_other_json = is_json_value(unseal(F.col("_unusual.sealed"), payload, "variant"))
+    absent = F.array_except(F.lit(sorted(contract.names)), "_keys")
+    values = {f.name: F.when(is_object, _value(f, contract.version)) for f in contract.fields}
+
+    fault = F.when(~is_object, F.when(is_other_json, NOT_AN_OBJECT).otherwise(NOT_JSON))
+    fault = fault.when(F.array_size(absent) > 0, MISSING_KEYS)
+    for kind in (Kind.VERSION, Kind.NUMBER, Kind.IDENTITY):
+        for field in contract.of_kind(kind):
+            fault = fault.when(F.col(field.name).isNull(), field.fault)
 
     version = contract.of_kind(Kind.VERSION)[0]
-    absent = [F.when(~F.array_contains("_keys", name), name) for name in sorted(contract.names)]
-    shown_version = F.to_json(F.try_variant_get("_sealed", f"$[0].{version.name}", "variant"))
-    motivo = F.col("motivo")
-    return read.withColumn("motivo", _first_fault(contract, F.coalesce(*absent))).select(
+    version_as_sent = F.to_json(parse_fields(payload, f"`{version.name}` variant")[version.name])
+    judged = _parse(messages, contract).withColumns(values).withColumn("motivo", fault)
+    return judged.select(
         *messages.columns,
         *contract.names,
         motivo,
-        F.when(motivo == MISSING_KEYS, F.concat_ws(",", *absent)).alias("missing_keys"),
-        F.when(motivo == _reason(version), shown_version).alias("bad_version"),
-        (F.array_size("_keys") > len(contract.fields)).alias("has_extra_keys"),
+        F.when(motivo == MISSING_KEYS, F.array_join(absent, ",")).alias("missing_keys"),
+        F.when(motivo == version.fault, version_as_sent).alias("bad_version"),
+        F.expr(f"(array_size(_keys) > {len(contract.fields)}) IS TRUE").alias("has_extra_keys"),
     )
 
 
-def _read_field(field: Field, version: int) -> Column:
-    """The field's value in its SQL type; null if it is absent or not of the field's kind."""
-    value = F.col("_members")[field.name]
-    if field.kind is Kind.VERSION:
-        return F.when(json_number(value) == version, F.lit(version).cast("bigint"))
-    if field.kind is Kind.NUMBER:
-        return json_number(value)
-    if field.kind is Kind.IDENTITY:
-        return json_string(value)
-    # A variant would print 3.0 as 3, which is another code, so go back to the text for those.
-    as_written = F.get_json_object(F.col("payload").cast("string"), f"$.{field.name}")
-    return F.coalesce(json_string(value), F.when(json_kind(value) != "VOID", as_written))
+def _parse(messages: DataFrame, contract: EventContract) -> DataFrame:
+    """Add `_fields` and `_identity`; for `_unusual` payloads that are objects, also their `_keys`.
 
+    Nearly all payloads hold the contract's values and nothing else, which one quick parse proves.
+    Only the rest is parsed a second time, for its exact syntax and keys.
+    """
+    payload = F.col("payload")
+    fields = parse_fields(payload, contract.schema(PARSED_TYPES))
+    parsed = with_columns_once(messages, {"_fields": fields})
 
-def _first_fault(contract: EventContract, first_absent_key: Column) -> Column:
-    document = unseal(F.col("_sealed"), F.col("payload"), "variant")
-    no_object = F.when(json_kind(document) != "VOID", NOT_AN_OBJECT).otherwise(NOT_JSON)
-    fault = F.when(F.col("_keys").isNull(), no_object)
-    fault = fault.when(first_absent_key.isNotNull(), MISSING_KEYS)
-    for kind in (Kind.VERSION, Kind.NUMBER, Kind.IDENTITY):
-        for field in contract.of_kind(kind):
-            fault = fault.when(F.col(field.name).isNull(), _reason(field))
-    return fault
+    filled = F.expr(" AND ".join(f"_fields.`{name}` IS NOT NULL" for name in contract.names))
+    usual = filled & has_room_only_for(payload, len(contract.fields))
+    unusual = F.when(~usual, F.struct(parse_sealed(payload).alias("sealed")))
+    parsed = with_columns_once(parsed, {"_unusual": unusual})
 
+    keys = F.map_keys(unseal(F.col("_unusual.sealed"), payload, "map<string,variant>"))
+    identity = json_string(F.col("_fields")[contract.identity])
+    return with_columns_once(parsed, {"_keys": keys, "_identity": identity})
 
-def _reason(field: Field) -> str:
-    return field.reason or f"{field.name} invalido"
+
+def _value(field: Field, version: int) -> Column:
+    """The field's value in its stored type; null if it is absent or not of the field's kind."""
+    if field.kind is Kind.IDENTITY:
+        return F.col("_identity")
+    value = F.col(f"_fields.`{field.name}`")
+    if field.kind is Kind.VERSION:
+        return F.when(value == version, F.lit(version).cast("bigint"))
+    return value

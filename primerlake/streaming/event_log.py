@@ -19,7 +19,7 @@ PAYLOAD = "_payload"
 def event_log(lake: Lake, contract: EventContract = STUDENT_RESULT) -> BatchLog:
     """The contract's fields and lineage. `_payload` is kept only where it has further keys."""
     schema = (
-        f"{contract.schema}, {PROCESSED_AT} timestamp_ntz, {SOURCE} string, "
+        f"{contract.schema()}, {PROCESSED_AT} timestamp_ntz, {SOURCE} string, "
         f"{PUBLISHED_AT} timestamp_ntz, {PAYLOAD} string"
     )
     return lake.log(BRONZE, EVENTS, schema, producer=CONTROL.producer)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from primerlake.functions.json_values import parse_fields
 from primerlake.functions.text import uuid_from_digest
 from primerlake.functions.times import as_utc, utc_literal
 from primerlake.operators.copies import number_copies
+from primerlake.operators.reshape import with_columns_once
 from primerlake.operators.sampling import sample_exact
 from primerlake.plans.students import scored_students
-from primerlake.sources.tables import Source
-from primerlake.streaming.contract import MESSAGE_SCHEMA, STUDENT_RESULT
+from primerlake.streaming.contract import STUDENT_RESULT
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +50,12 @@ def encode_messages(students: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """The key and the event of messages known to be well-formed; others need `validate`."""
+    event = parse_fields(F.col("payload"), STUDENT_RESULT.schema())
+    return with_columns_once(messages, {"event": event}).select("ordering_key", "event.*")
+
+
 def publish_year(
     students: DataFrame,
     year: int,
@@ -69,11 +76,3 @@ def publish_year(
     messages.observe(sent, F.count("*").alias("messages")).write.mode("append").parquet(sink)
     logger.info("Published %d messages of %d to %s", sent.get["messages"], year, sink)
     return sent.get["messages"]
-
-
-def message_stream(
-    spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The messages that land in `folder`, as a stream that takes files oldest first."""
-    options = {"maxBytesPerTrigger": str(max_bytes_per_batch)} if max_bytes_per_batch else {}
-    return Source(str(folder), options=options).stream(spark, MESSAGE_SCHEMA)

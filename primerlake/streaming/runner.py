@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_starting = Lock()
+
 
 def drain(
     stream: DataFrame,
@@ -43,7 +46,7 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(handle_batch)
     )
-    with _shuffle_partitions(stream.sparkSession, state_partitions):
+    with _starting, _shuffle_partitions(stream.sparkSession, state_partitions):
         query = writer.start()
     query_id.set_result(str(query.id))
     try:
