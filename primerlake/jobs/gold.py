@@ -19,12 +19,13 @@ from primerlake.domain import (
 from primerlake.functions.times import as_utc
 from primerlake.jobs.reporting import StageReport, stage
 from primerlake.jobs.silver import estimate_table, stamped, target_table
-from primerlake.operators.checks import require_conserved, require_many_to_one, require_unique
+from primerlake.operators.checks import require_conserved, require_many_to_one
+from primerlake.operators.reshape import union_all
 from primerlake.plans.indicator import build_indicator
 from primerlake.plans.networks import public_totals
 from primerlake.plans.students import municipal_measures
 from primerlake.plans.targets import current_targets
-from primerlake.session import in_parallel
+from primerlake.session import in_parallel, materialize
 from primerlake.sources.catalog import publish
 from primerlake.sources.lake import Lake
 from primerlake.sources.snapshots import commit, read_newest
@@ -50,43 +51,36 @@ def build_gold(
 ) -> StageReport:
     """Write the indicator for the UTC day of `run_time`, with the estimates of `year`.
 
-    The SQL table is moved last, so a build that fails anywhere publishes nothing.
+    On a same-day rerun the SQL table already points at the day's folder, so the series is
+    computed and checked in full before anything is written there. The table is moved last.
     """
     run_time, table = as_utc(run_time), lake.gold(INDICATOR)
     with stage("gold") as report:
         inputs = [RESULTS, STUDENTS, estimate_table(year), target_table("municipio")]
-        results, students, estimates, targets = read_newest([lake.silver(n) for n in inputs])
-        point_count = _check_points(results, estimates, targets)
-
+        indicator = _checked_indicator(*read_newest([lake.silver(name) for name in inputs]))
         composition = Observation()
-        indicator = build_indicator(results, municipal_measures(students), estimates, targets)
         indicator = indicator.observe(
             composition,
             *[F.count_if(F.col("origem") == name).alias(name) for name in (OFFICIAL, ESTIMATED)],
             F.count("meta_taxa").alias("with_target"),
         )
         report.receipts = [table.stage(stamped(indicator, run_time), run_time.date())]
-        report.figures.update(composition.get)
-        require_conserved("The series", point_count, report.written_rows)
         commit(report.receipts)
-        report.figures["published_as"] = publish(lake, table, database)
+        report.figures.update(composition.get, published_as=publish(lake, table, database))
     return report
 
 
-def _check_points(results: DataFrame, estimates: DataFrame, targets: DataFrame) -> int:
-    """Guard the lookups and count the points that the series must have, from keys alone."""
-    official = public_totals(results).select(*POINT_KEY)
-    points = official.unionByName(estimates.select(*POINT_KEY)).distinct()
-    in_force = current_targets(targets)
-    point_count, *_ = in_parallel(
-        results.sparkSession,
-        [
-            points.count,
-            lambda: require_unique(official, POINT_KEY, "The public-network result"),
-            lambda: require_many_to_one(points, in_force, POINT_KEY, "Joining the targets"),
-        ],
-    )
-    return point_count
+def _checked_indicator(
+    results: DataFrame, students: DataFrame, estimates: DataFrame, targets: DataFrame
+) -> DataFrame:
+    """The indicator, known to have exactly one row for each point that Silver has."""
+    keys = [rows.select(*POINT_KEY) for rows in (public_totals(results), estimates)]
+    points = union_all(keys).distinct()
+    require_many_to_one(points, current_targets(targets), POINT_KEY, "Joining the targets")
+    plan = build_indicator(results, municipal_measures(students), estimates, targets)
+    indicator, expected = in_parallel(plan.sparkSession, [lambda: materialize(plan), points.count])
+    require_conserved("The series", expected, indicator.count())
+    return indicator
 
 
 def ask_furthest_below_target(

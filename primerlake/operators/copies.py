@@ -1,4 +1,4 @@
-"""Repeated rows and repeated keys: keeping the first, dropping the known, telling copies apart."""
+"""Repeated rows and repeated keys: finding them, keeping the first, telling copies apart."""
 
 from __future__ import annotations
 
@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primerlake.operators.checks import repeated_keys
+from primerlake.session import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a broadcast hash table needs for each key, on top of any text in it.
+BYTES_PER_HASH_ENTRY = 64
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -25,31 +32,44 @@ def keep_first(
     return grouped.select(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
 
 
-def drop_known(rows: DataFrame, known: DataFrame, key: str, key_bytes: int) -> DataFrame:
-    """The rows whose key is not in `known`, which may be far larger than `rows`.
+def matching(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """A cheap first cut of a large table: at least the rows that match one of `keys`.
 
-    `key_bytes` is the measured size of the keys of `rows`. If they are small enough they are
-    broadcast to pick their matches out of `known`, which is then scanned but never shuffled.
-    Otherwise both sides are shuffled on the key.
+    `key_bytes` is the measured size of `keys`. Within the broadcast limit they filter `rows`
+    during the scan, so that whatever comes next shuffles the matches alone. Beyond it, filtering
+    would itself need a shuffle of everything, and `rows` is returned as it is.
     """
-    matches = known.select(key)
-    if key_bytes <= MAX_BROADCAST_BYTES:
-        matches = matches.join(F.broadcast(rows.select(key)), key, "left_semi")
-    return rows.join(matches, key, "left_anti")
+    if key_bytes > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def repeat_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose `keys` occur more than once, found by shuffling 8 bytes a row."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeats = materialize(repeated_keys(hashed, ["_hash"]).select("_hash"))
+    return matching(hashed, repeats, repeats.count() * BYTES_PER_HASH_ENTRY).drop("_hash")
 
 
 def number_copies(rows: DataFrame, number: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Sort `rows` by all their columns and number the copies of each distinct row from 1.
 
-    Copies are counted and then written out again in chunks. The sort spreads the chunks of a
-    much-repeated row over many tasks, where a window would send them all to one.
+    A window would send all copies of a row to one task. Here they are counted instead and then
+    written out again, those of a much-repeated row in chunks that are dealt out over the cluster.
     """
-    columns = rows.columns
-    chunks = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
+    spark, columns = rows.sparkSession, rows.columns
+    # Copies compress to almost nothing, so partitions sized by bytes would bunch them up again.
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    counts = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    few = counts.where(F.col("_copies") <= chunk).withColumn("_from", F.lit(1))
+    many = (
+        counts.where(F.col("_copies") > chunk)
         .withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(chunk))))
-        .orderBy(*columns, "_from")
+        .repartition(tasks)
     )
-    last = F.least(F.col("_from") + (chunk - 1), F.col("_copies"))
-    return chunks.select(*columns, F.explode(F.sequence("_from", last)).alias(number))
+    numbers = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), F.col("_copies")))
+    numbered = few.unionByName(many).select(*columns, F.explode(numbers).alias(number))
+    order = numbered.columns
+    return numbered.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from primerlake.functions.measures import total
 from primerlake.functions.text import csv_width
-from primerlake.operators.reshape import float_columns, nans_as_nulls, stack
+from primerlake.operators.reshape import float_columns, nans_as_nulls, stack, with_columns_once
 from primerlake.session import small_frame
 
 DESCRIPTION_LENGTH = 90
@@ -102,12 +102,14 @@ def approx_distinct(rows: DataFrame, keys: Sequence[str], counted: Mapping[str,
 
     Values are hashed first because the sketch would skip the empty string.
     """
-    estimates = []
-    for label, column in counted.items():
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        sketch = F.hll_sketch_agg(hashed, HLL_PRECISION)
-        estimates.append(F.hll_sketch_estimate(sketch).alias(label))
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *estimates)
+    hashes = {
+        label: F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        for label, column in counted.items()
+    }
+    sketches = {label: F.hll_sketch_agg(label, HLL_PRECISION) for label in counted}
+    estimates = [F.hll_sketch_estimate(sketch).alias(label) for label, sketch in sketches.items()]
+    groups = with_columns_once(rows, hashes).groupBy(*keys)
+    return groups.agg(F.count("*").alias("row_count"), *estimates)
 
 
 def compression_ratio(rows: DataFrame, stored_bytes: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row-wise clean-up and the stacking of tables. Nothing here shuffles."""
+"""Row-wise work, and the stacking of tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from primerlake.errors import CheckFailed
 
+MAX_SPREAD = 8
+
 
 def float_columns(rows: DataFrame) -> list[str]:
     """Names of the floating-point columns."""
@@ -57,3 +59,13 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Split a freshly read table further, ahead of costly row-wise work, if most cores would idle.
+
+    A large input already has a partition for every core and is returned as it is.
+    """
+    partitions = max(rows.rdd.getNumPartitions(), 1)
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, partitions * MAX_SPREAD)
+    return rows.repartition(wanted) if wanted > 2 * partitions else rows

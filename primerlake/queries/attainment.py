@@ -28,8 +28,18 @@ def furthest_from_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten municipalities that were furthest below their target last year."""
     names = (RESULTS, MUNICIPAL_TARGETS, DIRECTORY, STUDENTS, DICTIONARY)
     data = Curated.from_folder(spark, data_dir, *names)
-    points = with_measures(against_targets(data.official, data.targets), data.measures)
-    return attainment.furthest_from_target(with_place(points, data.directory))
+    points = against_targets(data.official, data.targets)
+    named = with_place(points, data.directory, "nome", "sigla_uf")
+    return attainment.furthest_with_measures(named, data.students.approved).select(
+        "rank_no",
+        "id_municipio",
+        "nome",
+        "sigla_uf",
+        "taxa",
+        "meta_taxa",
+        "distancia_meta",
+        "percentual_participacao",
+    )
 
 
 _GAPS = f"""(

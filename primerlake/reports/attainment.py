@@ -11,24 +11,34 @@ from primerlake.domain import MIN_EVENTS, OFFICIAL, RESULT_YEAR
 from primerlake.functions.measures import percentage, reaches
 from primerlake.operators.ranking import top_k
 from primerlake.operators.reshape import nans_as_nulls
+from primerlake.plans.indicator import with_measures
+from primerlake.plans.students import municipal_measures
 from primerlake.plans.targets import long_targets, with_target, with_verdict
+from primerlake.session import small_frame
 
 SOUND_PARTICIPATION = 80.0
 
 
 def furthest_from_target(indicator: DataFrame, year: int = RESULT_YEAR, k: int = 10) -> DataFrame:
-    """The `k` municipalities with the most negative gap to their target in `year`."""
+    """The `k` points of `year` with the most negative gap to their target, in order."""
     candidates = indicator.where((F.col("ano") == year) & F.col("distancia_meta").isNotNull())
-    shown = candidates.select(
-        "id_municipio",
-        "nome",
-        "sigla_uf",
-        "taxa",
-        "meta_taxa",
-        "distancia_meta",
-        "percentual_participacao",
-    )
-    return top_k(shown, k, "distancia_meta", "id_municipio")
+    return top_k(candidates, k, "distancia_meta", "id_municipio")
+
+
+def furthest_with_measures(
+    points: DataFrame, students: DataFrame, year: int = RESULT_YEAR, k: int = 10
+) -> DataFrame:
+    """The same ranking where there is no Gold table yet, with measures from the microdata.
+
+    The ranking does not need the microdata, so it comes first. Its `k` ids then filter the scan
+    of the students, which skips what it can, and no other municipality is ever aggregated.
+    """
+    ranking = furthest_from_target(points, year, k)
+    ranked = ranking.collect()
+    listed = F.col("id_municipio").isin([row.id_municipio for row in ranked])
+    measures = municipal_measures(students.where((F.col("ano") == year) & listed))
+    shortlist = small_frame(points.sparkSession, ranked, ranking.schema)
+    return with_measures(shortlist, measures).orderBy("rank_no").limit(k)
 
 
 def attainment_summary(indicator: DataFrame) -> DataFrame:

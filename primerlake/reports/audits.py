@@ -18,6 +18,7 @@ from primerlake.domain import (
 from primerlake.functions.measures import is_set, percentage, totals
 from primerlake.operators.checks import Expectation, expectation_report
 from primerlake.operators.codes import Codebook
+from primerlake.operators.copies import repeat_suspects
 from primerlake.operators.profiling import group_counts
 from primerlake.operators.reshape import nans_as_nulls, stack, union_all
 from primerlake.plans.networks import DICTIONARY_TABLE, with_network_name
@@ -29,9 +30,10 @@ LEVEL_PREFIX = "proporcao_aluno_nivel_"
 
 def repeated_students(raw: DataFrame) -> DataFrame:
     """Students with several rows in one year, and how many different `versions` those hold."""
-    versions = group_counts(nans_as_nulls(raw), *raw.columns)
+    key = BATCH_SOURCES[STUDENTS]
+    versions = group_counts(nans_as_nulls(repeat_suspects(raw, key)), *raw.columns)
     return (
-        versions.groupBy(*BATCH_SOURCES[STUDENTS])
+        versions.groupBy(*key)
         .agg(
             *totals(["row_count"]),
             F.count("*").alias("versions"),

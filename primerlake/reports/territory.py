@@ -17,8 +17,8 @@ SPREAD = {"min_taxa": 0.0, "p10_taxa": 0.1, "median_taxa": 0.5, "p90_taxa": 0.9,
 RATE_BUCKET_WIDTH = 0.1
 
 SCORE_QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-# A KLL sketch of this size is off by about 0.15% in rank and takes at most some 50 kB.
-SKETCH_SIZE = 2000
+# A KLL sketch of this size is off by about 0.3% in rank and takes at most some 25 kB.
+SKETCH_SIZE = 1000
 
 
 def top_states(state_results: DataFrame, year: int = RESULT_YEAR, k: int = 5) -> DataFrame:
@@ -79,7 +79,7 @@ def score_quantiles(students: DataFrame, directory: DataFrame) -> DataFrame:
     sketches = (
         flag_presence(students)
         .where("presente AND proficiencia IS NOT NULL")
-        .groupBy(*POINT_KEY)
+        .groupBy("id_municipio", "ano")
         .agg(
             F.count("*").alias("scored_rows"),
             F.kll_sketch_agg_double("proficiencia", SKETCH_SIZE).alias("sketch"),

@@ -6,6 +6,7 @@ Nothing here reads data, and nothing here deletes.
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,8 @@ class Files:
     """Listings and marker files for local paths and for hdfs://, gs://, s3a:// and the like."""
 
     def __init__(self, spark: SparkSession):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._to_path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -36,20 +38,21 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match a glob `pattern`, relative to it and sorted."""
+        matches = self._matches(folder, pattern)
+        if not matches:
+            return []
+        # Joined inside the JVM, because each call from Python costs more than listing a file.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(folder, pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def data_bytes(self, path: str) -> int:
         """The size of a file, or of a folder's data files, leaving out markers and checksums."""
         system, location = self._locate(path)
-        size = 0
-        for status in system.listStatus(location):
-            child = status.getPath().toString()
-            name = child.rpartition("/")[2]
-            if "=" in name or not name.startswith(("_", ".")):
-                size += status.getLen() if status.isFile() else self.data_bytes(child)
-        return size
+        hidden = [status.getPath() for status in self._matches(path, "[_.]*")]
+        sizes = [system.getContentSummary(part).getLength() for part in [location, *hidden]]
+        return sizes[0] - sum(sizes[1:])
 
     def touch(self, path: str) -> None:
         """Create an empty marker file, and its folder if need be."""

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from primerlake.domain import MESSAGES, PROCESSED_AT, SOURCE
 from primerlake.functions.measures import total, totals
 from primerlake.functions.times import as_utc, day_of, utc_literal
-from primerlake.operators.copies import drop_known, keep_first
-from primerlake.session import in_parallel, small_frame
+from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first, matching
+from primerlake.operators.reshape import spread
+from primerlake.session import in_parallel, session_settings, small_frame
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL
 from primerlake.sources.logs import Batch
@@ -43,8 +44,8 @@ logger = logging.getLogger(__name__)
 COUNTERS = ("lidos", "validos", "duplicados", "malformados")
 METRICS_SCHEMA = "publish_day date, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
-# What a hash table needs for each id beyond the id's own bytes.
-BYTES_PER_HASH_ENTRY = 64
+# A batch is cached only while it is being written; compressing it costs half as much as parsing.
+SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": False}
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ class Consumer:
 
     def consume_batch(self, messages: DataFrame, key: str, run_time: datetime) -> Counter[str]:
         """Take one batch. Calling this again with the same `key` completes what is left of it."""
-        validated = self._validate(messages).persist()
+        with session_settings(messages.sparkSession, SHORT_LIVED_CACHE):
+            validated = self._validate(spread(messages)).persist()
         try:
             days = self._tally(validated).collect()
             id_bytes = sum(day.id_bytes for day in days)
@@ -151,8 +153,9 @@ class Consumer:
     def _log_new(self, validated: DataFrame, id_bytes: int, key: str, run_time: datetime) -> Batch:
         identity, fields = self.contract.identity, self.contract.names
         valid = validated.where("motivo IS NULL").select(*fields, *ARRIVAL_ORDER, "payload")
-        logged = self.events.read_batches(self.events.batches())
-        new = drop_known(keep_first(valid, [identity], ARRIVAL_ORDER), logged, identity, id_bytes)
+        logged = self.events.read_batches(self.events.batches()).select(identity)
+        known = matching(logged, valid.select(identity), id_bytes)
+        new = keep_first(valid, [identity], ARRIVAL_ORDER).join(known, identity, "left_anti")
         stamped = new.select(
             *fields,
             utc_literal(run_time).alias(PROCESSED_AT),
@@ -174,7 +177,7 @@ def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT
     `copies` counts the event's valid messages; `conflicting` says whether their numbers differ.
     """
     numbers = [field.name for field in contract.of_kind(Kind.NUMBER)]
-    valid = validate(messages, contract).where("motivo IS NULL")
+    valid = validate(spread(messages), contract).where("motivo IS NULL")
     conflicting: Column = F.lit(False)
     for name in numbers:
         conflicting |= F.min(name) != F.max(name)

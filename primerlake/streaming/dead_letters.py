@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from primerlake.domain import PROCESSED_AT
 from primerlake.functions.text import readable_start
 from primerlake.functions.times import as_utc, utc_literal
-from primerlake.operators.reshape import union_all
+from primerlake.operators.reshape import spread, union_all
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL, QUARANTINE
 from primerlake.sources.logs import Batch, BatchLog
@@ -74,7 +74,7 @@ def recovery_report(
     the place of a join, so the payloads are parsed once and a much-resent id causes no skew.
     """
     identity = contract.identity
-    sent = validate(messages, contract).where(F.col(identity).isNotNull())
+    sent = validate(spread(messages), contract).where(F.col(identity).isNotNull())
     rejected_at = F.when(F.col("motivo").isNotNull(), F.col("publish_time")).alias("rejected_at")
     return (
         union_all([sent.select(identity, rejected_at), events.select(identity)])

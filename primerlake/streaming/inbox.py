@@ -17,7 +17,10 @@ def folder_stream(
     spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The messages that land in `folder` as Parquet files, taken oldest file first."""
-    options = {"maxBytesPerTrigger": str(max_bytes_per_batch)} if max_bytes_per_batch else {}
+    # By default Spark silently skips a file that is dated a week before the newest it has seen.
+    options = {"maxFileAge": "36500d"}
+    if max_bytes_per_batch:
+        options["maxBytesPerTrigger"] = str(max_bytes_per_batch)
     return Source(str(folder), options=options).stream(spark, MESSAGE_SCHEMA)
 
 

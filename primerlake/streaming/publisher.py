@@ -12,7 +12,7 @@ from primerlake.functions.json_values import parse_fields
 from primerlake.functions.text import uuid_from_digest
 from primerlake.functions.times import as_utc, utc_literal
 from primerlake.operators.copies import number_copies
-from primerlake.operators.reshape import with_columns_once
+from primerlake.operators.reshape import spread, with_columns_once
 from primerlake.operators.sampling import sample_exact
 from primerlake.plans.students import scored_students
 from primerlake.streaming.contract import STUDENT_RESULT
@@ -24,13 +24,14 @@ WEIGHT_DECIMALS = 4
 
 
 def encode_messages(students: DataFrame, run_time: datetime) -> DataFrame:
-    """One message per row of `scored_students`, sorted by year and municipality.
+    """One message per row of `scored_students`, sorted by municipality.
 
     Both ids come from a digest of the row and its copy number. Every replay thus sends the same
     ids in the same order, and the consumer drops all but the first as duplicates. The sort is by
     range, so a large municipality spans consecutive files instead of filling one task.
     """
-    numbered = number_copies(students, "copy_no")
+    by_municipality = students.select("id_municipio", *students.drop("id_municipio").columns)
+    numbered = number_copies(by_municipality, "copy_no")
     digested = numbered.withColumn("digest", F.sha2(F.to_json(F.struct("*")), 256))
     event = F.struct(
         uuid_from_digest(F.col("digest")).alias("id_evento"),
@@ -53,7 +54,7 @@ def encode_messages(students: DataFrame, run_time: datetime) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """The key and the event of messages known to be well-formed; others need `validate`."""
     event = parse_fields(F.col("payload"), STUDENT_RESULT.schema())
-    return with_columns_once(messages, {"event": event}).select("ordering_key", "event.*")
+    return with_columns_once(spread(messages), {"event": event}).select("ordering_key", "event.*")
 
 
 def publish_year(

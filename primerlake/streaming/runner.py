@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from primerlake.session import session_settings
 
 _starting = Lock()
 
@@ -46,7 +45,9 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(handle_batch)
     )
-    with _starting, _shuffle_partitions(stream.sparkSession, state_partitions):
+    # A stream copies the session's settings as it starts, so they can be put back right away.
+    own_settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with _starting, session_settings(stream.sparkSession, own_settings):
         query = writer.start()
     query_id.set_result(str(query.id))
     try:
@@ -58,17 +59,3 @@ def drain(
         raise
     finally:
         query.stop()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right away."""
-    if count is None:
-        yield
-        return
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)

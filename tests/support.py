@@ -157,17 +157,3 @@ def dying_before_commit_of(table: str):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Files, "touch", touch_or_die)
         yield
-
-
-@contextmanager
-def settings(spark, **values):
-    """Session settings for a while; `sql_ansi_enabled` stands for `spark.sql.ansi.enabled`."""
-    changed = {"spark." + name.replace("_", "."): value for name, value in values.items()}
-    before = {name: spark.conf.get(name) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

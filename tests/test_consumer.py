@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import astuple
 from datetime import date, datetime, timedelta
 
@@ -115,6 +116,14 @@ def test_a_crash_during_any_write_loses_and_doubles_nothing(lake, inbox, table):
     assert_rows(stored.daily_metrics(), [(SENT.date(), 7, 2, 1, 4)])
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(lake, inbox):
+    send(inbox, [event("a")])
+    consume(lake, inbox)
+    send(inbox, [event("b")])
+    os.utime(inbox / "001.parquet", (1e9, 1e9))
+    assert consume(lake, inbox) == (1, 1, 0, 0)
+
+
 def test_a_second_stream_shares_the_log_but_not_the_progress(spark, lake, inbox, tmp_path):
     send(inbox, [event("a")])
     consume(lake, inbox)

@@ -128,8 +128,10 @@ def test_gold_by_hand_and_its_guards(spark, lake, raw, monkeypatch):
 
     with monkeypatch.context() as patch:
         patch.setattr(gold, "build_indicator", lambda *a, f=gold.build_indicator: f(*a).limit(3))
-        with pytest.raises(StageFailed, match="12 rows went in but 3 came out"):
-            build_gold(lake, NEXT_RUN, database="by_hand")
+        for run_time in (RUN_TIME, NEXT_RUN):
+            with pytest.raises(StageFailed, match="12 rows went in but 3 came out"):
+                build_gold(lake, run_time, database="by_hand")
+    assert published.count() == 12
     targets = lake.silver("metas_municipio")
     targets.write(with_copies(targets.read(), "true"), NEXT_RUN.date())
     with pytest.raises(StageFailed, match="multiplies rows"):

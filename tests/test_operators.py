@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from primerlake import CheckFailed, NotConverged
 from primerlake.operators import checks, profiling
 from primerlake.operators.codes import Codebook
-from primerlake.operators.copies import MAX_BROADCAST_BYTES, drop_known, keep_first, number_copies
+from primerlake.operators.copies import MAX_BROADCAST_BYTES, keep_first, matching, number_copies
 from primerlake.operators.raking import rake
 from primerlake.operators.ranking import exact_quantiles, with_rank
 from primerlake.operators.reshape import unpivot_years
@@ -81,9 +81,10 @@ def test_keep_first_keeps_one_whole_row(spark):
     assert_rows(keep_first(frame, ["key"], ["time", "n"]), rows[2:])
 
 
-@pytest.mark.parametrize("key_bytes", [0, MAX_BROADCAST_BYTES + 1], ids=["broadcast", "shuffled"])
-def test_known_keys_are_dropped_either_way(spark, key_bytes):
-    assert_rows(drop_known(spark.range(4), spark.range(2, 99), "id", key_bytes), [(0,), (1,)])
+def test_keys_are_broadcast_only_within_the_limit(spark):
+    rows, keys = spark.range(9), spark.range(2)
+    assert_rows(matching(rows, keys, MAX_BROADCAST_BYTES), [(0,), (1,)])
+    assert matching(rows, keys, MAX_BROADCAST_BYTES + 1) is rows
 
 
 def test_copies_are_numbered_across_chunks(spark):

@@ -7,12 +7,18 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from primerlake.operators.copies import number_copies
+from primerlake.plans.curated import Curated
+from primerlake.plans.indicator import against_targets
 from primerlake.queries import attainment, estimates, layers, profiling, quality, streams, trends
 from primerlake.queries.index import named_queries
 from primerlake.queries.learning import risk_feature_table
 from primerlake.queries.snapshots import snapshot_revision_diff
-from tests.support import assert_matches_sql, settings
+from primerlake.reports.attainment import furthest_from_target
+from primerlake.session import session_settings
+from tests.support import assert_matches_sql
 
 REPORT_TOPICS = {topic.__name__ for topic in (attainment, estimates, profiling, quality, trends)}
 REPORTS = [
@@ -27,9 +33,12 @@ REPORTS = [
 
 
 @pytest.fixture
-def at_scale(spark):
-    """A session in which no table is small enough to be broadcast."""
-    with settings(spark, sql_autoBroadcastJoinThreshold=-1, sql_maxMetadataStringLength=2000):
+def at_scale(spark, monkeypatch):
+    """A session in which nothing is small enough to be broadcast or to need spreading."""
+    monkeypatch.setattr("primerlake.operators.copies.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("primerlake.operators.reshape.MAX_SPREAD", 1)
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
+    with session_settings(spark, large):
         yield spark
 
 
@@ -51,13 +60,25 @@ def test_reports_stay_in_the_jvm_and_decode_the_microdata_once(at_scale, awkward
     assert len([scan for scan in scans_of(plan, "alunos") if "struct<>" not in scan]) <= 1
 
 
-def test_the_widest_gaps_need_no_global_sort_and_read_one_year(at_scale, awkward_dir):
+def test_ranking_the_gaps_needs_no_global_sort_and_reads_one_year(at_scale, awkward_dir):
+    data = Curated.from_folder(at_scale, awkward_dir, "municipio", "meta_alfabetizacao_municipio")
+    plan = plan_of(furthest_from_target(against_targets(data.official, data.targets)))
+    (results,) = scans_of(plan, "municipio")
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert "EqualTo(rede,5)" in results and "EqualTo(ano,2024)" in results
+
+
+def test_only_the_students_of_ranked_municipalities_are_read(at_scale, awkward_dir):
     plan = plan_of(attainment.furthest_from_target(at_scale, awkward_dir))
     (students,) = scans_of(plan, "alunos")
-    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
-    assert "EqualTo(ano,2024)" in students
+    assert "EqualTo(ano,2024)" in students and "In(id_municipio" in students
     assert not re.search("id_aluno|id_escola|peso_aluno", students)
-    assert all("EqualTo(rede,5)" in scan for scan in scans_of(plan, "municipio"))
+
+
+def test_the_copies_of_one_row_are_shared_out_evenly(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    sizes = number_copies(rows, "n", chunk=1000).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) < 90_000 / 5
 
 
 def test_measures_take_one_shuffle_of_partial_sums_and_no_join(at_scale, awkward_dir):
@@ -77,13 +98,18 @@ def test_deduplication_parses_once_and_reduces_before_its_only_shuffle(at_scale,
         (attainment.furthest_from_target, attainment.FURTHEST_FROM_TARGET_SQL),
         (trends.rate_change, trends.RATE_CHANGE_SQL),
         (trends.territorial_spread, trends.TERRITORIAL_SPREAD_SQL),
+        (quality.repeated_student_keys, quality.REPEATED_STUDENTS_SQL),
         (streams.dead_letter_queue, streams.DEAD_LETTERS_SQL),
         (layers.lake_end_to_end, layers.INDICATOR_AFTER_BACKLOG_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_results_do_not_depend_on_the_session(at_scale, awkward_dir, query, sql):
-    other = {"sql_ansi_enabled": False, "sql_adaptive_enabled": False, "sql_shuffle_partitions": 3}
-    with settings(at_scale, **other):
+def test_results_depend_on_neither_broadcasts_nor_the_session(at_scale, awkward_dir, query, sql):
+    other = {
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    with session_settings(at_scale, other):
         result = query(at_scale, awkward_dir)
         assert_matches_sql(result.dtypes, result.collect(), awkward_dir, sql)
