@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 WEIGHT_SUMS = ("soma_pesos", "soma_pesos_alfabetizados")
 
 
-def is_set(code: str) -> Column:
-    """True where the flag column `code` is exactly '1'; anything else, even null, is false."""
-    return F.col(code).eqNullSafe("1")
-
-
-def reaches(value: str, threshold: Column | float) -> Column:
-    """True where `value` is at or above `threshold`; a missing value reaches nothing."""
-    return F.coalesce(F.col(value) >= threshold, F.lit(False))
-
-
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

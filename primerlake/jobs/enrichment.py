@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primerlake.domain import DIRECTORY, POINT_KEY
+from primerlake.functions.conditions import any_of
 from primerlake.functions.times import as_utc
 from primerlake.jobs.bronze import ingest_bronze
 from primerlake.jobs.reporting import StageReport, stage
@@ -74,7 +75,7 @@ def conform(raw: DataFrame, outside: OutsideSource, directory: DataFrame) -> Scr
             text(outside.year).try_cast("bigint").alias("ano"),
             F.when(is_code, F.lpad(code, MUNICIPALITY_CODE_LENGTH, "0")).alias("id_municipio"),
             *[number(column).alias(name) for name, column in outside.features.items()],
-            F.array_contains(F.array(*garbled), True).alias("unreadable"),
+            any_of(garbled).alias("unreadable"),
             F.struct("*").alias("original"),
         )
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,7 +35,7 @@ def ingest_stream(
     with stage("consume") as report:
         consumed = Consumer(lake, source).run(messages, run_time)
         report.appended_rows = consumed.validos
-        report.figures.update({name: asdict(consumed)[name] for name in COUNTERS})
+        report.figures.update({name: getattr(consumed, name) for name in COUNTERS})
         report.figures["messages_per_second"] = int(consumed.messages_per_second)
     return report
 

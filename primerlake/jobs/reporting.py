@@ -57,11 +57,13 @@ class StageReport:
         return SUCCEEDED if self.error is None else FAILED
 
     def __str__(self) -> str:
-        volume = f"{self.written_rows} rows" + (f", {self.size_bytes} bytes" * bool(self.receipts))
-        details = [*self.receipts, *(f"{name}: {value}" for name, value in self.figures.items())]
-        details += [self.error] if self.error else []
-        headline = f"{self.stage}: {self.status}, {volume}, {self.seconds:.1f} s"
-        return "\n  ".join([headline, *map(str, details)])
+        lines = [f"{self.stage}: {self.status}, {self.written_rows} rows in {self.seconds:.1f} s"]
+        if self.receipts:
+            lines += [*map(str, self.receipts), f"bytes written: {self.size_bytes}"]
+        lines += [f"{name}: {value}" for name, value in self.figures.items()]
+        if self.error:
+            lines.append(f"error: {self.error}")
+        return "\n  ".join(lines)
 
 
 class StageFailed(LakeError):
@@ -81,6 +83,9 @@ def stage(name: str) -> Iterator[StageReport]:
     except Exception as failure:
         report.error = str(failure) or type(failure).__name__
         raise StageFailed(report) from failure
+    except BaseException:
+        report.error = "interrupted"
+        raise
     finally:
         report.seconds = time.perf_counter() - started
         logger.log(logging.INFO if report.error is None else logging.ERROR, "%s", report)

@@ -7,9 +7,9 @@ visible together, and only once every guard has passed and every write has been
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -39,17 +39,18 @@ from primerlake.plans.students import REASON
 from primerlake.plans.targets import current_targets
 from primerlake.session import in_parallel
 from primerlake.sources.lake import Lake
-from primerlake.sources.snapshots import Receipt, SnapshotTable, commit, require_tables
+from primerlake.sources.layout import QUARANTINE, SILVER
+from primerlake.sources.snapshots import SnapshotTable, commit, require_tables
 from primerlake.streaming.event_log import event_log
 
 
-@dataclass
-class Part:
-    """The tables that one part of Silver writes, with what is checked before and afterwards."""
+class Part(NamedTuple):
+    """One table of Silver, with what is checked before and after it is written."""
 
-    outputs: Mapping[SnapshotTable, DataFrame]
+    table: SnapshotTable
+    rows: DataFrame
     guards: Sequence[Callable[[], None]] = ()
-    audit: Callable[[list[Receipt]], Mapping[str, object]] = field(default=lambda receipts: {})
+    audits: Sequence[Callable[[StageReport], None]] = ()
 
 
 def estimate_table(year: int) -> str:
@@ -66,17 +67,25 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def _students(lake: Lake, curated: Curated) -> Part:
+    return Part(lake.silver(STUDENTS), curated.students.approved)
+
+
+def _quarantine(lake: Lake, curated: Curated) -> Part:
     approved, rejected = curated.students
     reasons = Observation()
     per_reason = [F.count_if(F.col(REASON) == name).alias(name) for name in curated.curation.rules]
-    rejected = rejected.observe(reasons, F.count("*").alias("quarantined"), *per_reason)
+    # Rejected rows are few and scattered; left in place they would make a tiny file per task.
+    gathered = rejected.hint("rebalance")
+    counted = gathered.observe(reasons, F.count("*").alias("quarantined"), *per_reason)
 
-    def audit(receipts: list[Receipt]) -> Mapping[str, object]:
-        written = [receipt.written_rows for receipt in receipts]
-        require_conserved("Students", curated.raw[STUDENTS].count(), *written)
-        return reasons.get
+    def audit(report: StageReport) -> None:
+        stored = {r.table.area: r.written_rows for r in report.receipts if r.table.name == STUDENTS}
+        approved_rows = stored[SILVER] if SILVER in stored else approved.count()
+        input_rows = curated.raw[STUDENTS].count()
+        require_conserved("Students", input_rows, approved_rows, stored[QUARANTINE])
+        report.figures.update(reasons.get)
 
-    return Part({lake.silver(STUDENTS): approved, lake.quarantine(STUDENTS): rejected}, audit=audit)
+    return Part(lake.quarantine(STUDENTS), counted, audits=[audit])
 
 
 def _results(lake: Lake, curated: Curated) -> Part:
@@ -87,7 +96,7 @@ def _results(lake: Lake, curated: Curated) -> Part:
         partial(require_none, orphans, "Official results have no name in the directory"),
         *_lookup_guards(curated, published, "results"),
     ]
-    return Part({lake.silver(RESULTS): curated.results}, guards)
+    return Part(lake.silver(RESULTS), curated.results, guards)
 
 
 def _estimates(lake: Lake, curated: Curated) -> Part:
@@ -96,11 +105,11 @@ def _estimates(lake: Lake, curated: Curated) -> Part:
         *_lookup_guards(curated, curated.estimates, "estimates"),
     ]
     table = lake.silver(estimate_table(curated.curation.year))
-    return Part({table: curated.described_estimates}, guards)
+    return Part(table, curated.described_estimates, guards)
 
 
 def _targets(grain: str, lake: Lake, curated: Curated) -> Part:
-    return Part({lake.silver(target_table(grain)): curated.targets_of(grain)})
+    return Part(lake.silver(target_table(grain)), curated.targets_of(grain))
 
 
 def _lookup_guards(curated: Curated, rows: DataFrame, subject: str) -> list[Callable[[], None]]:
@@ -117,6 +126,7 @@ def _lookup_guards(curated: Curated, rows: DataFrame, subject: str) -> list[Call
 # Each part of Silver: how it is planned, and the raw tables that it reads.
 PARTS = {
     "students": (_students, (STUDENTS, DICTIONARY)),
+    "quarantine": (_quarantine, (STUDENTS, DICTIONARY)),
     "results": (_results, (RESULTS, DICTIONARY, DIRECTORY, MUNICIPAL_TARGETS)),
     "estimates": (_estimates, (EVENTS, DICTIONARY, DIRECTORY, MUNICIPAL_TARGETS)),
     "municipal_targets": (partial(_targets, "municipio"), (MUNICIPAL_TARGETS,)),
@@ -151,13 +161,10 @@ def build_silver(
         planned = in_parallel(spark, [partial(PARTS[name][0], lake, curated) for name in parts])
         in_parallel(spark, [guard for part in planned for guard in part.guards])
         writes = [
-            partial(table.stage, stamped(rows, run_time), run_time.date())
+            partial(part.table.stage, stamped(part.rows, run_time), run_time.date())
             for part in planned
-            for table, rows in part.outputs.items()
         ]
         report.receipts = in_parallel(spark, writes)
-        for part in planned:
-            own = [receipt for receipt in report.receipts if receipt.table in part.outputs]
-            report.figures.update(part.audit(own))
+        in_parallel(spark, [partial(audit, report) for part in planned for audit in part.audits])
         commit(report.receipts)
     return report

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import LITERACY_CUT, POINT_KEY
-from primerlake.functions.measures import clamp, is_set, total
+from primerlake.functions.conditions import is_set
+from primerlake.functions.measures import clamp, total
 from primerlake.models.cross_fit import SEED, Forecast, Model, cross_fit, rmse
 from primerlake.models.features import chance_share, in_units, plausible_rate, with_surroundings
 from primerlake.plans.networks import in_public_schools

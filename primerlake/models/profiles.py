@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 PROFILE_COUNT = 4
 RESTARTS = 3
+POINTS_PER_TASK = 200_000
 MEASURES = ("taxa", "percentual_participacao", "alunos_presentes")
 SUMMARY_SCHEMA = (
     "profile bigint, municipalities bigint, mean_taxa double, mean_participation double, "
@@ -48,13 +50,15 @@ def vulnerability_profiles(
     """
     spark = indicator.sparkSession
     measured = indicator.where(F.col("ano") == year).select("id_municipio", *MEASURES).dropna()
-    # Seeding draws rows by position, so their order is fixed first.
-    points = materialize(measured.repartition("id_municipio").sortWithinPartitions("id_municipio"))
-    if points.isEmpty():
+    points = materialize(measured)
+    size = points.count()
+    if not size:
         nobody = points.withColumn("profile", F.lit(None).cast("bigint"))
         return Profiles(nobody, small_frame(spark, [], SUMMARY_SCHEMA))
 
-    scaled = _standardised(points)
+    # Seeding draws rows by position, so they are laid out in a way that depends on them alone.
+    placed = points.repartition(math.ceil(size / POINTS_PER_TASK), "id_municipio")
+    scaled = _standardised(materialize(placed.sortWithinPartitions("id_municipio")))
     tries = [partial(_cluster, scaled, count, seed + restart) for restart in range(RESTARTS)]
     best = min(in_parallel(spark, tries), key=lambda found: (-len(found.clusters), found.cost))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from primerlake.functions.measures import total
 from primerlake.functions.text import csv_width
+from primerlake.operators.ranking import top_k
 from primerlake.operators.reshape import float_columns, nans_as_nulls, stack, with_columns_once
 from primerlake.session import small_frame
 
@@ -23,6 +24,12 @@ def group_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def value_counts(rows: DataFrame, column: str, k: int, count: str = "row_count") -> DataFrame:
+    """The `k` most frequent non-null values of `column`, ranked; ties go to the smaller value."""
+    counts = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias(count))
+    return top_k(counts, k, F.desc(count), column)
+
+
 def key_profile(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """One row with the table's size, the years in `period`, and whether `keys` identify a row."""
     year = F.col(period) if period in rows.columns else F.lit(None)

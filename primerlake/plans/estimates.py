@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primerlake.domain import ESTIMATE_YEAR, ESTIMATED, LITERACY_CUT, POINT_KEY, PROCESSED_AT
-from primerlake.functions.measures import WEIGHT_SUMS, rate_from_sums, reaches, weight_sums
+from primerlake.functions.conditions import reaches
+from primerlake.functions.measures import WEIGHT_SUMS, rate_from_sums, weight_sums
 from primerlake.operators.codes import Codebook
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.plans.networks import in_public_schools, with_network_name

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from primerlake.domain import (
-    EVENTS,
-    PUBLIC_LABELS,
-    PUBLIC_TOTAL,
-    RESULTS,
-    STATE_RESULTS,
-    STUDENTS,
-)
+from primerlake.domain import EVENTS, PUBLIC_LABELS, PUBLIC_TOTAL, RESULTS, STATE_RESULTS, STUDENTS
 from primerlake.operators.codes import Codebook
 
 # The dictionary's `id_tabela` under which each table's codes are looked up. Municipal results use

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import NETWORK_TOTALS, NETWORKS, POINT_KEY, RESULT_KEY
+from primerlake.functions.conditions import is_set
 from primerlake.functions.measures import (
     WEIGHT_SUMS,
-    is_set,
     percentage,
     rate_from_sums,
     totals,

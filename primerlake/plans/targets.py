@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from primerlake.functions.measures import reaches
+from primerlake.functions.conditions import reaches
 from primerlake.operators.reshape import nans_as_nulls, unpivot_years
 from primerlake.operators.revisions import newest_edition
 

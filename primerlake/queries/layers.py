@@ -116,7 +116,8 @@ SELECT * FROM {_LABELLED_STUDENTS} WHERE presente = (proficiencia IS NOT NULL)""
 
 def student_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students that break a quality rule, each with its reason, as the quarantine has them."""
-    return _silver_lake(spark, data_dir, "students").quarantine(STUDENTS).read().drop(PROCESSED_AT)
+    lake = _silver_lake(spark, data_dir, "quarantine")
+    return lake.quarantine(STUDENTS).read().drop(PROCESSED_AT)
 
 
 STUDENT_QUARANTINE_SQL = f"""

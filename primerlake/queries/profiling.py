@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primerlake.domain import (
-    BATCH_SOURCES,
-    DICTIONARY,
-    EVENTS,
-    RESULT_YEAR,
-    RESULTS,
-    STUDENTS,
-)
+from primerlake.domain import BATCH_SOURCES, DICTIONARY, EVENTS, RESULT_YEAR, RESULTS, STUDENTS
 from primerlake.operators import profiling
 from primerlake.operators.ranking import number_rows
 from primerlake.operators.reshape import stack

@@ -14,6 +14,7 @@ from primerlake.domain import (
     STATE_TARGETS,
     STUDENTS,
 )
+from primerlake.operators.reshape import spread
 from primerlake.plans.curated import Curated
 from primerlake.plans.estimates import public_events
 from primerlake.queries import common
@@ -115,7 +116,7 @@ def dead_letter_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected events also arrived in a valid form, and which must be sent again."""
     tables = read_tables(spark, data_dir, MESSAGES, EVENTS)
-    return dead_letters.recovery_report(tables[MESSAGES], tables[EVENTS])
+    return dead_letters.recovery_report(spread(tables[MESSAGES]), tables[EVENTS])
 
 
 RECOVERY_SQL = f"""
@@ -128,7 +129,7 @@ FROM judged WHERE motivo IS NOT NULL AND id_evento IS NOT NULL GROUP BY id_event
 
 def first_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid message of each event, with its number of copies and any conflict."""
-    return first_arrivals(read_table(spark, data_dir, MESSAGES))
+    return first_arrivals(spread(read_table(spark, data_dir, MESSAGES)))
 
 
 FIRST_ARRIVALS_SQL = f"""

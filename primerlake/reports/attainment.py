@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import MIN_EVENTS, OFFICIAL, RESULT_YEAR
-from primerlake.functions.measures import percentage, reaches
+from primerlake.functions.conditions import reaches
+from primerlake.functions.measures import percentage
 from primerlake.operators.ranking import top_k
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.plans.indicator import with_measures

@@ -15,7 +15,8 @@ from primerlake.domain import (
     PUBLIC_TOTAL,
     STUDENTS,
 )
-from primerlake.functions.measures import is_set, percentage, totals
+from primerlake.functions.conditions import any_of, is_set
+from primerlake.functions.measures import percentage, totals
 from primerlake.operators.checks import Expectation, expectation_report
 from primerlake.operators.codes import Codebook
 from primerlake.operators.copies import repeat_suspects
@@ -134,9 +135,8 @@ def explained_nulls(students: DataFrame, results: DataFrame, estimates: DataFram
 def threshold_audit(raw: DataFrame, cut: float = LITERACY_CUT) -> DataFrame:
     """The scores behind each outcome code, and whether they all lie on its side of the cut."""
     score = F.col("proficiencia")
-    wrong_side = F.when(is_set("alfabetizado"), F.col("below_cut")).otherwise(
-        F.col("at_or_above_cut")
-    )
+    literate = is_set("alfabetizado")
+    wrong_side = F.when(literate, F.col("below_cut")).otherwise(F.col("at_or_above_cut"))
     return (
         nans_as_nulls(raw)
         .groupBy("alfabetizado")
@@ -154,14 +154,12 @@ def threshold_audit(raw: DataFrame, cut: float = LITERACY_CUT) -> DataFrame:
 def range_and_completeness(results: DataFrame) -> DataFrame:
     """Check that published rates exist and are percentages, and that level shares are complete."""
     rate = F.col("taxa_alfabetizacao")
-    levels = [F.col(name).isNull() for name in results.columns if name.startswith(LEVEL_PREFIX)]
+    has_levels = F.col("ano") >= FIRST_YEAR_WITH_LEVELS
+    gaps = [F.col(name).isNull() for name in results.columns if name.startswith(LEVEL_PREFIX)]
     expectations = {
         "rate_present": Expectation(applies=F.lit(True), broken=rate.isNull()),
         "rate_in_range": Expectation(applies=rate.isNotNull(), broken=~rate.between(0, 100)),
-        "levels_complete": Expectation(
-            applies=F.col("ano") >= FIRST_YEAR_WITH_LEVELS,
-            broken=F.array_contains(F.array(*levels), True),
-        ),
+        "levels_complete": Expectation(applies=has_levels, broken=any_of(gaps)),
     }
     return expectation_report(nans_as_nulls(results), expectations)
 

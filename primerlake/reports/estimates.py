@@ -20,12 +20,7 @@ from primerlake.domain import (
     PUBLIC_TOTAL,
     RESULT_YEAR,
 )
-from primerlake.functions.measures import (
-    rate_from_sums,
-    totals,
-    weighted_rate,
-    wilson_interval,
-)
+from primerlake.functions.measures import rate_from_sums, totals, weighted_rate, wilson_interval
 from primerlake.operators.codes import Codebook
 from primerlake.operators.raking import rake
 from primerlake.operators.ranking import top_k

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import NETWORKS, POINT_KEY, RATE_TOLERANCE
-from primerlake.functions.measures import is_set, percentage, weighted_rate
+from primerlake.functions.conditions import is_set
+from primerlake.functions.measures import percentage, weighted_rate
 from primerlake.operators.ranking import top_k
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.plans.indicator import with_measures

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import RESULT_YEAR
-from primerlake.operators.ranking import top_k
+from primerlake.operators.profiling import value_counts
 from primerlake.operators.revisions import newest_edition, newest_value
 from primerlake.plans.places import with_place
 from primerlake.plans.targets import MUNICIPALITY, VINTAGE
@@ -59,9 +59,7 @@ def missing_targets(
 
 def states_with_most(municipalities: DataFrame, k: int = 8) -> DataFrame:
     """The `k` states that hold the most of some municipalities."""
-    located = municipalities.where("sigla_uf IS NOT NULL")
-    counts = located.groupBy("sigla_uf").agg(F.count("*").alias("municipalities"))
-    return top_k(counts, k, F.desc("municipalities"), "sigla_uf")
+    return value_counts(municipalities, "sigla_uf", k, count="municipalities")
 
 
 def target_revisions(targets: DataFrame, place: Sequence[str] = MUNICIPALITY) -> DataFrame:

@@ -15,10 +15,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import MESSAGES, PROCESSED_AT, SOURCE
+from primerlake.functions.conditions import any_of
 from primerlake.functions.measures import total, totals
 from primerlake.functions.times import as_utc, day_of, utc_literal
 from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first, matching
@@ -177,10 +178,8 @@ def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT
     `copies` counts the event's valid messages; `conflicting` says whether their numbers differ.
     """
     numbers = [field.name for field in contract.of_kind(Kind.NUMBER)]
-    valid = validate(spread(messages), contract).where("motivo IS NULL")
-    conflicting: Column = F.lit(False)
-    for name in numbers:
-        conflicting |= F.min(name) != F.max(name)
+    valid = validate(messages, contract).where("motivo IS NULL")
+    conflicting = any_of(F.min(name) != F.max(name) for name in numbers)
     return keep_first(
         valid.select(contract.identity, "message_id", "publish_time", *numbers),
         [contract.identity],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from primerlake.domain import PROCESSED_AT
 from primerlake.functions.text import readable_start
 from primerlake.functions.times import as_utc, utc_literal
-from primerlake.operators.reshape import spread, union_all
+from primerlake.operators.reshape import union_all
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL, QUARANTINE
 from primerlake.sources.logs import Batch, BatchLog
@@ -31,9 +31,12 @@ def dead_letter_log(lake: Lake) -> BatchLog:
 
 
 def store_dead_letters(log: BatchLog, validated: DataFrame, key: str, run_time: datetime) -> Batch:
-    """Append the malformed ones among some validated messages as the batch `key`."""
+    """Append the malformed ones among some validated messages as the batch `key`.
+
+    They are few and scattered, so they are rebalanced rather than left one tiny file per task.
+    """
     letters = validated.where("motivo IS NOT NULL").withColumn(PROCESSED_AT, utc_literal(run_time))
-    return log.append(letters.select(*log.columns), key, run_time.date())
+    return log.append(letters.select(*log.columns).hint("rebalance"), key, run_time.date())
 
 
 def divert_malformed(
@@ -42,7 +45,7 @@ def divert_malformed(
     contract: EventContract = STUDENT_RESULT,
     run_time: datetime | None = None,
 ) -> BatchLog:
-    """Drain a stream into the dead-letter table alone, without a shuffle and without logging.
+    """Drain a stream into the dead-letter table alone, logging no events.
 
     This is for trying a sender or a new contract; `Consumer` stores its own dead letters.
     """
@@ -74,7 +77,7 @@ def recovery_report(
     the place of a join, so the payloads are parsed once and a much-resent id causes no skew.
     """
     identity = contract.identity
-    sent = validate(spread(messages), contract).where(F.col(identity).isNotNull())
+    sent = validate(messages, contract).where(F.col(identity).isNotNull())
     rejected_at = F.when(F.col("motivo").isNotNull(), F.col("publish_time")).alias("rejected_at")
     return (
         union_all([sent.select(identity, rejected_at), events.select(identity)])

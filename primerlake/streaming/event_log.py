@@ -25,10 +25,14 @@ def event_log(lake: Lake, contract: EventContract = STUDENT_RESULT) -> BatchLog:
     return lake.log(BRONZE, EVENTS, schema, producer=CONTROL.producer)
 
 
-def import_events(lake: Lake, events: DataFrame, key: str = "imported") -> BatchLog:
-    """Adopt events that were accepted elsewhere, each under its own day, once per `key`."""
+def import_events(lake: Lake, events: DataFrame) -> BatchLog:
+    """Adopt events accepted elsewhere, each under its own day, unless already logged."""
     log = event_log(lake)
+    batches = log.batches()
+    if batches:
+        events = events.join(log.read_batches(batches), STUDENT_RESULT.identity, "left_anti")
     by_day = events.withColumn(log.day_column, day_of(PROCESSED_AT))
+    key = f"import-{len(batches) + 1}"
     log.append(by_day.hint("rebalance", log.day_column), key, F.col(log.day_column))
     return log
 

@@ -26,8 +26,8 @@ def test_the_stages_can_be_run_one_by_one(lake, awkward_dir, tmp_path, capsys):
     assert run("gold", "--year", 2026, "--database", "from_shell") == 0
     assert run("reprocess", "--rules", rules) == 0
 
-    statement = "SELECT concat('lowest ', min(taxa)) FROM later.indicador_municipio WHERE ano = 2026"
-    assert run("sql", statement, "--database", "later") == 0
+    sql = "SELECT concat('lowest ', min(taxa)) FROM later.indicador_municipio WHERE ano = 2026"
+    assert run("sql", sql, "--database", "later") == 0
     assert run("dead-letters") == run("inventory", "--area", "silver") == 0
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("lowest 81.8", "made up and broken", "alunos_liberados"))

@@ -116,6 +116,12 @@ def test_a_crash_during_any_write_loses_and_doubles_nothing(lake, inbox, table):
     assert_rows(stored.daily_metrics(), [(SENT.date(), 7, 2, 1, 4)])
 
 
+def test_importing_again_adds_only_the_events_that_are_new(spark, lake, awkward_dir):
+    events = read_table(spark, awkward_dir, "eventos_resultado_aluno")
+    import_events(lake, events.where("rede = '2'"))
+    assert_rows(import_events(lake, events).read().select(*events.columns), events)
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_read(lake, inbox):
     send(inbox, [event("a")])
     consume(lake, inbox)

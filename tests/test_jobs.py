@@ -25,6 +25,8 @@ from primerlake.streaming.event_log import import_events
 from tests.awkward_tables import SCHEMAS, A, B, C, D
 from tests.support import NEXT_RUN, RUN_TIME, assert_rows, dying_before_commit_of, run_sql
 
+SCREENING = ["students", "quarantine"]
+
 
 @pytest.fixture(scope="module")
 def raw(spark, awkward_dir):
@@ -92,16 +94,16 @@ def test_silver_stays_hidden_if_students_go_missing(lake, raw, monkeypatch):
         lambda *args, screen=students.screen: Screening(*(s.limit(1) for s in screen(*args))),
     )
     with pytest.raises(StageFailed, match="25 rows went in but 2 came out"):
-        build_silver(lake, RUN_TIME, parts=["students", "state_targets"], raw=raw)
+        build_silver(lake, RUN_TIME, parts=[*SCREENING, "state_targets"], raw=raw)
     assert not lake.silver("alunos").exists() and not lake.silver("metas_uf").exists()
 
 
 def test_the_quarantine_is_counted_by_reason_and_written_even_when_empty(lake, raw):
-    report = build_silver(lake, RUN_TIME, parts=["students"], raw=raw)
+    report = build_silver(lake, RUN_TIME, parts=SCREENING, raw=raw)
     assert report.figures == {"quarantined": 7, "presente_sem_nota": 4, "ausente_com_nota": 3}
 
     clean = raw["alunos"].where("id_aluno = 's0'")
-    build_silver(lake, RUN_TIME, parts=["students"], raw={**raw, "alunos": clean})
+    build_silver(lake, RUN_TIME, parts=SCREENING, raw={**raw, "alunos": clean})
     assert lake.quarantine("alunos").read().where("motivo_quarentena IS NOT NULL").count() == 0
     assert_rows(lake.silver("alunos").read().select("_processing_timestamp"), [(RUN_TIME,)])
 
@@ -168,7 +170,7 @@ def test_a_run_stopped_in_each_stage_ends_like_an_unbroken_one(spark, lake, raw,
 
 def test_reprocessing_releases_no_row_twice(lake, raw):
     doubled = with_copies(raw["alunos"], "presenca = '1 '")
-    build_silver(lake, RUN_TIME, parts=["students"], raw={**raw, "alunos": doubled})
+    build_silver(lake, RUN_TIME, parts=SCREENING, raw={**raw, "alunos": doubled})
     unchanged = reprocess_quarantine(lake, students.QUALITY_RULES, RUN_TIME)
     assert (unchanged.report.figures["released"], unchanged.verdicts.count()) == (0, 8)
 

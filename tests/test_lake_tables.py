@@ -120,7 +120,8 @@ def test_a_keyed_table_keeps_the_newest_row_and_reads_few_batches(spark, lake):
     schema = "id bigint, value string"
     table, expected = KeyedTable(lake.log(GOLD, "t", schema), ["id"], full_every=3), {}
     assert table.read().isEmpty()
-    for number, changes in enumerate([{1: "a", 2: "b", None: "n"}, {2: None}, {}, {1: "c"}, {3: "d"}]):
+    upserts = [{1: "a", 2: "b", None: "n"}, {2: None}, {}, {1: "c"}, {3: "d"}]
+    for number, changes in enumerate(upserts):
         table.upsert(small_frame(spark, changes.items(), schema), f"batch-{number}", MONDAY)
         expected.update(changes)
         assert_rows(table.read(), expected.items())

@@ -13,7 +13,7 @@ from primerlake.models.nowcast import nowcast_rates
 from primerlake.models.profiles import vulnerability_profiles
 from primerlake.plans.curated import Curated
 from primerlake.queries import common, learning
-from primerlake.session import small_frame
+from primerlake.session import session_settings, small_frame
 from tests.awkward_tables import SCHEMAS
 from tests.support import assert_rows, run_sql
 
@@ -102,7 +102,8 @@ def test_nowcast_beats_both_the_estimate_and_last_year(spark, large_dir, reporte
 
 def test_with_nothing_published_the_nowcast_is_the_estimate(spark, awkward_dir):
     data = Curated.from_folder(spark, awkward_dir, *SCHEMAS)
-    scores, quality = nowcast_rates(data.estimates, data.official.where("ano < 2025"), data.directory)
+    past = data.official.where("ano < 2025")
+    scores, quality = nowcast_rates(data.estimates, past, data.directory)
     assert_rows(scores.select("taxa_estimada", "nowcast"), [(25.0, 25.0), (100.0, 100.0)])
     assert quality["held_out_rows"] == 0
 
@@ -141,7 +142,8 @@ def test_profiles_are_tight_ordered_and_repeatable(spark, large_dir):
     means = members.drop(columns="id_municipio").groupby("profile").mean()
     assert means.taxa.is_monotonic_increasing
     expected = [(p, int((own == p - 1).sum()), *means.loc[p].tolist()) for p in range(1, 5)]
-    assert_rows(learning.vulnerability_profile_summary(spark, large_dir), expected)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert_rows(learning.vulnerability_profile_summary(spark, large_dir), expected)
 
 
 @pytest.mark.parametrize(
