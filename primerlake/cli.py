@@ -22,7 +22,7 @@ from primerlake.plans.curated import Curation
 from primerlake.plans.students import QUALITY_RULES
 from primerlake.queries.index import named_queries
 from primerlake.session import build_session
-from primerlake.sources.catalog import publish
+from primerlake.sources.catalog import publish, register_views
 from primerlake.sources.inventory import storage_report
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import AREAS
@@ -141,10 +141,12 @@ def _inventory(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL against the published indicator."""
-    if not spark.catalog.tableExists(f"`{args.database}`.{INDICATOR}"):
-        lake = Lake(spark, args.lake)
-        publish(lake, lake.gold(INDICATOR), args.database)
+    """Run SQL on the published indicator and on views such as bronze_alunos or silver_alunos."""
+    lake = Lake(spark, args.lake)
+    register_views(lake)
+    indicator = lake.gold(INDICATOR)
+    if indicator.exists() and not spark.catalog.tableExists(f"`{args.database}`.{INDICATOR}"):
+        publish(lake, indicator, args.database)
     _deliver(spark.sql(args.statement), args)
 
 

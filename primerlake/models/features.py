@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primerlake.functions.measures import clamp
-from primerlake.plans.indicator import with_measures
+from primerlake.plans.indicator import official_rates, with_measures
 from primerlake.plans.places import with_place
 from primerlake.plans.targets import with_target
 
@@ -18,7 +18,7 @@ POINTS_PER_UNIT = 10
 
 
 def risk_features(
-    official: DataFrame, measures: DataFrame, targets: DataFrame, directory: DataFrame
+    series: DataFrame, measures: DataFrame, targets: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """One row per municipality and year that has a target and an official rate the year before.
 
@@ -30,7 +30,7 @@ def risk_features(
     def rate_in(years_away: int) -> Column:
         return F.max("taxa").over(by_year.rangeBetween(years_away, years_away))
 
-    history = official.where("taxa IS NOT NULL").withColumns(
+    history = official_rates(series).withColumns(
         {"previous_change": F.col("taxa") - rate_in(-1), "outcome": rate_in(1)}
     )
     ahead = with_measures(history, measures).withColumn("ano", F.col("ano") + 1)

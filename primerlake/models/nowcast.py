@@ -11,6 +11,7 @@ from primerlake.domain import ESTIMATE_YEAR
 from primerlake.functions.measures import clamp
 from primerlake.models.cross_fit import SEED, Forecast, Model, cross_fit, rmse
 from primerlake.models.features import chance_share, in_units, plausible_rate, with_surroundings
+from primerlake.plans.indicator import official_rates
 from primerlake.plans.places import with_place
 from primerlake.session import materialize
 
@@ -19,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 def nowcast_rates(
     estimates: DataFrame,
-    official: DataFrame,
+    series: DataFrame,
     directory: DataFrame,
     year: int = ESTIMATE_YEAR,
     seed: int = SEED,
@@ -30,13 +31,11 @@ def nowcast_rates(
     published, how far to move towards the estimate when events are many, and towards the year
     before and the surroundings when they are few.
     """
-    older, last, actual = (f"taxa_{ano}" for ano in (year - 2, year - 1, year))
-    rates = official.groupBy("id_municipio").agg(
-        *[
-            F.max(F.when(F.col("ano") == ano, F.col("taxa"))).alias(f"taxa_{ano}")
-            for ano in (year - 2, year - 1, year)
-        ]
-    )
+    years = (year - 2, year - 1, year)
+    older, last, actual = (f"taxa_{ano}" for ano in years)
+    by_year = [F.max(F.when(F.col("ano") == ano, F.col("taxa"))) for ano in years]
+    rates = official_rates(series).groupBy("id_municipio").agg(*by_year)
+    rates = rates.toDF("id_municipio", older, last, actual)
     known = estimates.join(rates, "id_municipio").dropna(subset=["taxa_estimada", last])
     placed = materialize(with_place(known, directory, "sigla_uf", "nome_regiao"))
 

@@ -29,6 +29,12 @@ INDICATOR_COLUMNS = (
 )
 
 
+def official_rates(series: DataFrame) -> DataFrame:
+    """The published rates among the points of a series: no estimates, and no gaps."""
+    published = (F.col("origem") == OFFICIAL) & F.col("taxa").isNotNull()
+    return series.where(published).select(*POINT_KEY, "taxa")
+
+
 def with_measures(points: DataFrame, measures: DataFrame) -> DataFrame:
     """Attach what the microdata says about each point. The published `taxa` is never replaced."""
     return points.join(measures, POINT_KEY, "left")

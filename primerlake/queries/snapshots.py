@@ -87,13 +87,13 @@ def snapshot_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, RESULT_LOADS)
     loads, table = list_loads(history), Lake.scratch(spark).bronze(RESULTS)
     replay_loads(table, history, loads + loads[-1:])
-    offered = history.groupBy(day_of(INGESTED_AT).alias(INGESTION_DAY)).agg(
+    dated = history.withColumn(INGESTION_DAY, day_of(INGESTED_AT))
+    offered = dated.groupBy(INGESTION_DAY).agg(
         F.count_distinct(INGESTED_AT).alias("loads"), F.count("*").alias("offered_rows")
     )
-    stored = (
-        table.history()
-        .groupBy(INGESTION_DAY, F.col(INGESTED_AT).alias("stored_timestamp"))
-        .agg(F.count("*").alias("stored_rows"))
+    read_back = table.history() if loads else dated.limit(0)
+    stored = read_back.groupBy(INGESTION_DAY, F.col(INGESTED_AT).alias("stored_timestamp")).agg(
+        F.count("*").alias("stored_rows")
     )
     return offered.join(stored, INGESTION_DAY, "left").select(
         *offered.columns, "stored_rows", "stored_timestamp"

@@ -32,6 +32,7 @@ from primerlake.plans.estimates import (
     running_totals,
     with_estimate,
 )
+from primerlake.plans.indicator import official_rates
 from primerlake.plans.networks import with_network_name
 from primerlake.plans.places import within_states
 from primerlake.session import materialize
@@ -87,12 +88,12 @@ def estimate_history(events: DataFrame) -> DataFrame:
 
 
 def estimate_accuracy(
-    estimates: DataFrame, official: DataFrame, min_events: int = MIN_EVENTS
+    estimates: DataFrame, series: DataFrame, min_events: int = MIN_EVENTS
 ) -> DataFrame:
     """The error of the estimates that have met their official rate, by having enough events."""
     error = F.expr("taxa_estimada - taxa")
     return (
-        estimates.join(official, POINT_KEY)
+        estimates.join(official_rates(series), POINT_KEY)
         .where(error.isNotNull())
         .groupBy((F.col("alunos_no_fluxo") >= min_events).alias("enough_events"))
         .agg(

@@ -13,6 +13,7 @@ from primerlake.domain import ESTIMATED, INGESTED_AT, OFFICIAL, RESULT_KEY, SOUR
 from primerlake.operators.ranking import with_rank
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.operators.revisions import differences
+from primerlake.plans.indicator import official_rates
 from primerlake.session import small_frame
 from primerlake.sources.layout import INGESTION_DAY
 
@@ -49,12 +50,12 @@ def official_to_estimate(series: DataFrame) -> DataFrame:
     )
 
 
-def rate_change(official: DataFrame) -> DataFrame:
+def rate_change(series: DataFrame) -> DataFrame:
     """Points per year gained since each municipality's previous rate, ranked slowest first."""
     by_year = Window.partitionBy("id_municipio").orderBy("ano")
     change = F.round(F.try_divide(F.expr("taxa - previous_taxa"), F.expr("ano - previous_ano")), 6)
     changes = (
-        official.where("taxa IS NOT NULL")
+        official_rates(series)
         .select(
             "id_municipio",
             "ano",

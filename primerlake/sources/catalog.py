@@ -1,11 +1,12 @@
-"""Serving a snapshot to SQL users as an external table. No data is copied."""
+"""Serving the lake to SQL users. No data is copied."""
 
 from __future__ import annotations
 
 from primerlake.errors import LakeError
+from primerlake.sources.discovery import find_tables
 from primerlake.sources.files import Files
 from primerlake.sources.lake import Lake
-from primerlake.sources.layout import CONTROL, plain_name
+from primerlake.sources.layout import BRONZE, CONTROL, QUARANTINE, SILVER, plain_name
 from primerlake.sources.snapshots import SnapshotTable
 
 
@@ -37,5 +38,20 @@ def publish(lake: Lake, table: SnapshotTable, database: str) -> str:
     return name
 
 
+def register_views(lake: Lake) -> list[str]:
+    """Give this session a view `<area>_<table>` of each table below Gold, and return the names.
+
+    A view shows the table as it is now: its newest snapshot, or the committed batches of a log.
+    """
+    names = []
+    for area in (BRONZE, SILVER, QUARANTINE):
+        for table in find_tables(lake, area):
+            name, folders = f"{area.name}_{table.name}", table.current
+            reader = lake.spark.read.options(basePath=table.path, mergeSchema=len(folders) > 1)
+            reader.parquet(*folders).createOrReplaceTempView(f"`{name}`")
+            names.append(name)
+    return names
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,10 +11,9 @@ from primerlake.functions.measures import total, totals
 from primerlake.operators.checks import require
 from primerlake.operators.reshape import stack, union_all
 from primerlake.session import small_frame
-from primerlake.sources.files import Files
+from primerlake.sources.discovery import FoundTable, find_tables
 from primerlake.sources.lake import Lake
-from primerlake.sources.layout import BRONZE, PROCESSING_DAY, Area
-from primerlake.sources.logs import batch_folders, committed_batches
+from primerlake.sources.layout import BRONZE, Area
 from primerlake.sources.snapshots import DIVERGED, RECONCILED
 
 MISSING = "MISSING"
@@ -56,25 +55,19 @@ def storage_report(lake: Lake, area: Area = BRONZE) -> DataFrame:
     Tables and days are discovered from the folders; writes that never completed are left out.
     """
     schema = "table_name string, load_day string, " + ", ".join(f"{c} bigint" for c in USAGE)
-    files = Files(lake.spark)
     parts = [small_frame(lake.spark, [], schema)]
-    for name in files.find(f"{lake.root}/{area.name}", "[A-Za-z0-9]*"):
-        table = lake.table(area, name)
-        batches = committed_batches(files, table.path)
-        folders = batch_folders(files, table.path, batches) if batches else table.folders()
-        if folders:
-            day_column = PROCESSING_DAY if batches else table.day_column
-            usage = _usage_by_day(lake, table.path, folders, day_column)
-            parts.append(usage.withColumn("table_name", F.lit(name)))
+    for table in find_tables(lake, area):
+        parts.append(_usage_by_day(lake, table).withColumn("table_name", F.lit(table.name)))
     report = union_all(parts).rollup("table_name", "load_day").agg(*totals(USAGE))
     return report.fillna(TOTAL, ["table_name", "load_day"])
 
 
-def _usage_by_day(lake: Lake, path: str, folders: list[str], day_column: str) -> DataFrame:
+def _usage_by_day(lake: Lake, table: FoundTable) -> DataFrame:
     """Row counts come from Parquet footers and sizes from the listing; no column is decoded."""
-    day = F.col(day_column).cast("string").alias("load_day")
-    rows = lake.spark.read.option("basePath", path).schema(f"{day_column} date").parquet(*folders)
-    files = lake.spark.read.option("basePath", path).format("binaryFile").load(folders)
+    day = F.col(table.day_column).cast("string").alias("load_day")
+    no_columns = lake.spark.read.schema(f"{table.day_column} date")
+    rows = no_columns.option("basePath", table.path).parquet(*table.folders)
+    files = lake.spark.read.option("basePath", table.path).format("binaryFile").load(table.folders)
     return union_all(
         [
             rows.groupBy(day).agg(F.count("*").alias("row_count")),

@@ -8,6 +8,8 @@ from typing import NamedTuple
 INGESTION_DAY = "data_ingestao"
 PROCESSING_DAY = "data_processamento"
 
+PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+
 
 class Area(NamedTuple):
     """A top-level folder, the column its days are partitioned by, and the stage that fills it."""
@@ -27,7 +29,7 @@ AREAS = {area.name: area for area in (BRONZE, SILVER, GOLD, QUARANTINE, CONTROL)
 
 def plain_name(name: str) -> str:
     """`name`, provided that it cannot point a path anywhere but at a folder of that name."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
+    if not PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} must be letters and digits, with '_' or '-' between them.")
     return name
 

@@ -21,7 +21,7 @@ from primerlake.sources.logs import KeyedTable
 from primerlake.streaming.runner import drain
 
 UNKNOWN_DAY = "unknown"
-STATE_PARTITIONS = 2
+STATE_PARTITIONS = 8
 
 
 def daily_rates(events: DataFrame) -> DataFrame:

@@ -8,9 +8,6 @@ import pytest
 from primerlake import Lake, build_session
 from tests import awkward_tables
 
-# Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": QUICK_START,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

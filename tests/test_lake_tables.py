@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from primerlake import CheckFailed, Lake, LakeError, MissingInput
 from primerlake.session import small_frame
-from primerlake.sources.catalog import publish
+from primerlake.sources.catalog import publish, register_views
 from primerlake.sources.inventory import inventory_report, require_inventory, storage_report
 from primerlake.sources.layout import BRONZE, GOLD
 from primerlake.sources.logs import KeyedTable
@@ -154,6 +154,19 @@ def test_publishing_leaves_a_managed_table_alone(spark, lake):
     assert spark.table("owned.t").count() == 5
 
 
+def test_views_show_the_newest_snapshot_and_the_whole_log(spark, lake, tmp_path):
+    log = lake.log(BRONZE, "log", "id bigint")
+    for size, day in enumerate([MONDAY, TUESDAY], start=1):
+        lake.silver("t").write(spark.range(size), day)
+        log.append(spark.range(size), str(day), day)
+    lake.silver("unfinished").stage(spark.range(1), MONDAY)
+    (tmp_path / "lake/silver/notes.txt").touch()
+
+    assert register_views(lake) == ["bronze_log", "silver_t"]
+    assert_rows(spark.sql("SELECT * FROM silver_t"), [(0, TUESDAY), (1, TUESDAY)])
+    assert ids(spark.sql("SELECT id FROM bronze_log")) == [0, 0, 1]
+
+
 def test_the_inventory_reports_every_problem_at_once(spark, lake):
     for name in ("right", "short"):
         lake.bronze(name).write(spark.range(2), MONDAY)

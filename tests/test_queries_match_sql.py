@@ -98,11 +98,7 @@ EXPECTED = {
 # These move the same SQL table, so they cannot run side by side.
 PUBLISHING = (layers.gold_build, layers.gold_publish_and_query, layers.lake_end_to_end)
 
-NEED_A_LOAD = (
-    snapshots.snapshot_read_latest,
-    snapshots.snapshot_read_day,
-    snapshots.snapshot_same_day_rerun,
-)
+NEED_A_LOAD = (snapshots.snapshot_read_latest, snapshots.snapshot_read_day)
 
 
 @pytest.fixture(scope="module")
