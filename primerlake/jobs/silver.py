@@ -1,7 +1,7 @@
 """The Silver build: guard the raw tables, write the curated ones, reconcile, then show them.
 
-The parts of Silver can also be rebuilt on their own. Whichever are built together become
-visible together, and only once every guard has passed and every write has been read back.
+The parts of Silver can also be rebuilt on their own. Of those built in one run, none becomes
+visible until every guard has passed and every write has been read back.
 """
 
 from __future__ import annotations

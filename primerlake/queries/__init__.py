@@ -1,7 +1,8 @@
 """Every job and report as a ready-made query over a folder of `<table>.parquet` sources.
 
 A query takes `(spark, data_dir)` and returns a DataFrame. Those that need a lake make a new one
-in the cluster's shared folder, so they can be run at will without touching a real lake.
+in the cluster's shared folder, so they never touch a real lake's files. Those that build Gold do
+move the SQL table to theirs; where a metastore is shared, give them another `database`.
 
 The `_SQL` constant beside a query states the same result independently, in DuckDB's SQL over
 views named after the tables. The tests hold each query against it.

@@ -71,11 +71,11 @@ def _screened_students(spark: SparkSession, data_dir: str) -> Screening:
     return screen(flag_presence(read_table(spark, data_dir, STUDENTS)), QUALITY_RULES, REASON)
 
 
-def _full_run(spark: SparkSession, data_dir: str) -> list[StageReport]:
+def _full_run(spark: SparkSession, data_dir: str, database: str) -> list[StageReport]:
     lake = Lake.scratch(spark)
     import_events(lake, read_table(spark, data_dir, EVENTS))
     messages = stream_table(spark, data_dir, MESSAGES)
-    return run_all(lake, parquet_manifest(data_dir), messages, RUN_TIME)
+    return run_all(lake, parquet_manifest(data_dir), messages, RUN_TIME, database=database)
 
 
 def bronze_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,10 +198,10 @@ SILVER_RECEIPTS_SQL = union_sql(
 )
 
 
-def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Build Silver, then build and publish the indicator, and return it as Gold stores it."""
     lake = _silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
-    build_gold(lake, RUN_TIME)
+    build_gold(lake, RUN_TIME, database=database)
     return lake.gold(INDICATOR).read().drop(PROCESSED_AT)
 
 
@@ -222,12 +222,14 @@ def _indicator_sql(events: str) -> str:
 INDICATOR_SQL = _indicator_sql(common.ALL_EVENTS)
 
 
-def gold_publish_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_publish_and_query(
+    spark: SparkSession, data_dir: str, database: str = DATABASE
+) -> DataFrame:
     """Publish Gold on two days running, then ask the SQL table for the five widest gaps."""
     lake = _silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
-    build_gold(lake, RUN_TIME)
-    build_gold(lake, RUN_TIME + timedelta(days=1))
-    return ask_furthest_below_target(spark)
+    for run_time in (RUN_TIME, RUN_TIME + timedelta(days=1)):
+        build_gold(lake, run_time, database=database)
+    return ask_furthest_below_target(spark, database=database)
 
 
 PUBLISHED_GAPS_SQL = f"""
@@ -237,18 +239,18 @@ FROM ({INDICATOR_SQL}) WHERE ano = 2024 AND distancia_meta IS NOT NULL
 ORDER BY distancia_meta, id_municipio LIMIT 5"""
 
 
-def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_end_to_end(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Run all four stages on a lake that holds only the event log; return the published table."""
-    _full_run(spark, data_dir)
-    return spark.table(f"{DATABASE}.{INDICATOR}").drop(PROCESSED_AT)
+    _full_run(spark, data_dir, database)
+    return spark.table(f"{database}.{INDICATOR}").drop(PROCESSED_AT)
 
 
 INDICATOR_AFTER_BACKLOG_SQL = _indicator_sql(common.FINAL_EVENTS)
 
 
-def lake_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_run_report(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Run all four stages and report the rows, reconciliation, duration and status of each."""
-    return stage_table(spark, _full_run(spark, data_dir))
+    return stage_table(spark, _full_run(spark, data_dir, database))
 
 
 def municipal_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from primerlake.domain import MESSAGES, PROCESSED_AT, SOURCE
@@ -122,16 +122,7 @@ class Consumer:
             )
         finally:
             validated.unpersist()
-
-        rows, counts = [], Counter()
-        for day, read, malformed, _ in days:
-            logged = accepted.get(day, 0)
-            values = (read, logged, read - logged - malformed, malformed)
-            rows.append((day, *values))
-            counts.update(dict(zip(COUNTERS, values, strict=True)))
-        one_file = small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
-        self.metrics.append(one_file, key, run_time.date())
-        return counts
+        return self._account(days, accepted, key, run_time)
 
     def daily_metrics(self) -> DataFrame:
         """What became of the messages of each `publish_day`, over all runs so far."""
@@ -167,10 +158,22 @@ class Consumer:
         return self.events.append(stamped, key, run_time.date())
 
     def _count_by_day(self, batch: Batch) -> dict:
-        """Accepted events are counted as read back, so the metrics also reconcile the write."""
+        """Read back from the log, since the events may have been written before a restart."""
         stored = self.events.read_batches([batch])
         return dict(stored.groupBy(day_of(PUBLISHED_AT)).count().collect())
 
+    def _account(self, days: list[Row], accepted: dict, key: str, run_time: datetime) -> Counter:
+        """Store the batch's counters, one row per day, and return their totals."""
+        rows, counts = [], Counter()
+        for day, read, malformed, _ in days:
+            logged = accepted.get(day, 0)
+            values = (read, logged, read - logged - malformed, malformed)
+            rows.append((day, *values))
+            counts.update(dict(zip(COUNTERS, values, strict=True)))
+        one_file = small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
+        self.metrics.append(one_file, key, run_time.date())
+        return counts
+
 
 def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
     """Deduplicate an archive in one batch run: the first valid message of each event.
