@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from primerlake.domain import ESTIMATE_YEAR, LITERACY_CUT, MESSAGES, RESULT_YEAR, STUDENTS
 from primerlake.errors import LakeError
 from primerlake.jobs.bronze import ingest_bronze
+from primerlake.jobs.follow import follow_event_log
 from primerlake.jobs.full_run import ingest_stream, run_all
 from primerlake.jobs.gold import DATABASE, INDICATOR, build_gold
 from primerlake.jobs.quarantine import reprocess_quarantine
@@ -101,6 +102,11 @@ def _consume(spark: SparkSession, args: Arguments) -> None:
     ingest_stream(Lake(spark, args.lake), messages, args.run_time, args.stream)
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Update live estimates, early warnings, daily rates and lags from the event log."""
+    follow_event_log(Lake(spark, args.lake), args.run_time, Curation(args.year, args.cut))
+
+
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Build Silver and the quarantine from Bronze."""
     curation = Curation(args.year, args.cut, args.rules)
@@ -167,6 +173,7 @@ COMMANDS = {
     "import-events": (_import_events, "--lake --events"),
     "publish": (_publish, "--lake --inbox --replay-year --sample --run-time"),
     "consume": (_consume, "--lake --inbox --stream --batch-bytes --run-time"),
+    "follow": (_follow, "--lake --year --cut --run-time"),
     "silver": (_silver, "--lake --year --cut --rules --parts --run-time"),
     "gold": (_gold, "--lake --year --database --run-time"),
     "run": (

@@ -27,7 +27,10 @@ class Reprocessing(NamedTuple):
 
 
 def released_students(lake: Lake) -> BatchLog:
-    """Rows let out of quarantine, with the columns of Silver's students."""
+    """Rows let out of quarantine, with the columns of Silver's students.
+
+    They complete the snapshot built under the old rules; one built under the new has them anyway.
+    """
     schema = f"{STUDENT_SCHEMA}, {PROCESSED_AT} timestamp_ntz"
     return lake.log(SILVER, "alunos_liberados", schema, producer="`reprocess`")
 

@@ -34,6 +34,7 @@ from primerlake.operators.checks import (
     require_none,
     require_unique,
 )
+from primerlake.operators.copies import repeat_suspects
 from primerlake.plans.curated import Curated, Curation
 from primerlake.plans.students import REASON
 from primerlake.plans.targets import current_targets
@@ -100,10 +101,11 @@ def _results(lake: Lake, curated: Curated) -> Part:
 
 
 def _estimates(lake: Lake, curated: Curated) -> Part:
-    guards = [
-        partial(require_unique, curated.raw[EVENTS], ["id_evento"], "The event log"),
-        *_lookup_guards(curated, curated.estimates, "estimates"),
-    ]
+    def require_unique_events() -> None:
+        key = ["id_evento"]
+        require_unique(repeat_suspects(curated.raw[EVENTS], key), key, "The event log")
+
+    guards = [require_unique_events, *_lookup_guards(curated, curated.estimates, "estimates")]
     table = lake.silver(estimate_table(curated.curation.year))
     return Part(table, curated.described_estimates, guards)
 

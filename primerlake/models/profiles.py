@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 
 PROFILE_COUNT = 4
 RESTARTS = 3
-POINTS_PER_TASK = 200_000
+POINTS_PER_TASK = 25_000
+MAX_TASKS = 4096
 MEASURES = ("taxa", "percentual_participacao", "alunos_presentes")
 SUMMARY_SCHEMA = (
     "profile bigint, municipalities bigint, mean_taxa double, mean_participation double, "
@@ -57,7 +58,7 @@ def vulnerability_profiles(
         return Profiles(nobody, small_frame(spark, [], SUMMARY_SCHEMA))
 
     # Seeding draws rows by position, so they are laid out in a way that depends on them alone.
-    placed = points.repartition(math.ceil(size / POINTS_PER_TASK), "id_municipio")
+    placed = points.repartition(min(math.ceil(size / POINTS_PER_TASK), MAX_TASKS), "id_municipio")
     scaled = _standardised(materialize(placed.sortWithinPartitions("id_municipio")))
     tries = [partial(_cluster, scaled, count, seed + restart) for restart in range(RESTARTS)]
     best = min(in_parallel(spark, tries), key=lambda found: (-len(found.clusters), found.cost))

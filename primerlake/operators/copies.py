@@ -48,7 +48,10 @@ def repeat_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose `keys` occur more than once, found by shuffling 8 bytes a row."""
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeats = materialize(repeated_keys(hashed, ["_hash"]).select("_hash"))
-    return matching(hashed, repeats, repeats.count() * BYTES_PER_HASH_ENTRY).drop("_hash")
+    count = repeats.count()
+    if not count:
+        return rows.limit(0)
+    return matching(hashed, repeats, count * BYTES_PER_HASH_ENTRY).drop("_hash")
 
 
 def number_copies(rows: DataFrame, number: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

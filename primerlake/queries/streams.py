@@ -41,7 +41,8 @@ def _consumer_of_existing_log(spark: SparkSession, data_dir: str) -> Consumer:
 
 def _stored_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_table(spark, data_dir, MESSAGES)
-    return dead_letters.divert_malformed(Lake.scratch(spark), messages, run_time=RUN_TIME).read()
+    log = dead_letters.divert_malformed(Lake.scratch(spark), messages, run_time=RUN_TIME)
+    return log.read_if_any()
 
 
 def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +189,7 @@ def stream_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = raise_early_warnings(
         Lake.scratch(spark), events, data.networks, data.targets, run_time=RUN_TIME
     )
-    return alerts.read().select(*alerts.columns)
+    return alerts.read_if_any().select(*alerts.columns)
 
 
 EARLY_WARNINGS_SQL = f"""

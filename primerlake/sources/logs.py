@@ -21,6 +21,7 @@ from primerlake.errors import MissingInput
 from primerlake.session import small_frame
 from primerlake.sources.files import Files
 from primerlake.sources.layout import PROCESSING_DAY, Area, plain_name, table_path
+from primerlake.sources.tables import Source
 
 COMMITS = "_commits"
 BATCH_COLUMN = "lote"
@@ -102,10 +103,11 @@ class BatchLog:
         Columns are matched by name and are null in batches that lack them. With `all_columns`,
         the file footers are searched for columns beyond the declared ones.
         """
-        batches = self.batches()
-        if not batches:
-            raise MissingInput(self.why_missing())
-        return self.read_batches(batches, all_columns)
+        return self.read_batches(self._existing_batches(), all_columns)
+
+    def read_if_any(self) -> DataFrame:
+        """Every committed row, for readers to whom a log that was never written is just empty."""
+        return self.read_batches(self.batches())
 
     def read_batches(self, batches: Sequence[Batch], all_columns: bool = False) -> DataFrame:
         """The rows of some batches; no batches give no rows."""
@@ -119,6 +121,19 @@ class BatchLog:
         found = reader.option("mergeSchema", "true").parquet(*folders)
         return declared.unionByName(found, allowMissingColumns=True)
 
+    def stream(self) -> DataFrame:
+        """The batches committed by now, as a stream. A checkpoint skips those it has had before."""
+        names = ",".join(batch.name for batch in self._existing_batches())
+        folders = f"{self.path}/{PROCESSING_DAY}=*/{BATCH_COLUMN}={{{names}}}"
+        source = Source(folders, options={"basePath": self.path})
+        return source.stream(self.spark, self._stored_schema)
+
+    def _existing_batches(self) -> list[Batch]:
+        batches = self.batches()
+        if not batches:
+            raise MissingInput(self.why_missing())
+        return batches
+
 
 class KeyedTable:
     """One current row per key, kept in a log whose batches hold only the rows that changed.

@@ -13,6 +13,9 @@ from primerlake.domain import BATCH_SOURCES
 from primerlake.session import in_parallel
 from primerlake.sources.files import Files
 
+# By default a file stream silently skips a file dated a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -33,8 +36,8 @@ class Source:
             # A file stream wants a folder or a pattern, so name a lone file by a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.format(self.format).options(**self.options)
-        return reader.schema(schema or self.read(spark).schema).load(location)
+        reader = spark.readStream.format(self.format).schema(schema or self.read(spark).schema)
+        return reader.options(**FILES_OF_ANY_AGE).options(**self.options).load(location)
 
 
 def parquet_source(folder: str, table: str) -> Source:

@@ -66,7 +66,7 @@ def raise_early_warnings(
     large municipality to one task. Alerts are committed before the totals move on, so a batch
     that is run again either finds its alerts stored or computes the same ones.
     """
-    alerts = lake.log(GOLD, "early_warnings", ALERT_SCHEMA)
+    alerts = lake.log(GOLD, "early_warnings", ALERT_SCHEMA, producer="`follow`")
     totals_schema = f"id_municipio string, {EVENT_TOTALS_SCHEMA}"
     so_far = KeyedTable(lake.log(CONTROL, "early_warning_totals", totals_schema), ["id_municipio"])
     of_year = current_targets(targets).where(F.col("ano") == year)
@@ -76,9 +76,8 @@ def raise_early_warnings(
         steps = running_totals(public_events(batch, networks, cut))
         history = on_top_of(steps, so_far.read()).persist()
         try:
-            warned = alerts.read_batches(alerts.batches())
             due = first_shortfalls(history, of_year, min_events)
-            alerts.append(due.join(warned, "id_municipio", "left_anti"), key, day)
+            alerts.append(due.join(alerts.read_if_any(), "id_municipio", "left_anti"), key, day)
             closing = [F.max_by(name, "processed_at").alias(name) for name in EVENT_TOTALS]
             so_far.upsert(history.groupBy("id_municipio").agg(*closing), key, day)
         finally:

@@ -126,8 +126,7 @@ class Consumer:
 
     def daily_metrics(self) -> DataFrame:
         """What became of the messages of each `publish_day`, over all runs so far."""
-        stored = self.metrics.read_batches(self.metrics.batches())
-        return stored.groupBy("publish_day").agg(*totals(COUNTERS))
+        return self.metrics.read_if_any().groupBy("publish_day").agg(*totals(COUNTERS))
 
     def _validate(self, messages: DataFrame) -> DataFrame:
         """Validated messages, without the payloads that their fields say everything about."""
@@ -145,7 +144,7 @@ class Consumer:
     def _log_new(self, validated: DataFrame, id_bytes: int, key: str, run_time: datetime) -> Batch:
         identity, fields = self.contract.identity, self.contract.names
         valid = validated.where("motivo IS NULL").select(*fields, *ARRIVAL_ORDER, "payload")
-        logged = self.events.read_batches(self.events.batches()).select(identity)
+        logged = self.events.read_if_any().select(identity)
         known = matching(logged, valid.select(identity), id_bytes)
         new = keep_first(valid, [identity], ARRIVAL_ORDER).join(known, identity, "left_anti")
         stamped = new.select(

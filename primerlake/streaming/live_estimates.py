@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,36 +27,41 @@ from primerlake.sources.lake import Lake
 from primerlake.sources.layout import GOLD
 from primerlake.sources.logs import KeyedTable
 from primerlake.streaming.consumer import Consumer
+from primerlake.streaming.event_log import event_log
 from primerlake.streaming.runner import drain
 
 
-def follow_municipalities(
-    consumer: Consumer,
-    messages: DataFrame,
-    networks: Codebook,
-    cut: float = LITERACY_CUT,
-    run_time: datetime | None = None,
+def refresh_municipalities(
+    lake: Lake, networks: Codebook, cut: float = LITERACY_CUT, run_time: datetime | None = None
 ) -> KeyedTable:
-    """Consume `messages` and, after each batch, upsert the municipalities that it changed.
+    """Upsert the estimates of the municipalities that have new events in the log.
 
     An upsert is keyed by the number of log batches that it covers. Whatever reached the log
     since, from this run, another job or a run that stopped halfway, is added exactly once.
     """
     schema = f"id_municipio string, {EVENT_TOTALS_SCHEMA}, taxa_estimada double"
-    table = KeyedTable(consumer.lake.log(GOLD, "live_estimates", schema), ["id_municipio"])
-    run_time = as_utc(run_time)
+    table = KeyedTable(lake.log(GOLD, "live_estimates", schema), ["id_municipio"])
+    log = event_log(lake)
+    logged = log.batches()
+    covered = max((int(batch.key) for batch in table.log.batches()), default=0)
+    if covered < len(logged):
+        news = public_events(log.read_batches(logged[covered:]), networks, cut)
+        changed = with_estimate(on_top_of(municipal_totals(news), table.read()))
+        table.upsert(changed, str(len(logged)), as_utc(run_time).date())
+    return table
 
-    def catch_up() -> None:
-        logged = consumer.events.batches()
-        covered = max((int(batch.key) for batch in table.log.batches()), default=0)
-        if covered < len(logged):
-            news = public_events(consumer.events.read_batches(logged[covered:]), networks, cut)
-            changed = with_estimate(on_top_of(municipal_totals(news), table.read()))
-            table.upsert(changed, str(len(logged)), run_time.date())
 
-    consumer.run(messages, run_time, after_batch=catch_up)
-    catch_up()
-    return table
+def follow_municipalities(
+    consumer: Consumer,
+    messages: DataFrame,
+    networks: Codebook,
+    cut: float = LITERACY_CUT,
+    run_time: datetime | None = None,
+) -> KeyedTable:
+    """Consume `messages`, refreshing the municipal estimates after every batch."""
+    refresh = partial(refresh_municipalities, consumer.lake, networks, cut, run_time)
+    consumer.run(messages, run_time, after_batch=refresh)
+    return refresh()
 
 
 def follow_states(

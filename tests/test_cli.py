@@ -16,7 +16,7 @@ def test_the_stages_can_be_run_one_by_one(lake, awkward_dir, tmp_path, capsys):
     def run(*arguments) -> int:
         return main([*map(str, arguments), "--lake", lake.root])
 
-    assert run("silver") == 1
+    assert run("silver") == run("follow") == 1
     assert run("bronze", "--sources", awkward_dir) == 0
     assert run("import-events", "--events", f"{awkward_dir}/eventos_resultado_aluno.parquet") == 0
     assert run("publish", "--inbox", inbox) == 0

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from primerlake.operators.copies import number_copies
 from primerlake.plans.curated import Curated
-from primerlake.plans.indicator import against_targets
+from primerlake.plans.indicator import against_targets, build_indicator
 from primerlake.queries import attainment, estimates, layers, profiling, quality, streams, trends
 from primerlake.queries.index import named_queries
 from primerlake.queries.learning import risk_feature_table
 from primerlake.queries.snapshots import snapshot_revision_diff
 from primerlake.reports.attainment import furthest_from_target
 from primerlake.session import session_settings
+from tests.awkward_tables import SCHEMAS
 from tests.support import assert_matches_sql
 
 REPORT_TOPICS = {topic.__name__ for topic in (attainment, estimates, profiling, quality, trends)}
@@ -81,6 +82,17 @@ def test_the_copies_of_one_row_are_shared_out_evenly(spark):
     assert max(size for _, size in sizes.collect()) < 90_000 / 5
 
 
+def test_gold_reads_students_and_events_once_and_silver_students_need_no_shuffle(
+    at_scale, awkward_dir
+):
+    data = Curated.from_folder(at_scale, awkward_dir, *SCHEMAS)
+    plan = plan_of(
+        build_indicator(data.results, data.measures, data.described_estimates, data.targets)
+    )
+    assert len(scans_of(plan, "alunos")) == len(scans_of(plan, "eventos_resultado_aluno")) == 1
+    assert "Exchange" not in plan_of(data.students.approved)
+
+
 def test_measures_take_one_shuffle_of_partial_sums_and_no_join(at_scale, awkward_dir):
     plan = plan_of(layers.municipal_measures(at_scale, awkward_dir))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Join" not in plan

@@ -6,11 +6,13 @@ from itertools import groupby
 
 import pytest
 
+from primerlake.jobs.bronze import ingest_bronze
+from primerlake.jobs.follow import follow_event_log
 from primerlake.plans.curated import Curated
 from primerlake.plans.estimates import public_events
 from primerlake.queries import streams
 from primerlake.sources.files import Files
-from primerlake.sources.tables import Source
+from primerlake.sources.tables import Source, parquet_manifest
 from primerlake.streaming.alerts import raise_early_warnings
 from primerlake.streaming.consumer import Consumer
 from primerlake.streaming.contract import MESSAGE_SCHEMA
@@ -114,3 +116,28 @@ def test_live_estimates_start_from_the_log_without_any_message(spark, lake, data
     table = follow_municipalities(Consumer(lake), messages, data.networks)
     columns = ["id_municipio", "alunos_no_fluxo", "taxa_estimada"]
     assert_rows(table.read().select(*columns), data.estimates.select(*columns))
+
+
+def test_following_the_log_takes_each_committed_batch_once(lake, data, awkward_dir):
+    events, first_day = data.raw[EVENTS], "_processing_timestamp < TIMESTAMP_NTZ '2025-10-08'"
+    ingest_bronze(lake, parquet_manifest(awkward_dir))
+    import_events(lake, events.where(first_day))
+    with dying_before_commit_of(EVENTS), pytest.raises(PowerCut):
+        import_events(lake, events)
+    assert follow_event_log(lake).figures["runs"] == 2
+
+    log = import_events(lake, events)
+    assert follow_event_log(lake).figures["runs"] == 3
+    for follow, sql in [
+        (state_estimates, streams.STATE_ESTIMATE_SQL),
+        (early_warnings, streams.EARLY_WARNINGS_SQL),
+    ]:
+        assert_table_matches(follow(lake, log.stream(), data), awkward_dir, sql)
+
+
+def test_following_can_start_on_a_log_that_is_still_empty(lake, data, awkward_dir):
+    ingest_bronze(lake, parquet_manifest(awkward_dir))
+    import_events(lake, data.raw[EVENTS].limit(0))
+    assert set(follow_event_log(lake).figures.values()) == {0}
+    import_events(lake, data.raw[EVENTS])
+    assert follow_event_log(lake).figures["warnings"] == 1
