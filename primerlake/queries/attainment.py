@@ -19,8 +19,9 @@ from primerlake.plans.curated import Curated
 from primerlake.plans.indicator import against_targets, with_measures
 from primerlake.plans.places import with_place
 from primerlake.plans.targets import place_label
-from primerlake.queries import common
-from primerlake.queries.common import read_tables, union_sql
+from primerlake.queries import blocks
+from primerlake.queries.blocks import union_sql
+from primerlake.queries.inputs import read_tables
 from primerlake.reports import attainment, targets
 
 
@@ -44,8 +45,8 @@ def furthest_from_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _GAPS = f"""(
     SELECT *, taxa - meta_taxa AS distancia_meta
-    FROM {common.OFFICIAL_POINTS} JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)
-    LEFT JOIN {common.MEASURES} USING (ano, id_municipio)
+    FROM {blocks.OFFICIAL_POINTS} JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)
+    LEFT JOIN {blocks.MEASURES} USING (ano, id_municipio)
     WHERE ano = 2024 AND distancia_meta IS NOT NULL)"""
 
 FURTHEST_FROM_TARGET_SQL = f"""
@@ -81,7 +82,7 @@ SELECT ano, count(*) AS municipalities, count(meta_taxa) AS with_target,
        count(*) FILTER (taxa >= meta_taxa) AS met, with_target - met AS missed,
        100 * with_target / municipalities AS coverage_pct,
        100 * met / nullif(with_target, 0) AS met_pct
-FROM {common.OFFICIAL_POINTS} LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)
+FROM {blocks.OFFICIAL_POINTS} LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)
 GROUP BY ano"""
 
 
@@ -96,7 +97,7 @@ SELECT ano, origem,
        CASE WHEN origem = 'oficial_inep' AND meta_taxa IS NOT NULL
             THEN coalesce(taxa >= meta_taxa, false) END AS atingiu_meta,
        count(*) AS row_count, count(meta_taxa) AS with_target
-FROM {common.SERIES} LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio) GROUP BY ALL"""
+FROM {blocks.SERIES} LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio) GROUP BY ALL"""
 
 
 def vintage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ VINTAGE_SUMMARY_SQL = union_sql(
                count(*) AS target_rows, count(meta_taxa) AS filled_targets,
                min(ano_meta) AS first_target_year, max(ano_meta) AS last_target_year
         FROM {rows} WHERE in_force GROUP BY ano_referencia"""
-    for grain, rows in common.TARGETS_BY_GRAIN.items()
+    for grain, rows in blocks.TARGETS_BY_GRAIN.items()
 )
 
 
@@ -128,7 +129,7 @@ MISSING_TARGETS_SQL = f"""
 SELECT id_municipio, nome, sigla_uf, taxa AS taxa_alfabetizacao,
        if(id_municipio IN (SELECT id_municipio FROM meta_alfabetizacao_municipio),
           'dropped', 'never_agreed') AS cause
-FROM {common.OFFICIAL_POINTS} LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)
+FROM {blocks.OFFICIAL_POINTS} LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)
 LEFT JOIN diretorio_municipio USING (id_municipio)
 WHERE ano = 2024 AND meta_taxa IS NULL"""
 
@@ -152,7 +153,7 @@ def target_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 TARGET_REVISIONS_SQL = f"""
 WITH aged AS (
     SELECT *, dense_rank() OVER (ORDER BY ano_referencia DESC) AS age
-    FROM {common.TARGETS_BY_GRAIN["municipio"]})
+    FROM {blocks.TARGETS_BY_GRAIN["municipio"]})
 SELECT place AS id_municipio, ano_meta, a.meta_taxa AS old_target, b.meta_taxa AS new_target,
        CASE WHEN old_target IS NULL THEN 'added' WHEN new_target IS NULL THEN 'removed'
             WHEN new_target > old_target THEN 'raised' ELSE 'lowered' END AS revision,
@@ -175,12 +176,12 @@ def state_national_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATE_AND_NATIONAL_ATTAINMENT_SQL = union_sql(
     f"""SELECT '{grain}' AS grain, {place} AS place, ano,
-               {common.number_sql("taxa_alfabetizacao")} AS taxa,
-               {common.number_sql("percentual_participacao")} AS percentual_participacao,
+               {blocks.number_sql("taxa_alfabetizacao")} AS taxa,
+               {blocks.number_sql("percentual_participacao")} AS percentual_participacao,
                meta_taxa, taxa - meta_taxa AS distancia_meta,
                CASE WHEN meta_taxa IS NOT NULL
                     THEN coalesce(taxa >= meta_taxa, false) END AS atingiu_meta
-        FROM meta_alfabetizacao_{grain} LEFT JOIN {common.TARGETS_BY_GRAIN[grain]} t
+        FROM meta_alfabetizacao_{grain} LEFT JOIN {blocks.TARGETS_BY_GRAIN[grain]} t
             ON t.place = {place} AND ano_meta = ano AND in_force"""
     for grain, place in [("uf", "sigla_uf"), ("pais", "'pais'")]
 )
@@ -195,7 +196,7 @@ def on_track_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 ON_TRACK_SQL = f"""
 SELECT id_municipio, nome, sigla_uf, alunos_no_fluxo, taxa_estimada, meta_taxa,
        coalesce(taxa_estimada >= meta_taxa, false) AS no_rumo
-FROM {common.ESTIMATES} JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)
+FROM {blocks.ESTIMATES} JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)
 LEFT JOIN diretorio_municipio USING (id_municipio)
 WHERE alunos_no_fluxo >= 20 AND meta_taxa IS NOT NULL"""
 

@@ -1,28 +1,12 @@
-"""What the queries share: the time of their runs, and the building blocks of their SQL."""
+"""Building blocks of the DuckDB SQL that states what the queries return.
+
+Each constant is a relation or an expression over views named after the source tables. Rules and
+thresholds are spelled out again here on purpose, so that the SQL checks the library's own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from primerlake.sources.tables import open_all, parquet_manifest, parquet_source
-
-# A fixed run time, in UTC, keeps the results of the queries the same from day to day.
-RUN_TIME = datetime(2025, 12, 8, 6, 0)
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return parquet_source(data_dir, table).read(spark)
-
-
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return open_all(spark, parquet_manifest(data_dir, tables))
-
-
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return parquet_source(data_dir, table).stream(spark)
 
 
 def union_sql(selects: Iterable[str]) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from primerlake.domain import DICTIONARY, DIRECTORY, EVENTS, RESULTS, STUDENTS
 from primerlake.plans.curated import Curated
-from primerlake.queries import common
-from primerlake.queries.common import read_tables
+from primerlake.queries import blocks
+from primerlake.queries.inputs import read_tables
 from primerlake.reports import estimates
 
 
@@ -23,7 +23,7 @@ def busiest_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 BUSIEST_MUNICIPALITIES_SQL = f"""
 SELECT row_number() OVER (ORDER BY alunos_no_fluxo DESC, id_municipio) AS rank_no,
        id_municipio, alunos_no_fluxo, soma_pesos, taxa_estimada
-FROM {common.ESTIMATES} QUALIFY rank_no <= 5"""
+FROM {blocks.ESTIMATES} QUALIFY rank_no <= 5"""
 
 
 def estimate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def estimate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_history(_public_events(spark, data_dir))
 
 
-ESTIMATE_HISTORY_SQL = f"SELECT * FROM {common.RUNNING_ESTIMATES}"
+ESTIMATE_HISTORY_SQL = f"SELECT * FROM {blocks.RUNNING_ESTIMATES}"
 
 
 def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ ESTIMATE_ACCURACY_SQL = f"""
 SELECT alunos_no_fluxo >= 20 AS enough_events, count(*) AS municipalities,
        avg(taxa_estimada - taxa) AS mean_error, avg(abs(taxa_estimada - taxa)) AS mean_abs_error,
        max(abs(taxa_estimada - taxa)) AS max_abs_error
-FROM {common.ESTIMATES} JOIN {common.OFFICIAL_POINTS} USING (ano, id_municipio)
+FROM {blocks.ESTIMATES} JOIN {blocks.OFFICIAL_POINTS} USING (ano, id_municipio)
 WHERE taxa_estimada IS NOT NULL AND taxa IS NOT NULL GROUP BY enough_events"""
 
 
@@ -58,10 +58,10 @@ SELECT id_municipio, event_count, 100 * p AS taxa_estimada, n AS effective_n,
        round(100 * (2 * n * p + z * z - reach) / (2 * (n + z * z)), 6) + 0 AS lower_taxa,
        round(100 * (2 * n * p + z * z + reach) / (2 * (n + z * z)), 6) AS upper_taxa
 FROM (
-    SELECT id_municipio, count(*) AS event_count, {common.EVENT_RATE} / 100 AS p,
+    SELECT id_municipio, count(*) AS event_count, {blocks.EVENT_RATE} / 100 AS p,
            sum(peso_aluno) ** 2 / sum(peso_aluno ** 2) AS n, 1.96::DOUBLE AS z,
            z * sqrt(z * z + 4 * n * p * (1 - p)) AS reach
-    FROM {common.PUBLIC_EVENTS} WHERE id_municipio IS NOT NULL AND peso_aluno > 0
+    FROM {blocks.PUBLIC_EVENTS} WHERE id_municipio IS NOT NULL AND peso_aluno > 0
     GROUP BY id_municipio)"""
 
 

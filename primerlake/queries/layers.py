@@ -43,8 +43,9 @@ from primerlake.plans.indicator import build_series
 from primerlake.plans.results import official_points
 from primerlake.plans.students import QUALITY_RULES, REASON, flag_presence, results_from_microdata
 from primerlake.plans.targets import VINTAGE, place_label
-from primerlake.queries import common
-from primerlake.queries.common import RUN_TIME, read_table, read_tables, stream_table, union_sql
+from primerlake.queries import blocks
+from primerlake.queries.blocks import union_sql
+from primerlake.queries.inputs import RUN_TIME, read_table, read_tables, stream_table
 from primerlake.session import in_parallel
 from primerlake.sources.lake import Lake
 from primerlake.sources.snapshots import read_newest
@@ -108,7 +109,7 @@ def silver_students(spark: SparkSession, data_dir: str) -> DataFrame:
 _LABELLED_STUDENTS = f"""(
     SELECT ano, id_municipio, id_aluno, rede, presenca, alfabetizado, proficiencia, peso_aluno,
            presente, rede_nome
-    FROM {common.ALL_STUDENTS} LEFT JOIN {common.labels_sql("alunos")} USING (rede))"""
+    FROM {blocks.ALL_STUDENTS} LEFT JOIN {blocks.labels_sql("alunos")} USING (rede))"""
 
 SILVER_STUDENTS_SQL = f"""
 SELECT * FROM {_LABELLED_STUDENTS} WHERE presente = (proficiencia IS NOT NULL)"""
@@ -132,13 +133,13 @@ def silver_official_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILVER_RESULTS_SQL = rf"""
 SELECT ano, id_municipio, serie, rede,
-       {common.number_sql("COLUMNS('^(taxa|media|proporcao)_.*')")} AS "\0",
+       {blocks.number_sql("COLUMNS('^(taxa|media|proporcao)_.*')")} AS "\0",
        rede_nome, nome, sigla_uf, nome_uf, nome_regiao,
        CASE WHEN rede = '5' THEN meta_taxa END AS meta_taxa
 FROM municipio
-LEFT JOIN {common.labels_sql("uf")} USING (rede)
+LEFT JOIN {blocks.labels_sql("uf")} USING (rede)
 LEFT JOIN diretorio_municipio USING (id_municipio)
-LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)"""
+LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)"""
 
 
 def silver_targets_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def silver_targets_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LONG_TARGETS_SQL = union_sql(
     f"SELECT '{grain}' AS grain, * EXCLUDE (in_force) FROM {targets}"
-    for grain, targets in common.TARGETS_BY_GRAIN.items()
+    for grain, targets in blocks.TARGETS_BY_GRAIN.items()
 )
 
 
@@ -167,9 +168,9 @@ def silver_provisional_estimate(spark: SparkSession, data_dir: str) -> DataFrame
 PROVISIONAL_ESTIMATE_SQL = f"""
 SELECT ano, id_municipio, taxa_estimada, alunos_no_fluxo, 'estimativa_streaming' AS origem,
        nome, sigla_uf, nome_uf, nome_regiao, meta_taxa
-FROM {common.ESTIMATES}
+FROM {blocks.ESTIMATES}
 LEFT JOIN diretorio_municipio USING (id_municipio)
-LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)"""
+LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)"""
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,7 @@ SILVER_RECEIPTS_SQL = union_sql(
         ("silver", "alunos", SILVER_STUDENTS_SQL),
         ("silver", "municipio", SILVER_RESULTS_SQL),
         ("silver", "estimativa_2025", PROVISIONAL_ESTIMATE_SQL),
-        *[("silver", f"metas_{grain}", rows) for grain, rows in common.TARGETS_BY_GRAIN.items()],
+        *[("silver", f"metas_{grain}", rows) for grain, rows in blocks.TARGETS_BY_GRAIN.items()],
     ]
 )
 
@@ -206,7 +207,7 @@ def gold_build(spark: SparkSession, data_dir: str, database: str = DATABASE) ->
 
 
 def _indicator_sql(events: str) -> str:
-    series = common.series_sql(common.OFFICIAL_POINTS, common.estimates_sql(events))
+    series = blocks.series_sql(blocks.OFFICIAL_POINTS, blocks.estimates_sql(events))
     return f"""
     SELECT s.ano, s.id_municipio, nome, sigla_uf, taxa, percentual_participacao, taxa_ajustada,
            alunos_presentes, origem, alunos_no_fluxo, meta_taxa, taxa - meta_taxa AS distancia_meta,
@@ -214,12 +215,12 @@ def _indicator_sql(events: str) -> str:
                 THEN coalesce(taxa >= meta_taxa, false) END AS atingiu_meta
     FROM {series} s
     LEFT JOIN diretorio_municipio USING (id_municipio)
-    LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)
-    LEFT JOIN {common.MEASURES} m
+    LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)
+    LEFT JOIN {blocks.MEASURES} m
         ON m.ano = s.ano AND m.id_municipio = s.id_municipio AND origem = 'oficial_inep'"""
 
 
-INDICATOR_SQL = _indicator_sql(common.ALL_EVENTS)
+INDICATOR_SQL = _indicator_sql(blocks.ALL_EVENTS)
 
 
 def gold_publish_and_query(
@@ -245,7 +246,7 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, database: str = DATABASE
     return spark.table(f"{database}.{INDICATOR}").drop(PROCESSED_AT)
 
 
-INDICATOR_AFTER_BACKLOG_SQL = _indicator_sql(common.FINAL_EVENTS)
+INDICATOR_AFTER_BACKLOG_SQL = _indicator_sql(blocks.FINAL_EVENTS)
 
 
 def lake_run_report(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
@@ -258,7 +259,7 @@ def municipal_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.from_folder(spark, data_dir, STUDENTS, DICTIONARY).measures
 
 
-MUNICIPAL_MEASURES_SQL = f"SELECT * FROM {common.MEASURES}"
+MUNICIPAL_MEASURES_SQL = f"SELECT * FROM {blocks.MEASURES}"
 
 
 def derived_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,10 +269,10 @@ def derived_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DERIVED_RESULTS_SQL = f"""
 SELECT ano, id_municipio, code AS rede, count(*) AS alunos_total,
-       count(*) FILTER (presente) AS alunos_presentes, {common.STUDENT_RATE} AS taxa,
+       count(*) FILTER (presente) AS alunos_presentes, {blocks.STUDENT_RATE} AS taxa,
        sum(proficiencia * peso_aluno)
            / nullif(sum(peso_aluno) FILTER (proficiencia IS NOT NULL), 0) AS media
-FROM {common.APPROVED_STUDENTS} s
+FROM {blocks.APPROVED_STUDENTS} s
 JOIN (VALUES ('1', ['1']), ('2', ['2']), ('3', ['3']), ('4', ['4']), ('5', ['2', '3']),
              ('6', ['1', '2', '3']), ('0', ['1', '2', '3', '4'])) networks(code, parts)
     ON list_contains(parts, s.rede)
@@ -302,7 +303,7 @@ SELECT ano, id_municipio, id_aluno, presenca, proficiencia, peso_aluno,
        if(presente, 'presente_sem_nota', 'ausente_com_nota') AS old_reason,
        CASE WHEN presenca IN ('0', '1') THEN old_reason END AS new_reason,
        new_reason IS NULL AS released
-FROM {common.ALL_STUDENTS} WHERE presente != (proficiencia IS NOT NULL)"""
+FROM {blocks.ALL_STUDENTS} WHERE presente != (proficiencia IS NOT NULL)"""
 
 
 def official_publication_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,9 +317,9 @@ def official_publication_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LAST_LOADED_POINTS = f"""(
-    SELECT ano, id_municipio, {common.number_sql("taxa_alfabetizacao")} AS taxa,
+    SELECT ano, id_municipio, {blocks.number_sql("taxa_alfabetizacao")} AS taxa,
            'oficial_inep' AS origem
-    FROM {common.NEWEST_LOAD} WHERE rede = '5')"""
+    FROM {blocks.NEWEST_LOAD} WHERE rede = '5')"""
 
 MERGE_OUTCOMES_SQL = f"""
 SELECT ano, id_municipio, s.taxa AS old_taxa,
@@ -329,5 +330,5 @@ SELECT ano, id_municipio, s.taxa AS old_taxa,
             WHEN s.origem != p.origem THEN 'superseded'
             WHEN s.taxa IS DISTINCT FROM p.taxa THEN 'corrected'
             ELSE 'unchanged' END AS outcome
-FROM {common.series_sql(_LAST_LOADED_POINTS, common.ESTIMATES)} s
-FULL JOIN {common.OFFICIAL_POINTS} p USING (ano, id_municipio)"""
+FROM {blocks.series_sql(_LAST_LOADED_POINTS, blocks.ESTIMATES)} s
+FULL JOIN {blocks.OFFICIAL_POINTS} p USING (ano, id_municipio)"""

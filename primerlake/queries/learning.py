@@ -15,7 +15,7 @@ from primerlake.models.nowcast import nowcast_rates
 from primerlake.models.target_risk import forecast_missed_targets
 from primerlake.plans.curated import Curated
 from primerlake.plans.indicator import with_measures
-from primerlake.queries import common
+from primerlake.queries import blocks
 from primerlake.session import in_parallel, small_frame
 
 
@@ -27,16 +27,16 @@ def risk_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISK_FEATURES_SQL = f"""
-WITH rates AS (FROM {common.OFFICIAL_POINTS} WHERE taxa IS NOT NULL)
+WITH rates AS (FROM {blocks.OFFICIAL_POINTS} WHERE taxa IS NOT NULL)
 SELECT t.id_municipio, t.ano, sigla_uf, nome_regiao, previous.taxa AS previous_taxa,
        previous.taxa - older.taxa AS previous_change, alunos_presentes AS previous_present,
        percentual_participacao AS previous_participation, meta_taxa,
        actual.taxa < meta_taxa AS missed
-FROM {common.CURRENT_TARGETS} t
+FROM {blocks.CURRENT_TARGETS} t
 JOIN rates previous ON previous.id_municipio = t.id_municipio AND previous.ano = t.ano - 1
 LEFT JOIN rates older ON older.id_municipio = t.id_municipio AND older.ano = t.ano - 2
 LEFT JOIN rates actual ON actual.id_municipio = t.id_municipio AND actual.ano = t.ano
-LEFT JOIN {common.MEASURES} m ON m.id_municipio = t.id_municipio AND m.ano = t.ano - 1
+LEFT JOIN {blocks.MEASURES} m ON m.id_municipio = t.id_municipio AND m.ano = t.ano - 1
 LEFT JOIN diretorio_municipio d ON d.id_municipio = t.id_municipio
 WHERE meta_taxa IS NOT NULL"""
 

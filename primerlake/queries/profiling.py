@@ -11,8 +11,9 @@ from primerlake.operators.ranking import number_rows
 from primerlake.operators.reshape import stack
 from primerlake.operators.sampling import sample_exact
 from primerlake.plans.students import scored_students
-from primerlake.queries import common
-from primerlake.queries.common import read_table, read_tables, union_sql
+from primerlake.queries import blocks
+from primerlake.queries.blocks import union_sql
+from primerlake.queries.inputs import read_table, read_tables
 from primerlake.sources.files import Files
 from primerlake.sources.tables import parquet_source
 
@@ -98,7 +99,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 COLUMN_PROFILE_SQL = union_sql(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count(x) AS null_count, min(x) AS min_value, max(x) AS max_value
-        FROM (SELECT {common.number_sql(column)} AS x FROM {table})"""
+        FROM (SELECT {blocks.number_sql(column)} AS x FROM {table})"""
     for table, column in [
         ("municipio", "taxa_alfabetizacao"),
         ("municipio", "media_portugues"),
@@ -117,7 +118,7 @@ def outcome_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_SCORES_SQL = f"""
 SELECT ano, alfabetizado, count(*) AS row_count, count(*) - count(proficiencia) AS null_scores
-FROM {common.ALL_STUDENTS} GROUP BY ano, alfabetizado"""
+FROM {blocks.ALL_STUDENTS} GROUP BY ano, alfabetizado"""
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

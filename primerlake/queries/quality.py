@@ -22,8 +22,9 @@ from primerlake.plans.curated import Curated
 from primerlake.plans.results import with_public_target
 from primerlake.plans.students import QUALITY_RULES, REASON, flag_presence
 from primerlake.plans.targets import with_target
-from primerlake.queries import common
-from primerlake.queries.common import read_table, read_tables, union_sql
+from primerlake.queries import blocks
+from primerlake.queries.blocks import union_sql
+from primerlake.queries.inputs import read_table, read_tables
 from primerlake.reports import audits, reconciliation
 
 # The table in which each table's `id_municipio` should be found.
@@ -113,7 +114,7 @@ def repeated_student_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEATED_STUDENTS_SQL = f"""
 SELECT ano, id_aluno, count(*) AS row_count, count(DISTINCT s) AS versions,
        versions > 1 AS conflicting, min(proficiencia) AS min_score, max(proficiencia) AS max_score
-FROM {common.ALL_STUDENTS} s GROUP BY ano, id_aluno HAVING count(*) > 1"""
+FROM {blocks.ALL_STUDENTS} s GROUP BY ano, id_aluno HAVING count(*) > 1"""
 
 
 def code_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ SELECT count(*) FILTER (presente AND proficiencia IS NOT NULL) AS present_scored
        count(*) FILTER (NOT presente AND proficiencia IS NOT NULL) AS absent_scored,
        count(*) FILTER (NOT presente AND proficiencia IS NULL) AS absent_unscored,
        count(*) FILTER ((proficiencia IS NULL) != (peso_aluno IS NULL)) AS weight_score_mismatch
-FROM {common.ALL_STUDENTS}"""
+FROM {blocks.ALL_STUDENTS}"""
 
 
 def screening_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ SELECT ano, presente,
        CASE WHEN presente != (proficiencia IS NOT NULL)
             THEN if(presente, 'presente_sem_nota', 'ausente_com_nota') END AS motivo_quarentena,
        count(*) AS row_count
-FROM {common.ALL_STUDENTS} GROUP BY ALL"""
+FROM {blocks.ALL_STUDENTS} GROUP BY ALL"""
 
 
 def anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ SELECT CASE WHEN grouping(ano) = 0 THEN 'year_network'
        ano, rede_nome, alfabetizado, count(*) AS row_count,
        100 * count(*) / (SELECT nullif(count(*), 0) FROM alunos) AS share_pct,
        count(DISTINCT id_municipio) AS municipalities
-FROM {common.ALL_STUDENTS} LEFT JOIN {common.labels_sql("alunos")} USING (rede)
+FROM {blocks.ALL_STUDENTS} LEFT JOIN {blocks.labels_sql("alunos")} USING (rede)
 WHERE presente AND proficiencia IS NULL
 GROUP BY GROUPING SETS ((), (ano, rede_nome), (alfabetizado))"""
 
@@ -193,17 +194,17 @@ def explained_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WITHOUT_TARGET = f"""
-    ANTI JOIN (FROM {common.CURRENT_TARGETS} WHERE meta_taxa IS NOT NULL)
+    ANTI JOIN (FROM {blocks.CURRENT_TARGETS} WHERE meta_taxa IS NOT NULL)
     USING (ano, id_municipio)"""
 
 EXPLAINED_NULLS_SQL = union_sql(
     f"SELECT '{cause}' AS cause, count(*) AS row_count FROM {rows}"
     for cause, rows in {
-        "absent_student": f"{common.APPROVED_STUDENTS} WHERE NOT presente",
-        "before_targets": f"{common.OFFICIAL_POINTS} WHERE ano < 2024",
-        "not_in_vintage": f"{common.OFFICIAL_POINTS} {_WITHOUT_TARGET} WHERE ano >= 2024",
+        "absent_student": f"{blocks.APPROVED_STUDENTS} WHERE NOT presente",
+        "before_targets": f"{blocks.OFFICIAL_POINTS} WHERE ano < 2024",
+        "not_in_vintage": f"{blocks.OFFICIAL_POINTS} {_WITHOUT_TARGET} WHERE ano >= 2024",
         "outside_public": "municipio WHERE rede != '5'",
-        "estimate_without_target": f"{common.ESTIMATES} {_WITHOUT_TARGET}",
+        "estimate_without_target": f"{blocks.ESTIMATES} {_WITHOUT_TARGET}",
         "leaked_target": "municipio WHERE false",
     }.items()
 )
@@ -219,7 +220,7 @@ SELECT alfabetizado, count(*) AS row_count, min(proficiencia) AS min_score,
        max(proficiencia) AS max_score, count(*) FILTER (proficiencia < 743) AS below_cut,
        count(*) FILTER (proficiencia >= 743) AS at_or_above_cut,
        if(alfabetizado = '1', below_cut = 0, at_or_above_cut = 0) AS consistent
-FROM {common.ALL_STUDENTS} GROUP BY alfabetizado"""
+FROM {blocks.ALL_STUDENTS} GROUP BY alfabetizado"""
 
 
 def range_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,9 +230,9 @@ def range_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", reports)
 
 
-_RATE = common.number_sql("taxa_alfabetizacao")
+_RATE = blocks.number_sql("taxa_alfabetizacao")
 _ANY_LEVEL_MISSING = " OR ".join(
-    f"{common.number_sql(f'proporcao_aluno_nivel_{level}')} IS NULL" for level in range(9)
+    f"{blocks.number_sql(f'proporcao_aluno_nivel_{level}')} IS NULL" for level in range(9)
 )
 
 RANGE_AND_COMPLETENESS_SQL = union_sql(
@@ -259,7 +260,7 @@ SELECT count(*) AS official_rows, count(*) - count(taxa_oficial_calculada) AS bl
        count(taxa_oficial_calculada) AS comparable_rows,
        count(*) FILTER (abs(taxa - taxa_oficial_calculada) <= 0.05) AS reproduced_rows,
        100 * reproduced_rows / nullif(comparable_rows, 0) AS reproduced_pct
-FROM {common.OFFICIAL_POINTS} LEFT JOIN {common.MEASURES} USING (ano, id_municipio)"""
+FROM {blocks.OFFICIAL_POINTS} LEFT JOIN {blocks.MEASURES} USING (ano, id_municipio)"""
 
 
 def worst_rate_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +275,7 @@ SELECT row_number() OVER (ORDER BY diferenca DESC, ano, id_municipio) AS rank_no
 FROM (
     SELECT ano, id_municipio, nome, sigla_uf, taxa AS taxa_alfabetizacao, taxa_oficial_calculada,
            abs(taxa - taxa_oficial_calculada) AS diferenca
-    FROM {common.OFFICIAL_POINTS} JOIN {common.MEASURES} USING (ano, id_municipio)
+    FROM {blocks.OFFICIAL_POINTS} JOIN {blocks.MEASURES} USING (ano, id_municipio)
     LEFT JOIN diretorio_municipio USING (id_municipio))
 WHERE diferenca IS NOT NULL QUALIFY rank_no <= 3"""
 
@@ -292,6 +293,6 @@ SELECT ano, rede, count(*) AS official_rows, count(*) - count(sampled) AS withou
        count(*) FILTER (abs({_RATE} - recalculated) <= 0.05) AS matching_rows
 FROM municipio
 LEFT JOIN (SELECT DISTINCT ano, id_municipio, true AS sampled FROM alunos) USING (ano, id_municipio)
-LEFT JOIN (SELECT ano, id_municipio, rede, {common.STUDENT_RATE} AS recalculated
-           FROM {common.ALL_STUDENTS} GROUP BY ALL) USING (ano, id_municipio, rede)
+LEFT JOIN (SELECT ano, id_municipio, rede, {blocks.STUDENT_RATE} AS recalculated
+           FROM {blocks.ALL_STUDENTS} GROUP BY ALL) USING (ano, id_municipio, rede)
 WHERE rede IN ('1', '2', '3', '4') GROUP BY ano, rede"""

@@ -26,8 +26,9 @@ from primerlake.jobs.bronze import (
     replay_loads,
     rows_of,
 )
-from primerlake.queries import common
-from primerlake.queries.common import RUN_TIME, read_table, union_sql
+from primerlake.queries import blocks
+from primerlake.queries.blocks import union_sql
+from primerlake.queries.inputs import RUN_TIME, read_table
 from primerlake.reports.trends import snapshot_revisions
 from primerlake.session import in_parallel
 from primerlake.sources.inventory import inventory_report, storage_report
@@ -67,7 +68,7 @@ def snapshot_read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEWEST_SNAPSHOT_SQL = f"""
 SELECT ano, id_municipio, rede, taxa_alfabetizacao, _ingestion_timestamp::DATE AS data_ingestao
-FROM {common.NEWEST_LOAD}"""
+FROM {blocks.NEWEST_LOAD}"""
 
 
 def snapshot_read_day(spark: SparkSession, data_dir: str, day: date = AUDITED_DAY) -> DataFrame:
@@ -79,7 +80,7 @@ def snapshot_read_day(spark: SparkSession, data_dir: str, day: date = AUDITED_DA
 
 AUDITED_SNAPSHOT_SQL = f"""
 SELECT ano, id_municipio, rede, taxa_alfabetizacao, media_portugues, _ingestion_timestamp, _source
-FROM {common.DAILY_SNAPSHOTS} WHERE data_ingestao = DATE '2025-10-01'"""
+FROM {blocks.DAILY_SNAPSHOTS} WHERE data_ingestao = DATE '2025-10-01'"""
 
 
 def snapshot_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +117,16 @@ def snapshot_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PUBLISHED_NUMBERS = ", ".join(
-    common.number_sql(column)
+    blocks.number_sql(column)
     for column in ["media_portugues", *(f"proporcao_aluno_nivel_{level}" for level in range(9))]
 )
 
 SNAPSHOT_REVISIONS_SQL = f"""
 WITH snapshots AS (
     SELECT data_ingestao AS day, ano, id_municipio, rede,
-           {common.number_sql("taxa_alfabetizacao")} AS taxa,
+           {blocks.number_sql("taxa_alfabetizacao")} AS taxa,
            row(serie, taxa, {_PUBLISHED_NUMBERS}) AS content
-    FROM {common.DAILY_SNAPSHOTS}),
+    FROM {blocks.DAILY_SNAPSHOTS}),
 steps AS (
     SELECT day AS data_ingestao, lag(day) OVER (ORDER BY day) AS previous_day
     FROM (SELECT DISTINCT day FROM snapshots) QUALIFY previous_day IS NOT NULL)
@@ -155,7 +156,7 @@ LAKE_INVENTORY_SQL = union_sql(
     for table, stored in [
         ("alunos", "SELECT count(*) FROM alunos"),
         ("meta_alfabetizacao_municipio", "SELECT count(*) FROM meta_alfabetizacao_municipio"),
-        ("municipio", f"SELECT nullif(count(*), 0) FROM {common.NEWEST_LOAD}"),
+        ("municipio", f"SELECT nullif(count(*), 0) FROM {blocks.NEWEST_LOAD}"),
         ("uf", "NULL"),
     ]
 )

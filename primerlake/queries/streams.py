@@ -17,8 +17,8 @@ from primerlake.domain import (
 from primerlake.operators.reshape import spread
 from primerlake.plans.curated import Curated
 from primerlake.plans.estimates import public_events
-from primerlake.queries import common
-from primerlake.queries.common import RUN_TIME, read_table, read_tables, stream_table
+from primerlake.queries import blocks
+from primerlake.queries.inputs import RUN_TIME, read_table, read_tables, stream_table
 from primerlake.reports.estimates import log_summary
 from primerlake.session import scratch_path
 from primerlake.sources.lake import Lake
@@ -56,7 +56,7 @@ def event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_EVENTS_SQL = f"""
 SELECT id_evento, schema_version, event_time, id_municipio, rede, id_aluno, proficiencia, peso_aluno
-FROM {common.NEW_EVENTS}"""
+FROM {blocks.NEW_EVENTS}"""
 
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ INGEST_METRICS_SQL = f"""
 SELECT m.publish_time::DATE AS publish_day, count(*) AS lidos, count(n.message_id) AS validos,
        count(*) FILTER (m.motivo IS NULL AND n.message_id IS NULL) AS duplicados,
        count(m.motivo) AS malformados
-FROM {common.JUDGED_MESSAGES} m LEFT JOIN {common.NEW_EVENTS} n ON n.message_id = m.message_id
+FROM {blocks.JUDGED_MESSAGES} m LEFT JOIN {blocks.NEW_EVENTS} n ON n.message_id = m.message_id
 GROUP BY publish_day"""
 
 
@@ -92,10 +92,10 @@ def event_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_SUMMARY_SQL = f"""
 SELECT count(*) AS event_count, count(*) - count(DISTINCT id_evento) AS repeated_ids,
        count(DISTINCT id_municipio) AS municipalities,
-       count(DISTINCT _processing_timestamp) AS batches, {common.EVENT_RATE} AS taxa_geral,
-       (SELECT count(*) FROM {common.PUBLIC_EVENTS}) AS public_events,
-       (SELECT {common.EVENT_RATE} FROM {common.PUBLIC_EVENTS}) AS taxa_publica
-FROM {common.ALL_EVENTS}"""
+       count(DISTINCT _processing_timestamp) AS batches, {blocks.EVENT_RATE} AS taxa_geral,
+       (SELECT count(*) FROM {blocks.PUBLIC_EVENTS}) AS public_events,
+       (SELECT {blocks.EVENT_RATE} FROM {blocks.PUBLIC_EVENTS}) AS taxa_publica
+FROM {blocks.ALL_EVENTS}"""
 
 
 def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEAD_LETTERS_SQL = f"""
 SELECT message_id, motivo, missing_keys, bad_version, payload
-FROM {common.JUDGED_MESSAGES} WHERE motivo IS NOT NULL"""
+FROM {blocks.JUDGED_MESSAGES} WHERE motivo IS NOT NULL"""
 
 
 def dead_letter_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOVERY_SQL = f"""
-WITH judged AS (FROM {common.JUDGED_MESSAGES})
+WITH judged AS (FROM {blocks.JUDGED_MESSAGES})
 SELECT id_evento, count(*) AS rejected_messages, min(publish_time) AS first_rejected_at,
        id_evento IN (SELECT id_evento FROM eventos_resultado_aluno
                      UNION SELECT id_evento FROM judged WHERE motivo IS NULL) AS recovered
@@ -137,7 +137,7 @@ FIRST_ARRIVALS_SQL = f"""
 SELECT id_evento, message_id, publish_time, proficiencia, peso_aluno,
        count(*) OVER same AS copies,
        count(DISTINCT (proficiencia, peso_aluno)) OVER same > 1 AS conflicting
-FROM {common.JUDGED_MESSAGES} WHERE motivo IS NULL
+FROM {blocks.JUDGED_MESSAGES} WHERE motivo IS NULL
 WINDOW same AS (PARTITION BY id_evento)
 QUALIFY row_number() OVER (same ORDER BY publish_time, message_id) = 1"""
 
@@ -153,7 +153,7 @@ def stream_live_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIVE_ESTIMATE_SQL = f"""
 SELECT id_municipio, alunos_no_fluxo, taxa_estimada
-FROM {common.estimates_sql(common.FINAL_EVENTS)}"""
+FROM {blocks.estimates_sql(blocks.FINAL_EVENTS)}"""
 
 
 def stream_state_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +176,10 @@ STATE_ESTIMATE_SQL = f"""
 SELECT sigla_uf, alunos_no_fluxo, taxa_estimada, meta_taxa,
        taxa_estimada - meta_taxa AS distancia_meta
 FROM (
-    SELECT sigla_uf, count(*) AS alunos_no_fluxo, {common.EVENT_RATE} AS taxa_estimada
-    FROM {common.PUBLIC_EVENTS} JOIN diretorio_municipio USING (id_municipio)
+    SELECT sigla_uf, count(*) AS alunos_no_fluxo, {blocks.EVENT_RATE} AS taxa_estimada
+    FROM {blocks.PUBLIC_EVENTS} JOIN diretorio_municipio USING (id_municipio)
     WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf)
-LEFT JOIN {common.TARGETS_BY_GRAIN["uf"]} ON place = sigla_uf AND in_force AND ano_meta = 2025"""
+LEFT JOIN {blocks.TARGETS_BY_GRAIN["uf"]} ON place = sigla_uf AND in_force AND ano_meta = 2025"""
 
 
 def stream_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def stream_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EARLY_WARNINGS_SQL = f"""
 SELECT id_municipio, processed_at AS alerted_at, alunos_no_fluxo, taxa_estimada, meta_taxa
-FROM {common.RUNNING_ESTIMATES} JOIN {common.CURRENT_TARGETS} USING (id_municipio)
+FROM {blocks.RUNNING_ESTIMATES} JOIN {blocks.CURRENT_TARGETS} USING (id_municipio)
 WHERE ano = 2025 AND alunos_no_fluxo >= 20 AND taxa_estimada < meta_taxa
 QUALIFY row_number() OVER (PARTITION BY id_municipio ORDER BY processed_at) = 1"""
 
@@ -213,8 +213,8 @@ _PRODUCED_AT = r"""
 
 DAILY_RATES_SQL = f"""
 SELECT coalesce(strftime({_PRODUCED_AT}, '%Y-%m-%d'), 'unknown') AS event_day,
-       count(*) AS event_count, {common.EVENT_RATE} AS taxa
-FROM {common.PUBLIC_EVENTS} GROUP BY event_day"""
+       count(*) AS event_count, {blocks.EVENT_RATE} AS taxa
+FROM {blocks.PUBLIC_EVENTS} GROUP BY event_day"""
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

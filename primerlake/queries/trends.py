@@ -18,8 +18,8 @@ from primerlake.domain import (
 from primerlake.plans.curated import Curated
 from primerlake.plans.places import with_place
 from primerlake.plans.targets import with_target
-from primerlake.queries import common
-from primerlake.queries.common import read_table, read_tables
+from primerlake.queries import blocks
+from primerlake.queries.inputs import read_table, read_tables
 from primerlake.reports import territory, trends
 
 
@@ -36,8 +36,8 @@ def municipality_trajectory(
 TRAJECTORY_SQL = f"""
 SELECT id_municipio, row_number() OVER (PARTITION BY id_municipio ORDER BY ano) AS point_no,
        ano, nome, taxa, origem, alunos_no_fluxo, meta_taxa
-FROM {common.SERIES} LEFT JOIN diretorio_municipio USING (id_municipio)
-LEFT JOIN {common.CURRENT_TARGETS} USING (ano, id_municipio)"""
+FROM {blocks.SERIES} LEFT JOIN diretorio_municipio USING (id_municipio)
+LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)"""
 
 
 def official_to_estimate_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def official_to_estimate_bridge(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 OFFICIAL_TO_ESTIMATE_SQL = f"""
-WITH estimated AS (FROM {common.SERIES} WHERE origem = 'estimativa_streaming'),
+WITH estimated AS (FROM {blocks.SERIES} WHERE origem = 'estimativa_streaming'),
 last_official AS (
-    FROM {common.OFFICIAL_POINTS} WHERE ano < 2025
+    FROM {blocks.OFFICIAL_POINTS} WHERE ano < 2025
     QUALIFY ano = max(ano) OVER (PARTITION BY id_municipio))
 SELECT id_municipio, 1::BIGINT AS point_no, ano, taxa, origem
 FROM last_official SEMI JOIN estimated USING (id_municipio)
@@ -69,7 +69,7 @@ FROM (
     SELECT id_municipio, ano, taxa, lag(ano) OVER by_year AS previous_ano,
            lag(taxa) OVER by_year AS previous_taxa,
            round((taxa - previous_taxa) / (ano - previous_ano), 6) AS change_per_year
-    FROM {common.OFFICIAL_POINTS} WHERE taxa IS NOT NULL
+    FROM {blocks.OFFICIAL_POINTS} WHERE taxa IS NOT NULL
     WINDOW by_year AS (PARTITION BY id_municipio ORDER BY ano))
 WHERE previous_ano IS NOT NULL"""
 
@@ -91,12 +91,12 @@ def regional_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return territory.regional_rates(data.measures, data.directory)
 
 
-REGIONAL_RATES_SQL = common.union_sql(
+REGIONAL_RATES_SQL = blocks.union_sql(
     f"""SELECT ano, '{grain}' AS grain, coalesce({region}, 'unknown') AS nome_regiao,
                coalesce({state}, 'unknown') AS sigla_uf, count(*) AS alunos_total,
                100 * count(*) FILTER (presente) / count(*) AS percentual_participacao,
-               {common.STUDENT_RATE} AS taxa
-        FROM {common.PUBLIC_STUDENTS} LEFT JOIN diretorio_municipio d USING (id_municipio)
+               {blocks.STUDENT_RATE} AS taxa
+        FROM {blocks.PUBLIC_STUDENTS} LEFT JOIN diretorio_municipio d USING (id_municipio)
         GROUP BY 1, 2, 3, 4"""
     for grain, region, state in [
         ("uf", "d.nome_regiao", "d.sigla_uf"),

@@ -111,15 +111,14 @@ class Consumer:
         with session_settings(messages.sparkSession, SHORT_LIVED_CACHE):
             validated = self._validate(spread(messages)).persist()
         try:
-            days = self._tally(validated).collect()
-            id_bytes = sum(day.id_bytes for day in days)
-            accepted, _ = in_parallel(
-                self.lake.spark,
-                [
-                    lambda: self._count_by_day(self._log_new(validated, id_bytes, key, run_time)),
-                    lambda: store_dead_letters(self.dead_letters, validated, key, run_time),
-                ],
-            )
+            spark, tally = self.lake.spark, self._tally(validated)
+            days, logged = in_parallel(spark, [tally.collect, self.events.read_if_any])
+            new = self._new_events(validated, logged, sum(day.id_bytes for day in days), run_time)
+            writes = [
+                lambda: self._count_by_day(self.events.append(new, key, run_time.date())),
+                lambda: store_dead_letters(self.dead_letters, validated, key, run_time),
+            ]
+            accepted, _ = in_parallel(spark, writes)
         finally:
             validated.unpersist()
         return self._account(days, accepted, key, run_time)
@@ -141,20 +140,21 @@ class Consumer:
             total(F.octet_length(self.contract.identity) + BYTES_PER_HASH_ENTRY).alias("id_bytes"),
         )
 
-    def _log_new(self, validated: DataFrame, id_bytes: int, key: str, run_time: datetime) -> Batch:
+    def _new_events(
+        self, validated: DataFrame, logged: DataFrame, id_bytes: int, run_time: datetime
+    ) -> DataFrame:
+        """The first arrival of each id that is not `logged` yet, with its lineage."""
         identity, fields = self.contract.identity, self.contract.names
         valid = validated.where("motivo IS NULL").select(*fields, *ARRIVAL_ORDER, "payload")
-        logged = self.events.read_if_any().select(identity)
-        known = matching(logged, valid.select(identity), id_bytes)
+        known = matching(logged.select(identity), valid.select(identity), id_bytes)
         new = keep_first(valid, [identity], ARRIVAL_ORDER).join(known, identity, "left_anti")
-        stamped = new.select(
+        return new.select(
             *fields,
             utc_literal(run_time).alias(PROCESSED_AT),
             F.lit(self.source).alias(SOURCE),
             F.col("publish_time").alias(PUBLISHED_AT),
             F.col("payload").cast("string").alias(PAYLOAD),
         )
-        return self.events.append(stamped, key, run_time.date())
 
     def _count_by_day(self, batch: Batch) -> dict:
         """Read back from the log, since the events may have been written before a restart."""

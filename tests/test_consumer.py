@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from primerlake.queries import streams
-from primerlake.queries.common import read_table
+from primerlake.queries.inputs import read_table
 from primerlake.session import small_frame
 from primerlake.streaming.consumer import Consumer
 from primerlake.streaming.contract import MESSAGE_SCHEMA

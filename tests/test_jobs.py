@@ -19,7 +19,7 @@ from primerlake.jobs.silver import build_silver
 from primerlake.operators.rules import Screening
 from primerlake.plans import students
 from primerlake.queries import layers
-from primerlake.queries.common import read_tables, stream_table
+from primerlake.queries.inputs import read_tables, stream_table
 from primerlake.session import small_frame
 from primerlake.streaming.event_log import import_events
 from tests.awkward_tables import SCHEMAS, A, B, C, D

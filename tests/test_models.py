@@ -12,7 +12,7 @@ from primerlake.models.cross_fit import Model, cross_fit
 from primerlake.models.nowcast import nowcast_rates
 from primerlake.models.profiles import vulnerability_profiles
 from primerlake.plans.curated import Curated
-from primerlake.queries import common, learning
+from primerlake.queries import blocks, learning
 from primerlake.session import session_settings, small_frame
 from tests.awkward_tables import SCHEMAS
 from tests.support import assert_rows, run_sql
@@ -30,24 +30,24 @@ KNOWN_COLUMNS = {
     ),
     learning.illiteracy_risk_forecast: (
         (0, 1),
-        f"""SELECT o.id_municipio, o.ano + 1, 1 - s.rate / 100 FROM {common.OFFICIAL_POINTS} o
-            LEFT JOIN (SELECT ano, id_municipio, {common.STUDENT_RATE} AS rate
-                       FROM {common.PUBLIC_STUDENTS} WHERE presente AND peso_aluno > 0
+        f"""SELECT o.id_municipio, o.ano + 1, 1 - s.rate / 100 FROM {blocks.OFFICIAL_POINTS} o
+            LEFT JOIN (SELECT ano, id_municipio, {blocks.STUDENT_RATE} AS rate
+                       FROM {blocks.PUBLIC_STUDENTS} WHERE presente AND peso_aluno > 0
                        GROUP BY ALL) s ON s.id_municipio = o.id_municipio AND s.ano = o.ano + 1
             WHERE taxa IS NOT NULL""",
     ),
     learning.small_sample_nowcast: (
         (0, 100),
         f"""SELECT id_municipio, alunos_no_fluxo, taxa_estimada, a.taxa, b.taxa
-            FROM {common.ESTIMATES}
-            JOIN (FROM {common.OFFICIAL_POINTS} WHERE ano = 2024) a USING (id_municipio)
-            LEFT JOIN (FROM {common.OFFICIAL_POINTS} WHERE ano = 2025) b USING (id_municipio)
+            FROM {blocks.ESTIMATES}
+            JOIN (FROM {blocks.OFFICIAL_POINTS} WHERE ano = 2024) a USING (id_municipio)
+            LEFT JOIN (FROM {blocks.OFFICIAL_POINTS} WHERE ano = 2025) b USING (id_municipio)
             WHERE taxa_estimada IS NOT NULL AND a.taxa IS NOT NULL""",
     ),
     learning.vulnerability_profiles: (
         (1, 4),
         f"""SELECT id_municipio, taxa, percentual_participacao, alunos_presentes
-            FROM {common.OFFICIAL_POINTS} JOIN {common.MEASURES} USING (ano, id_municipio)
+            FROM {blocks.OFFICIAL_POINTS} JOIN {blocks.MEASURES} USING (ano, id_municipio)
             WHERE ano = 2024 AND taxa IS NOT NULL""",
     ),
 }

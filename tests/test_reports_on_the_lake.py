@@ -11,7 +11,7 @@ from primerlake.queries import attainment as attainment_queries
 from primerlake.queries import estimates as estimate_queries
 from primerlake.queries import quality as quality_queries
 from primerlake.queries import trends as trend_queries
-from primerlake.queries.common import read_tables
+from primerlake.queries.inputs import read_tables
 from primerlake.reports import attainment, audits, estimates, targets, trends
 from tests.awkward_tables import SCHEMAS
 from tests.support import RUN_TIME, assert_rows, run_sql
