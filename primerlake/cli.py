@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from primerlake.domain import ESTIMATE_YEAR, LITERACY_CUT, MESSAGES, RESULT_YEAR, STUDENTS
 from primerlake.errors import LakeError
 from primerlake.jobs.bronze import ingest_bronze
+from primerlake.jobs.enrichment import OutsideSource, build_enriched_indicator
 from primerlake.jobs.follow import follow_event_log
 from primerlake.jobs.full_run import ingest_stream, run_all
 from primerlake.jobs.gold import DATABASE, INDICATOR, build_gold
+from primerlake.jobs.publication import merge_newest_publication
 from primerlake.jobs.quarantine import reprocess_quarantine
 from primerlake.jobs.silver import PARTS, build_silver
 from primerlake.plans.curated import Curation
@@ -48,6 +50,13 @@ def _manifest(sources: str) -> dict[str, Source]:
     return parquet_manifest(sources)
 
 
+def _outside_sources(path: str) -> list[OutsideSource]:
+    return [
+        OutsideSource(name, **{**entry, "source": Source(**entry["source"])})
+        for name, entry in _json_file(path).items()
+    ]
+
+
 OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--sources": {
@@ -55,6 +64,11 @@ OPTIONS = {
         "type": _manifest,
         "help": "folder of <table>.parquet sources, or a .json manifest",
     },
+    "--outside": {
+        "required": True,
+        "type": _outside_sources,
+        "help": "JSON file that gives each outside source's fields under its name",
+    },
     "--data": {"required": True, "help": "folder of <table>.parquet sources"},
     "--events": {"required": True, "help": "Parquet table of events accepted earlier"},
     "--inbox": {"required": True, "help": "folder in which messages land"},
@@ -135,6 +149,16 @@ def _reprocess(spark: SparkSession, args: Arguments) -> None:
     reprocess_quarantine(Lake(spark, args.lake), args.rules, args.run_time)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge the newest official publication into the versioned series."""
+    merge_newest_publication(Lake(spark, args.lake), args.run_time)
+
+
+def _enrich(spark: SparkSession, args: Arguments) -> None:
+    """Bring in outside municipal figures and attach them to the indicator."""
+    build_enriched_indicator(Lake(spark, args.lake), args.outside, args.run_time)
+
+
 def _dead_letters(spark: SparkSession, args: Arguments) -> None:
     """List the dead letters with their reasons."""
     _deliver(inspect(dead_letter_log(Lake(spark, args.lake)).read()), args)
@@ -181,6 +205,8 @@ COMMANDS = {
         "--lake --sources --inbox --batch-bytes --year --cut --rules --database --run-time",
     ),
     "reprocess": (_reprocess, "--lake --rules --run-time"),
+    "merge": (_merge, "--lake --run-time"),
+    "enrich": (_enrich, "--lake --outside --run-time"),
     "dead-letters": (_dead_letters, "--lake --output --show"),
     "inventory": (_inventory, "--lake --area --output --show"),
     "sql": (_sql, "statement --lake --database --output --show"),

@@ -19,6 +19,7 @@ from primerlake.domain import DIRECTORY, POINT_KEY
 from primerlake.functions.conditions import any_of
 from primerlake.functions.times import as_utc
 from primerlake.jobs.bronze import ingest_bronze
+from primerlake.jobs.gold import INDICATOR
 from primerlake.jobs.reporting import StageReport, stage
 from primerlake.jobs.silver import stamped
 from primerlake.operators.reshape import nans_as_nulls, union_all
@@ -29,6 +30,7 @@ from primerlake.sources.lake import Lake
 from primerlake.sources.snapshots import commit, read_newest
 from primerlake.sources.tables import Source
 
+ENRICHED_INDICATOR = "indicador_enriquecido"
 MUNICIPALITY_CODE_LENGTH = 7
 
 OUTSIDE_RULES: Rules = {
@@ -142,3 +144,15 @@ def enrich(lake: Lake, points: DataFrame, sources: Sequence[OutsideSource]) -> D
         for outside, rows in zip(sources, snapshots, strict=True)
     }
     return attach_features(points, figures)
+
+
+def build_enriched_indicator(
+    lake: Lake, sources: Sequence[OutsideSource], run_time: datetime | None = None
+) -> list[StageReport]:
+    """Ingest `sources` and store the Gold indicator with their features as a table of its own."""
+    run_time = as_utc(run_time)
+    reports = ingest_outside(lake, sources, run_time)
+    with stage("enrich") as report:
+        enriched = stamped(enrich(lake, lake.gold(INDICATOR).read(), sources), run_time)
+        report.receipts = [lake.gold(ENRICHED_INDICATOR).write(enriched, run_time.date())]
+    return [*reports, report]

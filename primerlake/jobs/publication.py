@@ -6,8 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from primerlake.domain import RESULTS
 from primerlake.errors import MissingInput
 from primerlake.functions.times import as_utc
+from primerlake.jobs.gold import INDICATOR
+from primerlake.jobs.reporting import StageReport, stage
 from primerlake.plans.indicator import merge_publication
 from primerlake.plans.results import official_points
 from primerlake.session import materialize
@@ -48,3 +51,18 @@ class StoredSeries:
         if not outcomes.where("outcome != 'unchanged'").isEmpty():
             self.store(outcomes.where("outcome != 'withdrawn'"), run_time)
         return outcomes
+
+
+def merge_newest_publication(lake: Lake, run_time: datetime | None = None) -> StageReport:
+    """Apply Bronze's newest results to the stored series, which starts out as the Gold table."""
+    series = StoredSeries(lake)
+    with stage("merge") as report:
+        publication = lake.bronze(RESULTS).read()
+        if not series.version_count():
+            series.store(lake.gold(INDICATOR).read(), run_time)
+        versions = series.version_count()
+        outcomes = series.apply(publication, run_time)
+        report.figures.update(sorted(outcomes.groupBy("outcome").count().collect()))
+        if series.version_count() > versions:
+            report.appended_rows = series.read().count()
+    return report

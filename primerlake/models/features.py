@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,17 @@ def with_surroundings(rows: DataFrame, rate: str) -> DataFrame:
     )
 
 
+def standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """`values` with mean 0 and variance 1 over `rows`. A constant, like a gap, becomes 0."""
+    if not values:
+        return []
+    moments = rows.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in values]).first()
+    return [
+        F.coalesce((value - mean) / spread, F.lit(0.0)) if (spread or 0) > 1e-12 else F.lit(0.0)
+        for value, (mean, spread) in zip(values, moments, strict=True)
+    ]
+
+
 def plausible_rate(rate: str) -> Column:
     """A published rate held within 0 to 100, so that one misprint cannot steer a model."""
     return clamp(F.col(rate), 0.0, 100.0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from primerlake.domain import RESULT_YEAR
 from primerlake.models.cross_fit import SEED
+from primerlake.models.features import standardised
 from primerlake.session import in_parallel, materialize, small_frame
 
 logger = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def vulnerability_profiles(
 
     # Seeding draws rows by position, so they are laid out in a way that depends on them alone.
     placed = points.repartition(min(math.ceil(size / POINTS_PER_TASK), MAX_TASKS), "id_municipio")
-    scaled = _standardised(materialize(placed.sortWithinPartitions("id_municipio")))
+    scaled = _with_features(materialize(placed.sortWithinPartitions("id_municipio")))
     tries = [partial(_cluster, scaled, count, seed + restart) for restart in range(RESTARTS)]
     best = min(in_parallel(spark, tries), key=lambda found: (-len(found.clusters), found.cost))
 
@@ -73,15 +74,10 @@ def vulnerability_profiles(
     )
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """Add `features` with mean 0 and variance 1. Size goes by its logarithm; a constant is 0."""
+def _with_features(points: DataFrame) -> DataFrame:
+    """Size goes by its logarithm, or the few large cities would make a profile of their own."""
     axes = [F.col("taxa"), F.col("percentual_participacao"), F.log1p("alunos_presentes")]
-    moments = points.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    scaled = [
-        (axis - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, moments, strict=True)
-    ]
-    return points.withColumn("features", array_to_vector(F.array(*scaled)))
+    return points.withColumn("features", array_to_vector(F.array(*standardised(points, axes))))
 
 
 def _cluster(scaled: DataFrame, count: int, seed: int) -> _Clustering:

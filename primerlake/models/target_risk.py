@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.models.cross_fit import SEED, Forecast, Model, cross_fit
-from primerlake.models.features import chance_share, in_units, plausible_rate, with_surroundings
+from primerlake.models.features import (
+    chance_share,
+    in_units,
+    plausible_rate,
+    standardised,
+    with_surroundings,
+)
 from primerlake.session import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def forecast_missed_targets(features: DataFrame, seed: int = SEED) -> Forecast:
-    """Score the rows of `risk_features` by logistic regression."""
+def forecast_missed_targets(
+    features: DataFrame, outside: Sequence[str] = (), seed: int = SEED
+) -> Forecast:
+    """Score the rows of `risk_features` by logistic regression.
+
+    `outside` names further numeric columns to learn from, such as those that `enrich` attaches.
+    """
+    features = materialize(features)
     previous = plausible_rate("previous_taxa")
     model = Model(
         family="binomial",
@@ -31,10 +44,11 @@ def forecast_missed_targets(features: DataFrame, seed: int = SEED) -> Forecast:
             F.col("state_lead"),
             F.col("state_lead") * chance_share("previous_present"),
             F.col("region_lead"),
+            *standardised(features, [F.col(name) for name in outside]),
         ],
         fallback=F.lit(0.5),
     )
-    rows = with_surroundings(materialize(features), "previous_taxa")
+    rows = with_surroundings(features, "previous_taxa")
     scored = cross_fit(rows, model, "risk", seed=seed)
     scores = scored.select("id_municipio", "ano", "meta_taxa", "missed", "risk")
     quality = _held_out_quality(scores)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 
 from primerlake.cli import main
+from primerlake.jobs.publication import StoredSeries
 from primerlake.queries.attainment import FURTHEST_FROM_TARGET_SQL
 from primerlake.streaming.contract import MESSAGE_SCHEMA
 from tests.support import RUN_TIME, assert_rows, land, run_sql
@@ -26,6 +27,16 @@ def test_the_stages_can_be_run_one_by_one(lake, awkward_dir, tmp_path, capsys):
     assert run("gold", "--year", 2026, "--database", "from_shell") == 0
     assert run("reprocess", "--rules", rules) == 0
 
+    points = lake.gold("indicador_municipio").read().count()
+    assert run("merge") == 0 and StoredSeries(lake).read().count() == points
+    source = {"location": f"{awkward_dir}/meta_alfabetizacao_municipio.parquet"}
+    columns = {"municipality": "id_municipio", "year": "ano"}
+    entry = {"source": source, **columns, "features": {"turnout": "percentual_participacao"}}
+    (tmp_path / "outside.json").write_text(json.dumps({"declared": entry}))
+    assert run("enrich", "--outside", tmp_path / "outside.json") == 0
+    enriched = lake.gold("indicador_enriquecido").read()
+    assert enriched.count() == points and enriched.where("turnout = 90").count() > 0
+
     sql = "SELECT concat('lowest ', min(taxa)) FROM later.indicador_municipio WHERE ano = 2026"
     assert run("sql", sql, "--database", "later") == 0
     assert run("dead-letters") == run("inventory", "--area", "silver") == 0

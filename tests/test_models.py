@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from primerlake.models.cross_fit import Model, cross_fit
 from primerlake.models.nowcast import nowcast_rates
 from primerlake.models.profiles import vulnerability_profiles
+from primerlake.models.target_risk import forecast_missed_targets
 from primerlake.plans.curated import Curated
 from primerlake.queries import blocks, learning
 from primerlake.session import session_settings, small_frame
@@ -85,6 +86,17 @@ def test_risk_separates_misses_and_is_calibrated(spark, large_dir, reported):
     assert reported["target_miss_risk", "area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
+def test_an_informative_outside_figure_sharpens_the_risk(spark, generated_dir):
+    # A made-up figure that nearly gives the outcome away, and one that is never known.
+    features = learning.risk_feature_table(spark, generated_dir).selectExpr(
+        "*",
+        "if(missed, 500, 1500) + pmod(hash(id_municipio), 1200) AS income",
+        "double(NULL) AS unknown",
+    )
+    _, quality = forecast_missed_targets(features, outside=["income", "unknown"])
+    assert quality["area_under_roc"] > 0.9
+
+
 def test_illiteracy_forecast_beats_the_mean(spark, large_dir, reported):
     scores = learning.illiteracy_risk_forecast(spark, large_dir).toPandas().dropna()
     error = rmse(scores.risk, scores.observed_share)
