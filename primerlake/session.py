@@ -90,6 +90,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def briefly_cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the few actions enclosed, too few for compressing them to pay off."""
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": False}
+    with session_settings(rows.sparkSession, uncompressed):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 

@@ -20,6 +20,7 @@ from primerlake.plans.estimates import (
     with_estimate,
 )
 from primerlake.plans.targets import current_targets
+from primerlake.session import briefly_cached
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL, GOLD
 from primerlake.sources.logs import BatchLog, KeyedTable
@@ -74,14 +75,11 @@ def raise_early_warnings(
 
     def judge_batch(batch: DataFrame, key: str) -> None:
         steps = running_totals(public_events(batch, networks, cut))
-        history = on_top_of(steps, so_far.read()).persist()
-        try:
+        with briefly_cached(on_top_of(steps, so_far.read())) as history:
             due = first_shortfalls(history, of_year, min_events)
             alerts.append(due.join(alerts.read_if_any(), "id_municipio", "left_anti"), key, day)
             closing = [F.max_by(name, "processed_at").alias(name) for name in EVENT_TOTALS]
             so_far.upsert(history.groupBy("id_municipio").agg(*closing), key, day)
-        finally:
-            history.unpersist()
 
     drain(events, lake.checkpoint(alerts.name), judge_batch)
     return alerts

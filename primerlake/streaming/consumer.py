@@ -24,7 +24,7 @@ from primerlake.functions.measures import total, totals
 from primerlake.functions.times import as_utc, day_of, utc_literal
 from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first, matching
 from primerlake.operators.reshape import spread
-from primerlake.session import in_parallel, session_settings, small_frame
+from primerlake.session import briefly_cached, in_parallel, small_frame
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL
 from primerlake.sources.logs import Batch
@@ -45,9 +45,6 @@ logger = logging.getLogger(__name__)
 COUNTERS = ("lidos", "validos", "duplicados", "malformados")
 METRICS_SCHEMA = "publish_day date, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
-# A batch is cached only while it is being written; compressing it costs half as much as parsing.
-SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": False}
-
 
 @dataclass(frozen=True)
 class ConsumerReport:
@@ -108,9 +105,7 @@ class Consumer:
 
     def consume_batch(self, messages: DataFrame, key: str, run_time: datetime) -> Counter[str]:
         """Take one batch. Calling this again with the same `key` completes what is left of it."""
-        with session_settings(messages.sparkSession, SHORT_LIVED_CACHE):
-            validated = self._validate(spread(messages)).persist()
-        try:
+        with briefly_cached(self._validate(spread(messages))) as validated:
             spark, tally = self.lake.spark, self._tally(validated)
             days, logged = in_parallel(spark, [tally.collect, self.events.read_if_any])
             new = self._new_events(validated, logged, sum(day.id_bytes for day in days), run_time)
@@ -119,8 +114,6 @@ class Consumer:
                 lambda: store_dead_letters(self.dead_letters, validated, key, run_time),
             ]
             accepted, _ = in_parallel(spark, writes)
-        finally:
-            validated.unpersist()
         return self._account(days, accepted, key, run_time)
 
     def daily_metrics(self) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from primerlake import LakeError
-from primerlake.session import in_parallel, materialize, scratch_path, shared_folder
+from primerlake.session import briefly_cached, in_parallel, materialize, scratch_path, shared_folder
 
 
 def session_like(master: str, configured: str | None) -> Mock:
@@ -47,3 +47,13 @@ def test_every_action_runs_even_if_one_fails(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1 / 0, *[lambda: done.append(True)] * 20])
     assert len(done) == 20
+
+
+def test_a_brief_cache_is_uncompressed_and_leaves_nothing_behind(spark):
+    def cached_bytes() -> int:
+        return sum(info.memSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    settings, before = spark.conf.getAll, cached_bytes()
+    with briefly_cached(spark.range(1_000_000)) as rows:
+        assert rows.count() == 1_000_000 and cached_bytes() - before > 7_000_000
+    assert not rows.is_cached and spark.conf.getAll == settings
