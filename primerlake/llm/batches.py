@@ -8,9 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 1 << 19
 ROW_BYTES = 128
@@ -56,3 +57,15 @@ def map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: st
         return list(zip(*(made for values in given for made in expand(*values))))
 
     return map_slices(rows, work, schema)
+
+
+def map_texts(texts: Column, work: Callable[[list[str]], Sequence], result: str) -> Column:
+    """The column that `work` makes of `texts`; it maps a list of strings to as many values."""
+    kind = DataType.fromDDL(result)
+    arrow = to_arrow_type(kind)
+
+    def mapped(batch: pa.Array) -> pa.Array:
+        parts = [pa.array(work(batch[part].to_pylist()), arrow) for part in slices_of([batch])]
+        return pa.chunked_array(parts, arrow).combine_chunks()
+
+    return F.arrow_udf(mapped, kind)(texts)

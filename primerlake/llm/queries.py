@@ -8,19 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from primerlake.llm.decontamination import flag_contaminated
+from primerlake.llm.labelled import in_fold
+from primerlake.llm.language_model import train_and_score
+from primerlake.llm.licenses import scan_licenses
 from primerlake.llm.lines import dedup_lines
 from primerlake.llm.packing import cut_pieces, pack_pieces
+from primerlake.llm.quality import fit_quality, quality_score
 from primerlake.llm.simhash import near_duplicates
 from primerlake.llm.substrings import dedup_substrings
+from primerlake.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from primerlake.sources.tables import parquet_source
 
 NEAR_DUPLICATE_RULE = {"shingle_words": 3, "max_distance": 2}
 REPEATED_LINE_RULE = {"min_chars": 20, "min_documents": 3, "keep": "last"}
 REPEATED_PASSAGE_WORDS = 50
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 1024, 2
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+# The documents kept out of training, as (number of folds, held-out fold).
+CLASSIFIER_HOLDOUT, LANGUAGE_MODEL_HOLDOUT = (5, 0), (7, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -34,6 +43,41 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model that the folder's labels give, the held-out ones aside."""
+    return fit_toxicity(read_table(spark, data_dir), _training_labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    score = toxicity_score(toxicity_model(spark, data_dir))
+    return _predictions(read_table(spark, data_dir), score, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    docs = read_table(spark, data_dir)
+    model = fit_quality(docs, _training_labels(spark, data_dir))
+    return _predictions(docs, quality_score(model), GOOD_FROM)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    return flag_contaminated(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document cites."""
+    return scan_licenses(read_table(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model and a unigram baseline."""
+    held_out = in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    _, scores = train_and_score(read_table(spark, data_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeated passages, and a digest of the rest."""
     cut = dedup_substrings(read_table(spark, data_dir), REPEATED_PASSAGE_WORDS)
@@ -62,3 +106,13 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~in_fold(*CLASSIFIER_HOLDOUT))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    held_out = in_fold(*CLASSIFIER_HOLDOUT)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
