@@ -56,10 +56,13 @@ def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> tuple[Da
     note = F.col(name)
     same_key = _row_key(docs) == note["row_key"]
     same_row = same_key & docs["doc_id"].cast("long").eqNullSafe(note["doc_id"])
+    # Notes hold lists, so their size on disk does not bound a broadcast. Hashing them within each
+    # partition also spares the texts a sort.
+    hashed = notes.hint("shuffle_hash")
     if notes.count() > MAX_BROADCAST_KEYS:
-        return docs.join(notes, same_row, how), note
+        return docs.join(hashed, same_row, how), note
     keys = F.broadcast(notes.select(F.struct(note["row_key"].alias("row_key")).alias(name)))
-    noted = docs.join(keys, same_key, "left_semi").join(notes, same_row, how)
+    noted = docs.join(keys, same_key, "left_semi").join(hashed, same_row, how)
     if how == "left":
         noted = noted.unionByName(docs.join(keys, same_key, "left_anti"), allowMissingColumns=True)
     return noted, note
