@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primerlake.functions.conditions import any_of
+from primerlake.functions.exact_json import read_exactly
 from primerlake.functions.json_values import (
     has_room_only_for,
     is_json_value,
@@ -17,6 +19,7 @@ from primerlake.functions.json_values import (
     parse_fields,
     parse_sealed,
     unseal,
+    utf8_text,
 )
 from primerlake.operators.reshape import with_columns_once
 
@@ -30,6 +33,11 @@ NOT_JSON = "JSON invalido"
 NOT_AN_OBJECT = "payload nao e um objeto JSON"
 MISSING_KEYS = "campos ausentes"
 
+# No payload up to this size can reach a limit of Spark's parsers on depth or length.
+WITHIN_PARSER_LIMITS = 1000
+# How a text field starts if Spark may have respelled it: as a fraction, zero, array or object.
+RESPELLED = r'^(-?\d+\.|0\z|[\[\x7b"])'
+
 
 class Kind(Enum):
     """What a field must hold. Fields are checked kind by kind, in this order."""
@@ -110,30 +118,73 @@ def validate(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> D
 
     Adds the contract's fields, null where unreadable; `motivo`, the first fault, null for a
     valid message; `missing_keys` and `bad_version`, which detail those two faults; and
-    `has_extra_keys`.
+    `has_extra_keys`. Spark reads every payload; the few that it may have misread are read again,
+    exactly, in Python.
     """
-    payload, motivo = F.col("payload"), F.col("motivo")
-    is_object = F.expr("_unusual IS NULL OR _keys IS NOT NULL")
-    is_other_json = is_json_value(unseal(F.col("_unusual.sealed"), payload, "variant"))
-    absent = F.array_except(F.lit(sorted(contract.names)), "_keys")
-    values = {f.name: F.when(is_object, _value(f, contract.version)) for f in contract.fields}
+    quick = _quick_reading(messages, contract).withColumn("motivo", _fault(contract))
+    doubtful = F.when(_in_doubt(contract), utf8_text(F.col("payload")))
+    reread = with_columns_once(quick, {"_exact": read_exactly(doubtful, contract.names)})
+    exact = F.col("_exact")
+    members = {name: exact["members"][place] for place, name in enumerate(contract.names)}
+    absent = [F.when(members[name].isNull(), name) for name in sorted(contract.names)]
+    corrections = {
+        **{f.name: _exact_value(f, members[f.name], contract.version) for f in contract.fields},
+        "_is_value": exact["is_value"],
+        "_is_object": exact["is_object"],
+        "_absent": F.concat_ws(",", *absent),
+        "_key_count": exact["key_count"],
+    }
+    trusted = exact.isNull()
+    settled = reread.withColumns(
+        {name: F.when(trusted, F.col(name)).otherwise(value) for name, value in corrections.items()}
+    )
+    motivo, version = F.col("motivo"), contract.of_kind(Kind.VERSION)[0]
+    return settled.withColumn("motivo", _fault(contract)).select(
+        *messages.columns,
+        *contract.names,
+        motivo,
+        F.when(motivo == MISSING_KEYS, F.col("_absent")).alias("missing_keys"),
+        F.when(motivo == version.fault, members[version.name]["as_sent"]).alias("bad_version"),
+        F.expr(f"(_key_count > {len(contract.fields)}) IS TRUE").alias("has_extra_keys"),
+    )
 
-    fault = F.when(~is_object, F.when(is_other_json, NOT_AN_OBJECT).otherwise(NOT_JSON))
-    fault = fault.when(F.array_size(absent) > 0, MISSING_KEYS)
+
+def _fault(contract: EventContract) -> Column:
+    """The first fault that a reading of a payload shows."""
+    unusable = F.when(F.col("_is_value"), NOT_AN_OBJECT).otherwise(NOT_JSON)
+    fault = F.when(~F.col("_is_object"), unusable).when(F.col("_absent") != "", MISSING_KEYS)
     for kind in (Kind.VERSION, Kind.NUMBER, Kind.IDENTITY):
         for field in contract.of_kind(kind):
             fault = fault.when(F.col(field.name).isNull(), field.fault)
+    return fault
+
 
-    version = contract.of_kind(Kind.VERSION)[0]
-    version_as_sent = F.to_json(parse_fields(payload, f"`{version.name}` variant")[version.name])
-    judged = _parse(messages, contract).withColumns(values).withColumn("motivo", fault)
-    return judged.select(
+def _in_doubt(contract: EventContract) -> Column:
+    """Whether the quick reading may have met a parser's limit, or changed a value that is kept."""
+    payload, motivo = F.col("payload"), F.col("motivo")
+    surrogate = F.contains(F.lower(payload.cast("string")), F.lit("\\ud"))
+    return any_of(
+        [
+            motivo.isNotNull() & (F.octet_length(payload) > WITHIN_PARSER_LIMITS),
+            motivo == contract.of_kind(Kind.VERSION)[0].fault,
+            F.col(contract.identity).contains("?") & surrogate,
+            *(F.col(field.name).rlike(RESPELLED) for field in contract.of_kind(Kind.TEXT)),
+        ]
+    )
+
+
+def _quick_reading(messages: DataFrame, contract: EventContract) -> DataFrame:
+    """The fields and the shape of each payload, as Spark's own parsers see them."""
+    is_object = F.expr("_unusual IS NULL OR _keys IS NOT NULL")
+    whole = unseal(F.col("_unusual.sealed"), F.col("payload"), "variant")
+    absent = F.array_except(F.lit(sorted(contract.names)), "_keys")
+    return _parse(messages, contract).select(
         *messages.columns,
-        *contract.names,
-        motivo,
-        F.when(motivo == MISSING_KEYS, F.array_join(absent, ",")).alias("missing_keys"),
-        F.when(motivo == version.fault, version_as_sent).alias("bad_version"),
-        F.expr(f"(array_size(_keys) > {len(contract.fields)}) IS TRUE").alias("has_extra_keys"),
+        *[F.when(is_object, _value(f, contract.version)).alias(f.name) for f in contract.fields],
+        (is_object | is_json_value(whole)).alias("_is_value"),
+        is_object.alias("_is_object"),
+        F.array_join(absent, ",").alias("_absent"),
+        F.array_size("_keys").alias("_key_count"),
     )
 
 
@@ -165,3 +216,13 @@ def _value(field: Field, version: int) -> Column:
     if field.kind is Kind.VERSION:
         return F.when(value == version, F.lit(version).cast("bigint"))
     return value
+
+
+def _exact_value(field: Field, member: Column, version: int) -> Column:
+    """The same, from a member of an exact reading."""
+    return {
+        Kind.VERSION: F.when(member["number"] == version, F.lit(version).cast("bigint")),
+        Kind.NUMBER: member["number"],
+        Kind.IDENTITY: F.when(member["as_sent"].startswith('"'), member["text"]),
+        Kind.TEXT: member["text"],
+    }[field.kind]

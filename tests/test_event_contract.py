@@ -7,6 +7,7 @@ import json
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from primerlake.session import small_frame
 from primerlake.streaming.contract import EventContract, Field, Kind, validate
@@ -75,22 +76,54 @@ def test_any_value_in_any_field(spark, batch):
     assert_judged_like_python(spark, [event(**change) for change in batch])
 
 
-def test_hostile_payloads_are_dead_letters_and_not_errors(spark):
+def spliced(raw: bytes, **changes) -> bytes:
+    """A payload in which the value "?" gives way to some JSON text."""
+    return event(**changes).replace(b'"?"', raw)
+
+
+def test_no_depth_or_length_changes_the_verdict(spark):
     deep = b"[" * 100_000 + b"]" * 100_000
-    payloads = [
-        deep,
-        event(rede="?").replace(b'"?"', deep),
-        event("?").replace(b'"?"', deep),
-        event(schema_version="?").replace(b'"?"', b"9" * 5000),
-        b"," * 1_000_000,
-        event()[:-1] + b', "rede": "2"}',
-    ]
-    assert all(row.motivo == "JSON invalido" for row in validated(spark, payloads))
+    reasons = {
+        spliced(deep, extra="?"): None,
+        spliced(deep, rede="?"): None,
+        spliced(b"9" * 5000, extra="?"): None,
+        spliced(b"750." + b"0" * 5000, proficiencia="?"): None,
+        event(**{"k" * 60_000: 1}): None,
+        deep: "payload nao e um objeto JSON",
+        spliced(deep, event_id="?"): "id_evento invalido",
+        spliced(b"9" * 5000, schema_version="?"): "schema_version desconhecida",
+        spliced(deep, extra="?", without=["rede"]): "campos ausentes",
+        spliced(deep[:-1], extra="?"): "JSON invalido",
+        b"," * 1_000_000: "JSON invalido",
+    }
+    rows = validated(spark, reasons)
+    assert [row.motivo for row in rows] == list(reasons.values())
+    assert [row.proficiencia for row in rows[:5]] == [750.0] * 5
+    assert (rows[1].rede, rows[8].missing_keys) == (deep.decode(), "rede")
+
+
+def test_the_exact_reading_agrees_with_python_on_every_corruption(spark, monkeypatch):
+    monkeypatch.setattr("primerlake.streaming.contract._in_doubt", lambda contract: F.lit(True))
+    assert_judged_like_python(spark, ODD_PAYLOADS)
+    test_every_single_byte_corruption(spark)
+
+
+def test_ids_that_differ_in_a_lone_surrogate_stay_distinct(spark):
+    ids = ["a\ud800", "a\ud801", "a?", "a\U0001f600?"]
+    found = [row.id_evento for row in validated(spark, map(event, ids))]
+    assert found == [r"a\ud800", r"a\ud801", "a?", "a\U0001f600?"]
+
+
+def test_other_values_in_text_fields_keep_their_text(spark):
+    texts = ["3.10", "3e0", "-0", "1E+400", "9" * 40, "[1.0,  2]", '{"a" : "\\u00e9"}']
+    payloads = [spliced(text.encode(), rede="?") for text in texts]
+    assert [row.rede for row in validated(spark, payloads)] == [t.replace(" ", "") for t in texts]
 
 
 def test_the_offending_version_is_shown_as_sent(spark):
-    payloads = [event(schema_version=version) for version in (99, "1", None, [1])]
-    assert [row.bad_version for row in validated(spark, payloads)] == ["99", '"1"', "null", "[1]"]
+    texts = ["99", '"1"', "null", "[ 1 ]", "2.0", "2e0", '"v\\u0031"']
+    payloads = [spliced(text.encode(), schema_version="?") for text in texts]
+    assert [row.bad_version for row in validated(spark, payloads)] == texts
 
 
 def test_another_contract_brings_its_own_fields_and_version(spark):
