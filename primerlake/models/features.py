@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primerlake.functions.measures import clamp
+from primerlake.operators.joins import look_up
 from primerlake.plans.indicator import official_rates, with_measures
 from primerlake.plans.places import with_place
 from primerlake.plans.targets import with_target
+from primerlake.session import materialize
 
 # A rate that rests on this many children is taken to be half signal and half chance.
 HALF_RELIABLE_SIZE = 30
@@ -69,14 +71,10 @@ def with_surroundings(rows: DataFrame, rate: str) -> DataFrame:
             (F.sum("points").over(region) / F.sum("places").over(region)).alias("_region_mean"),
         )
     )
-    return (
-        rows.select("*", state)
-        .join(means, "_state")
-        .select(
-            *rows.columns,
-            in_units(F.col("_state_mean") - own).alias("state_lead"),
-            in_units(F.col("_region_mean") - own).alias("region_lead"),
-        )
+    return look_up(rows.select("*", state), materialize(means), "_state").select(
+        *rows.columns,
+        in_units(F.col("_state_mean") - own).alias("state_lead"),
+        in_units(F.col("_region_mean") - own).alias("region_lead"),
     )
 
 

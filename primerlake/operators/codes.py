@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from primerlake.errors import CheckFailed
 from primerlake.operators.checks import require_unique
+from primerlake.operators.joins import look_up
 
 MAX_INLINE_CODES = 64
 
@@ -18,7 +19,7 @@ class Codebook:
 
     A coded column has a handful of values, which makes it the worst possible shuffle key. A
     codebook found to be that small is compiled into an expression, so decoding needs no join
-    and works the same on a stream. A larger one is joined.
+    and works the same on a stream. A larger one is broadcast, or joined with its hot codes split.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_CODES):
@@ -41,6 +42,6 @@ class Codebook:
         """Add the `label` of each row's `code`. Codes match exactly; unknown ones get null."""
         if self._inline_labels is None:
             entries = self._entries.distinct().toDF(code, label)
-            return rows.join(entries, code, "left").select(*rows.columns, label)
+            return look_up(rows, entries, code).select(*rows.columns, label)
         cases = [F.when(F.col(code) == key, text) for key, text in self._inline_labels.items()]
         return rows.withColumn(label, F.coalesce(*cases, F.lit(None).cast("string")))

@@ -33,15 +33,24 @@ def keep_first(
 
 
 def matching(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
-    """A cheap first cut of a large table: at least the rows that match one of `keys`.
+    """The rows of a large table that match one of `keys`, whose measured size is `key_bytes`.
 
-    `key_bytes` is the measured size of `keys`. Within the broadcast limit they filter `rows`
-    during the scan, so that whatever comes next shuffles the matches alone. Beyond it, filtering
-    would itself need a shuffle of everything, and `rows` is returned as it is.
+    Within the broadcast limit the keys filter `rows` during the scan. Beyond it, a Bloom filter
+    of that fixed size does, and only the rows that it lets through are shuffled to meet the keys.
     """
-    if key_bytes > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if key_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    words = MAX_BROADCAST_BYTES // BYTES_PER_HASH_ENTRY
+    if words > 0:
+        hashed = F.xxhash64(*keys.columns)
+        word, bits = F.pmod(hashed, F.lit(words)), F.lit(0)
+        for shift in (46, 52, 58):
+            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(bloom), may_match, "left_semi")
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def repeat_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

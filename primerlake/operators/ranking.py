@@ -12,6 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from primerlake.operators.joins import look_up
+from primerlake.session import materialize
+
 
 def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first `k` rows in `order`, numbered in `rank_no`. Each task keeps only its best `k`."""
@@ -54,11 +57,11 @@ def with_rank(
     rows: DataFrame, groups: Sequence[str], value: str, rank: str, bucket_width: float
 ) -> DataFrame:
     """Add the ascending `rank` of a number within its group. Ties share it; nulls have none."""
-    keys = [*groups, value]
+    run = F.struct(*groups, value).alias("_run")
     bucket = F.rint(F.col(value) / bucket_width)
     runs = sorted_runs(rows.dropna(subset=[value]), groups, [value], bucket)
-    ranks = runs.select(*keys, (F.col("rows_before") + 1).alias(rank))
-    return rows.join(ranks, keys, "left").select(*rows.columns, rank)
+    ranks = materialize(runs.select(run, (F.col("rows_before") + 1).alias(rank)))
+    return look_up(rows.select("*", run), ranks, "_run").select(*rows.columns, rank)
 
 
 def number_rows(rows: DataFrame, number: str, bucket: Column) -> DataFrame:

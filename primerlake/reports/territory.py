@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from primerlake.domain import POINT_KEY, RESULT_YEAR
 from primerlake.functions.measures import rate_from_sums, totals
+from primerlake.operators.joins import look_up
 from primerlake.operators.ranking import exact_quantiles, top_k
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.plans.networks import public_totals
@@ -17,8 +18,8 @@ SPREAD = {"min_taxa": 0.0, "p10_taxa": 0.1, "median_taxa": 0.5, "p90_taxa": 0.9,
 RATE_BUCKET_WIDTH = 0.1
 
 SCORE_QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-# A KLL sketch of this size is off by about 0.3% in rank and takes at most some 25 kB.
-SKETCH_SIZE = 1000
+# A quantile is off by at most one part in this many, in rank.
+QUANTILE_ACCURACY = 1000
 
 
 def top_states(state_results: DataFrame, year: int = RESULT_YEAR, k: int = 5) -> DataFrame:
@@ -73,26 +74,17 @@ def territorial_spread(results: DataFrame, directory: DataFrame) -> DataFrame:
 def score_quantiles(students: DataFrame, directory: DataFrame) -> DataFrame:
     """Approximate quantiles of the scores of present students, per year and state.
 
-    Scores are sketched per municipality and the sketches merged per state, so no student row is
-    joined to the directory.
+    Each task summarises its own scores per state, so only those few summaries are shuffled.
     """
-    sketches = (
-        flag_presence(students)
-        .where("presente AND proficiencia IS NOT NULL")
-        .groupBy("id_municipio", "ano")
+    scored = flag_presence(students).where("presente AND proficiencia IS NOT NULL")
+    scores = scored.select(*POINT_KEY, "proficiencia")
+    summary = F.percentile_approx("proficiencia", list(SCORE_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        look_up(scores, directory.select("id_municipio", "sigla_uf"), "id_municipio")
+        .where("sigla_uf IS NOT NULL")
+        .groupBy("ano", "sigla_uf")
         .agg(
             F.count("*").alias("scored_rows"),
-            F.kll_sketch_agg_double("proficiencia", SKETCH_SIZE).alias("sketch"),
+            *[summary[place].alias(name) for place, name in enumerate(SCORE_QUANTILES)],
         )
     )
-    quantiles = [
-        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
-        for name, fraction in SCORE_QUANTILES.items()
-    ]
-    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
-    return (
-        within_states(sketches, directory)
-        .groupBy("ano", "sigla_uf")
-        .agg(*totals(["scored_rows"]), merged)
-        .select("ano", "sigla_uf", "scored_rows", *quantiles)
-    )

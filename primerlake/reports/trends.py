@@ -14,7 +14,7 @@ from primerlake.operators.ranking import with_rank
 from primerlake.operators.reshape import nans_as_nulls
 from primerlake.operators.revisions import differences
 from primerlake.plans.indicator import official_rates
-from primerlake.session import small_frame
+from primerlake.session import materialize
 from primerlake.sources.layout import INGESTION_DAY
 
 # Changes have six decimals, so a bucket this wide holds at most 100,000 distinct values.
@@ -66,6 +66,8 @@ def rate_change(series: DataFrame) -> DataFrame:
         .where("previous_ano IS NOT NULL")
         .withColumn("change_per_year", change)
     )
+    # Ranking reads its input several times.
+    changes = materialize(changes)
     return with_rank(changes, ["ano"], "change_per_year", "slowest_rank", CHANGE_BUCKET_WIDTH)
 
 
@@ -76,15 +78,18 @@ def snapshot_revisions(history: DataFrame, days: Sequence[date]) -> DataFrame:
     named apart because an empty snapshot has no rows to show for itself. All pairs of days are
     compared in one join.
     """
-    steps = small_frame(history.sparkSession, pairwise(sorted(days)), "previous_day date, day date")
+    steps = F.lit([[str(day) for day in step] for step in pairwise(sorted(days))])
+    steps = steps.cast("array<array<date>>")
     values = history.drop(INGESTION_DAY, *RESULT_KEY, INGESTED_AT, SOURCE).columns
     rows = nans_as_nulls(history)
 
-    def taken_on(side: str) -> DataFrame:
-        return rows.withColumnRenamed(INGESTION_DAY, side).join(steps, side)
+    def taken_on(side: int) -> DataFrame:
+        step = F.explode(F.filter(steps, lambda pair: pair[side] == F.col(INGESTION_DAY)))
+        paired = rows.withColumn("_step", step)
+        return paired.selectExpr("*", "_step[0] AS previous_day", "_step[1] AS day")
 
     keys = ["day", "previous_day", *RESULT_KEY]
-    return differences(taken_on("previous_day"), taken_on("day"), keys, values).select(
+    return differences(taken_on(0), taken_on(1), keys, values).select(
         F.col("day").alias(INGESTION_DAY),
         "previous_day",
         *RESULT_KEY,

@@ -81,10 +81,10 @@ def test_keep_first_keeps_one_whole_row(spark):
     assert_rows(keep_first(frame, ["key"], ["time", "n"]), rows[2:])
 
 
-def test_keys_are_broadcast_only_within_the_limit(spark):
+def test_keys_match_alike_within_and_beyond_the_broadcast_limit(spark):
     rows, keys = spark.range(9), spark.range(2)
     assert_rows(matching(rows, keys, MAX_BROADCAST_BYTES), [(0,), (1,)])
-    assert matching(rows, keys, MAX_BROADCAST_BYTES + 1) is rows
+    assert_rows(matching(rows, keys, MAX_BROADCAST_BYTES + 1), matching(rows, keys, 0))
 
 
 def test_copies_are_numbered_across_chunks(spark):
