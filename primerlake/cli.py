@@ -6,7 +6,8 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,21 @@ from primerlake.jobs.follow import follow_event_log
 from primerlake.jobs.full_run import ingest_stream, run_all
 from primerlake.jobs.gold import DATABASE, INDICATOR, build_gold
 from primerlake.jobs.publication import merge_newest_publication
-from primerlake.jobs.quarantine import reprocess_quarantine
+from primerlake.jobs.quarantine import release_and_rebuild, reprocess_quarantine
+from primerlake.jobs.replay import replay_history, replay_table
 from primerlake.jobs.silver import PARTS, build_silver
 from primerlake.plans.curated import Curation
 from primerlake.plans.students import QUALITY_RULES
 from primerlake.queries.index import named_queries
+from primerlake.reports.stored import REPORTS, daily_overview, report_on
 from primerlake.session import build_session
 from primerlake.sources.catalog import publish, register_views
 from primerlake.sources.inventory import storage_report
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import AREAS
 from primerlake.sources.tables import Source, parquet_manifest
-from primerlake.streaming.dead_letters import dead_letter_log, inspect
-from primerlake.streaming.event_log import import_events
+from primerlake.streaming.dead_letters import causes, dead_letter_log, detail, inspect
+from primerlake.streaming.event_log import compact_events, import_events
 from primerlake.streaming.inbox import folder_stream
 from primerlake.streaming.publisher import publish_year
 
@@ -39,6 +42,9 @@ logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+# Where ready-made queries publish, so that none repoints the real table at a scratch lake.
+SCRATCH_DATABASE = "scratch"
+
 
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -86,10 +92,22 @@ OPTIONS = {
     },
     "--parts": {"nargs": "+", "choices": list(PARTS), "default": list(PARTS)},
     "--database": {"default": DATABASE, "help": "database of the published table"},
+    "--expect": {
+        "type": _json_file,
+        "help": "JSON file of input tables and the row counts that they must have",
+    },
+    "--before": {
+        "required": True,
+        "type": datetime.fromisoformat,
+        "help": "ISO time; events processed earlier are merged",
+    },
+    "--day": {"type": date.fromisoformat, "help": "read the lake as of this day (default: newest)"},
+    "--causes": {"action": "store_true", "help": "one row per exact cause, not per message"},
     "--area": {"choices": list(AREAS), "default": "bronze"},
     "--output": {"help": "new folder for the whole result as Parquet, instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "rows to show"},
     "statement": {"help": "Spark SQL"},
+    "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
@@ -124,12 +142,13 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Build Silver and the quarantine from Bronze."""
     curation = Curation(args.year, args.cut, args.rules)
-    build_silver(Lake(spark, args.lake), args.run_time, curation, args.parts)
+    lake = Lake(spark, args.lake)
+    build_silver(lake, args.run_time, curation, args.parts, expected_rows=args.expect)
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
     """Build the indicator from Silver and publish it."""
-    build_gold(Lake(spark, args.lake), args.run_time, args.year, args.database)
+    build_gold(Lake(spark, args.lake), args.run_time, args.year, args.database, args.expect)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -149,6 +168,37 @@ def _reprocess(spark: SparkSession, args: Arguments) -> None:
     reprocess_quarantine(Lake(spark, args.lake), args.rules, args.run_time)
 
 
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Reprocess the quarantine, then rebuild and publish Gold."""
+    lake = Lake(spark, args.lake)
+    release_and_rebuild(lake, args.rules, args.run_time, year=args.year, database=args.database)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild Silver and Gold for every past load day, from what was known on that day."""
+    lake = Lake(spark, args.lake)
+    days = replay_history(lake, Curation(args.year, args.cut, args.rules))
+    _deliver(replay_table(spark, days), args)
+    if failed := [str(replayed.day) for replayed in days if replayed.error]:
+        raise LakeError(f"These days were not rebuilt: {', '.join(failed)}.")
+    publish(lake, lake.gold(INDICATOR), args.database)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the older batches of the event log into few files."""
+    logger.info("%d events compacted", compact_events(Lake(spark, args.lake), args.before))
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Run a report or an audit on the tables that the lake has stored."""
+    _deliver(report_on(Lake(spark, args.lake), args.report, args.day), args)
+
+
+def _overview(spark: SparkSession, args: Arguments) -> None:
+    """Sum up verdicts and audits for every stored day."""
+    _deliver(daily_overview(Lake(spark, args.lake)).orderBy(1, 2), args)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the newest official publication into the versioned series."""
     merge_newest_publication(Lake(spark, args.lake), args.run_time)
@@ -160,8 +210,10 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
 
 
 def _dead_letters(spark: SparkSession, args: Arguments) -> None:
-    """List the dead letters with their reasons."""
-    _deliver(inspect(dead_letter_log(Lake(spark, args.lake)).read()), args)
+    """List the dead letters with their reasons and details."""
+    lake = Lake(spark, args.lake)
+    letters = inspect(dead_letter_log(lake).read(), detail())
+    _deliver(causes(lake).orderBy("messages", ascending=False) if args.causes else letters, args)
 
 
 def _inventory(spark: SparkSession, args: Arguments) -> None:
@@ -182,7 +234,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of sources."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    query = named_queries()[args.name]
+    options = {"database": args.database} if "database" in signature(query).parameters else {}
+    _deliver(query(spark, args.data, **options), args)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -198,19 +252,24 @@ COMMANDS = {
     "publish": (_publish, "--lake --inbox --replay-year --sample --run-time"),
     "consume": (_consume, "--lake --inbox --stream --batch-bytes --run-time"),
     "follow": (_follow, "--lake --year --cut --run-time"),
-    "silver": (_silver, "--lake --year --cut --rules --parts --run-time"),
-    "gold": (_gold, "--lake --year --database --run-time"),
+    "silver": (_silver, "--lake --year --cut --rules --parts --expect --run-time"),
+    "gold": (_gold, "--lake --year --database --expect --run-time"),
     "run": (
         _run,
         "--lake --sources --inbox --batch-bytes --year --cut --rules --database --run-time",
     ),
     "reprocess": (_reprocess, "--lake --rules --run-time"),
+    "release": (_release, "--lake --rules --year --database --run-time"),
+    "replay": (_replay, "--lake --year --cut --rules --database --output --show"),
+    "compact": (_compact, "--lake --before"),
     "merge": (_merge, "--lake --run-time"),
     "enrich": (_enrich, "--lake --outside --run-time"),
-    "dead-letters": (_dead_letters, "--lake --output --show"),
+    "report": (_report, "report --lake --day --output --show"),
+    "overview": (_overview, "--lake --output --show"),
+    "dead-letters": (_dead_letters, "--lake --causes --output --show"),
     "inventory": (_inventory, "--lake --area --output --show"),
     "sql": (_sql, "statement --lake --database --output --show"),
-    "query": (_query, "name --data --output --show"),
+    "query": (_query, "name --data --database --output --show"),
 }
 
 
@@ -222,6 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options.split():
             command.add_argument(option, **OPTIONS[option])
+    commands.choices["query"].set_defaults(database=SCRATCH_DATABASE)
     return parser
 
 

@@ -13,5 +13,9 @@ class CheckFailed(LakeError):
     """The data breaks a rule that a job relies on."""
 
 
+class Diverged(CheckFailed):
+    """What was read back from a write is not what was sent to it."""
+
+
 class NotConverged(LakeError):
     """An iterative method used up its iterations before reaching its tolerance."""

@@ -46,6 +46,7 @@ class OutsideSource:
     """A table with figures per municipality and year, in its publisher's own column names.
 
     `features` maps the name that each figure gets in the lake to its column in the source.
+    `withheld` lists the numbers that the publisher writes in place of a missing figure.
     """
 
     name: str
@@ -54,13 +55,14 @@ class OutsideSource:
     year: str
     features: Mapping[str, str]
     decimal_mark: str = "."
+    withheld: Sequence[float] = ()
 
 
 def conform(raw: DataFrame, outside: OutsideSource, directory: DataFrame) -> Screening:
     """One row of typed features per year and municipality, and the rows that cannot give one.
 
-    Codes that lost their leading zeros get them back. Rows that repeat the same figures are
-    merged; rows that disagree are all rejected, since there is no telling which one is right.
+    Codes that lost their leading zeros get them back. Rows that agree, gaps aside, are merged;
+    rows that disagree are all rejected, since there is no telling which one is right.
     """
 
     def text(column: str) -> Column:
@@ -69,6 +71,9 @@ def conform(raw: DataFrame, outside: OutsideSource, directory: DataFrame) -> Scr
     def number(column: str) -> Column:
         return F.replace(text(column), F.lit(outside.decimal_mark), F.lit(".")).try_cast("double")
 
+    def figure(column: str) -> Column:
+        return F.when(~number(column).isin(list(outside.withheld)), number(column))
+
     code, features = text(outside.municipality), list(outside.features)
     is_code = code.rlike(rf"^\d{{1,{MUNICIPALITY_CODE_LENGTH}}}\z")
     garbled = [text(c).isNotNull() & number(c).isNull() for c in outside.features.values()]
@@ -76,23 +81,18 @@ def conform(raw: DataFrame, outside: OutsideSource, directory: DataFrame) -> Scr
         raw.select(
             text(outside.year).try_cast("bigint").alias("ano"),
             F.when(is_code, F.lpad(code, MUNICIPALITY_CODE_LENGTH, "0")).alias("id_municipio"),
-            *[number(column).alias(name) for name, column in outside.features.items()],
+            *[figure(column).alias(name) for name, column in outside.features.items()],
             any_of(garbled).alias("unreadable"),
             F.struct("*").alias("original"),
         )
     )
-    figures = F.struct(*features)
-    agreement = (
-        typed.where("NOT unreadable")
-        .groupBy(*POINT_KEY)
-        .agg((F.min(figures) != F.max(figures)).alias("conflicting"))
-    )
+    conflicting = any_of(F.min(name) != F.max(name) for name in features).alias("conflicting")
+    agreement = typed.where("NOT unreadable").groupBy(*POINT_KEY).agg(conflicting)
     known = directory.select("id_municipio", F.lit(True).alias("known"))
     judged = typed.join(agreement, POINT_KEY, "left").join(known, "id_municipio", "left")
     approved, rejected = screen(judged, OUTSIDE_RULES, REASON)
-    return Screening(
-        approved.select(*POINT_KEY, *features).distinct(), rejected.select("original.*", REASON)
-    )
+    merged = approved.groupBy(*POINT_KEY).agg(*[F.min(name).alias(name) for name in features])
+    return Screening(merged, rejected.select("original.*", REASON))
 
 
 def ingest_outside(

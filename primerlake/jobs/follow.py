@@ -15,6 +15,7 @@ from primerlake.streaming.alerts import raise_early_warnings
 from primerlake.streaming.event_log import event_log
 from primerlake.streaming.live_estimates import follow_states, refresh_municipalities
 from primerlake.streaming.monitors import daily_rates, keep_current, lag_by_run
+from primerlake.streaming.runs import OpenRuns
 
 
 def follow_event_log(
@@ -24,7 +25,8 @@ def follow_event_log(
     run_time = as_utc(run_time)
     with stage("follow") as report:
         lookups = read_bronze(lake, [DICTIONARY, DIRECTORY, MUNICIPAL_TARGETS, STATE_TARGETS])
-        data, events = Curated(lookups, curation), event_log(lake).stream()
+        data, log, open_runs = Curated(lookups, curation), event_log(lake), OpenRuns(lake).times()
+        batches, events = log.batches(), log.stream()
         networks, cut = data.networks, data.curation.cut
         rules = {"year": data.curation.year, "cut": cut, "run_time": run_time}
         rates = daily_rates(public_events(events, networks, cut))
@@ -32,9 +34,12 @@ def follow_event_log(
 
         municipalities = refresh_municipalities(lake, networks, cut, run_time)
         states = follow_states(lake, events, networks, data.directory, state_targets, **rules)
-        warnings = raise_early_warnings(lake, events, networks, data.targets, **rules)
+        warnings = raise_early_warnings(
+            lake, events, networks, data.targets, open_runs=open_runs, **rules
+        )
         days = keep_current(lake, "daily_rates", rates, ["event_day"], run_time)
         runs = keep_current(lake, "lag", lag_by_run(events), ["processed_at"], run_time)
+        log.mark_streamed(batches[-1])
         report.figures.update(
             municipalities=municipalities.read().count(),
             states=states.read().count(),

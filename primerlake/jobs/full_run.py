@@ -34,8 +34,9 @@ def ingest_stream(
     """Run the consumer as a stage."""
     with stage("consume") as report:
         consumed = Consumer(lake, source).run(messages, run_time)
-        report.appended_rows = consumed.validos
+        report.appends, report.appended_rows = consumed.appends, consumed.validos
         report.figures.update({name: getattr(consumed, name) for name in COUNTERS})
+        report.figures["out_of_order"] = consumed.out_of_order
         report.figures["messages_per_second"] = int(consumed.messages_per_second)
     return report
 

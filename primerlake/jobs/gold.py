@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +27,12 @@ from primerlake.plans.indicator import build_indicator
 from primerlake.plans.networks import public_totals
 from primerlake.plans.students import municipal_measures
 from primerlake.plans.targets import current_targets
-from primerlake.session import in_parallel, materialize
+from primerlake.session import in_parallel
 from primerlake.sources.catalog import publish
+from primerlake.sources.inventory import inventory_report, require_inventory
 from primerlake.sources.lake import Lake
-from primerlake.sources.snapshots import commit, read_newest
+from primerlake.sources.layout import SILVER
+from primerlake.sources.snapshots import commit, require_tables
 
 DATABASE = "gold"
 INDICATOR = "indicador_municipio"
@@ -48,39 +52,49 @@ def build_gold(
     run_time: datetime | None = None,
     year: int = ESTIMATE_YEAR,
     database: str = DATABASE,
+    expected_rows: Mapping[str, int] | None = None,
 ) -> StageReport:
-    """Write the indicator for the UTC day of `run_time`, with the estimates of `year`.
+    """Write the indicator for the UTC day of `run_time`, with the estimates of `year`; publish it.
 
-    On a same-day rerun the SQL table already points at the day's folder, so the series is
-    computed and checked in full before anything is written there. The table is moved last.
+    `expected_rows` is an inventory of Silver. If any of its tables is missing or has another row
+    count, the stage names them all and stops before it computes or writes anything.
     """
-    run_time, table = as_utc(run_time), lake.gold(INDICATOR)
     with stage("gold") as report:
-        inputs = [RESULTS, STUDENTS, estimate_table(year), target_table("municipio")]
-        indicator = _checked_indicator(*read_newest([lake.silver(name) for name in inputs]))
-        composition = Observation()
-        indicator = indicator.observe(
-            composition,
-            *[F.count_if(F.col("origem") == name).alias(name) for name in (OFFICIAL, ESTIMATED)],
-            F.count("meta_taxa").alias("with_target"),
-        )
-        report.receipts = [table.stage(stamped(indicator, run_time), run_time.date())]
-        commit(report.receipts)
-        report.figures.update(composition.get, published_as=publish(lake, table, database))
+        if expected_rows:
+            require_inventory(inventory_report(lake, expected_rows, SILVER))
+        store_gold(lake, report, as_utc(run_time), year)
+        report.figures["published_as"] = publish(lake, lake.gold(INDICATOR), database)
     return report
 
 
-def _checked_indicator(
-    results: DataFrame, students: DataFrame, estimates: DataFrame, targets: DataFrame
-) -> DataFrame:
-    """The indicator, known to have exactly one row for each point that Silver has."""
+def store_gold(
+    lake: Lake, report: StageReport, run_time: datetime, year: int, silver_day: date | None = None
+) -> None:
+    """Store the indicator from the Silver of `silver_day`, by default the newest.
+
+    It replaces its day only once it is known to have one row for each point that Silver has.
+    """
+    names = [RESULTS, STUDENTS, estimate_table(year), target_table("municipio")]
+    inputs = [lake.silver(name) for name in names]
+    require_tables(inputs)
+    reads = [partial(table.read, silver_day) for table in inputs]
+    results, students, estimates, targets = in_parallel(lake.spark, reads)
+
     keys = [rows.select(*POINT_KEY) for rows in (public_totals(results), estimates)]
     points = union_all(keys).distinct()
     require_many_to_one(points, current_targets(targets), POINT_KEY, "Joining the targets")
-    plan = build_indicator(results, municipal_measures(students), estimates, targets)
-    indicator, expected = in_parallel(plan.sparkSession, [lambda: materialize(plan), points.count])
-    require_conserved("The series", expected, indicator.count())
-    return indicator
+    composition = Observation()
+    indicator = build_indicator(results, municipal_measures(students), estimates, targets).observe(
+        composition,
+        *[F.count_if(F.col("origem") == name).alias(name) for name in (OFFICIAL, ESTIMATED)],
+        F.count("meta_taxa").alias("with_target"),
+    )
+    write = partial(lake.gold(INDICATOR).stage, stamped(indicator, run_time), run_time.date())
+    receipt, expected = in_parallel(lake.spark, [write, points.count])
+    report.receipts = [receipt]
+    require_conserved("The series", expected, receipt.expected_rows)
+    commit(report.receipts)
+    report.figures.update(composition.get)
 
 
 def ask_furthest_below_target(

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from primerlake.domain import PROCESSED_AT, STUDENTS
+from primerlake.domain import ESTIMATE_YEAR, PROCESSED_AT, STUDENTS
+from primerlake.errors import CheckFailed
 from primerlake.functions.times import as_utc
+from primerlake.jobs.gold import DATABASE, build_gold
 from primerlake.jobs.reporting import StageReport, stage
 from primerlake.jobs.silver import stamped
+from primerlake.operators.checks import require_conserved
 from primerlake.operators.rules import Rules, first_match
-from primerlake.plans.students import REASON, STUDENT_SCHEMA
-from primerlake.session import materialize
+from primerlake.plans.students import REASON
+from primerlake.session import in_parallel, materialize
 from primerlake.sources.lake import Lake
-from primerlake.sources.layout import SILVER
-from primerlake.sources.logs import BatchLog
+from primerlake.sources.snapshots import commit, read_newest
 
 
 class Reprocessing(NamedTuple):
@@ -25,43 +28,59 @@ class Reprocessing(NamedTuple):
     verdicts: DataFrame
     report: StageReport
 
+    @property
+    def released(self) -> DataFrame:
+        return self.verdicts.where("new_reason IS NULL").drop("old_reason", "new_reason")
 
-def released_students(lake: Lake) -> BatchLog:
-    """Rows let out of quarantine, with the columns of Silver's students.
-
-    They complete the snapshot built under the old rules; one built under the new has them anyway.
-    """
-    schema = f"{STUDENT_SCHEMA}, {PROCESSED_AT} timestamp_ntz"
-    return lake.log(SILVER, "alunos_liberados", schema, producer="`reprocess`")
+    @property
+    def retained(self) -> DataFrame:
+        held = self.verdicts.where("new_reason IS NOT NULL")
+        return held.drop("old_reason").withColumnRenamed("new_reason", REASON)
 
 
 def reprocess_quarantine(
-    lake: Lake, rules: Rules, run_time: datetime | None = None
+    lake: Lake, rules: Rules, run_time: datetime | None = None, source_rows: int | None = None
 ) -> Reprocessing:
-    """Release the quarantined students that pass `rules`; the rest become the new quarantine.
+    """Move the quarantined students that pass `rules` to Silver; the rest stay, with new reasons.
 
-    Rows are released before the quarantine is replaced, so a stop in between loses none, and
-    rows released earlier are subtracted, so the rerun releases none twice.
+    Both tables change in one commit, so a row is always in exactly one of them and a rerun finds
+    nothing more to release. Together they must still hold `source_rows`, by default what they
+    held before, which the Silver build had checked against the source.
     """
-    run_time = as_utc(run_time)
-    quarantine, released = lake.quarantine(STUDENTS), released_students(lake)
+    run_time, tables = as_utc(run_time), [lake.silver(STUDENTS), lake.quarantine(STUDENTS)]
     with stage("reprocess") as report:
-        held = quarantine.read().drop(PROCESSED_AT).withColumnRenamed(REASON, "old_reason")
-        columns = held.drop("old_reason").columns
+        approved, held = (rows.drop(PROCESSED_AT) for rows in read_newest(tables))
+        days = {table.newest_day() for table in tables}
+        if len(days) > 1 or max(days) > run_time.date():
+            raise CheckFailed("Students and quarantine must be of one day, not after the run's.")
+        if source_rows is None:
+            source_rows = approved.count() + held.count()
         # The snapshot being read may be the very one that is about to be replaced.
-        verdicts = materialize(held.withColumn("new_reason", first_match(rules)))
+        judged = held.withColumnRenamed(REASON, "old_reason")
+        outcome = Reprocessing(
+            materialize(judged.withColumn("new_reason", first_match(rules))), report
+        )
+        contents = [approved.unionByName(outcome.released), outcome.retained]
+        writes = [
+            partial(table.stage, stamped(rows, run_time), run_time.date())
+            for table, rows in zip(tables, contents, strict=True)
+        ]
+        report.receipts = in_parallel(lake.spark, writes)
+        require_conserved("Students", source_rows, *(r.written_rows for r in report.receipts))
+        report.figures["released"] = outcome.released.count()
+        commit(report.receipts)
+    return outcome
 
-        earlier = released.batches()
-        passing = verdicts.where("new_reason IS NULL").select(*columns)
-        if earlier:
-            passing = passing.exceptAll(released.read_batches(earlier).select(*columns))
-        key = f"release-{len(earlier) + 1}"
-        batch = released.append(stamped(passing, run_time), key, run_time.date())
-        report.appended_rows = released.read_batches([batch]).count()
 
-        retained = verdicts.where("new_reason IS NOT NULL").selectExpr(
-            *columns, f"new_reason AS {REASON}"
-        )
-        report.receipts = [quarantine.write(stamped(retained, run_time), run_time.date())]
-        report.figures["released"] = report.appended_rows
-    return Reprocessing(verdicts, report)
+def release_and_rebuild(
+    lake: Lake,
+    rules: Rules,
+    run_time: datetime | None = None,
+    source_rows: int | None = None,
+    year: int = ESTIMATE_YEAR,
+    database: str = DATABASE,
+) -> tuple[Reprocessing, StageReport]:
+    """Carry a change of rules through to the published indicator. Earlier days stay readable."""
+    run_time = as_utc(run_time)
+    outcome = reprocess_quarantine(lake, rules, run_time, source_rows)
+    return outcome, build_gold(lake, run_time, year, database)

@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from primerlake.errors import LakeError
+from primerlake.errors import Diverged, LakeError
 from primerlake.session import small_frame
+from primerlake.sources.logs import Append
 from primerlake.sources.snapshots import Receipt
 
 logger = logging.getLogger(__name__)
@@ -35,7 +36,9 @@ class StageReport:
 
     stage: str
     receipts: list[Receipt] = field(default_factory=list)
+    appends: list[Append] = field(default_factory=list)
     appended_rows: int = 0
+    diverged: bool = False
     figures: dict[str, object] = field(default_factory=dict)
     seconds: float = 0.0
     error: str | None = None
@@ -50,7 +53,9 @@ class StageReport:
 
     @property
     def reconciled(self) -> bool:
-        return all(receipt.written_rows == receipt.expected_rows for receipt in self.receipts)
+        """Whether every snapshot and batch that was read back held the rows sent to it."""
+        writes = [*self.receipts, *self.appends]
+        return not self.diverged and all(one.written_rows == one.expected_rows for one in writes)
 
     @property
     def status(self) -> str:
@@ -82,6 +87,7 @@ def stage(name: str) -> Iterator[StageReport]:
         yield report
     except Exception as failure:
         report.error = str(failure) or type(failure).__name__
+        report.diverged = isinstance(failure, Diverged)
         raise StageFailed(report) from failure
     except BaseException:
         report.error = "interrupted"

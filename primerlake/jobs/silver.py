@@ -35,10 +35,12 @@ from primerlake.operators.checks import (
     require_unique,
 )
 from primerlake.operators.copies import repeat_suspects
+from primerlake.operators.reshape import union_all
 from primerlake.plans.curated import Curated, Curation
 from primerlake.plans.students import REASON
 from primerlake.plans.targets import current_targets
 from primerlake.session import in_parallel
+from primerlake.sources.inventory import inventory_report, require_inventory
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import QUARANTINE, SILVER
 from primerlake.sources.snapshots import SnapshotTable, commit, require_tables
@@ -46,12 +48,16 @@ from primerlake.streaming.event_log import event_log
 
 
 class Part(NamedTuple):
-    """One table of Silver, with what is checked before and after it is written."""
+    """One table of Silver, with what is checked before and after it is written.
+
+    `looked_up` holds the rows, if any, that it joins to the directory and the targets.
+    """
 
     table: SnapshotTable
     rows: DataFrame
     guards: Sequence[Callable[[], None]] = ()
     audits: Sequence[Callable[[StageReport], None]] = ()
+    looked_up: DataFrame | None = None
 
 
 def estimate_table(year: int) -> str:
@@ -68,7 +74,8 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def _students(lake: Lake, curated: Curated) -> Part:
-    return Part(lake.silver(STUDENTS), curated.students.approved)
+    # With each file in year order, a read of one year skips the pages of the others.
+    return Part(lake.silver(STUDENTS), curated.students.approved.sortWithinPartitions("ano"))
 
 
 def _quarantine(lake: Lake, curated: Curated) -> Part:
@@ -93,11 +100,8 @@ def _results(lake: Lake, curated: Curated) -> Part:
     published = curated.raw[RESULTS]
     named = curated.directory.where("nome IS NOT NULL")
     orphans = published.select(*POINT_KEY).join(named, "id_municipio", "left_anti")
-    guards = [
-        partial(require_none, orphans, "Official results have no name in the directory"),
-        *_lookup_guards(curated, published, "results"),
-    ]
-    return Part(lake.silver(RESULTS), curated.results, guards)
+    guard = partial(require_none, orphans, "Official results have no name in the directory")
+    return Part(lake.silver(RESULTS), curated.results, [guard], looked_up=published)
 
 
 def _estimates(lake: Lake, curated: Curated) -> Part:
@@ -105,23 +109,26 @@ def _estimates(lake: Lake, curated: Curated) -> Part:
         key = ["id_evento"]
         require_unique(repeat_suspects(curated.raw[EVENTS], key), key, "The event log")
 
-    guards = [require_unique_events, *_lookup_guards(curated, curated.estimates, "estimates")]
-    table = lake.silver(estimate_table(curated.curation.year))
-    return Part(table, curated.described_estimates, guards)
+    table, rows = lake.silver(estimate_table(curated.curation.year)), curated.described_estimates
+    return Part(table, rows, [require_unique_events], looked_up=curated.estimates)
 
 
 def _targets(grain: str, lake: Lake, curated: Curated) -> Part:
     return Part(lake.silver(target_table(grain)), curated.targets_of(grain))
 
 
-def _lookup_guards(curated: Curated, rows: DataFrame, subject: str) -> list[Callable[[], None]]:
+def _lookup_guards(curated: Curated, parts: Sequence[Part]) -> list[Callable[[], None]]:
+    """One check of each lookup, on behalf of all the parts that use it."""
+    keys = [part.looked_up.select(*POINT_KEY) for part in parts if part.looked_up is not None]
+    if not keys:
+        return []
     lookups = {
         "directory": (curated.directory, ["id_municipio"]),
         "current targets": (current_targets(curated.targets), POINT_KEY),
     }
     return [
-        partial(require_many_to_one, rows, lookup, keys, f"Joining {subject} to the {name}")
-        for name, (lookup, keys) in lookups.items()
+        partial(require_many_to_one, union_all(keys), lookup, on, f"Joining the {name}")
+        for name, (lookup, on) in lookups.items()
     ]
 
 
@@ -149,19 +156,36 @@ def read_bronze(lake: Lake, names: Sequence[str]) -> dict[str, DataFrame]:
     return dict(zip(names, in_parallel(lake.spark, [t.read for t in tables]), strict=True))
 
 
+def expected_inventory(
+    lake: Lake, raw: Mapping[str, DataFrame], curation: Curation | None = None
+) -> dict[str, int]:
+    """The row count that each table of Silver should have for these raw tables."""
+    curated = Curated(raw, curation)
+    planned = [plan(lake, curated) for plan, _ in PARTS.values()]
+    counts = {part.table.name: part.rows.count for part in planned if part.table.area == SILVER}
+    return dict(zip(counts, in_parallel(lake.spark, counts.values()), strict=True))
+
+
 def build_silver(
     lake: Lake,
     run_time: datetime | None = None,
     curation: Curation | None = None,
     parts: Sequence[str] = tuple(PARTS),
     raw: Mapping[str, DataFrame] | None = None,
+    expected_rows: Mapping[str, int] | None = None,
 ) -> StageReport:
-    """Build `parts` of Silver for the UTC day of `run_time`, from Bronze unless `raw` is given."""
+    """Build `parts` of Silver for the UTC day of `run_time`, from Bronze unless `raw` is given.
+
+    `expected_rows` is an inventory of Bronze that must hold before anything is read.
+    """
     spark, run_time = lake.spark, as_utc(run_time)
     with stage("silver") as report:
+        if expected_rows:
+            require_inventory(inventory_report(lake, expected_rows))
         curated = Curated(raw or read_bronze(lake, inputs_of(parts)), curation)
         planned = in_parallel(spark, [partial(PARTS[name][0], lake, curated) for name in parts])
-        in_parallel(spark, [guard for part in planned for guard in part.guards])
+        guards = [guard for part in planned for guard in part.guards]
+        in_parallel(spark, [*guards, *_lookup_guards(curated, planned)])
         writes = [
             partial(part.table.stage, stamped(part.rows, run_time), run_time.date())
             for part in planned

@@ -19,11 +19,6 @@ from primerlake.operators.reshape import nans_as_nulls
 from primerlake.operators.rules import Rules, Screening, screen
 from primerlake.plans.networks import in_public_schools, with_network_name
 
-STUDENT_SCHEMA = (
-    "ano bigint, id_municipio string, id_aluno string, rede string, presenca string, "
-    "alfabetizado string, proficiencia double, peso_aluno double, presente boolean, "
-    "rede_nome string"
-)
 REASON = "motivo_quarentena"
 
 # An absent student without a score is legitimate; these two cases contradict themselves.
@@ -77,7 +72,7 @@ def participation() -> Column:
     return percentage("alunos_presentes", "alunos_total")
 
 
-def municipal_measures(students: DataFrame) -> DataFrame:
+def municipal_measures(students: DataFrame, *also_by: str) -> DataFrame:
     """Rate, participation and floor of the public network per year and municipality.
 
     The floor, `taxa_ajustada`, is what the rate would be if no absent child were literate.
@@ -85,7 +80,7 @@ def municipal_measures(students: DataFrame) -> DataFrame:
     return (
         in_public_schools(students)
         .where("id_municipio IS NOT NULL")
-        .groupBy(*POINT_KEY)
+        .groupBy(*POINT_KEY, *also_by)
         .agg(*student_totals())
         .withColumn("percentual_participacao", participation())
         .withColumn("taxa_oficial_calculada", rate_from_sums())

@@ -56,15 +56,21 @@ APPROVED_STUDENTS = f"(FROM {ALL_STUDENTS} WHERE presente = (proficiencia IS NOT
 
 PUBLIC_STUDENTS = f"(FROM {APPROVED_STUDENTS} WHERE {IS_PUBLIC} AND id_municipio IS NOT NULL)"
 
-MEASURES = f"""(
-    SELECT ano, id_municipio, count(*) AS alunos_total,
-           count(*) FILTER (presente) AS alunos_presentes,
-           coalesce(sum(peso_aluno), 0) AS soma_pesos,
-           coalesce(sum(peso_aluno) FILTER (alfabetizado = '1'), 0) AS soma_pesos_alfabetizados,
-           100 * alunos_presentes / alunos_total AS percentual_participacao,
-           {STUDENT_RATE} AS taxa_oficial_calculada,
-           taxa_oficial_calculada * percentual_participacao / 100 AS taxa_ajustada
-    FROM {PUBLIC_STUDENTS} GROUP BY ano, id_municipio)"""
+
+def measures_sql(students: str) -> str:
+    """The measures of each year and municipality over a relation of students."""
+    return f"""(
+        SELECT ano, id_municipio, count(*) AS alunos_total,
+               count(*) FILTER (presente) AS alunos_presentes,
+               coalesce(sum(peso_aluno), 0) AS soma_pesos,
+               coalesce(sum(peso_aluno) FILTER (alfabetizado = '1'), 0) AS soma_pesos_alfabetizados,
+               100 * alunos_presentes / alunos_total AS percentual_participacao,
+               {STUDENT_RATE} AS taxa_oficial_calculada,
+               taxa_oficial_calculada * percentual_participacao / 100 AS taxa_ajustada
+        FROM {students} GROUP BY ano, id_municipio)"""
+
+
+MEASURES = measures_sql(PUBLIC_STUDENTS)
 
 ALL_EVENTS = f"(SELECT * REPLACE ({SCORE_AND_WEIGHT}) FROM eventos_resultado_aluno)"
 
@@ -118,6 +124,34 @@ def series_sql(official: str, estimates: str) -> str:
 
 SERIES = series_sql(OFFICIAL_POINTS, ESTIMATES)
 
+
+def daily_indicator_sql(days: str, results: str, event_counts_on_day: str) -> str:
+    """The indicator of each `day` in `days` whose `results` name known municipalities only."""
+    return f"""
+    WITH days AS (
+        SELECT day FROM {days}
+        EXCEPT SELECT day FROM {results} ANTI JOIN diretorio_municipio USING (id_municipio)),
+    official AS (
+        SELECT day, ano, id_municipio, {number_sql("taxa_alfabetizacao")} AS taxa,
+               'oficial_inep' AS origem, percentual_participacao, taxa_ajustada, alunos_presentes
+        FROM {results} JOIN days USING (day) LEFT JOIN {MEASURES} USING (ano, id_municipio)
+        WHERE rede = '5'),
+    estimated AS (
+        SELECT day, 2025::BIGINT AS ano, id_municipio, {EVENT_RATE} AS taxa,
+               'estimativa_streaming' AS origem, count(*) AS alunos_no_fluxo
+        FROM {PUBLIC_EVENTS} JOIN days ON {event_counts_on_day}
+        WHERE id_municipio IS NOT NULL GROUP BY day, id_municipio)
+    SELECT day AS data_processamento, ano, id_municipio, nome, sigla_uf, taxa,
+           percentual_participacao, taxa_ajustada, alunos_presentes, origem, alunos_no_fluxo,
+           meta_taxa, taxa - meta_taxa AS distancia_meta,
+           CASE WHEN origem = 'oficial_inep' AND meta_taxa IS NOT NULL
+                THEN coalesce(taxa >= meta_taxa, false) END AS atingiu_meta
+    FROM (FROM official UNION ALL BY NAME
+          FROM estimated ANTI JOIN official USING (day, ano, id_municipio))
+    LEFT JOIN diretorio_municipio USING (id_municipio)
+    LEFT JOIN {CURRENT_TARGETS} USING (ano, id_municipio)"""
+
+
 DAILY_SNAPSHOTS = """(
     SELECT *, _ingestion_timestamp::DATE AS data_ingestao FROM municipio_cargas
     QUALIFY _ingestion_timestamp = max(_ingestion_timestamp) OVER (PARTITION BY data_ingestao))"""
@@ -141,7 +175,7 @@ JUDGED_MESSAGES = r"""(
                             'proficiencia', 'rede', 'schema_version'],
                            lambda name: NOT list_contains(json_keys(doc), name)) AS absent
         FROM parsed)
-    SELECT message_id, publish_time, payload,
+    SELECT message_id, publish_time, ordering_key, payload,
            CASE WHEN json_type(doc, '$.id_evento') = 'VARCHAR'
                 THEN doc ->> '$.id_evento' END AS id_evento,
            1::BIGINT AS schema_version,

@@ -17,9 +17,21 @@ from primerlake.queries import (
     snapshots,
     streams,
     trends,
+    upkeep,
 )
 
-TOPICS = (layers, snapshots, streams, quality, profiling, attainment, trends, estimates, learning)
+TOPICS = (
+    layers,
+    upkeep,
+    snapshots,
+    streams,
+    quality,
+    profiling,
+    attainment,
+    trends,
+    estimates,
+    learning,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from primerlake.jobs.silver import build_silver, inputs_of
+from primerlake.sources.lake import Lake
 from primerlake.sources.tables import open_all, parquet_manifest, parquet_source
 
 # A fixed run time, in UTC, keeps the results of the queries the same from day to day.
@@ -22,3 +24,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return parquet_source(data_dir, table).stream(spark)
+
+
+def silver_lake(spark: SparkSession, data_dir: str, *parts: str) -> Lake:
+    """A new lake with some parts of Silver, built straight from the sources."""
+    lake = Lake.scratch(spark)
+    build_silver(lake, RUN_TIME, parts=parts, raw=read_tables(spark, data_dir, *inputs_of(parts)))
+    return lake

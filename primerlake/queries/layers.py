@@ -45,7 +45,7 @@ from primerlake.plans.students import QUALITY_RULES, REASON, flag_presence, resu
 from primerlake.plans.targets import VINTAGE, place_label
 from primerlake.queries import blocks
 from primerlake.queries.blocks import union_sql
-from primerlake.queries.inputs import RUN_TIME, read_table, read_tables, stream_table
+from primerlake.queries.inputs import RUN_TIME, read_table, silver_lake, stream_table
 from primerlake.session import in_parallel
 from primerlake.sources.lake import Lake
 from primerlake.sources.snapshots import read_newest
@@ -61,13 +61,6 @@ NARROWED_RULES = {
 }
 
 
-def _silver_lake(spark: SparkSession, data_dir: str, *parts: str) -> Lake:
-    """A new lake with some parts of Silver, built straight from the sources."""
-    lake = Lake.scratch(spark)
-    build_silver(lake, RUN_TIME, parts=parts, raw=read_tables(spark, data_dir, *inputs_of(parts)))
-    return lake
-
-
 def _screened_students(spark: SparkSession, data_dir: str) -> Screening:
     return screen(flag_presence(read_table(spark, data_dir, STUDENTS)), QUALITY_RULES, REASON)
 
@@ -103,7 +96,7 @@ BRONZE_RECEIPTS_SQL = union_sql(
 
 def silver_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students that pass the quality rules, as Silver stores them."""
-    return _silver_lake(spark, data_dir, "students").silver(STUDENTS).read().drop(PROCESSED_AT)
+    return silver_lake(spark, data_dir, "students").silver(STUDENTS).read().drop(PROCESSED_AT)
 
 
 _LABELLED_STUDENTS = f"""(
@@ -117,7 +110,7 @@ SELECT * FROM {_LABELLED_STUDENTS} WHERE presente = (proficiencia IS NOT NULL)""
 
 def student_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students that break a quality rule, each with its reason, as the quarantine has them."""
-    lake = _silver_lake(spark, data_dir, "quarantine")
+    lake = silver_lake(spark, data_dir, "quarantine")
     return lake.quarantine(STUDENTS).read().drop(PROCESSED_AT)
 
 
@@ -128,7 +121,7 @@ FROM {_LABELLED_STUDENTS} WHERE presente != (proficiencia IS NOT NULL)"""
 
 def silver_official_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published results with network label, place and target, as Silver stores them."""
-    return _silver_lake(spark, data_dir, "results").silver(RESULTS).read().drop(PROCESSED_AT)
+    return silver_lake(spark, data_dir, "results").silver(RESULTS).read().drop(PROCESSED_AT)
 
 
 SILVER_RESULTS_SQL = rf"""
@@ -144,7 +137,7 @@ LEFT JOIN {blocks.CURRENT_TARGETS} USING (ano, id_municipio)"""
 
 def silver_targets_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's national, state and municipal targets of every vintage, one row per target year."""
-    lake = _silver_lake(spark, data_dir, "national_targets", "state_targets", "municipal_targets")
+    lake = silver_lake(spark, data_dir, "national_targets", "state_targets", "municipal_targets")
     stored = read_newest([lake.silver(target_table(grain)) for grain in PLACE_KEYS])
     grains = {
         grain: rows.select(place_label(grain, place), VINTAGE, "rede", "ano_meta", "meta_taxa")
@@ -161,7 +154,7 @@ LONG_TARGETS_SQL = union_sql(
 
 def silver_provisional_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's provisional rate from the event log, as Silver stores it."""
-    lake = _silver_lake(spark, data_dir, "estimates")
+    lake = silver_lake(spark, data_dir, "estimates")
     return lake.silver(estimate_table(ESTIMATE_YEAR)).read().drop(PROCESSED_AT)
 
 
@@ -201,7 +194,7 @@ SILVER_RECEIPTS_SQL = union_sql(
 
 def gold_build(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """Build Silver, then build and publish the indicator, and return it as Gold stores it."""
-    lake = _silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
+    lake = silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
     build_gold(lake, RUN_TIME, database=database)
     return lake.gold(INDICATOR).read().drop(PROCESSED_AT)
 
@@ -227,7 +220,7 @@ def gold_publish_and_query(
     spark: SparkSession, data_dir: str, database: str = DATABASE
 ) -> DataFrame:
     """Publish Gold on two days running, then ask the SQL table for the five widest gaps."""
-    lake = _silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
+    lake = silver_lake(spark, data_dir, *PARTS_FOR_GOLD)
     for run_time in (RUN_TIME, RUN_TIME + timedelta(days=1)):
         build_gold(lake, run_time, database=database)
     return ask_furthest_below_target(spark, database=database)
@@ -282,8 +275,9 @@ WHERE id_municipio IS NOT NULL GROUP BY ano, id_municipio, code"""
 def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarantine, judge it again under narrower rules and return every verdict."""
     lake = Lake.scratch(spark)
-    rejected = _screened_students(spark, data_dir).rejected
-    lake.quarantine(STUDENTS).write(stamped(rejected, RUN_TIME), RUN_TIME.date())
+    tables = (lake.silver(STUDENTS), lake.quarantine(STUDENTS))
+    for table, rows in zip(tables, _screened_students(spark, data_dir), strict=True):
+        table.write(stamped(rows, RUN_TIME), RUN_TIME.date())
     verdicts, _ = reprocess_quarantine(lake, NARROWED_RULES, RUN_TIME + timedelta(days=1))
     return verdicts.select(
         "ano",

@@ -19,13 +19,12 @@ from primerlake.operators.reshape import stack
 from primerlake.operators.revisions import newest_edition
 from primerlake.operators.rules import first_match
 from primerlake.plans.curated import Curated
-from primerlake.plans.results import with_public_target
 from primerlake.plans.students import QUALITY_RULES, REASON, flag_presence
-from primerlake.plans.targets import with_target
 from primerlake.queries import blocks
 from primerlake.queries.blocks import union_sql
-from primerlake.queries.inputs import read_table, read_tables
+from primerlake.queries.inputs import read_table, read_tables, silver_lake
 from primerlake.reports import audits, reconciliation
+from primerlake.reports.stored import report_on
 
 # The table in which each table's `id_municipio` should be found.
 PARENT_TABLES = {
@@ -184,13 +183,8 @@ GROUP BY GROUPING SETS ((), (ano, rede_nome), (alfabetizado))"""
 
 def explained_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls that Silver keeps on purpose, counted by cause, and any leaked target."""
-    names = (STUDENTS, RESULTS, MUNICIPAL_TARGETS, EVENTS, DICTIONARY)
-    data = Curated.from_folder(spark, data_dir, *names)
-    return audits.explained_nulls(
-        data.students.approved,
-        with_public_target(data.raw[RESULTS], data.targets),
-        with_target(data.estimates, data.targets),
-    )
+    lake = silver_lake(spark, data_dir, "students", "results", "estimates")
+    return report_on(lake, "explained_nulls")
 
 
 _WITHOUT_TARGET = f"""

@@ -114,6 +114,21 @@ def dead_letter_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.inspect(_stored_dead_letters(spark, data_dir))
 
 
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dead letters by exact cause, with each cause's reach and an example."""
+    lake = Lake.scratch(spark)
+    dead_letters.divert_malformed(lake, stream_table(spark, data_dir, MESSAGES), run_time=RUN_TIME)
+    return dead_letters.causes(lake)
+
+
+DEAD_LETTER_CAUSES_SQL = f"""
+SELECT motivo, coalesce(missing_keys, bad_version, '') AS detail, count(*) AS messages,
+       count(DISTINCT ordering_key) AS senders, min(publish_time) AS first_seen,
+       max(publish_time) AS last_seen,
+       first(message_id ORDER BY publish_time, message_id) AS example_message_id
+FROM {blocks.JUDGED_MESSAGES} WHERE motivo IS NOT NULL GROUP BY ALL"""
+
+
 def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected events also arrived in a valid form, and which must be sent again."""
     tables = read_tables(spark, data_dir, MESSAGES, EVENTS)

@@ -114,6 +114,11 @@ def anomaly_profile(raw: DataFrame, networks: Codebook, anomaly: Column | str) -
     )
 
 
+def has_leaked_target() -> Column:
+    """True for a curated result that carries a target outside the network it was agreed for."""
+    return ~F.col("rede").eqNullSafe(PUBLIC_TOTAL) & F.col("meta_taxa").isNotNull()
+
+
 def explained_nulls(students: DataFrame, results: DataFrame, estimates: DataFrame) -> DataFrame:
     """The nulls that Silver keeps on purpose, by cause, and any target outside its network."""
     public, targeted = F.col("rede") == PUBLIC_TOTAL, F.col("meta_taxa").isNotNull()
@@ -122,7 +127,7 @@ def explained_nulls(students: DataFrame, results: DataFrame, estimates: DataFram
         "before_targets": public & ~agreed,
         "not_in_vintage": public & agreed & ~targeted,
         "outside_public": ~public,
-        "leaked_target": ~public & targeted,
+        "leaked_target": has_leaked_target(),
     }
     counts = [
         _count_cases(students, {"absent_student": F.expr("NOT presente AND proficiencia IS NULL")}),

@@ -7,7 +7,7 @@ from primerlake.sources.discovery import find_tables
 from primerlake.sources.files import Files
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import BRONZE, CONTROL, QUARANTINE, SILVER, plain_name
-from primerlake.sources.snapshots import SnapshotTable
+from primerlake.sources.snapshots import SnapshotTable, read_folders
 
 
 def publish(lake: Lake, table: SnapshotTable, database: str) -> str:
@@ -24,12 +24,12 @@ def publish(lake: Lake, table: SnapshotTable, database: str) -> str:
 
     # The database gets a folder of its own, because dropping a database deletes its folder.
     home = files.qualified(f"{lake.root}/{CONTROL.name}/catalog/{database}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(home)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(home)}")
 
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise LakeError(f"{name} exists and is not an external table; it is left alone.")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         spark.catalog.refreshTable(name)
         if spark.table(name).dtypes == snapshot.dtypes:
             return name
@@ -46,12 +46,12 @@ def register_views(lake: Lake) -> list[str]:
     names = []
     for area in (BRONZE, SILVER, QUARANTINE):
         for table in find_tables(lake, area):
-            name, folders = f"{area.name}_{table.name}", table.current
-            reader = lake.spark.read.options(basePath=table.path, mergeSchema=len(folders) > 1)
-            reader.parquet(*folders).createOrReplaceTempView(f"`{name}`")
+            name = f"{area.name}_{table.name}"
+            read_folders(lake.spark, table.current).createOrReplaceTempView(f"`{name}`")
             names.append(name)
     return names
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """`text` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

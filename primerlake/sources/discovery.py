@@ -14,7 +14,6 @@ class FoundTable(NamedTuple):
     """`folders` holds all complete writes. `current` is the newest snapshot, or a whole log."""
 
     name: str
-    path: str
     day_column: str
     folders: list[str]
     current: list[str]
@@ -28,8 +27,8 @@ def find_tables(lake: Lake, area: Area) -> list[FoundTable]:
         batches = committed_batches(files, table.path)
         if batches:
             folders = batch_folders(files, table.path, batches)
-            found.append(FoundTable(name, table.path, PROCESSING_DAY, folders, folders))
+            found.append(FoundTable(name, PROCESSING_DAY, folders, folders))
         else:
             folders = table.folders()
-            found.append(FoundTable(name, table.path, table.day_column, folders, folders[-1:]))
+            found.append(FoundTable(name, table.day_column, folders, folders[-1:]))
     return [table for table in found if table.folders]

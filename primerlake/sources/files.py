@@ -6,10 +6,23 @@ Nothing here reads data, and nothing here deletes.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from primerlake.errors import LakeError
+
+
+def by_base_path(folders: Iterable[str]) -> dict[str, list[str]]:
+    """Group folders by what precedes their `column=value` parts. Spark reads one such at a time."""
+    groups: dict[str, list[str]] = {}
+    for folder in folders:
+        groups.setdefault(re.sub(r"(/[^/=]+=[^/]*)+$", "", folder), []).append(folder)
+    return groups
+
 
 class Files:
     """Listings and marker files for local paths and for hdfs://, gs://, s3a:// and the like."""
@@ -59,6 +72,31 @@ class Files:
         system, location = self._locate(path)
         system.createNewFile(location)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._to_path(source), location):
+            raise LakeError(f"Could not move {source} to {target}.")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        system, draft = self._locate(f"{path}.draft")
+        with closing(system.create(draft)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move(f"{path}.draft", path)
+
+    def read_text(self, path: str) -> str | None:
+        """A small file's content; None if there is no such file."""
+        system, location = self._locate(path)
+        try:
+            with closing(system.open(location)) as stream:
+                return self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        except Py4JJavaError:
+            if system.exists(location):
+                raise
+            return None
+
     def _matches(self, folder: str, pattern: str):
         literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", folder)
         system, location = self._locate(f"{literal}/{pattern}")

@@ -7,20 +7,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from primerlake.errors import CheckFailed
 from primerlake.functions.measures import total, totals
-from primerlake.operators.checks import require
 from primerlake.operators.reshape import stack, union_all
 from primerlake.session import small_frame
-from primerlake.sources.discovery import FoundTable, find_tables
+from primerlake.sources.discovery import find_tables
+from primerlake.sources.files import by_base_path
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import BRONZE, Area
 from primerlake.sources.snapshots import DIVERGED, RECONCILED
 
 MISSING = "MISSING"
 TOTAL = "total"
+ACROSS_DAYS = "compacted"
 USAGE = ("row_count", "file_count", "size_bytes")
 
 
+class InventoryMismatch(CheckFailed):
+    """The named `tables` are missing, or do not have the expected number of rows."""
+
+    def __init__(self, problems: Mapping[str, str]):
+        super().__init__("; ".join(f"{name} {problem}" for name, problem in problems.items()))
+        self.tables = list(problems)
+
+
 def inventory_report(
     lake: Lake, expected_rows: Mapping[str, int], area: Area = BRONZE
 ) -> DataFrame:
@@ -46,28 +56,36 @@ def inventory_report(
 
 def require_inventory(report: DataFrame) -> None:
     """Fail with the missing and divergent tables of an `inventory_report`."""
-    require(report, F.col("status") == RECONCILED)
+    problems = {
+        row.table_name: f"{row.status}: {row.stored_rows or 0} of {row.expected_rows} rows stored"
+        for row in sorted(report.where(F.col("status") != RECONCILED).collect())
+    }
+    if problems:
+        raise InventoryMismatch(problems)
 
 
 def storage_report(lake: Lake, area: Area = BRONZE) -> DataFrame:
     """Rows, data files and bytes per table and day of an area, with table and grand totals.
 
     Tables and days are discovered from the folders; writes that never completed are left out.
+    The merged files of a log span many days and are listed under "compacted".
     """
     schema = "table_name string, load_day string, " + ", ".join(f"{c} bigint" for c in USAGE)
     parts = [small_frame(lake.spark, [], schema)]
     for table in find_tables(lake, area):
-        parts.append(_usage_by_day(lake, table).withColumn("table_name", F.lit(table.name)))
+        for base, folders in by_base_path(table.folders).items():
+            usage = _usage_by_day(lake, base, folders, table.day_column)
+            parts.append(usage.withColumn("table_name", F.lit(table.name)))
     report = union_all(parts).rollup("table_name", "load_day").agg(*totals(USAGE))
     return report.fillna(TOTAL, ["table_name", "load_day"])
 
 
-def _usage_by_day(lake: Lake, table: FoundTable) -> DataFrame:
+def _usage_by_day(lake: Lake, base: str, folders: list[str], day_column: str) -> DataFrame:
     """Row counts come from Parquet footers and sizes from the listing; no column is decoded."""
-    day = F.col(table.day_column).cast("string").alias("load_day")
-    no_columns = lake.spark.read.schema(f"{table.day_column} date")
-    rows = no_columns.option("basePath", table.path).parquet(*table.folders)
-    files = lake.spark.read.option("basePath", table.path).format("binaryFile").load(table.folders)
+    day = F.lit(ACROSS_DAYS) if folders == [base] else F.col(day_column).cast("string")
+    day = day.alias("load_day")
+    rows = lake.spark.read.schema(f"{day_column} date").option("basePath", base).parquet(*folders)
+    files = lake.spark.read.option("basePath", base).format("binaryFile").load(folders)
     return union_all(
         [
             rows.groupBy(day).agg(F.count("*").alias("row_count")),

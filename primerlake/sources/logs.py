@@ -1,31 +1,40 @@
 """Tables that grow batch by batch, and take each batch exactly once.
 
 `foreachBatch` may run a batch again after a failure. So every attempt appends Parquet files to
-folders of its own, `data_processamento=<day>/lote=<attempt>`, and then leaves an empty marker in
-`_commits`. Readers take marked attempts only, and a batch that has one is not written again.
-A table has one writer at a time.
+folders of its own, `data_processamento=<day>/lote=<attempt>`, reads them back, and then leaves an
+empty marker in `_commits`. Readers take marked attempts only, and a batch that has one is not
+written again. Compaction merges old folders into segments, whose rows keep their day and batch as
+columns, so that files and listings stay few. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from primerlake.errors import MissingInput
+from primerlake.errors import Diverged, MissingInput
+from primerlake.operators.reshape import union_all
 from primerlake.session import small_frame
-from primerlake.sources.files import Files
+from primerlake.sources.commits import Commits
+from primerlake.sources.files import Files, by_base_path
 from primerlake.sources.layout import PROCESSING_DAY, Area, plain_name, table_path
+from primerlake.sources.segments import COMPACTED, Manifest, Segment
+from primerlake.sources.snapshots import read_folders
 from primerlake.sources.tables import Source
 
 COMMITS = "_commits"
+STREAMED = "_streamed"
 BATCH_COLUMN = "lote"
 FULL_VERSION_EVERY = 32
+COMPACTED_FILE_BYTES = 256 * 1024 * 1024
 
 
 class Batch(NamedTuple):
@@ -45,6 +54,32 @@ class Batch(NamedTuple):
         return cls(int(number), key, attempt)
 
 
+class Append(NamedTuple):
+    """A batch that has been written: the rows sent to it, and those found on reading it back."""
+
+    log: BatchLog
+    batch: Batch
+    expected_rows: int
+    written_rows: int
+
+    def __str__(self) -> str:
+        return f"{self.log}: {self.written_rows} of {self.expected_rows} rows"
+
+
+def batch_number() -> Column:
+    """The number of the batch that a logged row came in."""
+    return F.substring_index(BATCH_COLUMN, ".", 1).cast("bigint")
+
+
+def commit_appends(appends: Sequence[Append]) -> None:
+    """Show written batches to readers; none of them if any failed to reconcile."""
+    diverged = [str(append) for append in appends if append.written_rows != append.expected_rows]
+    if diverged:
+        raise Diverged("Stored rows do not reconcile: " + "; ".join(diverged))
+    for append in appends:
+        append.log.mark_committed(append.batch)
+
+
 class BatchLog:
     """An append-only table under `<root>/<area>/<name>` with the columns of `schema`."""
 
@@ -67,6 +102,7 @@ class BatchLog:
         self._stored_schema = f"{schema}, {PROCESSING_DAY} date, {BATCH_COLUMN} string"
         self._producer = producer or area.producer
         self._files = Files(spark)
+        self._commits = Commits(self._files, root)
 
     def __str__(self) -> str:
         return f"{self.area.name}/{self.name}"
@@ -86,16 +122,45 @@ class BatchLog:
 
     def append(self, rows: DataFrame, key: str, day: date | Column) -> Batch:
         """Commit `rows` as the batch `key` unless that is done already. No rows leave no files."""
+        if batch := self.find(key):
+            return batch
+        written = self.stage(rows, key, day)
+        commit_appends([written])
+        return written.batch
+
+    def stage(
+        self, rows: DataFrame, key: str, day: date | Column, expected_rows: int | None = None
+    ) -> Append:
+        """Write and read back the batch `key`, or only read it back if it is committed already.
+
+        It is held against `expected_rows`, by default the rows seen on their way to the writer.
+        """
         committed = self.batches()
-        for batch in committed:
-            if batch.key == key:
-                return batch
-        batch = Batch(len(committed) + 1, plain_name(key), uuid.uuid4().hex[:8])
-        day = F.lit(f"{day:%Y-%m-%d}") if isinstance(day, date) else day
-        placed = rows.withColumns({PROCESSING_DAY: day, BATCH_COLUMN: F.lit(batch.name)})
-        placed.write.mode("append").partitionBy(PROCESSING_DAY, BATCH_COLUMN).parquet(self.path)
+        batch = next((batch for batch in committed if batch.key == key), None)
+        if batch is None:
+            batch = Batch(len(committed) + 1, plain_name(key), uuid.uuid4().hex[:8])
+            sent = Observation()
+            self._write(rows.observe(sent, F.count("*").alias("rows")), F.lit(batch.name), day)
+            expected_rows = sent.get["rows"] if expected_rows is None else expected_rows
+        elif expected_rows is None:
+            expected_rows = rows.count()
+        return Append(self, batch, expected_rows, self.read_batches([batch]).count())
+
+    def append_each(self, rows: DataFrame, key: Column, day: Column) -> list[Batch]:
+        """Commit one new batch per value of `key`, in that order, with a single write."""
+        sizes, attempt = sorted(rows.groupBy(key).count().collect()), uuid.uuid4().hex[:8]
+        if not sizes:
+            return []
+        numbered = enumerate(sizes, len(self.batches()) + 1)
+        expected = {Batch(number, plain_name(name), attempt): n for number, (name, n) in numbered}
+        pairs = [F.lit(part) for batch in expected for part in (batch.key, batch.name)]
+        self._write(rows, F.create_map(pairs)[key], day)
+        stored = dict(self.read_batches(list(expected)).groupBy(BATCH_COLUMN).count().collect())
+        commit_appends([Append(self, b, n, stored.get(b.name, 0)) for b, n in expected.items()])
+        return list(expected)
+
+    def mark_committed(self, batch: Batch) -> None:
         self._files.touch(f"{self.path}/{COMMITS}/{batch.name}")
-        return batch
 
     def read(self, all_columns: bool = False) -> DataFrame:
         """Every committed row, with its day and batch. Fails if nothing was ever committed.
@@ -112,21 +177,115 @@ class BatchLog:
     def read_batches(self, batches: Sequence[Batch], all_columns: bool = False) -> DataFrame:
         """The rows of some batches; no batches give no rows."""
         folders = batch_folders(self._files, self.path, batches)
-        reader = self.spark.read.option("basePath", self.path)
-        if folders and not all_columns:
-            return reader.schema(self._stored_schema).parquet(*folders)
-        declared = small_frame(self.spark, [], self._stored_schema)
-        if not folders:
-            return declared
-        found = reader.option("mergeSchema", "true").parquet(*folders)
-        return declared.unionByName(found, allowMissingColumns=True)
+        rows = self._read_folders(folders, all_columns)
+        if not any(folder.startswith(f"{self.path}/{COMPACTED}/") for folder in folders):
+            return rows
+        first, last = min(batches), max(batches)
+        if len(batches) > last.number - first.number:
+            return rows.where(F.col(BATCH_COLUMN).between(first.name, last.name))
+        return rows.where(F.col(BATCH_COLUMN).isin([batch.name for batch in batches]))
+
+    def size_bytes(self, batches: Sequence[Batch]) -> int:
+        """The size of the files that must be opened to read `batches`."""
+        return sum(map(self._files.data_bytes, batch_folders(self._files, self.path, batches)))
 
     def stream(self) -> DataFrame:
-        """The batches committed by now, as a stream. A checkpoint skips those it has had before."""
-        names = ",".join(batch.name for batch in self._existing_batches())
+        """The batches committed by now, as a stream. A checkpoint skips those it has had before.
+
+        Checkpoints remember files, so streams read only the segments that predate the first of
+        them, and from then on a batch is not compacted until `mark_streamed` has released it.
+        """
+        batches, manifest = self._existing_batches(), self._tidy()
+        origin = f"{self.path}/{STREAMED}/segments.json"
+        if not self._files.exists(origin):
+            self._files.write_text(origin, json.dumps([part.name for part in manifest.segments]))
+        live = {_batch_name(folder) for folder in _live_folders(self._files, self.path, manifest)}
+        names = ",".join(b.name for b in batches if b.name in live or b is batches[-1])
         folders = f"{self.path}/{PROCESSING_DAY}=*/{BATCH_COLUMN}={{{names}}}"
-        source = Source(folders, options={"basePath": self.path})
-        return source.stream(self.spark, self._stored_schema)
+        sources = [Source(folders, options={"basePath": self.path})]
+        if segments := ",".join(json.loads(self._files.read_text(origin))):
+            sources.append(Source(f"{self.path}/{COMPACTED}/{{{segments}}}"))
+        return union_all(source.stream(self.spark, self._stored_schema) for source in sources)
+
+    def mark_streamed(self, batch: Batch) -> None:
+        """Record that every stream over this log has taken the batches up to this one."""
+        self._files.touch(f"{self.path}/{STREAMED}/{batch.number:010d}")
+
+    def batches_since_compaction(self) -> int:
+        return len(self._files.find(f"{self.path}/{COMMITS}", "[0-9]*"))
+
+    def compact(self, settled: Column | None = None) -> int:
+        """Merge the batch folders whose rows are all `settled` into few files; return the rows.
+
+        The copy must match in count and checksum before one manifest swaps it in, so a stop at
+        any point leaves readers with either the old files or the new ones.
+        """
+        manifest, batches = self._tidy(), self.batches()
+        folders = self._mergeable(manifest, batches, settled)
+        if not folders:
+            return 0
+        old = self._read_folders(folders, all_columns=True)
+        size = sum(map(self._files.data_bytes, folders))
+        numbers = [Batch.named(_batch_name(folder)).number for folder in folders]
+        segment = Segment(uuid.uuid4().hex, min(numbers), max(numbers))
+        target = f"{self.path}/{COMPACTED}/{segment.name}"
+        file_count = min(math.ceil(size / COMPACTED_FILE_BYTES), len(old.inputFiles()))
+        old.coalesce(file_count).write.parquet(target)
+
+        before, after = _checksum(old), _checksum(self.spark.read.parquet(target))
+        if before != after:
+            raise Diverged(f"{self}: rows and checksum {before} were compacted into {after}.")
+        merged = tuple(folder.removeprefix(f"{self.path}/") for folder in folders)
+        updated = Manifest((*manifest.segments, segment), tuple(b.name for b in batches), merged)
+        self._files.write_text(updated.path(self.path), json.dumps(updated))
+        self._tidy()
+        return after[0]
+
+    def _mergeable(
+        self, manifest: Manifest, batches: list[Batch], settled: Column | None
+    ) -> list[str]:
+        if self._files.exists(f"{self.path}/{STREAMED}"):
+            released = self._files.find(f"{self.path}/{STREAMED}", "[0-9]*")
+            batches = batches[: max(map(int, released), default=0)]
+        names = {batch.name for batch in batches}
+        live = _live_folders(self._files, self.path, manifest)
+        folders = [folder for folder in live if _batch_name(folder) in names]
+        if settled is None:
+            return folders
+        newer = self._read_folders(folders).where(~settled.eqNullSafe(True))
+        places = newer.select(PROCESSING_DAY, BATCH_COLUMN).distinct().collect()
+        kept = {f"{self.path}/{PROCESSING_DAY}={day}/{BATCH_COLUMN}={name}" for day, name in places}
+        return [folder for folder in folders if folder not in kept]
+
+    def _tidy(self) -> Manifest:
+        """Move out of the listings what the latest manifest has superseded, and return that."""
+        manifest = Manifest.of(self._files, self.path)
+        if manifest.merged:
+            markers = set(self._files.find(f"{self.path}/{COMMITS}", "[0-9]*"))
+            listed = [f"{COMMITS}/{name}" for name in markers.intersection(manifest.batches)]
+            staying = {at.split("/")[-2] for at in _live_folders(self._files, self.path, manifest)}
+            whole_days = {folder.split("/")[0] for folder in manifest.merged} - staying
+            superseded = [*whole_days, *manifest.merged, *listed]
+            self._commits.set_aside(*(f"{self.path}/{path}" for path in superseded))
+        return manifest
+
+    def _write(self, rows: DataFrame, batch_name: Column, day: date | Column) -> None:
+        day = F.lit(f"{day:%Y-%m-%d}") if isinstance(day, date) else day
+        placed = rows.withColumns({PROCESSING_DAY: day, BATCH_COLUMN: batch_name})
+        placed.write.mode("append").partitionBy(PROCESSING_DAY, BATCH_COLUMN).parquet(self.path)
+
+    def _read_folders(self, folders: Sequence[str], all_columns: bool = False) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self._stored_schema)
+        if all_columns:
+            return union_all([self._read_folders([]), read_folders(self.spark, folders)])
+        groups = by_base_path(folders)
+        parts = [({"basePath": self.path}, groups.pop(self.path, [])), ({}, list(groups))]
+        return union_all(
+            self.spark.read.schema(self._stored_schema).options(**options).parquet(*paths)
+            for options, paths in parts
+            if paths
+        )
 
     def _existing_batches(self) -> list[Batch]:
         batches = self.batches()
@@ -172,11 +331,29 @@ class KeyedTable:
 
 def committed_batches(files: Files, path: str) -> list[Batch]:
     """The committed batches of the log at `path`, oldest first."""
-    return [Batch.named(name) for name in files.find(f"{path}/{COMMITS}", "[0-9]*")]
+    names = {*files.find(f"{path}/{COMMITS}", "[0-9]*"), *Manifest.of(files, path).batches}
+    return sorted(map(Batch.named, names))
 
 
 def batch_folders(files: Files, path: str, batches: Sequence[Batch]) -> list[str]:
-    """The folders that hold the rows of `batches`."""
-    wanted = {batch.name for batch in batches}
-    found = files.find(path, f"{PROCESSING_DAY}=*/{BATCH_COLUMN}=*") if wanted else []
-    return [f"{path}/{folder}" for folder in found if folder.rpartition("=")[2] in wanted]
+    """The folders that hold the rows of `batches`. A segment may hold those of others too."""
+    if not batches:
+        return []
+    manifest, wanted = Manifest.of(files, path), {batch.name for batch in batches}
+    first, last = min(batches).number, max(batches).number
+    segments = [part for part in manifest.segments if part.first <= last and first <= part.last]
+    live = [at for at in _live_folders(files, path, manifest) if _batch_name(at) in wanted]
+    return [*(f"{path}/{COMPACTED}/{segment.name}" for segment in segments), *live]
+
+
+def _live_folders(files: Files, path: str, manifest: Manifest) -> list[str]:
+    found = files.find(path, f"{PROCESSING_DAY}=*/{BATCH_COLUMN}=*")
+    return [f"{path}/{folder}" for folder in sorted(set(found).difference(manifest.merged))]
+
+
+def _batch_name(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())

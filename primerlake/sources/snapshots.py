@@ -1,8 +1,8 @@
 """Tables kept as one full copy per UTC day.
 
 A snapshot is written, read back, compared with what was expected and only then marked complete.
-Readers see marked snapshots alone, so a load that dies or diverges leaves them on the last good
-one.
+A rerun is written and checked beside the day that it is to replace. Readers see complete snapshots
+alone, so a load that dies or diverges leaves them on the last good one.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from primerlake.errors import CheckFailed, MissingInput
+from primerlake.errors import Diverged, MissingInput
+from primerlake.operators.reshape import union_all
 from primerlake.session import in_parallel
-from primerlake.sources.files import Files
+from primerlake.sources.commits import COMPLETE, Commits
+from primerlake.sources.files import Files, by_base_path
 from primerlake.sources.layout import Area, table_path
 
-COMPLETE = "_SUCCESS"
 RECONCILED = "OK"
 DIVERGED = "DIVERGIU"
 
@@ -31,6 +32,7 @@ class Receipt:
 
     table: SnapshotTable
     day: date
+    folder: str
     expected_rows: int
     written_rows: int
     written_columns: int
@@ -55,6 +57,7 @@ class SnapshotTable:
         self.path = table_path(root, area, name)
         self.day_column = area.day_column
         self._files = Files(spark)
+        self.commits = Commits(self._files, root)
 
     def __str__(self) -> str:
         return f"{self.area.name}/{self.name}"
@@ -64,14 +67,13 @@ class SnapshotTable:
 
     def days(self) -> list[date]:
         """The days with a complete snapshot, oldest first, from a listing alone."""
-        markers = self._files.find(self.path, f"{self.day_column}=*/{COMPLETE}")
-        return [date.fromisoformat(path.split("/")[0].split("=")[1]) for path in markers]
+        return list(self._snapshots())
 
     def folders(self) -> list[str]:
-        return [self.folder(day) for day in self.days()]
+        return list(self._snapshots().values())
 
     def has(self, day: date) -> bool:
-        return self._files.exists(f"{self.folder(day)}/{COMPLETE}")
+        return day in self._snapshots()
 
     def exists(self) -> bool:
         return bool(self.days())
@@ -79,25 +81,32 @@ class SnapshotTable:
     def why_missing(self) -> str:
         return f"{self} has no complete snapshot; run {self.area.producer} first."
 
-    def newest_day(self) -> date:
-        days = self.days()
-        if not days:
-            raise MissingInput(self.why_missing())
-        return days[-1]
+    def newest_day(self, up_to: date | None = None) -> date:
+        """The newest day with a complete snapshot, not later than `up_to` if that is given."""
+        return self._newest_of(self.days(), up_to)
 
     def read(self, day: date | None = None) -> DataFrame:
         """The snapshot of `day`, by default the newest. No other day is opened or stands in."""
-        if day is not None and not self.has(day):
+        snapshots = self._snapshots()
+        if day is not None and day not in snapshots:
             raise MissingInput(f"{self} has no complete snapshot of {day}.")
-        return self.spark.read.parquet(self.folder(day or self.newest_day()))
+        return self.spark.read.parquet(snapshots[day or self._newest_of(snapshots)])
 
     def history(self, days: Sequence[date] | None = None) -> DataFrame:
         """The complete snapshots among `days`, by default all, told apart by the day column."""
-        folders = [self.folder(day) for day in self.days() if days is None or day in days]
+        folders = [at for day, at in self._snapshots().items() if days is None or day in days]
         if not folders:
             raise MissingInput(self.why_missing())
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=len(folders) > 1)
-        return reader.parquet(*folders)
+        return read_folders(self.spark, folders)
+
+    def as_of_each(self, days: Sequence[date]) -> DataFrame:
+        """For each of `days`, the snapshot that stood on it, with that day in the day column."""
+        stored, standing = self.days(), {}
+        for day in days:
+            standing.setdefault(self._newest_of(stored, day), []).append(day.isoformat())
+        pairs = [F.lit(part) for day, served in standing.items() for part in (str(day), served)]
+        served = F.create_map(pairs)[F.col(self.day_column).cast("string")].cast("array<date>")
+        return self.history(list(standing)).withColumn(self.day_column, F.explode(served))
 
     def write(self, rows: DataFrame, day: date) -> Receipt:
         """Make `rows` the snapshot of `day`, replacing any other of that day."""
@@ -110,20 +119,21 @@ class SnapshotTable:
         started = time.perf_counter()
         produced = Observation()
         counted = rows.observe(produced, F.count("*").alias("rows"))
-        if not self.has(day):
-            _overwriting(counted).parquet(self.folder(day))
-        else:
-            self._swap_days(counted.withColumn(self.day_column, F.lit(f"{day:%Y-%m-%d}")))
-            if produced.get["rows"] == 0:
-                _overwriting(rows.limit(0)).parquet(self.folder(day))
-        stored = self.spark.read.parquet(self.folder(day))
+        self.commits.recover(self.path)
+        folder = self.folder(day)
+        if self._files.exists(f"{folder}/{COMPLETE}"):
+            folder = self.commits.staging_for(folder)
+        self.commits.set_aside(folder)
+        _unmarked(counted).parquet(folder)
+        stored = self.spark.read.parquet(folder)
         return Receipt(
             table=self,
             day=day,
+            folder=folder,
             expected_rows=produced.get["rows"],
             written_rows=stored.count(),
             written_columns=len(stored.columns),
-            size_bytes=self._files.data_bytes(self.folder(day)),
+            size_bytes=self._files.data_bytes(folder),
             seconds=time.perf_counter() - started,
         )
 
@@ -131,35 +141,38 @@ class SnapshotTable:
         """Write the snapshots of many days in one pass; `day` says where each row belongs."""
         if not expected_rows:
             return
-        dated = rows.withColumn(self.day_column, day)
-        self._swap_days(dated)
-        reader = self.spark.read.schema(dated.schema).option("basePath", self.path)
-        stored = reader.parquet(*map(self.folder, expected_rows))
+        self.commits.recover(self.path)
+        dated, staging = rows.withColumn(self.day_column, day), self.commits.staging_for(self.path)
+        _unmarked(dated).partitionBy(self.day_column).parquet(staging)
+        stored = self.spark.read.schema(dated.schema).parquet(staging)
         written_rows = dict(stored.groupBy(self.day_column).count().collect())
         if written_rows != expected_rows:
-            raise CheckFailed(f"{self} should hold {expected_rows} but holds {written_rows}.")
-        for written in written_rows:
-            self.mark_complete(written)
-
-    def mark_complete(self, day: date) -> None:
-        self._files.touch(f"{self.folder(day)}/{COMPLETE}")
+            raise Diverged(f"{self} should hold {expected_rows} but holds {written_rows}.")
+        folders = map(self.folder, written_rows)
+        self.commits.commit({at: staging + at.removeprefix(self.path) for at in folders})
 
-    def _swap_days(self, dated: DataFrame) -> None:
-        """Replace the days that occur in `dated`, but only once all of it has been computed.
+    def _snapshots(self) -> dict[date, str]:
+        """Where the complete snapshot of each day lies, oldest first."""
+        under_way = self.commits.under_way(self.path)
+        markers = self._files.find(self.path, f"{self.day_column}=*/{COMPLETE}")
+        folders = [*(f"{self.path}/{path.split('/')[0]}" for path in markers), *under_way.values()]
+        by_day = {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+        return dict(sorted(by_day.items()))
 
-        A job that fails on the way therefore leaves the earlier snapshots of those days intact.
-        """
-        writer = _overwriting(dated).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.day_column).parquet(self.path)
+    def _newest_of(self, days: Iterable[date], up_to: date | None = None) -> date:
+        newest = max((day for day in days if up_to is None or day <= up_to), default=None)
+        if newest is None:
+            raise MissingInput(f"By {up_to}, {self.why_missing()}" if up_to else self.why_missing())
+        return newest
 
 
 def commit(receipts: Sequence[Receipt]) -> None:
     """Show staged snapshots to readers: all of them, or none if any failed to reconcile."""
     diverged = [str(receipt) for receipt in receipts if receipt.status != RECONCILED]
     if diverged:
-        raise CheckFailed("Stored rows do not reconcile: " + "; ".join(diverged))
-    for receipt in receipts:
-        receipt.table.mark_complete(receipt.day)
+        raise Diverged("Stored rows do not reconcile: " + "; ".join(diverged))
+    if receipts:
+        receipts[0].table.commits.commit({r.table.folder(r.day): r.folder for r in receipts})
 
 
 def require_tables(tables: Iterable) -> None:
@@ -175,7 +188,14 @@ def read_newest(tables: Sequence[SnapshotTable]) -> list[DataFrame]:
     return in_parallel(tables[0].spark, [table.read for table in tables])
 
 
-def _overwriting(rows: DataFrame) -> DataFrameWriter:
+def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Parquet folders as one table, with the columns that their names hold."""
+    return union_all(
+        spark.read.options(basePath=base, mergeSchema=len(group) > 1).parquet(*group)
+        for base, group in by_base_path(folders).items()
+    )
+
+
+def _unmarked(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves it to `commit` to mark its output complete."""
-    writer = rows.write.mode("overwrite")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

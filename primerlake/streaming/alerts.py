@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from primerlake.domain import ESTIMATE_YEAR, LITERACY_CUT, MIN_EVENTS
 from primerlake.functions.times import as_utc
 from primerlake.operators.codes import Codebook
 from primerlake.operators.copies import keep_first
+from primerlake.operators.reshape import union_all
+from primerlake.operators.revisions import newest_edition
 from primerlake.plans.estimates import (
     EVENT_TOTALS,
     EVENT_TOTALS_SCHEMA,
@@ -25,6 +28,7 @@ from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL, GOLD
 from primerlake.sources.logs import BatchLog, KeyedTable
 from primerlake.streaming.runner import drain
+from primerlake.streaming.runs import OpenRuns
 
 ALERT_SCHEMA = (
     "id_municipio string, alerted_at timestamp_ntz, alunos_no_fluxo bigint, "
@@ -59,27 +63,44 @@ def raise_early_warnings(
     min_events: int = MIN_EVENTS,
     cut: float = LITERACY_CUT,
     run_time: datetime | None = None,
+    open_runs: Collection[datetime] | None = None,
 ) -> BatchLog:
-    """Drain a stream of logged events, which must bring consumer runs whole and in order.
+    """Drain a stream of logged events, which must bring consumer runs in order.
 
-    A micro-batch may hold many runs; the estimate is judged after each of them. The running
-    totals live in a table rather than in per-key stream state, which would send every event of a
-    large municipality to one task. Alerts are committed before the totals move on, so a batch
-    that is run again either finds its alerts stored or computes the same ones.
+    The estimate is judged after each whole run, however micro-batches cut or bundle them. The
+    newest run waits until a later one shows, or until the stream is drained and it is not among
+    `open_runs`, by default those that the lake's consumers are still adding to.
+
+    The running totals live in a table rather than in per-key stream state,
+    which would send every event of a large municipality to one task. Alerts are committed before
+    the totals move on, so a batch that is run again either finds its alerts stored or computes
+    the same ones.
     """
     alerts = lake.log(GOLD, "early_warnings", ALERT_SCHEMA, producer="`follow`")
-    totals_schema = f"id_municipio string, {EVENT_TOTALS_SCHEMA}"
+    totals_schema = f"id_municipio string, processed_at timestamp_ntz, {EVENT_TOTALS_SCHEMA}"
     so_far = KeyedTable(lake.log(CONTROL, "early_warning_totals", totals_schema), ["id_municipio"])
     of_year = current_targets(targets).where(F.col("ano") == year)
     day = as_utc(run_time).date()
 
+    def alert_on(history: DataFrame, key: str) -> None:
+        due = first_shortfalls(history, of_year, min_events)
+        alerts.append(due.join(alerts.read_if_any(), "id_municipio", "left_anti"), key, day)
+
     def judge_batch(batch: DataFrame, key: str) -> None:
-        steps = running_totals(public_events(batch, networks, cut))
-        with briefly_cached(on_top_of(steps, so_far.read())) as history:
-            due = first_shortfalls(history, of_year, min_events)
-            alerts.append(due.join(alerts.read_if_any(), "id_municipio", "left_anti"), key, day)
-            closing = [F.max_by(name, "processed_at").alias(name) for name in EVENT_TOTALS]
+        steps, earlier = running_totals(public_events(batch, networks, cut)), so_far.read()
+        with briefly_cached(on_top_of(steps, earlier)) as history:
+            waiting = newest_edition(earlier, "processed_at")
+            ended = waiting.join(history, ["id_municipio", "processed_at"], "left_anti")
+            newest = history.agg(F.max("processed_at")).scalar()
+            alert_on(union_all([history, ended]).where(F.col("processed_at") < newest), key)
+            kept = ("processed_at", *EVENT_TOTALS)
+            closing = [F.max_by(name, "processed_at").alias(name) for name in kept]
             so_far.upsert(history.groupBy("id_municipio").agg(*closing), key, day)
 
+    # Asked before the drain: a run that ends meanwhile may have batches that the stream lacks.
+    open_runs = OpenRuns(lake).times() if open_runs is None else open_runs
     drain(events, lake.checkpoint(alerts.name), judge_batch)
+    last_run = newest_edition(so_far.read(), "processed_at")
+    if (sample := last_run.first()) and sample.processed_at not in open_runs:
+        alert_on(last_run, f"drained-{len(so_far.log.batches())}")
     return alerts

@@ -2,18 +2,20 @@
 
 Delivery is at least once, ids never expire and the first arrival wins. `dropDuplicates` would
 keep an arbitrary copy within a micro-batch and would hold every id in the state store for ever,
-so each batch is reduced to its first arrivals and checked against the log's id column instead.
-Since the log is the only memory, it cannot disagree with a separate record of what was seen.
+so each batch is reduced to its first arrivals and checked against the ids of the log instead.
+What becomes of each message is counted before anything is written, and the events and dead
+letters are committed only if as many are read back.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,12 +24,13 @@ from primerlake.domain import MESSAGES, PROCESSED_AT, SOURCE
 from primerlake.functions.conditions import any_of
 from primerlake.functions.measures import total, totals
 from primerlake.functions.times import as_utc, day_of, utc_literal
-from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first, matching
+from primerlake.operators.checks import require_conserved
+from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first
 from primerlake.operators.reshape import spread
 from primerlake.session import briefly_cached, in_parallel, small_frame
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL
-from primerlake.sources.logs import Batch
+from primerlake.sources.logs import Append, commit_appends
 from primerlake.streaming.contract import (
     ARRIVAL_ORDER,
     STUDENT_RESULT,
@@ -35,9 +38,11 @@ from primerlake.streaming.contract import (
     Kind,
     validate,
 )
-from primerlake.streaming.dead_letters import dead_letter_log, store_dead_letters
+from primerlake.streaming.dead_letters import dead_letter_log, dead_letters_of
 from primerlake.streaming.event_log import PAYLOAD, PUBLISHED_AT, event_log
 from primerlake.streaming.runner import drain
+from primerlake.streaming.runs import OpenRuns
+from primerlake.streaming.seen_ids import SeenIds
 
 logger = logging.getLogger(__name__)
 
@@ -45,16 +50,25 @@ logger = logging.getLogger(__name__)
 COUNTERS = ("lidos", "validos", "duplicados", "malformados")
 METRICS_SCHEMA = "publish_day date, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
+COMPACT_EVERY = 64
 
-@dataclass(frozen=True)
+
+@dataclass
 class ConsumerReport:
-    """What one run did with the messages that it read."""
+    """What one run did with the messages that it read.
+
+    `out_of_order` counts the messages published before one of an earlier batch of the run. Where
+    there are any, the copy of an event that was kept may depend on how the batches were cut.
+    """
 
-    lidos: int
-    validos: int
-    duplicados: int
-    malformados: int
-    seconds: float
+    lidos: int = 0
+    validos: int = 0
+    duplicados: int = 0
+    malformados: int = 0
+    seconds: float = 0.0
+    out_of_order: int = 0
+    last_published: datetime = datetime.min
+    appends: list[Append] = field(default_factory=list)
 
     @property
     def messages_per_second(self) -> float:
@@ -82,6 +96,8 @@ class Consumer:
         self.events = event_log(lake, contract)
         self.dead_letters = dead_letter_log(lake)
         self.metrics = lake.log(CONTROL, "ingest_metrics", METRICS_SCHEMA)
+        self.seen = SeenIds(lake, self.events, contract.identity)
+        self._runs = OpenRuns(lake)
 
     def run(
         self,
@@ -90,31 +106,60 @@ class Consumer:
         after_batch: Callable[[], object] | None = None,
     ) -> ConsumerReport:
         """Drain the backlog of a stream with the columns of `MESSAGE_SCHEMA`, then stop."""
-        run_time, started = as_utc(run_time), time.perf_counter()
-        counts: Counter[str] = Counter()
+        run_time, started, report = as_utc(run_time), time.perf_counter(), ConsumerReport()
 
         def handle(batch: DataFrame, key: str) -> None:
-            counts.update(self.consume_batch(batch, key, run_time))
+            self.consume_batch(batch, key, run_time, report)
             if after_batch:
                 after_batch()
 
         drain(messages, self.lake.checkpoint(self.source), handle)
-        report = ConsumerReport(*(counts[name] for name in COUNTERS), time.perf_counter() - started)
+        self._runs.close(self.source)
+        report.seconds = time.perf_counter() - started
         logger.info("%s: %s", self.source, report)
+        if report.out_of_order:
+            logger.warning("%s: %d messages came out of order", self.source, report.out_of_order)
         return report
 
-    def consume_batch(self, messages: DataFrame, key: str, run_time: datetime) -> Counter[str]:
-        """Take one batch. Calling this again with the same `key` completes what is left of it."""
+    def consume_batch(
+        self,
+        messages: DataFrame,
+        key: str,
+        run_time: datetime,
+        report: ConsumerReport | None = None,
+    ) -> ConsumerReport:
+        """Take one batch and add it to `report`. The same `key` again completes what is left."""
+        report, today = report or ConsumerReport(), run_time.date()
+        self._runs.open(self.source, run_time)
         with briefly_cached(self._validate(spread(messages))) as validated:
-            spark, tally = self.lake.spark, self._tally(validated)
-            days, logged = in_parallel(spark, [tally.collect, self.events.read_if_any])
-            new = self._new_events(validated, logged, sum(day.id_bytes for day in days), run_time)
-            writes = [
-                lambda: self._count_by_day(self.events.append(new, key, run_time.date())),
-                lambda: store_dead_letters(self.dead_letters, validated, key, run_time),
-            ]
-            accepted, _ = in_parallel(spark, writes)
-        return self._account(days, accepted, key, run_time)
+            days = self._tally(validated, report.last_published).collect()
+            read, malformed, id_bytes = (
+                sum(day[name] for day in days) for name in ("read", "malformed", "id_bytes")
+            )
+            with briefly_cached(self._first_arrivals(validated, id_bytes, key)) as arrivals:
+                accepted, duplicates = self._count_outcomes(arrivals)
+                require_conserved("Messages", read, *accepted.values(), duplicates, malformed)
+                writes = [
+                    (self.events, self._as_events(arrivals, run_time), sum(accepted.values())),
+                    (self.dead_letters, dead_letters_of(validated, run_time), malformed),
+                    (self.metrics, self._metrics_of(days, accepted), len(days)),
+                ]
+                stages = [partial(log.stage, rows, key, today, n) for log, rows, n in writes]
+                appends = in_parallel(self.lake.spark, stages)
+        commit_appends(appends)
+        for append in appends:
+            if append.log.batches_since_compaction() >= COMPACT_EVERY:
+                append.log.compact()
+
+        report.lidos += read
+        report.validos += sum(accepted.values())
+        report.duplicados += duplicates
+        report.malformados += malformed
+        report.out_of_order += sum(day.out_of_order for day in days)
+        published = [day.last for day in days if day.last]
+        report.last_published = max([report.last_published, *published])
+        report.appends += appends
+        return report
 
     def daily_metrics(self) -> DataFrame:
         """What became of the messages of each `publish_day`, over all runs so far."""
@@ -126,45 +171,53 @@ class Consumer:
         validated = validate(messages, self.contract)
         return validated.withColumn("payload", F.when(needed, F.col("payload")))
 
-    def _tally(self, validated: DataFrame) -> DataFrame:
+    def _tally(self, validated: DataFrame, last_published: datetime) -> DataFrame:
         return validated.groupBy(day_of("publish_time").alias("publish_day")).agg(
             F.count("*").alias("read"),
             F.count("motivo").alias("malformed"),
             total(F.octet_length(self.contract.identity) + BYTES_PER_HASH_ENTRY).alias("id_bytes"),
+            F.count_if(F.col("publish_time") < utc_literal(last_published)).alias("out_of_order"),
+            F.max("publish_time").alias("last"),
         )
 
-    def _new_events(
-        self, validated: DataFrame, logged: DataFrame, id_bytes: int, run_time: datetime
-    ) -> DataFrame:
-        """The first arrival of each id that is not `logged` yet, with its lineage."""
+    def _first_arrivals(self, validated: DataFrame, id_bytes: int, key: str) -> DataFrame:
+        """The first valid message of each id, with its `_copies` and whether it is `_logged`.
+
+        A batch that is run again is held against the same earlier batches as the first time.
+        """
         identity, fields = self.contract.identity, self.contract.names
         valid = validated.where("motivo IS NULL").select(*fields, *ARRIVAL_ORDER, "payload")
-        known = matching(logged.select(identity), valid.select(identity), id_bytes)
-        new = keep_first(valid, [identity], ARRIVAL_ORDER).join(known, identity, "left_anti")
-        return new.select(
-            *fields,
+        earlier = list(takewhile(lambda batch: batch.key != key, self.events.batches()))
+        known = self.seen.among(valid.select(identity), id_bytes, earlier).distinct()
+        firsts = keep_first(valid, [identity], ARRIVAL_ORDER, F.count("*").alias("_copies"))
+        return firsts.join(known.withColumn("_logged", F.lit(True)), identity, "left")
+
+    def _count_outcomes(self, arrivals: DataFrame) -> tuple[dict, int]:
+        """The new events by day of publication, and how many valid messages are duplicates."""
+        is_new, copies = F.col("_logged").isNull(), F.col("_copies")
+        by_day = arrivals.groupBy(day_of("publish_time")).agg(
+            F.count_if(is_new), F.sum(F.when(is_new, copies - 1).otherwise(copies))
+        )
+        counts = by_day.collect()
+        return {day: new for day, new, _ in counts}, sum(repeats for _, _, repeats in counts)
+
+    def _as_events(self, arrivals: DataFrame, run_time: datetime) -> DataFrame:
+        return arrivals.where("_logged IS NULL").select(
+            *self.contract.names,
             utc_literal(run_time).alias(PROCESSED_AT),
             F.lit(self.source).alias(SOURCE),
             F.col("publish_time").alias(PUBLISHED_AT),
             F.col("payload").cast("string").alias(PAYLOAD),
         )
 
-    def _count_by_day(self, batch: Batch) -> dict:
-        """Read back from the log, since the events may have been written before a restart."""
-        stored = self.events.read_batches([batch])
-        return dict(stored.groupBy(day_of(PUBLISHED_AT)).count().collect())
-
-    def _account(self, days: list[Row], accepted: dict, key: str, run_time: datetime) -> Counter:
-        """Store the batch's counters, one row per day, and return their totals."""
-        rows, counts = [], Counter()
-        for day, read, malformed, _ in days:
-            logged = accepted.get(day, 0)
-            values = (read, logged, read - logged - malformed, malformed)
-            rows.append((day, *values))
-            counts.update(dict(zip(COUNTERS, values, strict=True)))
-        one_file = small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
-        self.metrics.append(one_file, key, run_time.date())
-        return counts
+    def _metrics_of(self, days: list[Row], accepted: dict) -> DataFrame:
+        """The batch's counters, one row per day, in one file."""
+        rows = []
+        for day in days:
+            new = accepted.get(day.publish_day, 0)
+            repeats = day.read - day.malformed - new
+            rows.append((day.publish_day, day.read, new, repeats, day.malformed))
+        return small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
 
 
 def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
@@ -172,7 +225,7 @@ def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT
 
     `copies` counts the event's valid messages; `conflicting` says whether their numbers differ.
     """
-    numbers = [field.name for field in contract.of_kind(Kind.NUMBER)]
+    numbers = [number.name for number in contract.of_kind(Kind.NUMBER)]
     valid = validate(messages, contract).where("motivo IS NULL")
     conflicting = any_of(F.min(name) != F.max(name) for name in numbers)
     return keep_first(

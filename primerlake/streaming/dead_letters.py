@@ -4,39 +4,46 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from primerlake.domain import PROCESSED_AT
 from primerlake.functions.text import readable_start
 from primerlake.functions.times import as_utc, utc_literal
-from primerlake.operators.reshape import union_all
+from primerlake.operators.reshape import spread, union_all
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL, QUARANTINE
-from primerlake.sources.logs import Batch, BatchLog
-from primerlake.streaming.contract import MESSAGE_SCHEMA, STUDENT_RESULT, EventContract, validate
+from primerlake.sources.logs import BatchLog
+from primerlake.streaming.contract import (
+    ARRIVAL_ORDER,
+    MESSAGE_SCHEMA,
+    STUDENT_RESULT,
+    EventContract,
+    validate,
+)
 from primerlake.streaming.runner import drain
 
 PREVIEW_LENGTH = 70
 NO_REASON = "(sem motivo)"
+LETTER_SCHEMA = (
+    f"{MESSAGE_SCHEMA}, motivo string, missing_keys string, bad_version string, "
+    f"{PROCESSED_AT} timestamp_ntz"
+)
 
 
 def dead_letter_log(lake: Lake) -> BatchLog:
     """Malformed messages byte for byte, each with its reason. Repeats are all kept."""
-    schema = (
-        f"{MESSAGE_SCHEMA}, motivo string, missing_keys string, bad_version string, "
-        f"{PROCESSED_AT} timestamp_ntz"
-    )
-    return lake.log(QUARANTINE, "dead_letters", schema, producer=CONTROL.producer)
+    return lake.log(QUARANTINE, "dead_letters", LETTER_SCHEMA, producer=CONTROL.producer)
 
 
-def store_dead_letters(log: BatchLog, validated: DataFrame, key: str, run_time: datetime) -> Batch:
-    """Append the malformed ones among some validated messages as the batch `key`.
+def dead_letters_of(validated: DataFrame, run_time: datetime) -> DataFrame:
+    """The malformed ones among some validated messages, as the log stores them.
 
     They are few and scattered, so they are rebalanced rather than left one tiny file per task.
     """
     letters = validated.where("motivo IS NOT NULL").withColumn(PROCESSED_AT, utc_literal(run_time))
-    return log.append(letters.select(*log.columns).hint("rebalance"), key, run_time.date())
+    return letters.select(*StructType.fromDDL(LETTER_SCHEMA).names).hint("rebalance")
 
 
 def divert_malformed(
@@ -50,24 +57,43 @@ def divert_malformed(
     This is for trying a sender or a new contract; `Consumer` stores its own dead letters.
     """
     log, run_time = dead_letter_log(lake), as_utc(run_time)
-    drain(
-        messages,
-        lake.checkpoint(log.name),
-        lambda batch, key: store_dead_letters(log, validate(batch, contract), key, run_time),
-    )
+
+    def divert(batch: DataFrame, key: str) -> None:
+        letters = dead_letters_of(validate(spread(batch), contract), run_time)
+        log.append(letters, key, run_time.date())
+
+    drain(messages, lake.checkpoint(log.name), divert)
     return log
 
 
-def inspect(letters: DataFrame, length: int = PREVIEW_LENGTH) -> DataFrame:
+def detail() -> Column:
+    """What exactly is wrong with a letter: its absent keys or its version as sent, else ''."""
+    return F.coalesce("missing_keys", "bad_version", F.lit("")).alias("detail")
+
+
+def inspect(letters: DataFrame, *more: Column, length: int = PREVIEW_LENGTH) -> DataFrame:
     """Each dead letter's reason, size and a start of its payload that is safe to display."""
     return letters.select(
         "message_id",
         F.coalesce("motivo", F.lit(NO_REASON)).alias("motivo"),
+        *more,
         readable_start(F.col("payload"), length).alias("preview"),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
     )
 
 
+def causes(lake: Lake) -> DataFrame:
+    """The stored dead letters by exact cause: how many, from how many senders, when, and one id."""
+    letters = dead_letter_log(lake).read_if_any()
+    return letters.groupBy("motivo", detail()).agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("ordering_key").alias("senders"),
+        F.min("publish_time").alias("first_seen"),
+        F.max("publish_time").alias("last_seen"),
+        F.min_by("message_id", F.struct(*ARRIVAL_ORDER)).alias("example_message_id"),
+    )
+
+
 def recovery_report(
     messages: DataFrame, events: DataFrame, contract: EventContract = STUDENT_RESULT
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.domain import EVENTS, PROCESSED_AT, SOURCE
-from primerlake.functions.times import day_of
+from primerlake.functions.times import day_of, utc_literal
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import BRONZE, CONTROL
 from primerlake.sources.logs import BatchLog
@@ -25,18 +27,33 @@ def event_log(lake: Lake, contract: EventContract = STUDENT_RESULT) -> BatchLog:
     return lake.log(BRONZE, EVENTS, schema, producer=CONTROL.producer)
 
 
-def import_events(lake: Lake, events: DataFrame) -> BatchLog:
-    """Adopt events accepted elsewhere, each under its own day, unless already logged."""
+def import_events(lake: Lake, events: DataFrame, run_by_run: bool = False) -> BatchLog:
+    """Adopt events accepted elsewhere, each under its own day, unless already logged.
+
+    They form one batch or, `run_by_run`, one for each processing time, as a consumer leaves them.
+    """
     log = event_log(lake)
     batches = log.batches()
     if batches:
         events = events.join(log.read_batches(batches), STUDENT_RESULT.identity, "left_anti")
-    by_day = events.withColumn(log.day_column, day_of(PROCESSED_AT))
-    key = f"import-{len(batches) + 1}"
-    log.append(by_day.hint("rebalance", log.day_column), key, F.col(log.day_column))
+    key, day = f"import-{len(batches) + 1}", F.col(log.day_column)
+    by_day = events.withColumn(log.day_column, day_of(PROCESSED_AT)).hint("rebalance", day)
+    if run_by_run:
+        run = F.date_format(PROCESSED_AT, "yyyyMMddHHmmssSSSSSS")
+        log.append_each(by_day, F.concat_ws("-", F.lit(key), run), day)
+    else:
+        log.append(by_day, key, day)
     return log
 
 
+def compact_events(lake: Lake, before: datetime) -> int:
+    """Merge the events processed before a time into few files, and say how many they were.
+
+    Events that share a folder with newer ones, or that `follow` has yet to see, are left for later.
+    """
+    return event_log(lake).compact(F.col(PROCESSED_AT) < utc_literal(before))
+
+
 def extra_field(path: str) -> Column:
     """A value beyond the contract from a logged event, by JSON path such as `$.observacao`."""
     return F.get_json_object(PAYLOAD, path)

@@ -50,6 +50,14 @@ SCHEMAS = {
         "_processing_timestamp timestamp_ntz, _source string"
     ),
     "mensagens_resultado_aluno": MESSAGE_SCHEMA,
+    "renda_municipio": (
+        "id_registro bigint, ano bigint, id_municipio bigint, pib_per_capita double, "
+        "renda_per_capita double, indice_desenvolvimento double"
+    ),
+    "infraestrutura_municipio": (
+        "id_registro bigint, ano bigint, id_municipio string, percentual_biblioteca double, "
+        "percentual_internet double, percentual_docentes_formados double"
+    ),
 }
 
 EVENT_TIMES = [
@@ -291,6 +299,22 @@ def rows() -> dict[str, list[tuple]]:
         ],
         "eventos_resultado_aluno": _events(),
         "mensagens_resultado_aluno": _messages(),
+        "renda_municipio": [
+            (1, 2022, 1, 10.0, -1.0, NAN),
+            (2, 2023, 1, 11.0, None, 60.0),
+            (3, 2023, 1, 11.0, 500.0, None),
+            (4, 2023, 2, 1.0, 1.0, 1.0),
+            (5, 2023, 2, 2.0, 1.0, 1.0),
+            (6, None, 3, 1.0, 1.0, 1.0),
+            (7, 2020, -3, 1.0, 1.0, 1.0),
+        ],
+        "infraestrutura_municipio": [
+            (1, 2021, " 1", 10.0, 20.0, 30.0),
+            (2, 2021, A, 10.0, 20.0, 30.0),
+            (3, 2024, A, 11.0, 21.0, 31.0),
+            (4, 2021, "2.0", 1.0, 1.0, 1.0),
+            (5, 2021, "n/d", 1.0, 1.0, 1.0),
+        ],
     }
 
 

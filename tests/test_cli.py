@@ -2,17 +2,18 @@ from __future__ import annotations
 
 import json
 
-from primerlake.cli import main
+from primerlake.cli import build_parser, main
 from primerlake.jobs.publication import StoredSeries
 from primerlake.queries.attainment import FURTHEST_FROM_TARGET_SQL
 from primerlake.streaming.contract import MESSAGE_SCHEMA
-from tests.support import RUN_TIME, assert_rows, land, run_sql
+from tests.support import RUN_TIME, assert_rows, event, land, run_sql
 
 
 def test_the_stages_can_be_run_one_by_one(lake, awkward_dir, tmp_path, capsys):
     inbox, rules = tmp_path / "inbox", tmp_path / "rules.json"
     rules.write_text(json.dumps({"sem_nota": "presente AND proficiencia IS NULL"}))
     land(inbox, MESSAGE_SCHEMA, [(1, RUN_TIME, None, b"made up and broken")])
+    land(inbox, MESSAGE_SCHEMA, [(2, RUN_TIME, None, event(without=["rede", "id_aluno"]))])
 
     def run(*arguments) -> int:
         return main([*map(str, arguments), "--lake", lake.root])
@@ -41,7 +42,20 @@ def test_the_stages_can_be_run_one_by_one(lake, awkward_dir, tmp_path, capsys):
     assert run("sql", sql, "--database", "later") == 0
     assert run("dead-letters") == run("inventory", "--area", "silver") == 0
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("lowest 81.8", "made up and broken", "alunos_liberados"))
+    expected = ("lowest 81.8", "made up and broken", "id_aluno,rede", "estimativa_2026")
+    assert all(text in shown for text in expected)
+
+    (tmp_path / "expected.json").write_text(json.dumps({"alunos": 1}))
+    assert run("gold", "--year", 2026, "--expect", tmp_path / "expected.json") == 1
+    assert run("silver", "--expect", tmp_path / "expected.json") == 1
+    assert run("release", "--rules", rules, "--year", 2026, "--database", "from_shell") == 0
+    assert run("compact", "--before", "2100-01-01") == 0
+    assert run("replay", "--database", "from_shell") == 0
+    assert run("report", "gap_triage", "--day", "2000-01-01") == 1
+    assert run("report", "explained_nulls") == run("overview") == 0
+    assert run("dead-letters", "--causes") == 0
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("SUCESSO", "absent_student", "furthest_id", "senders"))
 
 
 def test_a_manifest_names_formats_and_a_failed_run_exits_with_1(lake, tmp_path):
@@ -60,3 +74,11 @@ def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     assert main(["query", "furthest_from_target", "--data", awkward_dir, "--output", output]) == 0
     expected = run_sql(awkward_dir, FURTHEST_FROM_TARGET_SQL).fetchall()
     assert_rows(spark.read.parquet(output), expected)
+
+
+def test_a_query_publishes_to_a_scratch_database_unless_told_otherwise(spark, awkward_dir):
+    arguments = ["query", "gold_build", "--data", awkward_dir]
+    assert build_parser().parse_args(arguments).database == "scratch"
+    assert build_parser().parse_args(["gold", "--lake", "any"]).database == "gold"
+    assert main([*arguments, "--database", "chosen"]) == 0
+    assert spark.catalog.tableExists("chosen.indicador_municipio")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import astuple
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,7 +10,7 @@ import pytest
 from primerlake.queries import streams
 from primerlake.queries.inputs import read_table
 from primerlake.session import small_frame
-from primerlake.streaming.consumer import Consumer
+from primerlake.streaming.consumer import COUNTERS, Consumer
 from primerlake.streaming.contract import MESSAGE_SCHEMA
 from primerlake.streaming.dead_letters import divert_malformed, inspect
 from primerlake.streaming.event_log import extra_field, import_events
@@ -58,7 +57,7 @@ def send(inbox, payloads):
 def consume(lake, inbox, run_time=RUN_TIME, batch_bytes=None) -> tuple[int, ...]:
     """A fresh start; returns messages read, accepted, duplicate and malformed."""
     report = Consumer(lake).run(folder_stream(lake.spark, inbox, batch_bytes), run_time)
-    return astuple(report)[:4]
+    return tuple(getattr(report, name) for name in COUNTERS)
 
 
 def test_ids_and_progress_are_remembered_across_runs(lake, inbox, tmp_path):

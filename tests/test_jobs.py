@@ -13,7 +13,7 @@ from primerlake.jobs.enrichment import OutsideSource, enrich, ingest_outside
 from primerlake.jobs.full_run import RunFailed, run_all
 from primerlake.jobs.gold import INDICATOR, ask_furthest_below_target, build_gold
 from primerlake.jobs.publication import StoredSeries
-from primerlake.jobs.quarantine import released_students, reprocess_quarantine
+from primerlake.jobs.quarantine import reprocess_quarantine
 from primerlake.jobs.reporting import StageFailed
 from primerlake.jobs.silver import build_silver
 from primerlake.operators.rules import Screening
@@ -179,9 +179,8 @@ def test_reprocessing_releases_no_row_twice(lake, raw):
     for _ in range(2):
         reprocess_quarantine(lake, layers.NARROWED_RULES, NEXT_RUN)
 
-    released = released_students(lake)
-    assert released.columns == lake.silver("alunos").read().columns
-    assert_rows(released.read().select("presenca"), [("1 ",), ("1 ",), (None,)])
+    released = lake.silver("alunos").read().where("NOT presente AND proficiencia IS NOT NULL")
+    assert_rows(released.select("presenca"), [("1 ",), ("1 ",), (None,)])
     assert lake.quarantine("alunos").read().count() == 5
 
 

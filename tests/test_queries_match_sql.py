@@ -17,6 +17,7 @@ from primerlake.queries import (
     snapshots,
     streams,
     trends,
+    upkeep,
 )
 from primerlake.queries.index import TOPICS
 from tests.support import assert_matches_sql
@@ -93,10 +94,19 @@ EXPECTED = {
     estimates.estimate_accuracy: estimates.ESTIMATE_ACCURACY_SQL,
     estimates.estimate_margin_of_error: estimates.MARGIN_OF_ERROR_SQL,
     learning.risk_feature_table: learning.RISK_FEATURES_SQL,
+    streams.dead_letter_causes: streams.DEAD_LETTER_CAUSES_SQL,
+    upkeep.gold_history_replay: upkeep.GOLD_BY_LOAD_DAY_SQL,
+    upkeep.quarantine_release_rebuild: upkeep.MEASURES_AFTER_RELEASE_SQL,
+    upkeep.outside_source_enrichment: upkeep.ENRICHED_POINTS_SQL,
 }
 
 # These move the same SQL table, so they cannot run side by side.
-PUBLISHING = (layers.gold_build, layers.gold_publish_and_query, layers.lake_end_to_end)
+PUBLISHING = (
+    layers.gold_build,
+    layers.gold_publish_and_query,
+    layers.lake_end_to_end,
+    upkeep.quarantine_release_rebuild,
+)
 
 NEED_A_LOAD = (snapshots.snapshot_read_latest, snapshots.snapshot_read_day)
 

@@ -4,54 +4,33 @@ from __future__ import annotations
 
 import pytest
 
-from primerlake import Lake
+from primerlake import Lake, parquet_manifest
+from primerlake.jobs.bronze import ingest_bronze
 from primerlake.jobs.gold import build_gold
 from primerlake.jobs.silver import build_silver
-from primerlake.queries import attainment as attainment_queries
-from primerlake.queries import estimates as estimate_queries
-from primerlake.queries import quality as quality_queries
-from primerlake.queries import trends as trend_queries
-from primerlake.queries.inputs import read_tables
-from primerlake.reports import attainment, audits, estimates, targets, trends
-from tests.awkward_tables import SCHEMAS
+from primerlake.queries.index import named_queries
+from primerlake.queries.inputs import read_table
+from primerlake.reports.stored import REPORTS, report_on
+from primerlake.streaming.event_log import import_events
 from tests.support import RUN_TIME, assert_rows, run_sql
-
-GOLD = "indicador_municipio"
-
-# Report -> the stored tables that it is given, and the SQL of its answer.
-REPORTS = {
-    attainment.furthest_from_target: ([GOLD], attainment_queries.FURTHEST_FROM_TARGET_SQL),
-    attainment.attainment_summary: ([GOLD], attainment_queries.ATTAINMENT_SUMMARY_SQL),
-    attainment.verdict_breakdown: ([GOLD], attainment_queries.VERDICT_BREAKDOWN_SQL),
-    attainment.gap_triage: ([GOLD], attainment_queries.GAP_TRIAGE_SQL),
-    attainment.on_track: (["estimativa_2025"], attainment_queries.ON_TRACK_SQL),
-    targets.target_revisions: (["metas_municipio"], attainment_queries.TARGET_REVISIONS_SQL),
-    trends.trajectory: ([GOLD], trend_queries.TRAJECTORY_SQL),
-    trends.official_to_estimate: ([GOLD], trend_queries.OFFICIAL_TO_ESTIMATE_SQL),
-    trends.rate_change: ([GOLD], trend_queries.RATE_CHANGE_SQL),
-    estimates.estimate_accuracy: (
-        ["estimativa_2025", GOLD],
-        estimate_queries.ESTIMATE_ACCURACY_SQL,
-    ),
-    audits.explained_nulls: (
-        ["alunos", "municipio", "estimativa_2025"],
-        quality_queries.EXPLAINED_NULLS_SQL,
-    ),
-}
+from tests.test_queries_match_sql import EXPECTED
 
 
 @pytest.fixture(scope="module")
 def built(spark, awkward_dir, tmp_path_factory) -> Lake:
     lake = Lake(spark, tmp_path_factory.mktemp("built"))
-    build_silver(lake, RUN_TIME, raw=read_tables(spark, awkward_dir, *SCHEMAS))
+    ingest_bronze(lake, parquet_manifest(awkward_dir), RUN_TIME)
+    import_events(lake, read_table(spark, awkward_dir, "eventos_resultado_aluno"))
+    build_silver(lake, RUN_TIME)
     build_gold(lake, RUN_TIME, database="reported")
     return lake
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_report_on_stored_tables(built, awkward_dir, report):
-    names, sql = REPORTS[report]
-    tables = [built.gold(name) if name == GOLD else built.silver(name) for name in names]
-    expected = run_sql(awkward_dir, sql)
-    answer = report(*[table.read() for table in tables])
-    assert_rows(answer.select(*expected.columns), expected.fetchall())
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_stored_tables(spark, built, awkward_dir, name):
+    query, answer = named_queries()[name], report_on(built, name)
+    if query in EXPECTED:
+        expected = run_sql(awkward_dir, EXPECTED[query])
+        assert_rows(answer.select(*expected.columns), expected.fetchall())
+    else:
+        assert_rows(answer, query(spark, awkward_dir))
