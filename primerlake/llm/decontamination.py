@@ -90,9 +90,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     per_width = dict(wanted.groupBy("width").count().collect())
 
     size = words_for(FILTER_SLACK * sum(per_width.values()))
-    bits = map_slices(
-        wanted.select("hash"), lambda hashes: places(hashes.to_numpy(), size), "word long, bits long"
-    )
+    hashes = wanted.select("hash")
+    bits = map_slices(hashes, lambda part: places(part.to_numpy(), size), "word long, bits long")
     shared = broadcast_filter(bits, size)
     found = _windows(
         texts_of(docs), list(per_width), rule.window, lambda hashes: may_hold(shared.value, hashes)
@@ -193,10 +192,10 @@ def _verified(joined: DataFrame, rule: MatchRule) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
     item = F.struct("item.doc_id", "item.row_key", "item.n_tokens").alias("item")
-    replacements = F.arrays_zip("kinds", F.col("item.slots").alias("old"), F.col("slots").alias("new"))
+    old, new = F.col("item.slots").alias("old"), F.col("slots").alias("new")
+    covered = F.sequence("item.start", F.col("item.start") + F.col("width") - 1)
     alignments = joined.groupBy(*ROW, item, F.col("start") - F.col("item.start")).agg(
-        union_of(F.sequence("item.start", F.col("item.start") + F.col("width") - 1)).alias("tokens"),
-        union_of(replacements).alias("slots"),
+        union_of(covered).alias("tokens"), union_of(F.arrays_zip("kinds", old, new)).alias("slots")
     )
     names = F.filter("slots", lambda slot: slot["kinds"] == NAME)
     split_values = F.size("slots") - F.size(F.array_distinct("slots.old"))

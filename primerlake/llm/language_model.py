@@ -96,7 +96,8 @@ def symbols_of(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
         (letters[bounds[1:] - back] * (np.diff(bounds) >= back)).astype(np.int64) << 8 * back - 8
         for back in (1, 2)
     )
-    return np.where((ranks >= 0) & (ranks < OWN_SYMBOLS), ranks, OWN_SYMBOLS + ending % SHARED_SYMBOLS)
+    has_own = (ranks >= 0) & (ranks < OWN_SYMBOLS)
+    return np.where(has_own, ranks, OWN_SYMBOLS + ending % SHARED_SYMBOLS)
 
 
 def _ranks(words: pa.Array, listed: pa.ChunkedArray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""A weighted lexicon of abusive terms: finding them, misspelled or not, and reading their context."""
+"""A weighted lexicon of abusive terms: finding them, even misspelled, and reading the context."""
 
 from __future__ import annotations
 
@@ -84,9 +84,8 @@ class Lexicon:
 
         hit = terms[kinds] >= 0
         places, terms, edits = places[hit], terms[kinds[hit]], edits[kinds[hit]]
-        owners = words.owners(places)
-        spans = np.array([words.starts[places], words.ends[places]]) - words.text_starts[owners]
-        factors = list(map(context_factor, (texts[owner] for owner in owners), *spans.tolist()))
+        holders = (texts[owner] for owner in words.owners(places))
+        factors = list(map(context_factor, holders, *words.spans(places).tolist()))
         weights = self.weights[terms] * self.misspelled_shares[terms] ** edits * factors
         return words, Hits(places, terms, edits, weights)
 

@@ -1,4 +1,4 @@
-"""The built-in license templates: one-line notices, and the operative clauses of common licenses."""
+"""The built-in templates: one-line notices, and the operative clauses of common licenses."""
 
 from __future__ import annotations
 

@@ -87,7 +87,7 @@ def scan_licenses(
     texts cite nothing. Rows are judged by their text alone, also where ids are null or repeated.
     """
     if sum(len(text) for _, text in templates) > MAX_CATALOGUE_CHARS:
-        raise ValueError(f"Scan with at most {MAX_CATALOGUE_CHARS} characters of templates at once.")
+        raise ValueError(f"Use at most {MAX_CATALOGUE_CHARS} characters of templates at once.")
     words = split_words([text for _, text in templates])
     hasher, classes, catalogue = SpanHasher(words.hashes), {}, []
     for template, (start, end) in enumerate(pairwise(words.bounds.tolist())):

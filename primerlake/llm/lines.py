@@ -97,7 +97,7 @@ def _dropped_lines(docs: DataFrame, min_chars: int, min_documents: int, keep: st
     confirmed = stored(counted.where(F.col("documents") >= min_documents))
     repeats = salted_join(suspects, confirmed, "key", F.col("row_key"))
     lost = repeats.where(F.col("doc_id") != F.col("keeper"))
-    return lost.groupBy(*ROW).agg(F.flatten(F.collect_list("lines")).alias("dropped"))
+    return lost.groupBy(*ROW).agg(F.flatten(F.collect_set("lines")).alias("dropped"))
 
 
 def suspected_repeats(texts: DataFrame, min_chars: int) -> DataFrame:
@@ -173,5 +173,5 @@ def _probe_by_join(
     asked = map_slices(hashes, probes, f"{ROW_SCHEMA}, hash long, word long, wanted long")
     answered = salted_join(asked, twice, "word", F.col("row_key"))
     held = answered.where(F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted"))
-    by_row = held.groupBy(*ROW).agg(F.collect_list("hash"))
+    by_row = held.groupBy(*ROW).agg(F.collect_set("hash"))
     return map_rows(texts.join(by_row, list(ROW)), fetched, SUSPECT_SCHEMA)

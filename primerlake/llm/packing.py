@@ -2,7 +2,7 @@
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into shards of a
 bounded size, each a fair sample of all lengths, and every shard is packed in its own task. Shards
-of tens of thousands of pieces lose about one sequence each against packing everything at once.
+of tens of thousands of pieces need about 0.04% more sequences than packing everything at once.
 """
 
 from __future__ import annotations

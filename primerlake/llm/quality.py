@@ -56,7 +56,7 @@ class QualityModel:
     output: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """The probability of class 1. Averaging commutes with the output layer, so that is first."""
+        """The probability of class 1. The output layer is linear, so it can precede the mean."""
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         means = [margins.take(feature_buckets(text)).mean(dtype=np.float64) for text in texts]
         return 0.5 + 0.5 * np.tanh(np.array(means) / 2)

@@ -7,6 +7,7 @@ The folder holds `documents` (doc_id, text, ...), `labels` (doc_id, quality, tox
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+# DuckDB SQL that states some of the results again, for the tests to hold the queries against.
+_ASCII_LOWER = f"translate({{}}, '{ascii_uppercase}', '{ascii_lowercase}')"
+_ID_CRC32 = """xor(4294967295, list_reduce(
+    flatten([[ascii(digit), 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295))"""
+
+UNIGRAM_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(words || ['']) AS token
+    FROM (
+        SELECT doc_id, {_ID_CRC32} % 7 = 2 AS held_out,
+               regexp_extract_all({_ASCII_LOWER.format("coalesce(text, '')")}, '[^ \t-\r]+')
+                   AS words
+        FROM documents)),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS trained, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, trained AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (trained + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, trained"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeated passages, and a digest of the rest."""
     cut = dedup_substrings(read_table(spark, data_dir), REPEATED_PASSAGE_WORDS)
@@ -93,6 +115,23 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+LINES_KEPT_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, regexp_replace({_ASCII_LOWER.format("line")}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
+    FROM lines),
+judged AS (
+    SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3
+              AND doc_id < max(doc_id) OVER same AS dropped
+    FROM keyed WINDOW same AS (PARTITION BY key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id"""
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of `docs` goes, with a checksum in place of its token ids.
 

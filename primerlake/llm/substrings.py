@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ def dedup_substrings(docs: DataFrame, min_words: int = 50, anchor_words: int = 1
     if min(min_words, anchor_words) < 1:
         raise ValueError("Windows and anchors have at least one word.")
     matches = _matches(docs, min_words, min(anchor_words, min_words))
-    listed = F.collect_list(F.array(*MATCH)).alias("matches")
+    listed = F.collect_set(F.array(*MATCH)).alias("matches")
     noted, note = with_notes(docs, matches.groupBy(*ROW).agg(listed))
     return map_rows(
         noted.select(id_of(), text_of().cast("binary"), note["matches"].alias("matches")),
@@ -105,8 +105,8 @@ def winnow(words: list[bytes], min_words: int, anchor_words: int) -> Iterator[tu
     chosen = (sliding_min(ranked, min_words - anchor_words + 1) & POSITION_MASK).view(np.int64)
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
     places = chosen[firsts]
-    runs = pairwise([*firsts.tolist(), len(chosen)])
-    for (first, end), at, anchor in zip(runs, places.tolist(), grams.view(np.int64)[places].tolist()):
+    runs, anchors = pairwise([*firsts.tolist(), len(chosen)]), grams.view(np.int64)[places]
+    for (first, end), at, anchor in zip(runs, places.tolist(), anchors.tolist()):
         reach = words[first : end + min_words - 1]
         yield first, len(reach), xxh3_128_digest(b" ".join(reach)), anchor, at - first
 
@@ -136,7 +136,7 @@ def _with_reach(docs: DataFrame, seeds: DataFrame) -> DataFrame:
             yield note["doc_id"], note["row_key"], anchor, occurrences, start, offset, reach
 
     seed = F.array("anchor", "occurrences", "start", "offset", "length")
-    wanted = seeds.groupBy(*ROW).agg(F.collect_list(seed).alias("seeds"))
+    wanted = seeds.groupBy(*ROW).agg(F.collect_set(seed).alias("seeds"))
     noted, note = with_notes(docs, wanted, "inner")
     schema = f"{ROW_SCHEMA}, anchor long, occurrences long, start int, offset int, reach binary"
     return map_rows(noted.select(text_of().cast("binary"), note.alias("note")), fetched, schema)

@@ -102,7 +102,7 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def spans(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         words, hits = model.lexicon.find(texts.to_pylist())
         owners = words.owners(hits.places)
-        starts, ends = (at[hits.places] - words.text_starts[owners] for at in (words.starts, words.ends))
+        starts, ends = words.spans(hits.places)
         terms = [model.lexicon.terms[term] for term in hits.terms]
         return doc_ids.take(owners), starts, ends, terms, hits.edits, hits.weights
 
@@ -111,7 +111,7 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and MinHash, or every rare word of a much-copied text would be a term."""
+    """One example per label and MinHash, lest the rare words of a much-copied text be terms."""
 
     def min_hashes(texts: list[str]) -> list[int]:
         words = split_words(texts)

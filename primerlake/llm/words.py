@@ -35,6 +35,11 @@ class Words:
         """Those places from which `width` words follow in the same text."""
         return places[places + width <= self.bounds[self.owners(places) + 1]]
 
+    def spans(self, places: np.ndarray) -> np.ndarray:
+        """The starts and the ends of these words within their own texts, in code points."""
+        text_starts = self.text_starts[self.owners(places)]
+        return np.array([self.starts[places], self.ends[places]]) - text_starts
+
     def spelled(self, places: np.ndarray) -> list[str]:
         """These words, in lower case."""
         text = self.folded.tobytes().decode("utf-32-le")

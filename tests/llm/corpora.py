@@ -65,4 +65,5 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
 def assert_keeps(kept: DataFrame, expected: Iterable[Document]) -> None:
     """A filter's result has the expected rows, with the extra columns untouched."""
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert in_order(kept.collect()) == in_order((*row, *["mine"] * len(CLASHING)) for row in expected)
+    extras = ["mine"] * len(CLASHING)
+    assert in_order(kept.collect()) == in_order((*row, *extras) for row in expected)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from primerlake.llm import decontamination
@@ -14,6 +16,12 @@ QUESTION = (
     " another {x} {unit} while {b} rests, how much further has {a} walked than {b}?"
 )
 ORIGINAL = QUESTION.format(a="Alice", b="Bruno", x=12, y=7, unit="miles")
+REWRITTEN = QUESTION.format(a="Chen", b="Dara", x="1,250.5", y="nine", unit="km")
+# The same template, filled so that it is another question.
+ONE_WALKER = QUESTION.format(a="Chen", b="Chen", x=3, y=4, unit="km").replace("her 3", "her 8")
+SIX_WALKERS = re.sub("{[ab]}", "{}", QUESTION).format(
+    "Ann", "Ben", "Cy", "Di", "Ed", "Flo", x=1, y=2, unit="km"
+)
 LONG_ITEM = words(60, "item")
 BENCHMARK = [
     (1, ORIGINAL),
@@ -33,7 +41,7 @@ def within_prose(text: str) -> str:
 
 LEAKS = {
     10: (within_prose(ORIGINAL), [1], False),
-    11: (within_prose(QUESTION.format(a="Chen", b="Dara", x="1,250.5", y="nine", unit="km")), [1], True),
+    11: (within_prose(REWRITTEN), [1], True),
     12: (ORIGINAL.upper().replace(" ", "!!  "), [1], False),
     13: (within_prose(" ".join(LONG_ITEM[20:33])), [2], False),
     14: (f"{prose(70_000, 'long')} {' '.join(LONG_ITEM)} {ORIGINAL.lower()}", [1, 2], False),
@@ -42,8 +50,8 @@ LEAKS = {
 }
 CLEAN = [
     (20, within_prose(" ".join(LONG_ITEM[20:32]))),
-    (21, within_prose(QUESTION.format(a="Chen", b="Chen", x=3, y=4, unit="km").replace("another 3", "another 8"))),
-    (22, within_prose(QUESTION.replace("{a}", "{}").replace("{b}", "{}").format(*"Ann Ben Cy Di Ed Flo".split(), x=1, y=2, unit="km"))),
+    (21, within_prose(ONE_WALKER)),
+    (22, within_prose(SIX_WALKERS)),
     (23, "yes yes yes, which river flows through Paris?"),
     (24, " ".join(map(str, range(100, 140)))),
     (25, " ".join(LONG_ITEM[:7])),
@@ -61,7 +69,7 @@ def corpus(spark):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_WINDOWS])
-def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, monkeypatch, broadcast_limit):
+def test_only_copies_and_consistent_rewrites_are_found(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
     rows = flag_contaminated(corpus(spark), benchmark(spark)).collect()
     assert len(rows) == len(LEAKS) + len(CLEAN)

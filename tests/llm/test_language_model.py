@@ -54,10 +54,11 @@ def test_counts_and_base_scores_match_brute_force(spark, monkeypatch, common_wor
     tokens = [[*words_of(lowered(text)), None] for _, text in rows]
     counts = Counter(t for (i, _), own in zip(rows, tokens) if i is not None and i % 3 for t in own)
     total = counts.total() + len(counts) + 1
-    expected = [
-        (str(i), len(own), sum(t in counts for t in own), counts.total(), sum(math.log10((counts[t] + 1) / total) for t in own))
-        for (i, _), own in zip(rows, tokens)
-    ]
+    expected = []
+    for (doc_id, _), own in zip(rows, tokens):
+        base = sum(math.log10((counts[token] + 1) / total) for token in own)
+        known = sum(token in counts for token in own)
+        expected.append((str(doc_id), len(own), known, counts.total(), base))
     _, scores = train_and_score(documents(spark, rows), F.col("doc_id") % 3 != 0, iterations=1)
     found = sorted((str(row.doc_id), *row[1:]) for row in scores.collect())
     assert [row[:4] for row in found] == [row[:4] for row in sorted(expected)]
@@ -67,7 +68,8 @@ def test_counts_and_base_scores_match_brute_force(spark, monkeypatch, common_wor
 
 def test_the_states_learn_what_a_unigram_model_cannot(spark):
     rng = random.Random(0)
-    rows = [(n, " ".join(f"{'ab'[n % 2]}{rng.randrange(30)}" for _ in range(60))) for n in range(300)]
+    tongues = [[f"{letter}{number}" for number in range(30)] for letter in "ab"]
+    rows = [(n, " ".join(rng.choices(tongues[n % 2], k=60))) for n in range(300)]
     model, scores = train_and_score(documents(spark, rows), F.col("doc_id") >= 40)
     assert all(row.score > row.base_score + 5 for row in scores.where("doc_id < 40").collect())
 

@@ -16,6 +16,8 @@ def corpus():
     edges = [
         (1, f"{FOOTER}\nown line\n  {FOOTER.upper()}\t\r\n"),
         (2, FOOTER),
+        (2, FOOTER),
+        (2, f"same id, other text\n{FOOTER}"),
         *((3 + copy, f"{'é' * 19}\n{'é' * 20}\n\n") for copy in range(3)),
         (6, "É" * 20),
         *((7 + copy, "held by two documents only\n" * 3) for copy in range(2)),

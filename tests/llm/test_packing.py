@@ -28,7 +28,10 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     def placed(count: int, loads: tuple[int, ...]) -> int:
         if count == len(sizes):
             return len(loads)
-        options = [(*loads[:at], load + sizes[count], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+        options = [
+            (*loads[:at], load + sizes[count], *loads[at + 1 :])
+            for at, load in enumerate((*loads, 0))
+        ]
         return min(placed(count + 1, tuple(sorted(one))) for one in options if max(one) <= capacity)
 
     return placed(0, ())
@@ -62,16 +65,19 @@ def test_ids_are_those_of_the_tokenizer_file(spark, name):
         " " * 20_000 + "x",
         "\U0001f600 ال \U00031350",
     ]
-    encode, tokenizer = shared_encoder(spark, tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    encode = shared_encoder(spark, tokenizer_file(name))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = [encoded.ids for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [encode(text).tolist() for text in texts] == expected
 
 
 def test_documents_come_back_whole_from_their_sequences(spark):
-    rows = [*((n, prose(n, n)) for n in range(120)), (500, " a" * 63), (501, " a" * 127), *odd_rows(9_000)]
+    exact_fits = [(500, " a" * 63), (501, " a" * 127)]
+    rows = [*((n, prose(n, n)) for n in range(120)), *exact_fits, *odd_rows(9_000)]
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(), 64, 2)
     placed = pack_pieces(pieces, 64, shard_pieces=400).cache()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
 
     expected, tokenizer = [], Tokenizer.from_file(tokenizer_file())
     for doc_id, text in rows:

@@ -67,7 +67,8 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    assert labelled_examples(documents(spark, ROWS), labels(spark, MARKS[:400]), "quality", 25).count() == 25
+    sample = labelled_examples(documents(spark, ROWS), labels(spark, MARKS[:400]), "quality", 25)
+    assert sample.count() == 25
     marks = [(1, 0), (1, 1), (2, None), (3, 7), (None, 1), (4, 0)]
     docs = documents(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (4, None)])
     found = labelled_examples(docs, labels(spark, marks), "quality", 25)

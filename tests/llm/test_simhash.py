@@ -32,7 +32,7 @@ def test_the_golay_code_is_perfect():
     assert {len(set(row)) for row in golay.nearby_indices(words, 23).tolist()} == {1, 6}
 
 
-@pytest.mark.parametrize("origin", [0, UNSIGNED, *(random.Random(n).getrandbits(64) for n in range(8))])
+@pytest.mark.parametrize("origin", [0, UNSIGNED, *map(random.Random(0).getrandbits, [64] * 8)])
 def test_every_fingerprint_within_two_bits_shares_a_key(origin):
     flips = [1 << low | 1 << high for low, high in combinations(range(65), 2)]
     owners, keys = golay.fuzzy_keys(signed([origin, *(origin ^ f & UNSIGNED for f in flips)]))
@@ -56,13 +56,15 @@ def test_fingerprints_and_components_match_brute_force(spark):
 def test_crowded_buckets_and_long_chains_lose_no_link(spark, max_distance):
     rng = random.Random(7)
     centre, chain = rng.getrandbits(64), [rng.getrandbits(64)]
-    crowd = [centre ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), rng.randint(1, 5))) for _ in range(500)]
+    loose_bits = [1 << bit for bit in range(0, 64, 3)]
+    crowd = [centre ^ sum(rng.sample(loose_bits, rng.randint(1, 5))) for _ in range(500)]
     for _ in range(60):
         chain.append(chain[-1] ^ 1 << rng.randrange(64) ^ rng.randrange(2) << rng.randrange(64))
     values = [*crowd, *chain, *[centre] * 400]
     prints = list(zip(rng.sample(range(10_000), len(values)), values))
     rows = [(doc_id, int(signed(bits))) for doc_id, bits in prints]
-    found = group_fingerprints(small_frame(spark, rows, "doc_id long, fingerprint long"), max_distance)
+    table = small_frame(spark, rows, "doc_id long, fingerprint long")
+    found = group_fingerprints(table, max_distance)
     least = brute_force.components(prints, max_distance)
     expected = {doc_id: least[bits] for doc_id, bits in prints}
     assert dict(found.select("doc_id", "component_id").collect()) == expected
@@ -72,7 +74,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(100, 200), 100)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (5, 5)]
     found = dict(smallest_reachable(small_frame(spark, links, "node int, other int")).collect())
-    assert found == dict.fromkeys(range(101, 200), 100) | dict.fromkeys([*range(301, 400), 999], 300)
+    star = dict.fromkeys([*range(301, 400), 999], 300)
+    assert found == dict.fromkeys(range(101, 200), 100) | star
 
 
 def test_no_documents_and_impossible_distances(spark):

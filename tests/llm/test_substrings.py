@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose, words
 
 def assert_matches_brute_force(spark, rows, min_words, **options):
     found = dedup_substrings(documents(spark, rows), min_words, **options).collect()
-    summary = [(row.doc_id, " ".join(words_of(row.text)), row.n_words, row.n_removed) for row in found]
+    summary = [(row.doc_id, " ".join(words_of(row.text)), *row[2:4]) for row in found]
     assert in_order(summary) == in_order(brute_force.without_repeated_windows(rows, min_words))
     return {row.doc_id: row for row in found}
 
@@ -27,6 +27,8 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
         (5, " ".join(passage[:80]).upper()),
         (6, f"{prose(60, 'self')} {prose(60, 'self')}"),
         (7, "la " * 300),
+        *[(9, " ".join(passage[:90]))] * 2,
+        (9, f"same id, other text {' '.join(passage[100:])}"),
         (8, "la " * 49 + "di " + "la " * 51),
         *odd_rows(),
         (9100, prose(60_000, "long")[5000:]),
@@ -39,15 +41,15 @@ def test_passages_at_the_threshold_and_odd_rows(spark):
 
 def test_a_passage_that_many_documents_share_in_different_surroundings(spark):
     passage, phrase = words(70, "hot"), prose(30, "too short")
-    rows = [
-        (n, f"{prose(n % 45, n % 60)} {' '.join(passage[n % 7 :])} {prose(40, -n)} {phrase} {prose(25, n % 9)}")
-        for n in range(150)
-    ]
+    rows = []
+    for n in range(150):
+        parts = [prose(n % 45, n % 60), *passage[n % 7 :], prose(40, -n), phrase, prose(25, n % 9)]
+        rows.append((n, " ".join(parts)))
     assert_matches_brute_force(spark, rows, 50)
 
 
 @pytest.mark.parametrize("letters, min_words, anchor_words", [("ab", 12, 3), ("abc", 8, 6)])
-def test_texts_from_a_tiny_vocabulary_and_their_reported_sources(spark, letters, min_words, anchor_words):
+def test_a_tiny_vocabulary_and_the_reported_sources(spark, letters, min_words, anchor_words):
     rng = random.Random(3)
     rows = [(n, " ".join(rng.choices(letters, k=rng.randint(0, 120)))) for n in range(60)]
     found = assert_matches_brute_force(spark, rows, min_words, anchor_words=anchor_words)

@@ -76,7 +76,14 @@ def test_the_automata_agree_with_edit_distance(lexicon, spelled):
 
 @pytest.mark.parametrize(
     "text",
-    ["You idiot.", "what an IDOIT", "you are a m0r0n", "such a stoopid moronn", "you b*stard", "Idiot, it's over, isn't it"],
+    [
+        "You idiot.",
+        "what an IDOIT",
+        "you are a m0r0n",
+        "such a stoopid moronn",
+        "you b*stard",
+        "Idiot, it's over, isn't it",
+    ],
 )
 def test_abuse_is_caught_however_it_is_spelled(untrained, text):
     assert untrained.scores([text])[0] >= 0.5
