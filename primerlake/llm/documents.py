@@ -17,8 +17,8 @@ from primerlake.session import scratch_path
 ROW = ("doc_id", "row_key")
 ROW_SCHEMA = "doc_id long, row_key long"
 
-# Eight bytes each.
-MAX_BROADCAST_KEYS = 4_000_000
+# As a hash table, so many 64-bit keys take about 60 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def text_of(column: Column | str = "text") -> Column:

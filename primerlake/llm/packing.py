@@ -77,10 +77,10 @@ def pack_pieces(
         return pa.table({"piece": by_length, "sequence_id": sequence_ids, "offset": offsets})
 
     dealt = numbered.select(
-        "*", "piece.length", F.pmod(F.xxhash64("serial"), F.lit(shards)).alias("shard")
+        "*", "piece.length", F.pmod(F.hash("serial"), F.lit(shards)).alias("shard")
     )
     schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(placed, schema)
+    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(placed, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
 

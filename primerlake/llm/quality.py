@@ -126,9 +126,9 @@ def _averaged_pass(
         return pa.table({"shard": shard["shard"][:1], "parameters": [parameters.tobytes()]})
 
     turn = F.xxhash64("text", "label", F.lit(seed))
-    dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards))})
-    by_shard = dealt.repartition(shards, "shard").groupBy("shard")
-    results = sorted(by_shard.applyInArrow(trained, "shard long, parameters binary").collect())
+    dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(shards)).cast("int")})
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    results = sorted(by_shard.applyInArrow(trained, "shard int, parameters binary").collect())
     mean = np.mean([np.frombuffer(parameters, "<f4") for _, parameters in results], axis=0)
     mean = mean.reshape(-1, model.embeddings.shape[1])
     return QualityModel(mean[:-2], mean[-2:].T)
