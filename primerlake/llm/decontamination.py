@@ -25,6 +25,7 @@ from primerlake.llm.bloom import broadcast_filter, may_hold, places, words_for
 from primerlake.llm.documents import ROW, ROW_SCHEMA, stored, texts_of, without_rows
 from primerlake.llm.hashing import SpanHasher
 from primerlake.llm.words import Words, split_words
+from primerlake.operators.joins import look_up
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
@@ -99,8 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
 
     item_side = wanted.select("hash", F.struct("*").alias("item"))
     if sum(per_width.values()) <= MAX_BROADCAST_WINDOWS:
-        item_side = F.broadcast(item_side)
-    return _verified(found.join(item_side, "hash"), rule)
+        return _verified(found.join(F.broadcast(item_side), "hash"), rule)
+    return _verified(look_up(stored(found), item_side, "hash").where("item IS NOT NULL"), rule)
 
 
 def flag_contaminated(

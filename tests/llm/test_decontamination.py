@@ -71,6 +71,7 @@ def corpus(spark):
 @pytest.mark.parametrize("broadcast_limit", [0, decontamination.MAX_BROADCAST_WINDOWS])
 def test_only_copies_and_consistent_rewrites_are_found(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr("primerlake.operators.copies.MAX_BROADCAST_BYTES", broadcast_limit)
     rows = flag_contaminated(corpus(spark), benchmark(spark)).collect()
     assert len(rows) == len(LEAKS) + len(CLEAN)
     found = {row.doc_id: (row.item_ids, row.reparameterised) for row in rows if row.contaminated}
