@@ -50,7 +50,7 @@ def matching(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
         bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         rows = rows.join(F.broadcast(bloom), may_match, "left_semi")
-    return rows.join(keys, keys.columns, "left_semi")
+    return rows.join(keys.distinct(), keys.columns, "left_semi")
 
 
 def repeat_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

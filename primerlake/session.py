@@ -93,8 +93,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def briefly_cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the few actions enclosed, too few for compressing them to pay off."""
-    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": False}
-    with session_settings(rows.sparkSession, uncompressed):
+    settings = {
+        "spark.sql.inMemoryColumnarStorage.compressed": False,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    }
+    with session_settings(rows.sparkSession, settings):
         rows.persist()
     try:
         yield rows

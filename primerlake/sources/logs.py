@@ -195,9 +195,10 @@ class BatchLog:
         Checkpoints remember files, so streams read only the segments that predate the first of
         them, and from then on a batch is not compacted until `mark_streamed` has released it.
         """
-        batches, manifest = self._existing_batches(), self._tidy()
+        batches, manifest = self._existing_batches(), Manifest.of(self._files, self.path)
         origin = f"{self.path}/{STREAMED}/segments.json"
         if not self._files.exists(origin):
+            self.retire_merged()
             self._files.write_text(origin, json.dumps([part.name for part in manifest.segments]))
         live = {_batch_name(folder) for folder in _live_folders(self._files, self.path, manifest)}
         names = ",".join(b.name for b in batches if b.name in live or b is batches[-1])
@@ -218,27 +219,40 @@ class BatchLog:
         """Merge the batch folders whose rows are all `settled` into few files; return the rows.
 
         The copy must match in count and checksum before one manifest swaps it in, so a stop at
-        any point leaves readers with either the old files or the new ones.
+        any point leaves readers with either the old files or the new ones. For the sake of reads
+        under way, the old files stay put until `retire_merged` or the next compaction.
         """
-        manifest, batches = self._tidy(), self.batches()
+        self.retire_merged()
+        manifest, batches = Manifest.of(self._files, self.path), self.batches()
         folders = self._mergeable(manifest, batches, settled)
-        if not folders:
-            return 0
+        segments, rows = manifest.segments, 0
+        if folders:
+            numbers = [Batch.named(_batch_name(folder)).number for folder in folders]
+            segments = (*segments, Segment(uuid.uuid4().hex, min(numbers), max(numbers)))
+            rows = self._merge(folders, f"{self.path}/{COMPACTED}/{segments[-1].name}")
+        if folders or len(batches) > len(manifest.batches):
+            merged = tuple(folder.removeprefix(f"{self.path}/") for folder in folders)
+            manifest = Manifest(segments, tuple(batch.name for batch in batches), merged)
+            self._files.write_text(manifest.path(self.path), json.dumps(manifest))
+        listed = set(self._files.find(f"{self.path}/{COMMITS}", "[0-9]*")) & set(manifest.batches)
+        self._commits.set_aside(*(f"{self.path}/{COMMITS}/{name}" for name in listed))
+        return rows
+
+    def retire_merged(self) -> None:
+        """Move out of the log the folders that the latest compaction has superseded."""
+        manifest = Manifest.of(self._files, self.path)
+        staying = {at.split("/")[-2] for at in _live_folders(self._files, self.path, manifest)}
+        whole_days = {folder.split("/")[0] for folder in manifest.merged} - staying
+        self._commits.set_aside(*(f"{self.path}/{at}" for at in (*whole_days, *manifest.merged)))
+
+    def _merge(self, folders: Sequence[str], target: str) -> int:
         old = self._read_folders(folders, all_columns=True)
         size = sum(map(self._files.data_bytes, folders))
-        numbers = [Batch.named(_batch_name(folder)).number for folder in folders]
-        segment = Segment(uuid.uuid4().hex, min(numbers), max(numbers))
-        target = f"{self.path}/{COMPACTED}/{segment.name}"
         file_count = min(math.ceil(size / COMPACTED_FILE_BYTES), len(old.inputFiles()))
         old.coalesce(file_count).write.parquet(target)
-
         before, after = _checksum(old), _checksum(self.spark.read.parquet(target))
         if before != after:
             raise Diverged(f"{self}: rows and checksum {before} were compacted into {after}.")
-        merged = tuple(folder.removeprefix(f"{self.path}/") for folder in folders)
-        updated = Manifest((*manifest.segments, segment), tuple(b.name for b in batches), merged)
-        self._files.write_text(updated.path(self.path), json.dumps(updated))
-        self._tidy()
         return after[0]
 
     def _mergeable(
@@ -257,18 +271,6 @@ class BatchLog:
         kept = {f"{self.path}/{PROCESSING_DAY}={day}/{BATCH_COLUMN}={name}" for day, name in places}
         return [folder for folder in folders if folder not in kept]
 
-    def _tidy(self) -> Manifest:
-        """Move out of the listings what the latest manifest has superseded, and return that."""
-        manifest = Manifest.of(self._files, self.path)
-        if manifest.merged:
-            markers = set(self._files.find(f"{self.path}/{COMMITS}", "[0-9]*"))
-            listed = [f"{COMMITS}/{name}" for name in markers.intersection(manifest.batches)]
-            staying = {at.split("/")[-2] for at in _live_folders(self._files, self.path, manifest)}
-            whole_days = {folder.split("/")[0] for folder in manifest.merged} - staying
-            superseded = [*whole_days, *manifest.merged, *listed]
-            self._commits.set_aside(*(f"{self.path}/{path}" for path in superseded))
-        return manifest
-
     def _write(self, rows: DataFrame, batch_name: Column, day: date | Column) -> None:
         day = F.lit(f"{day:%Y-%m-%d}") if isinstance(day, date) else day
         placed = rows.withColumns({PROCESSING_DAY: day, BATCH_COLUMN: batch_name})

@@ -39,4 +39,5 @@ class Manifest(NamedTuple):
         return cls(tuple(Segment(*entry) for entry in segments), tuple(batches), tuple(merged))
 
     def path(self, log_path: str) -> str:
-        return f"{log_path}/{COMPACTED}/manifests/{len(self.segments):010d}.json"
+        version = f"{len(self.batches):010d}.{len(self.segments):010d}"
+        return f"{log_path}/{COMPACTED}/manifests/{version}.json"

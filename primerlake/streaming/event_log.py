@@ -51,7 +51,10 @@ def compact_events(lake: Lake, before: datetime) -> int:
 
     Events that share a folder with newer ones, or that `follow` has yet to see, are left for later.
     """
-    return event_log(lake).compact(F.col(PROCESSED_AT) < utc_literal(before))
+    log = event_log(lake)
+    rows = log.compact(F.col(PROCESSED_AT) < utc_literal(before))
+    log.retire_merged()
+    return rows
 
 
 def extra_field(path: str) -> Column:

@@ -105,6 +105,10 @@ def test_after_hundreds_of_batches_listings_are_short_and_the_log_is_not_shuffle
         (folder / "_commits" / name).touch()
     send(tmp_path / "inbox", [event("e1"), event("new")])
     assert consume(lake, tmp_path / "inbox") == (2, 1, 1, 0)
+    assert not list((folder / "_commits").iterdir())
+    monkeypatch.setattr(consumer, "COMPACT_EVERY", 1)
+    send(tmp_path / "inbox", [event("new")])
+    assert consume(lake, tmp_path / "inbox") == (1, 0, 1, 0)
     assert len(list(folder.rglob("*"))) < 20 and event_log(lake).read().count() == 301
 
     monkeypatch.setattr(seen_ids, "MAX_LISTED_ID_BYTES", -1)
