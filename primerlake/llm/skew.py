@@ -20,7 +20,7 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column)
     such shares. Fewer than `MAX_HOT_KEYS` keys can be that large, so their list is broadcast.
     """
     total = groups.agg(F.sum("occurrences")).first()[0] or 0
-    share = max(MIN_ROWS_PER_SALT, total / min(4 * _shuffle_tasks(rows), MAX_HOT_KEYS))
+    share = max(MIN_ROWS_PER_SALT, total / min(4 * shuffle_tasks(rows), MAX_HOT_KEYS))
     hot = groups.where(F.col("occurrences") > share)
     salts = dict(hot.select(F.xxhash64(key), F.ceil(F.col("occurrences") / share)).collect())
     if not salts:
@@ -42,11 +42,12 @@ def with_group_min(rows: DataFrame, keys: Sequence[str], value: Column, name: st
 
     Rows meet only others of their own salt; what a whole group shares is one row per salt.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_shuffle_tasks(rows))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(shuffle_tasks(rows))))
     by_salt = salted.groupBy(*keys, "salt").agg(F.min(value).alias(name))
     overall = by_salt.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     return salted.join(overall, [*keys, "salt"]).drop("salt")
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session deals a shuffle out to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
