@@ -17,9 +17,9 @@ from xxhash import xxh64_intdigest
 
 from primerlake.llm.batches import map_rows, map_slices
 from primerlake.llm.components import smallest_reachable
-from primerlake.llm.documents import ROW, ROW_SCHEMA, stored, texts_of, without_rows
+from primerlake.llm.documents import ROW, ROW_SCHEMA, stored, texts_of, with_notes, without_rows
 from primerlake.llm.golay import MAX_DISTANCE, fuzzy_keys
-from primerlake.llm.skew import salted_join
+from primerlake.llm.skew import salted_join, shuffle_tasks
 
 HASH_SEED = 42
 VOTES_AT_ONCE = 1 << 16
@@ -57,9 +57,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep, of each component, the rows with its smallest id. Rows without an id stay."""
-    grouped = _components(docs, shingle_words, max_distance)
-    return without_rows(docs, grouped.where(F.col("doc_id") != F.col("component_id")))
+    """Keep, of each component, the row with its smallest id.
+
+    Of rows that share both id and fingerprint, one stays. Rows without an id all stay.
+    """
+    grouped = stored(_components(docs, shingle_words, max_distance).dropna(subset=["doc_id"]))
+    leads = F.col("doc_id") == F.col("component_id")
+    leaders, same = grouped.where(leads), ["doc_id", "fingerprint"]
+    ties = leaders.groupBy(*same).agg(F.min("row_key").alias("row_key"), F.count("*").alias("n"))
+    tied = stored(ties.where("n > 1"))
+    if tied.isEmpty():
+        return without_rows(docs, grouped.where(~leads))
+    rivals = leaders.join(tied, same, "left_semi")
+    winners, note = with_notes(docs, tied, "inner")
+    others = without_rows(docs, grouped.where(~leads).unionByName(rivals))
+    return others.unionByName(winners.drop(note).dropDuplicates(["doc_id", "text"]))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -102,10 +114,10 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
         owners, keys = fuzzy_keys(fingerprints.to_numpy())
         return keys, first_ids.take(owners), fingerprints.take(owners)
 
+    # Fingerprints are compact and their keys are not, so file sizes would give too few tasks.
+    dealt = distinct.repartition(shuffle_tasks(distinct), "fingerprint")
     keys = map_slices(
-        distinct.select("first_id", "fingerprint"),
-        keyed,
-        "key long, first_id long, fingerprint long",
+        dealt.select("first_id", "fingerprint"), keyed, "key long, first_id long, fingerprint long"
     )
     sizes = keys.groupBy("key").agg(F.count("*").alias("occurrences"))
     shared = stored(sizes.where(F.col("occurrences") > 1))

@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         kept = docs.collect()
         gone.append({row.doc_id for row in before.collect()} - {row.doc_id for row in kept})
 
-    # Without its footer, 102 is a copy of 101. 9007 stays twice, as one id.
+    # Without its footer, 102 is a copy of 101.
     assert gone == [{100}, set(), {102, 105, 9002, 9003, 9008, 2**62}, {106}]
     by_id = {row.doc_id: row for row in kept}
     assert by_id[101] == (101, prose(30, 101), None, "mine", len(prose(30, 101)))

@@ -48,7 +48,7 @@ def test_fingerprints_and_components_match_brute_force(spark):
     assert in_order((i, bits & UNSIGNED, group) for i, bits, group in found) == in_order(expected)
     assert len({bits for _, bits, group in expected if group == 20}) > 1
 
-    kept = [row for row, (i, _, group) in zip(corpus(), expected) if i == group]
+    kept = {row for row, (i, _, group) in zip(corpus(), expected) if i == group}
     assert_keeps(drop_near_duplicates(documents(spark, corpus())), kept)
 
 
