@@ -40,19 +40,32 @@ def matching(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
     """
     if key_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    words = MAX_BROADCAST_BYTES // BYTES_PER_HASH_ENTRY
-    if words > 0:
+    if MAX_BROADCAST_BYTES >= BYTES_PER_HASH_ENTRY:
         hashed = F.xxhash64(*keys.columns)
-        word, bits = F.pmod(hashed, F.lit(words)), F.lit(0)
-        for shift in (46, 52, 58):
-            place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-        bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        rows = rows.join(F.broadcast(bloom), may_match, "left_semi")
+        rows = rows.join(*bloom_filter(keys.select(hashed), hashed), "left_semi")
     return rows.join(keys.distinct(), keys.columns, "left_semi")
 
 
+def bloom_filter(hashes: DataFrame, probe: Column) -> tuple[DataFrame, Column]:
+    """A Bloom filter of one column of 64-bit hashes, as a table to join and the join's condition.
+
+    The table has too few words ever to pass the broadcast limit. It lets about one stranger in
+    twenty through when it holds ten million hashes, and more beyond that.
+    """
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        bits = F.lit(0)
+        for shift in (46, 52, 58):
+            bit = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        return F.pmod(hashed, F.lit(max(MAX_BROADCAST_BYTES // BYTES_PER_HASH_ENTRY, 1))), bits
+
+    word, bits = place(hashes[0])
+    table = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = place(probe)
+    return F.broadcast(table), (word == table["word"]) & (table["bits"].bitwiseAND(bits) == bits)
+
+
 def repeat_suspects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows whose `keys` occur more than once, found by shuffling 8 bytes a row."""
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
