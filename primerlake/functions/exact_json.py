@@ -72,7 +72,7 @@ def _may_follow(kind: str, closer: str) -> tuple[str, ...]:
 
 
 def read_exactly(text: Column, names: Sequence[str]) -> Column:
-    """A struct of `READING_TYPE`, with one member per name; null, at no cost, for null text.
+    """A struct of `READING_TYPE`, with one member per name. Null text is no value.
 
     A member's `text` is the string that it holds, with lone surrogates left as escapes, or else
     its JSON tokens as sent, without the white space between them. JSON null counts as no value.
@@ -81,9 +81,7 @@ def read_exactly(text: Column, names: Sequence[str]) -> Column:
     arrow = to_arrow_type(kind)
 
     def read(texts: pa.Array) -> pa.Array:
-        given = texts.dictionary_encode()
-        readings = [_reading(text, names) for text in given.dictionary.to_pylist()]
-        return pa.array(readings, arrow).take(given.indices)
+        return pa.array([_reading(text or "", names) for text in texts.to_pylist()], arrow)
 
     return F.arrow_udf(read, kind)(text)
 

@@ -6,6 +6,9 @@ a null. A variant keeps the document's whole structure, at a few times the cost.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,11 @@ STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 # Escaped, because a pattern ends up in generated code, where a lone brace breaks `explain`.
 CLOSING_BRACE = r"\x7d"
+OPENING_BRACKET = r"[\[\x7b]"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Safely below the sizes at which Spark's parsers give up.
+MAX_DEPTH, MAX_DIGITS, MAX_KEY_BYTES, MAX_BYTES = 900, 300, 40_000, 1_000_000
 
 
 def utf8_text(payload: Column) -> Column:
@@ -63,3 +71,22 @@ def is_json_value(value: Column) -> Column:
 def json_string(value: Column) -> Column:
     """A variant that holds a JSON string, as text; null for every other kind of value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def may_pass_parser_limits(payload: Column) -> Column:
+    """True at least where depth, a number, a key or the whole is too large for Spark's parsers."""
+    text, size = payload.cast("string"), F.octet_length(payload)
+    strings = F.regexp_extract_all(text, F.lit(rf"{STRING}(?:\s*+:)?|\"[\s\S]*+"), 0)
+    long_key = F.exists(strings, lambda s: s.endswith(":") & (F.octet_length(s) > MAX_KEY_BYTES))
+    return (size > MAX_DEPTH) & (
+        (size > MAX_BYTES)
+        | (F.regexp_count(text, F.lit(OPENING_BRACKET)) > MAX_DEPTH)
+        | text.rlike(r"(?<!\d)" + r"\d" * MAX_DIGITS)
+        | ((size > MAX_KEY_BYTES) & long_key)
+    )
+
+
+def scalar_as_sent(payload: Column, key: str) -> Column:
+    """The JSON text of a string, number or literal, under a key that is written plainly, once."""
+    pattern = rf'"{re.escape(key)}"\s*+:\s*+({STRING}|[-+.\w]++)'
+    return F.regexp_extract(payload.cast("string"), pattern, 1)

@@ -62,10 +62,10 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Split a freshly read table further, ahead of costly row-wise work, if most cores would idle.
+    """Split a freshly read table further, before costly row-wise work, if half the cores idle.
 
     A large input already has a partition for every core and is returned as it is.
     """
     partitions = max(rows.rdd.getNumPartitions(), 1)
     wanted = min(rows.sparkSession.sparkContext.defaultParallelism, partitions * MAX_SPREAD)
-    return rows.repartition(wanted) if wanted > 2 * partitions else rows
+    return rows.repartition(wanted) if wanted >= 2 * partitions else rows

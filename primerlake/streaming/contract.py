@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from primerlake.functions.conditions import any_of
 from primerlake.functions.exact_json import read_exactly
 from primerlake.functions.json_values import (
+    OPENING_BRACKET,
     has_room_only_for,
     is_json_value,
     json_string,
+    may_pass_parser_limits,
     parse_fields,
     parse_sealed,
+    scalar_as_sent,
     unseal,
     utf8_text,
 )
@@ -33,10 +37,9 @@ NOT_JSON = "JSON invalido"
 NOT_AN_OBJECT = "payload nao e um objeto JSON"
 MISSING_KEYS = "campos ausentes"
 
-# No payload up to this size can reach a limit of Spark's parsers on depth or length.
-WITHIN_PARSER_LIMITS = 1000
-# How a text field starts if Spark may have respelled it: as a fraction, zero, array or object.
-RESPELLED = r'^(-?\d+\.|0\z|[\[\x7b"])'
+# How a string with an escape starts, and a number that Spark would write back in another way.
+ESCAPED = r'"[^"\\]*+\\'
+RESPELLED_NUMBER = r"-0|-?\d++[.eE]"
 
 
 class Kind(Enum):
@@ -118,33 +121,20 @@ def validate(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> D
 
     Adds the contract's fields, null where unreadable; `motivo`, the first fault, null for a
     valid message; `missing_keys` and `bad_version`, which detail those two faults; and
-    `has_extra_keys`. Spark reads every payload; the few that it may have misread are read again,
-    exactly, in Python.
+    `has_extra_keys`. The rare payloads that Spark might misread go to an exact reading in Python
+    instead; where there are none, no Python runs.
     """
-    quick = _quick_reading(messages, contract).withColumn("motivo", _fault(contract))
-    doubtful = F.when(_in_doubt(contract), utf8_text(F.col("payload")))
-    reread = with_columns_once(quick, {"_exact": read_exactly(doubtful, contract.names)})
-    exact = F.col("_exact")
-    members = {name: exact["members"][place] for place, name in enumerate(contract.names)}
-    absent = [F.when(members[name].isNull(), name) for name in sorted(contract.names)]
-    corrections = {
-        **{f.name: _exact_value(f, members[f.name], contract.version) for f in contract.fields},
-        "_is_value": exact["is_value"],
-        "_is_object": exact["is_object"],
-        "_absent": F.concat_ws(",", *absent),
-        "_key_count": exact["key_count"],
-    }
-    trusted = exact.isNull()
-    settled = reread.withColumns(
-        {name: F.when(trusted, F.col(name)).otherwise(value) for name, value in corrections.items()}
-    )
+    doubtful = _in_doubt(contract)
+    quick = _quick_reading(messages.where(~doubtful), contract)
+    exact = _exact_reading(messages.where(doubtful).hint("rebalance"), contract)
     motivo, version = F.col("motivo"), contract.of_kind(Kind.VERSION)[0]
-    return settled.withColumn("motivo", _fault(contract)).select(
+    judged = quick.unionByName(exact).withColumn("motivo", _fault(contract))
+    return judged.select(
         *messages.columns,
         *contract.names,
         motivo,
         F.when(motivo == MISSING_KEYS, F.col("_absent")).alias("missing_keys"),
-        F.when(motivo == version.fault, members[version.name]["as_sent"]).alias("bad_version"),
+        F.when(motivo == version.fault, F.col("_version_as_sent")).alias("bad_version"),
         F.expr(f"(_key_count > {len(contract.fields)}) IS TRUE").alias("has_extra_keys"),
     )
 
@@ -160,15 +150,26 @@ def _fault(contract: EventContract) -> Column:
 
 
 def _in_doubt(contract: EventContract) -> Column:
-    """Whether the quick reading may have met a parser's limit, or changed a value that is kept."""
-    payload, motivo = F.col("payload"), F.col("motivo")
-    surrogate = F.contains(F.lower(payload.cast("string")), F.lit("\\ud"))
+    """Whether the quick reading could meet a parser's limit, or change a value that is kept.
+
+    Each key has a pattern of its own, because one that starts with a literal is many times faster.
+    """
+    text = F.col("payload").cast("string")
+
+    def any_value(kind: Kind, start: str) -> Column:
+        keys = [re.escape(field.name) for field in contract.of_kind(kind)]
+        return any_of(text.rlike(rf'"{key}"\s*+:\s*+(?:{start})') for key in keys)
+
+    letters = "|".join(sorted({f"{ord(letter):04x}" for letter in "".join(contract.names)}))
+    escaped_key, escaped_id = text.rlike(rf"\\u(?i:{letters})"), any_value(Kind.IDENTITY, ESCAPED)
+    version = re.escape(contract.of_kind(Kind.VERSION)[0].name)
     return any_of(
         [
-            motivo.isNotNull() & (F.octet_length(payload) > WITHIN_PARSER_LIMITS),
-            motivo == contract.of_kind(Kind.VERSION)[0].fault,
-            F.col(contract.identity).contains("?") & surrogate,
-            *(F.col(field.name).rlike(RESPELLED) for field in contract.of_kind(Kind.TEXT)),
+            text.contains("\\") & (escaped_key | escaped_id),
+            any_value(Kind.TEXT, f"{OPENING_BRACKET}|{RESPELLED_NUMBER}"),
+            any_value(Kind.VERSION, OPENING_BRACKET),
+            F.regexp_count(text, F.lit(f'"{version}"')) > 1,
+            may_pass_parser_limits(F.col("payload")),
         ]
     )
 
@@ -178,6 +179,8 @@ def _quick_reading(messages: DataFrame, contract: EventContract) -> DataFrame:
     is_object = F.expr("_unusual IS NULL OR _keys IS NOT NULL")
     whole = unseal(F.col("_unusual.sealed"), F.col("payload"), "variant")
     absent = F.array_except(F.lit(sorted(contract.names)), "_keys")
+    (version,) = contract.of_kind(Kind.VERSION)
+    as_sent = scalar_as_sent(F.col("payload"), version.name)
     return _parse(messages, contract).select(
         *messages.columns,
         *[F.when(is_object, _value(f, contract.version)).alias(f.name) for f in contract.fields],
@@ -185,6 +188,24 @@ def _quick_reading(messages: DataFrame, contract: EventContract) -> DataFrame:
         is_object.alias("_is_object"),
         F.array_join(absent, ",").alias("_absent"),
         F.array_size("_keys").alias("_key_count"),
+        F.when(_value(version, contract.version).isNull(), as_sent).alias("_version_as_sent"),
+    )
+
+
+def _exact_reading(messages: DataFrame, contract: EventContract) -> DataFrame:
+    """The same, without limits and with every value as it was sent."""
+    reading = read_exactly(utf8_text(F.col("payload")), contract.names)
+    members = {name: F.col("_exact.members")[place] for place, name in enumerate(contract.names)}
+    absent = [F.when(members[name].isNull(), name) for name in sorted(contract.names)]
+    values = {f.name: _exact_value(f, members[f.name], contract.version) for f in contract.fields}
+    return with_columns_once(messages, {"_exact": reading}).select(
+        *messages.columns,
+        *[value.alias(name) for name, value in values.items()],
+        F.col("_exact.is_value").alias("_is_value"),
+        F.col("_exact.is_object").alias("_is_object"),
+        F.concat_ws(",", *absent).alias("_absent"),
+        F.col("_exact.key_count").alias("_key_count"),
+        members[contract.of_kind(Kind.VERSION)[0].name]["as_sent"].alias("_version_as_sent"),
     )
 
 
@@ -220,9 +241,8 @@ def _value(field: Field, version: int) -> Column:
 
 def _exact_value(field: Field, member: Column, version: int) -> Column:
     """The same, from a member of an exact reading."""
-    return {
-        Kind.VERSION: F.when(member["number"] == version, F.lit(version).cast("bigint")),
-        Kind.NUMBER: member["number"],
-        Kind.IDENTITY: F.when(member["as_sent"].startswith('"'), member["text"]),
-        Kind.TEXT: member["text"],
-    }[field.kind]
+    if field.kind is Kind.IDENTITY:
+        return F.when(member["as_sent"].startswith('"'), member["text"])
+    if field.kind is Kind.VERSION:
+        return F.when(member["number"] == version, F.lit(version).cast("bigint"))
+    return member["number" if field.kind is Kind.NUMBER else "text"]

@@ -126,6 +126,13 @@ def test_the_offending_version_is_shown_as_sent(spark):
     assert [row.bad_version for row in validated(spark, payloads)] == texts
 
 
+def test_keys_that_are_escaped_or_nested_do_not_hide_what_was_sent(spark):
+    escaped = spliced(b"3.10", rede="?").replace(b'"rede"', rb'"r\u0065de"')
+    nested = b'{"old": {"schema_version": 7}, ' + spliced(b"2.50", schema_version="?")[1:]
+    first, second = validated(spark, [escaped, nested])
+    assert (first.rede, second.bad_version) == ("3.10", "2.50")
+
+
 def test_another_contract_brings_its_own_fields_and_version(spark):
     contract = EventContract(
         2, (Field("id", Kind.IDENTITY), Field("v", Kind.VERSION), Field("nota", Kind.NUMBER))
