@@ -12,13 +12,16 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from primerlake.operators.copies import bloom_filter
 from primerlake.session import scratch_path
 
 ROW = ("doc_id", "row_key")
 ROW_SCHEMA = "doc_id long, row_key long"
 
-# As a hash table, so many 64-bit keys take about 60 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+# As a hash table, the ids and keys of so many rows take about 60 MB.
+MAX_BROADCAST_ROWS = 500_000
+# With more keys, the Bloom filter passes most rows and no longer pays for a second scan.
+MAX_FILTERED_ROWS = 32_000_000
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -48,33 +51,33 @@ def stored(rows: DataFrame) -> DataFrame:
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
     """Join `notes`, at most one per `ROW`, to `docs`: a "left" or an "inner" join.
 
-    Returns the joined rows and the note as a struct, null where there is none. While the keys
-    are few enough to broadcast, only the texts that have a note go through the shuffle.
+    Returns the joined rows and the note as a struct, null where there is none. A Bloom filter
+    of bounded size lets the texts that have no note bypass the shuffle.
     """
     name = f"note_{uuid.uuid4().hex}"
-    notes = stored(notes).select(F.struct("*").alias(name))
-    note = F.col(name)
-    same_key = _row_key(docs) == note["row_key"]
-    same_row = same_key & docs["doc_id"].cast("long").eqNullSafe(note["doc_id"])
+    note, notes = F.col(name), stored(notes)
+    same_id = docs["doc_id"].cast("long").eqNullSafe(note["doc_id"])
+    same_row = same_id & (_row_key(docs) == note["row_key"])
     # Notes hold lists, so their size on disk does not bound a broadcast. Hashing them within each
     # partition also spares the texts a sort.
-    hashed = notes.hint("shuffle_hash")
-    if notes.count() > MAX_BROADCAST_KEYS:
+    hashed = notes.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    if notes.count() > MAX_FILTERED_ROWS:
         return docs.join(hashed, same_row, how), note
-    keys = F.broadcast(notes.select(F.struct(note["row_key"].alias("row_key")).alias(name)))
-    noted = docs.join(keys, same_key, "left_semi").join(hashed, same_row, how)
+    may_have_note = bloom_filter(notes.select("row_key"), _row_key(docs))
+    noted = docs.join(*may_have_note, "left_semi").join(hashed, same_row, how)
     if how == "left":
-        noted = noted.unionByName(docs.join(keys, same_key, "left_anti"), allowMissingColumns=True)
+        noted = noted.unionByName(docs.join(*may_have_note, "left_anti"), allowMissingColumns=True)
     return noted, note
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` less the rows that `rejected` names by `ROW`; no shuffle while those are few."""
     keys = stored(rejected.select(*ROW))
-    if 2 * keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    if keys.count() > MAX_BROADCAST_ROWS:
+        noted, note = with_notes(docs, keys.distinct())
+        return noted.where(note.isNull()).drop(note)
     same_id = docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"])
-    return docs.join(keys, same_id & (_row_key(docs) == keys["row_key"]), "left_anti")
+    return docs.join(F.broadcast(keys), same_id & (_row_key(docs) == keys["row_key"]), "left_anti")
 
 
 def _row_key(docs: DataFrame) -> Column:

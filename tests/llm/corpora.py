@@ -15,7 +15,7 @@ SYLLABLES = "ba ke ri mo tu sa ne lo vi dé ñu gö pa zi fe".split()
 # Names that the operators use for their own columns.
 CLASHING = (
     "row_key key salt tag fingerprint component_id score label dropped lines n_lines hash start"
-    " length piece serial training row matches anchor item_id licenses occurrences"
+    " length piece serial training row matches anchor item_id licenses occurrences word bits"
 ).split()
 
 Document = tuple[int | None, str | None]

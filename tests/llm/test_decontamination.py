@@ -78,7 +78,9 @@ def test_only_copies_and_consistent_rewrites_are_found(spark, monkeypatch, broad
     assert found == {doc_id: leak[1:] for doc_id, leak in LEAKS.items()}
 
 
-def test_dropping_goes_by_the_text_of_each_row(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_dropping_goes_by_the_text_of_each_row(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("primerlake.llm.documents.MAX_BROADCAST_ROWS", broadcast_limit)
     docs = documents(spark, [*CLEAN, (None, ORIGINAL), (9007, ORIGINAL), (9007, ORIGINAL)])
     assert_keeps(drop_contaminated(docs, benchmark(spark)), CLEAN)
 

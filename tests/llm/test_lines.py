@@ -36,13 +36,14 @@ def test_lines_match_brute_force(spark, min_documents, keep, keeper):
 
 def test_the_result_is_the_same_where_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", 0)
-    monkeypatch.setattr("primerlake.llm.documents.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("primerlake.llm.documents.MAX_FILTERED_ROWS", 0)
     found = dedup_lines(documents(spark, corpus()), 20, 3, "last")
     assert in_order(found.collect()) == in_order(brute_force.without_repeated_lines(corpus()))
 
 
-def test_a_saturated_filter_changes_nothing(spark, monkeypatch):
+def test_saturated_filters_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(bloom, "HASHES_PER_WORD", 10**6)
+    monkeypatch.setattr("primerlake.operators.copies.MAX_BROADCAST_BYTES", 0)
     cut = brute_force.without_repeated_lines(corpus())
     expected = [(i, left if gone else text) for (i, text), (_, left, _, gone) in zip(corpus(), cut)]
     assert_keeps(drop_repeated_lines(documents(spark, corpus()), 20, 3, "last"), expected)
