@@ -7,7 +7,6 @@ a null. A variant keeps the document's whole structure, at a few times the cost.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -18,7 +18,7 @@ from primerlake.domain import (
     RESULTS,
     STUDENTS,
 )
-from primerlake.functions.measures import weighted_rate
+from primerlake.functions.measures import percentage, total
 from primerlake.jobs.bronze import backfill_history, ingest_bronze
 from primerlake.jobs.enrichment import OutsideSource, enrich, ingest_outside
 from primerlake.jobs.gold import DATABASE, INDICATOR, build_gold
@@ -135,13 +135,17 @@ def event_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     log = import_events(lake, read_table(spark, data_dir, EVENTS), run_by_run=True)
 
+    # Decimals add up the same in any order, so the layout of the files cannot move the rate.
+    weight = F.col("peso_aluno").try_cast("decimal(38,18)")
+    sums = [total(part).cast("double") for part in (F.when(F.col("literate"), weight), weight)]
+
     def described() -> DataFrame:
         events = log.read_if_any()
         summary = classify_events(events).agg(
             F.count("*").alias("event_count"),
             F.count_distinct("id_evento").alias("distinct_ids"),
             F.count_distinct(PROCESSED_AT).alias("batches"),
-            weighted_rate(F.col("literate"), F.col("peso_aluno")).alias("taxa_geral"),
+            percentage(*sums).alias("taxa_geral"),
             F.lit(len(events.inputFiles())).cast("bigint").alias("file_count"),
         )
         return materialize(summary)
