@@ -5,6 +5,10 @@ See Kornblum, "Identifying almost identical files using context triggered piecew
 boundary far from it. Each piece gives one letter of a signature, and signatures are compared by
 edit distance. A fingerprint reads `block size:signature:signature at twice the block size`, which
 lets texts of somewhat different lengths be compared.
+
+A passage that repeats a few words has a trigger in every repeat or in none. Pieces therefore have
+a least and a greatest length, as in Eshghi and Tang, "A Framework for Analyzing and Improving
+Content-Based Chunking Algorithms" (2005), so that every part of a text gets its share of letters.
 """
 
 from __future__ import annotations
@@ -21,30 +25,47 @@ from primerlake.llm.hashing import SpanHasher
 from primerlake.llm.words import code_points
 
 CONTEXT_CHARS = 7
-MIN_PIECES, TARGET_PIECES, MAX_PIECES = 16, 64, 128
+BLOCKS_PER_TEXT = 64
+# A piece is at most this many times shorter, or longer, than the block size.
+PIECE_SPREAD = 2
+MAX_PIECES = PIECE_SPREAD * BLOCKS_PER_TEXT
 LETTERS = np.frombuffer((string.ascii_letters + string.digits + "+/").encode(), np.uint8)
 
 
+def piece_bounds(rolling: np.ndarray, block: int) -> np.ndarray:
+    """Where pieces start, and where the last ends, given the rolling hash at each character.
+
+    A piece ends at its first trigger that leaves it long enough. One that grows too long without
+    a trigger ends at the last of its least hashes, which also depends on content alone.
+    """
+    triggers = (rolling <= np.iinfo(np.uint64).max // block).tobytes()
+    shortest, longest = max(block // PIECE_SPREAD, 1), block * PIECE_SPREAD
+    bounds = [0]
+    while (start := bounds[-1]) < len(rolling):
+        first, stop = start + shortest - 1, start + longest
+        end = triggers.find(True, first, stop) + 1
+        if not end and stop < len(rolling):
+            end = stop - int(rolling[first:stop][::-1].argmin())
+        bounds.append(end or len(rolling))
+    return np.array(bounds)
+
+
 def piecewise_hash(text: str) -> str:
-    """The fingerprint of one text.
+    """The fingerprint of one text, with at most `MAX_PIECES` letters in a signature.
 
-    The block size is the power of two that should give 32 to 64 pieces, halved once if the text
-    gives too few. Should it give far too many, the last piece runs to the end of the text.
+    The block size is the power of two that goes into the text's length 32 to 63 times, or 1 for
+    a shorter text. Texts whose lengths differ by a factor of two or less can always be compared.
     """
-    hasher = SpanHasher(code_points(text) + 1)
+    padding = np.zeros(CONTEXT_CHARS - 1, np.uint32)
+    hasher = SpanHasher(np.concatenate([padding, code_points(text) + 1]))
     rolling = hasher.windows(CONTEXT_CHARS)
 
     def signature(block: int) -> str:
-        triggers = np.flatnonzero(rolling[:-1] & np.uint64(block - 1) == 0)
-        cuts = np.concatenate([[0], triggers[: MAX_PIECES - 1] + CONTEXT_CHARS, [len(text)]])
-        return LETTERS[hasher.spans(cuts[:-1], cuts[1:]) >> 58].tobytes().decode() if text else ""
-
-    block = 1 << (len(text) // TARGET_PIECES).bit_length()
-    coarse, fine = signature(2 * block), signature(block)
-    if len(fine) < MIN_PIECES and block > 1:
-        block //= 2
-        coarse, fine = fine, signature(block)
-    return f"{block}:{fine}:{coarse}"
+        bounds = piece_bounds(rolling, block) + len(padding)
+        return LETTERS[hasher.spans(bounds[:-1], bounds[1:]) >> 58].tobytes().decode()
+
+    block = 1 << (len(text) // BLOCKS_PER_TEXT).bit_length()
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
 def fingerprint(text: Column | str = "text") -> Column:

@@ -2,11 +2,20 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from primerlake.llm.fingerprints import MAX_PIECES, fingerprint, likeness, piecewise_hash
+from primerlake.llm.fingerprints import (
+    MAX_PIECES,
+    fingerprint,
+    likeness,
+    piece_bounds,
+    piecewise_hash,
+)
 from primerlake.session import small_frame
-from tests.llm.corpora import documents, in_order, odd_rows, prose
+from tests.llm.corpora import documents, in_order, odd_rows, prose, words
 
 
 def likenesses(spark, pairs) -> list[float]:
@@ -36,6 +45,40 @@ def test_likeness_follows_the_share_of_text_in_common(spark, size):
     assert unrelated < 0.2
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 15), max_size=120), st.sampled_from([1, 2, 4, 8, 16]))
+def test_pieces_end_where_a_reading_by_character_ends_them(sixteenths, block):
+    expected, open_ends = [0], []
+    for end, value in enumerate(sixteenths, 1):
+        length = end - expected[-1]
+        if 2 * length >= block:
+            open_ends.append((value, -end))
+        if open_ends and value * block < 16 or end == len(sixteenths):
+            expected.append(end)
+            open_ends = []
+        elif length == 2 * block:
+            expected.append(-min(open_ends)[1])
+            open_ends = [one for one in open_ends if 2 * (-one[1] - expected[-1]) >= block]
+    assert piece_bounds(np.array(sixteenths, np.uint64) << 60, block).tolist() == expected
+
+
+def test_repetitive_and_tiny_texts_resemble_their_edited_copies(spark):
+    stutters = [f"{word} " * 400 for word in words(40, "stutter")]
+    mixed = [prose(200, word) + f" {word}" * 200 for word in words(40, "mixed")]
+    other, pairs = prose(2_000, "other"), []
+    for text in [*stutters, *mixed, "a" * 5_000, "tiny", "seven 7"]:
+        third = len(text) // 3
+        pairs.append((piecewise_hash(text), piecewise_hash(text[:-third] + other[:third])))
+    assert all(0.35 < value < 0.9 for value in likenesses(spark, pairs))
+
+
+def test_the_end_of_a_repetitive_text_counts_as_much_as_its_start(spark):
+    filler, one, other = "menu | " * 3_000, prose(1_500, "one"), prose(1_500, "other")
+    texts = [(filler + one, filler + other), (one + filler, other + filler)]
+    at_end, at_start = likenesses(spark, [tuple(map(piecewise_hash, pair)) for pair in texts])
+    assert at_end == pytest.approx(at_start, abs=0.1) and at_end < 0.9
+
+
 def test_only_equal_block_sizes_are_compared(spark):
     pairs = [
         ("4:abcd:ef", "4:abxd:gh"),
