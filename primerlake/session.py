@@ -90,6 +90,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later steps read only the columns they use."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def briefly_cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the few actions enclosed, too few for compressing them to pay off."""

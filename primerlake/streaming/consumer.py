@@ -5,13 +5,17 @@ keep an arbitrary copy within a micro-batch and would hold every id in the state
 so each batch is reduced to its first arrivals and checked against the ids of the log instead.
 What becomes of each message is counted before anything is written, and the events and dead
 letters are committed only if as many are read back.
+
+The source is read once per batch. What follows works on a cached copy of an ordinary batch, and on
+a table in the shared folder for a large backlog, where a lost executor takes none of it along.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -27,16 +31,19 @@ from primerlake.functions.times import as_utc, day_of, utc_literal
 from primerlake.operators.checks import require_conserved
 from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first
 from primerlake.operators.reshape import spread
-from primerlake.session import briefly_cached, in_parallel, small_frame
+from primerlake.session import briefly_cached, in_parallel, small_frame, stored
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL
 from primerlake.sources.logs import Append, commit_appends
 from primerlake.streaming.contract import (
     ARRIVAL_ORDER,
+    DEFERRED,
     STUDENT_RESULT,
     EventContract,
     Kind,
     validate,
+    validate_deferred,
+    validate_quickly,
 )
 from primerlake.streaming.dead_letters import dead_letter_log, dead_letters_of
 from primerlake.streaming.event_log import PAYLOAD, PUBLISHED_AT, event_log
@@ -51,6 +58,10 @@ COUNTERS = ("lidos", "validos", "duplicados", "malformados")
 METRICS_SCHEMA = "publish_day date, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
 COMPACT_EVERY = 64
+# Spark cuts files into more partitions than cores only once each has the full partition size.
+MAX_CACHED_PARTITIONS_PER_CORE = 2
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -131,21 +142,21 @@ class Consumer:
         """Take one batch and add it to `report`. The same `key` again completes what is left."""
         report, today = report or ConsumerReport(), run_time.date()
         self._runs.open(self.source, run_time)
-        with briefly_cached(self._validate(spread(messages))) as validated:
-            days = self._tally(validated, report.last_published).collect()
+        with _keeping(messages) as keep:
+            validated, days = self._validate(spread(messages), keep, report.last_published)
             read, malformed, id_bytes = (
                 sum(day[name] for day in days) for name in ("read", "malformed", "id_bytes")
             )
-            with briefly_cached(self._first_arrivals(validated, id_bytes, key)) as arrivals:
-                accepted, duplicates = self._count_outcomes(arrivals)
-                require_conserved("Messages", read, *accepted.values(), duplicates, malformed)
-                writes = [
-                    (self.events, self._as_events(arrivals, run_time), sum(accepted.values())),
-                    (self.dead_letters, dead_letters_of(validated, run_time), malformed),
-                    (self.metrics, self._metrics_of(days, accepted), len(days)),
-                ]
-                stages = [partial(log.stage, rows, key, today, n) for log, rows, n in writes]
-                appends = in_parallel(self.lake.spark, stages)
+            arrivals = keep(self._first_arrivals(validated, id_bytes, key))
+            accepted, duplicates = self._count_outcomes(arrivals)
+            require_conserved("Messages", read, *accepted.values(), duplicates, malformed)
+            writes = [
+                (self.events, self._as_events(arrivals, run_time), sum(accepted.values())),
+                (self.dead_letters, dead_letters_of(validated, run_time), malformed),
+                (self.metrics, self._metrics_of(days, accepted), len(days)),
+            ]
+            stages = [partial(log.stage, rows, key, today, n) for log, rows, n in writes]
+            appends = in_parallel(self.lake.spark, stages)
         commit_appends(appends)
         for append in appends:
             if append.log.batches_since_compaction() >= COMPACT_EVERY:
@@ -165,16 +176,24 @@ class Consumer:
         """What became of the messages of each `publish_day`, over all runs so far."""
         return self.metrics.read_if_any().groupBy("publish_day").agg(*totals(COUNTERS))
 
-    def _validate(self, messages: DataFrame) -> DataFrame:
-        """Validated messages, without the payloads that their fields say everything about."""
-        needed = F.col("motivo").isNotNull() | F.col("has_extra_keys")
-        validated = validate(messages, self.contract)
-        return validated.withColumn("payload", F.when(needed, F.col("payload")))
+    def _validate(
+        self, messages: DataFrame, keep: Keep, last_published: datetime
+    ) -> tuple[DataFrame, list[Row]]:
+        """The validated messages and their tally. Most batches need no exact reading."""
+        validated = keep(_without_plain_payloads(validate_quickly(messages, self.contract)))
+        days = self._tally(validated, last_published).collect()
+        if not any(day[DEFERRED] for day in days):
+            return validated, days
+        exact = keep(_without_plain_payloads(validate_deferred(validated, self.contract)))
+        quick = validated.where(F.col(DEFERRED).isNull())
+        settled = quick.unionByName(exact, allowMissingColumns=True)
+        return settled, self._tally(settled, last_published).collect()
 
     def _tally(self, validated: DataFrame, last_published: datetime) -> DataFrame:
         return validated.groupBy(day_of("publish_time").alias("publish_day")).agg(
             F.count("*").alias("read"),
             F.count("motivo").alias("malformed"),
+            F.count(DEFERRED).alias(DEFERRED),
             total(F.octet_length(self.contract.identity) + BYTES_PER_HASH_ENTRY).alias("id_bytes"),
             F.count_if(F.col("publish_time") < utc_literal(last_published)).alias("out_of_order"),
             F.max("publish_time").alias("last"),
@@ -220,6 +239,23 @@ class Consumer:
         return small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
 
 
+@contextmanager
+def _keeping(messages: DataFrame) -> Iterator[Keep]:
+    """How to keep what is derived from this batch, for as long as the batch is worked on."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() > MAX_CACHED_PARTITIONS_PER_CORE * cores:
+        yield stored
+    else:
+        with ExitStack() as caches:
+            yield lambda rows: caches.enter_context(briefly_cached(rows))
+
+
+def _without_plain_payloads(validated: DataFrame) -> DataFrame:
+    """Blank the payloads that their fields say everything about."""
+    needed = F.col("motivo").isNotNull() | F.col("has_extra_keys")
+    return validated.withColumn("payload", F.when(needed, F.col("payload")))
+
+
 def first_arrivals(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
     """Deduplicate an archive in one batch run: the first valid message of each event.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -31,6 +31,7 @@ MESSAGE_SCHEMA = (
     "message_id bigint, publish_time timestamp_ntz, ordering_key string, payload binary"
 )
 ARRIVAL_ORDER = ("publish_time", "message_id")
+DEFERRED = "deferred"
 
 # Values of `motivo` for a payload that fails before any single field is looked at.
 NOT_JSON = "JSON invalido"
@@ -126,11 +127,33 @@ def validate(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> D
     """
     doubtful = _in_doubt(contract)
     quick = _quick_reading(messages.where(~doubtful), contract)
-    exact = _exact_reading(messages.where(doubtful).hint("rebalance"), contract)
+    exact = _exact_reading(messages.where(doubtful), contract)
+    return _verdicts(quick.unionByName(exact), messages.columns, contract)
+
+
+def validate_quickly(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
+    """`validate` in a single pass over `messages`, for callers that keep the result.
+
+    A payload that needs the exact reading is moved to the column `deferred`. Its row has no true
+    verdict until it has been through `validate_deferred`.
+    """
+    split = with_columns_once(messages, {DEFERRED: F.when(_in_doubt(contract), F.col("payload"))})
+    split = split.withColumn("payload", F.when(F.col(DEFERRED).isNull(), F.col("payload")))
+    return _verdicts(_quick_reading(split, contract), split.columns, contract)
+
+
+def validate_deferred(judged: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
+    """The rows that `validate_quickly` deferred, as `validate` gives them."""
+    columns = judged.columns[: judged.columns.index(DEFERRED)]
+    waiting = judged.where(F.col(DEFERRED).isNotNull()).withColumn("payload", F.col(DEFERRED))
+    return _verdicts(_exact_reading(waiting.select(*columns), contract), columns, contract)
+
+
+def _verdicts(readings: DataFrame, kept: Sequence[str], contract: EventContract) -> DataFrame:
+    """The columns `kept`, the contract's fields, and what is wrong with them."""
     motivo, version = F.col("motivo"), contract.of_kind(Kind.VERSION)[0]
-    judged = quick.unionByName(exact).withColumn("motivo", _fault(contract))
-    return judged.select(
-        *messages.columns,
+    return readings.withColumn("motivo", _fault(contract)).select(
+        *kept,
         *contract.names,
         motivo,
         F.when(motivo == MISSING_KEYS, F.col("_absent")).alias("missing_keys"),
@@ -198,7 +221,7 @@ def _exact_reading(messages: DataFrame, contract: EventContract) -> DataFrame:
     members = {name: F.col("_exact.members")[place] for place, name in enumerate(contract.names)}
     absent = [F.when(members[name].isNull(), name) for name in sorted(contract.names)]
     values = {f.name: _exact_value(f, members[f.name], contract.version) for f in contract.fields}
-    return with_columns_once(messages, {"_exact": reading}).select(
+    return with_columns_once(messages.hint("rebalance"), {"_exact": reading}).select(
         *messages.columns,
         *[value.alias(name) for name, value in values.items()],
         F.col("_exact.is_value").alias("_is_value"),

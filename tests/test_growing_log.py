@@ -15,7 +15,7 @@ from primerlake.jobs.full_run import ingest_stream
 from primerlake.jobs.reporting import StageFailed
 from primerlake.plans.curated import Curated
 from primerlake.queries import streams
-from primerlake.session import session_settings
+from primerlake.session import session_settings, small_frame, stored
 from primerlake.sources.catalog import register_views
 from primerlake.sources.files import Files
 from primerlake.sources.inventory import storage_report
@@ -55,18 +55,49 @@ def test_a_write_that_loses_rows_fails_the_stage_and_commits_nothing(lake, tmp_p
         write(log, rows.where(~loses), *placing)
 
     send(tmp_path / "inbox", MIXED)
-    messages, stored = folder_stream(lake.spark, tmp_path / "inbox"), Consumer(lake)
+    messages, kept = folder_stream(lake.spark, tmp_path / "inbox"), Consumer(lake)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StageFailed, match=table) as failure:
         patch.setattr(BatchLog, "_write", lossy)
         ingest_stream(lake, messages)
     assert (failure.value.report.status, failure.value.report.reconciled) == ("FALHA", False)
-    assert not any(log.exists() for log in (stored.events, stored.dead_letters, stored.metrics))
+    assert not any(log.exists() for log in (kept.events, kept.dead_letters, kept.metrics))
 
     report = ingest_stream(lake, messages)
     assert report.reconciled and report.figures["duplicados"] == 1
     assert [append.written_rows for append in report.appends] == [2, 4, 1]
 
 
+@pytest.mark.parametrize("per_core, tables", [(8, 0), (0, 3)], ids=["cached", "written"])
+def test_a_batch_is_read_once_and_both_readings_share_its_ids(
+    spark, lake, monkeypatch, per_core, tables
+):
+    respelled = event("a", rede="?", proficiencia=1).replace(b'"?"', b"3.10")
+    payloads = [
+        respelled,
+        event("a", proficiencia=2),
+        event("b", rede="2", proficiencia=3),
+        event("b", rede=[2], proficiencia=4),
+        event("c", schema_version=[1]),
+        None,
+    ]
+    reads, written = spark.sparkContext.accumulator(0), []
+    rows = [(number, SENT, None, payload) for number, payload in enumerate(payloads)]
+    messages = small_frame(spark, rows, MESSAGE_SCHEMA).mapInArrow(
+        lambda batches: (reads.add(len(batch)) or batch for batch in batches), MESSAGE_SCHEMA
+    )
+    monkeypatch.setattr(consumer, "MAX_CACHED_PARTITIONS_PER_CORE", per_core)
+    monkeypatch.setattr(consumer, "stored", lambda rows: written.append(rows) or stored(rows))
+
+    taker = Consumer(lake)
+    report = taker.consume_batch(messages, "only", RUN_TIME)
+    assert (reads.value, len(written)) == (len(payloads), tables)
+    assert (report.validos, report.duplicados, report.malformados) == (2, 2, 2)
+    events = taker.events.read().select("id_evento", "rede", "proficiencia")
+    assert_rows(events, [("a", "3.10", 1.0), ("b", "2", 3.0)])
+    reasons = taker.dead_letters.read().select("message_id", "motivo")
+    assert_rows(reasons, [(4, "schema_version desconhecida"), (5, "JSON invalido")])
+
+
 def test_batches_that_go_back_in_time_are_reported(lake, tmp_path):
     for delay in (5, 0):
         message = (delay, SENT + timedelta(hours=delay), None, event())
