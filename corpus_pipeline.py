@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from primerlake import build_session
 from primerlake.llm import queries
 from primerlake.llm.decontamination import drop_contaminated
-from primerlake.llm.documents import stored
 from primerlake.llm.lines import drop_repeated_lines
 from primerlake.llm.simhash import drop_near_duplicates
 from primerlake.llm.toxicity import drop_toxic
+from primerlake.session import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from primerlake.llm.batches import map_slices
 from primerlake.llm.bloom import broadcast_filter, may_hold, places, words_for
-from primerlake.llm.documents import ROW, ROW_SCHEMA, stored, texts_of, without_rows
+from primerlake.llm.documents import ROW, ROW_SCHEMA, texts_of, without_rows
 from primerlake.llm.hashing import SpanHasher
 from primerlake.llm.words import Words, split_words
 from primerlake.operators.joins import look_up
+from primerlake.session import stored
 
 WORD, NUMBER, NAME, UNIT = range(4)
 

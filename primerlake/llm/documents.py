@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.operators.copies import bloom_filter
-from primerlake.session import scratch_path
+from primerlake.session import stored
 
 ROW = ("doc_id", "row_key")
 ROW_SCHEMA = "doc_id long, row_key long"
@@ -40,14 +40,6 @@ def texts_of(docs: DataFrame, kind: str = "string") -> DataFrame:
     return docs.select(id_of(), _row_key(docs).alias("row_key"), text_of().cast(kind).alias("text"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` once to the shared folder, where they outlive any executor, and read them."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> tuple[DataFrame, Column]:
     """Join `notes`, at most one per `ROW`, to `docs`: a "left" or an "inner" join.
 

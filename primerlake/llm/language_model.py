@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.llm.batches import map_slices
-from primerlake.llm.documents import id_of, stored, text_of
+from primerlake.llm.documents import id_of, text_of
 from primerlake.llm.hmm import HiddenMarkovModel
 from primerlake.llm.skew import salted_join
+from primerlake.session import stored
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""

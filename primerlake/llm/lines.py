@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest
 from primerlake.llm import bloom
 from primerlake.llm.batches import map_rows, map_slices
 from primerlake.llm.bloom import may_hold, places
-from primerlake.llm.documents import ROW, ROW_SCHEMA, id_of, stored, text_of, texts_of, with_notes
+from primerlake.llm.documents import ROW, ROW_SCHEMA, id_of, text_of, texts_of, with_notes
 from primerlake.llm.skew import salted_join
+from primerlake.session import stored
 
 KEEPERS = {"first": F.min, "last": F.max}
 SUSPECT_SCHEMA = f"{ROW_SCHEMA}, key binary, lines array<int>"

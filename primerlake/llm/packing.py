@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from primerlake.llm.batches import map_rows
 from primerlake.llm.bin_completion import pack
-from primerlake.llm.documents import id_of, stored, text_of
+from primerlake.llm.documents import id_of, text_of
 from primerlake.llm.token_ids import shared_encoder
+from primerlake.session import stored
 
 MIN_STEPS = 10_000
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from primerlake.llm.batches import map_texts
-from primerlake.llm.documents import stored, text_of
+from primerlake.llm.documents import text_of
 from primerlake.llm.labelled import labelled_examples
 from primerlake.llm.words import code_points
+from primerlake.session import stored
 
 BUCKET_BITS = 17
 MIN_GRAM, MAX_GRAM = 3, 4

@@ -17,9 +17,10 @@ from xxhash import xxh64_intdigest
 
 from primerlake.llm.batches import map_rows, map_slices
 from primerlake.llm.components import smallest_reachable
-from primerlake.llm.documents import ROW, ROW_SCHEMA, stored, texts_of, with_notes, without_rows
+from primerlake.llm.documents import ROW, ROW_SCHEMA, texts_of, with_notes, without_rows
 from primerlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from primerlake.llm.skew import salted_join, shuffle_tasks
+from primerlake.session import stored
 
 HASH_SEED = 42
 VOTES_AT_ONCE = 1 << 16

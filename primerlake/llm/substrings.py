@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from primerlake.llm.batches import map_rows
-from primerlake.llm.documents import ROW, ROW_SCHEMA, id_of, stored, text_of, texts_of, with_notes
+from primerlake.llm.documents import ROW, ROW_SCHEMA, id_of, text_of, texts_of, with_notes
 from primerlake.llm.hashing import SpanHasher, sliding_min
 from primerlake.llm.skew import salted_join, with_group_min
+from primerlake.session import stored
 
 MAX_SEEDS_TO_EXTEND = 32
 POSITION_MASK = np.uint64(0xFFFFFFFF)

@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primerlake.llm.batches import map_slices, map_texts
-from primerlake.llm.documents import id_of, stored, text_of
+from primerlake.llm.documents import id_of, text_of
 from primerlake.llm.hashing import SpanHasher
 from primerlake.llm.labelled import labelled_examples
 from primerlake.llm.levenshtein import LexiconTrie
 from primerlake.llm.lexicon import FEATURES, LOOK_ALIKES, Lexicon
 from primerlake.llm.words import split_words
+from primerlake.session import stored
 
 # Common English insults and profanity. They count until the labels speak against them.
 SEED_TERMS = (

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from primerlake.llm.documents import stored
 from primerlake.llm.queries import read_table
+from primerlake.session import stored
 from tests.llm.corpora import in_order, odd_rows, prose
 from tests.support import write_parquet
 
