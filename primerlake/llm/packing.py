@@ -1,7 +1,7 @@
 """Packing of tokenised documents into as few training sequences as can be found.
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into shards of a
-bounded size, each a fair sample of all lengths, and every shard is packed in its own task. Shards
+bounded size, each a fair sample of all lengths, and every shard is packed on its own. Shards
 of tens of thousands of pieces need about 0.04% more sequences than packing everything at once.
 """
 
@@ -24,6 +24,8 @@ from primerlake.llm.token_ids import shared_encoder
 from primerlake.session import stored
 
 MIN_STEPS = 10_000
+# Spark cannot keep track of millions of partitions, so beyond this a task packs shards in turn.
+MAX_TASKS = 50_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -81,8 +83,8 @@ def pack_pieces(
         "*", "piece.length", F.pmod(F.hash("serial"), F.lit(shards)).alias("shard")
     )
     schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(placed, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    by_shard = dealt.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
+    return by_shard.applyInArrow(placed, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -97,6 +97,15 @@ def test_documents_come_back_whole_from_their_sequences(spark):
     assert len(sequences) <= 1.02 * math.ceil(sum(filled.values()) / 64)
 
 
+def test_shards_that_share_a_task_are_packed_the_same(spark, monkeypatch):
+    pieces = spark.range(0, 300, 1, 3).selectExpr("id", "1 + id * 37 % 64 AS length")
+    apart = pack_pieces(pieces, 64, shard_pieces=50).collect()
+    monkeypatch.setattr("primerlake.llm.packing.MAX_TASKS", 2)
+    together = pack_pieces(pieces, 64, shard_pieces=50)
+    assert together.rdd.getNumPartitions() == 2
+    assert in_order(together.collect()) == in_order(apart)
+
+
 def test_no_documents_and_pieces_that_cannot_fit(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(), 8, 2), 8).collect() == []
     with pytest.raises(Exception, match="length from 1 to 8"):
