@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -31,7 +30,7 @@ from primerlake.functions.times import as_utc, day_of, utc_literal
 from primerlake.operators.checks import require_conserved
 from primerlake.operators.copies import BYTES_PER_HASH_ENTRY, keep_first
 from primerlake.operators.reshape import spread
-from primerlake.session import briefly_cached, in_parallel, small_frame, stored
+from primerlake.session import in_parallel, small_frame
 from primerlake.sources.lake import Lake
 from primerlake.sources.layout import CONTROL
 from primerlake.sources.logs import Append, commit_appends
@@ -41,13 +40,13 @@ from primerlake.streaming.contract import (
     STUDENT_RESULT,
     EventContract,
     Kind,
+    settle,
     validate,
-    validate_deferred,
     validate_quickly,
 )
 from primerlake.streaming.dead_letters import dead_letter_log, dead_letters_of
 from primerlake.streaming.event_log import PAYLOAD, PUBLISHED_AT, event_log
-from primerlake.streaming.runner import drain
+from primerlake.streaming.runner import Keep, drain, keeping
 from primerlake.streaming.runs import OpenRuns
 from primerlake.streaming.seen_ids import SeenIds
 
@@ -58,10 +57,6 @@ COUNTERS = ("lidos", "validos", "duplicados", "malformados")
 METRICS_SCHEMA = "publish_day date, " + ", ".join(f"{name} bigint" for name in COUNTERS)
 
 COMPACT_EVERY = 64
-# Spark cuts files into more partitions than cores only once each has the full partition size.
-MAX_CACHED_PARTITIONS_PER_CORE = 2
-
-Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -142,7 +137,7 @@ class Consumer:
         """Take one batch and add it to `report`. The same `key` again completes what is left."""
         report, today = report or ConsumerReport(), run_time.date()
         self._runs.open(self.source, run_time)
-        with _keeping(messages) as keep:
+        with keeping(messages) as keep:
             validated, days = self._validate(spread(messages), keep, report.last_published)
             read, malformed, id_bytes = (
                 sum(day[name] for day in days) for name in ("read", "malformed", "id_bytes")
@@ -180,13 +175,15 @@ class Consumer:
         self, messages: DataFrame, keep: Keep, last_published: datetime
     ) -> tuple[DataFrame, list[Row]]:
         """The validated messages and their tally. Most batches need no exact reading."""
-        validated = keep(_without_plain_payloads(validate_quickly(messages, self.contract)))
+
+        def keep_slim(judged: DataFrame) -> DataFrame:
+            return keep(_without_plain_payloads(judged))
+
+        validated = keep_slim(validate_quickly(messages, self.contract))
         days = self._tally(validated, last_published).collect()
         if not any(day[DEFERRED] for day in days):
             return validated, days
-        exact = keep(_without_plain_payloads(validate_deferred(validated, self.contract)))
-        quick = validated.where(F.col(DEFERRED).isNull())
-        settled = quick.unionByName(exact, allowMissingColumns=True)
+        settled = settle(validated, self.contract, keep_slim)
         return settled, self._tally(settled, last_published).collect()
 
     def _tally(self, validated: DataFrame, last_published: datetime) -> DataFrame:
@@ -239,17 +236,6 @@ class Consumer:
         return small_frame(self.lake.spark, rows, METRICS_SCHEMA).coalesce(1)
 
 
-@contextmanager
-def _keeping(messages: DataFrame) -> Iterator[Keep]:
-    """How to keep what is derived from this batch, for as long as the batch is worked on."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() > MAX_CACHED_PARTITIONS_PER_CORE * cores:
-        yield stored
-    else:
-        with ExitStack() as caches:
-            yield lambda rows: caches.enter_context(briefly_cached(rows))
-
-
 def _without_plain_payloads(validated: DataFrame) -> DataFrame:
     """Blank the payloads that their fields say everything about."""
     needed = F.col("motivo").isNotNull() | F.col("has_extra_keys")

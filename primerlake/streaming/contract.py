@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -134,19 +134,22 @@ def validate(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> D
 def validate_quickly(messages: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
     """`validate` in a single pass over `messages`, for callers that keep the result.
 
-    A payload that needs the exact reading is moved to the column `deferred`. Its row has no true
-    verdict until it has been through `validate_deferred`.
+    A payload that needs the exact reading is moved to the column `deferred`. Its row counts as
+    malformed until it has been through `settle`.
     """
     split = with_columns_once(messages, {DEFERRED: F.when(_in_doubt(contract), F.col("payload"))})
     split = split.withColumn("payload", F.when(F.col(DEFERRED).isNull(), F.col("payload")))
     return _verdicts(_quick_reading(split, contract), split.columns, contract)
 
 
-def validate_deferred(judged: DataFrame, contract: EventContract = STUDENT_RESULT) -> DataFrame:
-    """The rows that `validate_quickly` deferred, as `validate` gives them."""
-    columns = judged.columns[: judged.columns.index(DEFERRED)]
-    waiting = judged.where(F.col(DEFERRED).isNotNull()).withColumn("payload", F.col(DEFERRED))
-    return _verdicts(_exact_reading(waiting.select(*columns), contract), columns, contract)
+def settle(
+    judged: DataFrame, contract: EventContract, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give the deferred rows of `judged` their verdicts; `keep` saves reading them again."""
+    columns, is_deferred = judged.columns[: judged.columns.index(DEFERRED)], F.isnotnull(DEFERRED)
+    waiting = judged.where(is_deferred).withColumn("payload", F.col(DEFERRED)).select(*columns)
+    exact = keep(_verdicts(_exact_reading(waiting, contract), columns, contract))
+    return judged.where(~is_deferred).unionByName(exact, allowMissingColumns=True)
 
 
 def _verdicts(readings: DataFrame, kept: Sequence[str], contract: EventContract) -> DataFrame:

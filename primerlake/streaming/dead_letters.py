@@ -17,12 +17,15 @@ from primerlake.sources.layout import CONTROL, QUARANTINE
 from primerlake.sources.logs import BatchLog
 from primerlake.streaming.contract import (
     ARRIVAL_ORDER,
+    DEFERRED,
     MESSAGE_SCHEMA,
     STUDENT_RESULT,
     EventContract,
+    settle,
     validate,
+    validate_quickly,
 )
-from primerlake.streaming.runner import drain
+from primerlake.streaming.runner import drain, keeping
 
 PREVIEW_LENGTH = 70
 NO_REASON = "(sem motivo)"
@@ -59,8 +62,11 @@ def divert_malformed(
     log, run_time = dead_letter_log(lake), as_utc(run_time)
 
     def divert(batch: DataFrame, key: str) -> None:
-        letters = dead_letters_of(validate(spread(batch), contract), run_time)
-        log.append(letters, key, run_time.date())
+        with keeping(batch) as keep:
+            suspects = keep(validate_quickly(spread(batch), contract).where("motivo IS NOT NULL"))
+            if suspects.agg(F.count(DEFERRED)).first()[0]:
+                suspects = settle(suspects, contract, keep)
+            log.append(dead_letters_of(suspects, run_time), key, run_time.date())
 
     drain(messages, lake.checkpoint(log.name), divert)
     return log

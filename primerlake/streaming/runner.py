@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from primerlake.session import session_settings
+from primerlake.session import briefly_cached, session_settings, stored
+
+# Spark cuts files into more partitions than cores only once each has the full partition size.
+MAX_CACHED_PARTITIONS_PER_CORE = 2
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _starting = Lock()
 
@@ -59,3 +65,14 @@ def drain(
         raise
     finally:
         query.stop()
+
+
+@contextmanager
+def keeping(batch: DataFrame) -> Iterator[Keep]:
+    """How to keep what is derived from this batch, for as long as the batch is worked on."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() > MAX_CACHED_PARTITIONS_PER_CORE * cores:
+        yield stored
+    else:
+        with ExitStack() as caches:
+            yield lambda rows: caches.enter_context(briefly_cached(rows))

@@ -21,9 +21,10 @@ from primerlake.sources.files import Files
 from primerlake.sources.inventory import storage_report
 from primerlake.sources.logs import BatchLog
 from primerlake.sources.tables import Source, parquet_manifest
-from primerlake.streaming import consumer, seen_ids
+from primerlake.streaming import consumer, runner, seen_ids
 from primerlake.streaming.consumer import Consumer
 from primerlake.streaming.contract import MESSAGE_SCHEMA
+from primerlake.streaming.dead_letters import divert_malformed
 from primerlake.streaming.event_log import compact_events, event_log, import_events
 from primerlake.streaming.inbox import folder_stream
 from tests.awkward_tables import SCHEMAS, E
@@ -85,8 +86,8 @@ def test_a_batch_is_read_once_and_both_readings_share_its_ids(
     messages = small_frame(spark, rows, MESSAGE_SCHEMA).mapInArrow(
         lambda batches: (reads.add(len(batch)) or batch for batch in batches), MESSAGE_SCHEMA
     )
-    monkeypatch.setattr(consumer, "MAX_CACHED_PARTITIONS_PER_CORE", per_core)
-    monkeypatch.setattr(consumer, "stored", lambda rows: written.append(rows) or stored(rows))
+    monkeypatch.setattr(runner, "MAX_CACHED_PARTITIONS_PER_CORE", per_core)
+    monkeypatch.setattr(runner, "stored", lambda rows: written.append(rows) or stored(rows))
 
     taker = Consumer(lake)
     report = taker.consume_batch(messages, "only", RUN_TIME)
@@ -98,6 +99,14 @@ def test_a_batch_is_read_once_and_both_readings_share_its_ids(
     assert_rows(reasons, [(4, "schema_version desconhecida"), (5, "JSON invalido")])
 
 
+def test_a_deferred_payload_is_diverted_only_if_it_is_malformed(spark, lake, tmp_path):
+    bad_version = event("b", schema_version=[1])
+    send(tmp_path / "inbox", [event("a", rede=[2]), bad_version, event("c"), b"{"])
+    letters = divert_malformed(lake, folder_stream(spark, tmp_path / "inbox")).read()
+    expected = [(bad_version, "schema_version desconhecida"), (b"{", "JSON invalido")]
+    assert_rows(letters.select("payload", "motivo"), expected)
+
+
 def test_batches_that_go_back_in_time_are_reported(lake, tmp_path):
     for delay in (5, 0):
         message = (delay, SENT + timedelta(hours=delay), None, event())
