@@ -15,13 +15,17 @@ from primerlake.jobs.gold import build_gold
 from primerlake.jobs.replay import bronze_as_of, replay_history
 from primerlake.jobs.reporting import StageFailed
 from primerlake.jobs.silver import PARTS, build_silver, inputs_of
+from primerlake.plans.curated import Curated, Curation
 from primerlake.queries.inputs import read_tables
+from primerlake.session import session_settings
 from primerlake.sources.snapshots import SnapshotTable
 from primerlake.streaming.event_log import event_log, import_events
 from tests.awkward_tables import SCHEMAS
 from tests.support import NEXT_RUN, RUN_TIME, assert_rows
+from tests.test_plans import plan_of, scans_of
 
 EVENTS = "eventos_resultado_aluno"
+SCREENING = ["students", "quarantine"]
 DAYS = [date(2025, 10, day) for day in (1, 7, 8)]
 
 
@@ -102,3 +106,71 @@ def test_a_carried_table_that_has_lost_rows_is_not_shown(lake, raw):
     with pytest.raises(StageFailed, match="18 rows went in but 1 came out"):
         build_silver(lake, NEXT_RUN, parts=["students"], raw=raw, carried={"students": receipt})
     assert receipt.table.days() == [receipt.day]
+
+
+def test_silver_needs_no_count_of_its_input_and_reads_each_codebook_once(lake, raw, monkeypatch):
+    frame, actions = type(raw["alunos"]), []
+
+    def recording(action):
+        def run(rows, *arguments):
+            actions.append(" ".join(rows.inputFiles()))
+            return action(rows, *arguments)
+
+        return run
+
+    for name in ("count", "take"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    build_silver(lake, RUN_TIME, raw=raw)
+    assert sum("/alunos.parquet" in files for files in actions) == 0
+    assert sum("/dicionario.parquet" in files for files in actions) == 2
+
+
+def test_students_are_sorted_while_narrow_and_stored_in_year_order(spark, lake, raw):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = plan_of(PARTS["students"][0](lake, Curated(raw)).rows)
+    (scan,) = scans_of(plan, "alunos")
+    assert "id_escola" not in scan and "Exchange" not in plan
+    assert "rede_nome" not in plan[plan.index("Sort [ano") :]
+    build_silver(lake, RUN_TIME, parts=["students"], raw=raw)
+    years = [row.ano for row in lake.silver("alunos").read().collect()]
+    assert years == sorted(years) and len(set(years)) > 1
+
+
+@pytest.mark.parametrize("labels", ["inline", "joined"])
+@pytest.mark.parametrize(
+    "change, curation, approved, quarantined",
+    [
+        (lambda rows: rows.union(rows), None, 36, 14),
+        (lambda rows: rows.withColumn("ano", F.lit(None).cast("bigint")), None, 18, 7),
+        (lambda rows: rows.limit(0), None, 0, 0),
+        (lambda rows: rows, Curation(rules={"everyone": "true"}), 0, 25),
+    ],
+    ids=["repeated", "null years", "empty", "all rejected"],
+)
+def test_odd_students_still_add_up(
+    spark, lake, raw, monkeypatch, labels, change, curation, approved, quarantined
+):
+    tables = {"alunos": change(raw["alunos"]), "dicionario": raw["dicionario"]}
+    if labels == "joined":
+        monkeypatch.setattr("primerlake.operators.copies.MAX_BROADCAST_BYTES", -1)
+        unused = spark.range(100, 200).selectExpr(
+            "'alunos' AS id_tabela", "'rede' AS nome_coluna", "string(id) AS chave"
+        )
+        tables["dicionario"] = raw["dicionario"].unionByName(unused, allowMissingColumns=True)
+    report = build_silver(lake, RUN_TIME, curation, SCREENING, tables)
+    assert [receipt.written_rows for receipt in report.receipts] == [approved, quarantined]
+
+
+@pytest.mark.parametrize("rows, files, jobs", [(0, 1, 2), (9, 1, 2), (9, 3, 3)])
+def test_reading_back_takes_one_count_and_shuffles_only_between_files(
+    spark, lake, rows, files, jobs
+):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", lake.root)
+    try:
+        receipt = lake.silver("numbers").write(spark.range(0, rows, 1, files), RUN_TIME.date())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert (receipt.written_rows, receipt.written_columns) == (rows, 1)
+    assert len(context.statusTracker().getJobIdsForGroup(lake.root)) == jobs
