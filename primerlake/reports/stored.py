@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from primerlake.domain import (
@@ -114,17 +114,22 @@ def daily_overview(lake: Lake, tolerance: float = RATE_TOLERANCE) -> DataFrame:
         furthest["id_municipio"].alias("furthest_id"),
         furthest["distancia_meta"].alias("furthest_gap"),
     )
-    measures = municipal_measures(students, PROCESSING_DAY)
-    points = official_points(results, PROCESSING_DAY)
+    measures = municipal_measures(students, PROCESSING_DAY, with_rest=True)
+    # In the order of the measures' own keys, so that the join does not shuffle them again.
+    point_key = [*POINT_KEY, PROCESSING_DAY]
+    # A result that is stored twice is compared twice, but its students are counted once.
+    copy_no = F.row_number().over(Window.partitionBy(*point_key).orderBy("taxa"))
+    points = official_points(results, PROCESSING_DAY).withColumn("copy_no", copy_no)
+    students_once = F.when(F.coalesce("copy_no", F.lit(1)) == 1, F.col("alunos_total"))
     recalculated = F.col("taxa_oficial_calculada")
     counts = [
-        points.join(measures, [PROCESSING_DAY, *POINT_KEY], "left")
+        points.join(measures, point_key, "full")
         .groupBy(*keys)
         .agg(
-            F.count_if(recalculated.isNull()).alias("blind_rows"),
+            F.count_if(official & recalculated.isNull()).alias("blind_rows"),
             F.count_if(F.abs(F.col("taxa") - recalculated) <= tolerance).alias("reproduced_rows"),
+            F.sum(students_once).alias("approved_students"),
         ),
-        students.groupBy(*keys).agg(F.count("*").alias("approved_students")),
         quarantined.groupBy(*keys).agg(F.count("*").alias("quarantined_students")),
         results.groupBy(*keys).agg(F.count_if(audits.has_leaked_target()).alias("leaked_targets")),
     ]

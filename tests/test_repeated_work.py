@@ -17,6 +17,7 @@ from primerlake.jobs.reporting import StageFailed
 from primerlake.jobs.silver import PARTS, build_silver, inputs_of
 from primerlake.plans.curated import Curated, Curation
 from primerlake.queries.inputs import read_tables
+from primerlake.reports.stored import daily_overview
 from primerlake.session import session_settings
 from primerlake.sources.snapshots import SnapshotTable
 from primerlake.streaming.event_log import event_log, import_events
@@ -174,3 +175,40 @@ def test_reading_back_takes_one_count_and_shuffles_only_between_files(
     context._jsc.sc().listenerBus().waitUntilEmpty()
     assert (receipt.written_rows, receipt.written_columns) == (rows, 1)
     assert len(context.statusTracker().getJobIdsForGroup(lake.root)) == jobs
+
+
+@pytest.fixture
+def built(lake, raw) -> Lake:
+    build_silver(lake, RUN_TIME, raw=raw)
+    build_gold(lake, RUN_TIME, database="overview")
+    return lake
+
+
+def test_the_overview_scans_the_students_once(spark, built):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = plan_of(daily_overview(built))
+    assert plan.count("/silver/alunos/") == 1 and " as string)" not in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("id_municipio" in line for line in shuffles) == 2
+
+
+def test_the_overview_counts_odd_rows_on_every_day_that_their_silver_stood(built):
+    def audits():
+        names = ["blind_rows", "reproduced_rows", "approved_students", "quarantined_students"]
+        return daily_overview(built).where("ano = 2024").select("data_processamento", *names)
+
+    today, tomorrow = RUN_TIME.date(), NEXT_RUN.date()
+    students, results = built.silver("alunos"), built.silver("municipio")
+    build_gold(built, NEXT_RUN, database="overview")
+    assert_rows(audits(), [(today, 3, 1, 15, 7), (tomorrow, 3, 1, 15, 7)])
+
+    odd = rows = students.read()
+    for name in ("ano", "id_municipio", "rede_nome"):
+        odd = odd.union(rows.withColumn(name, F.lit(None)))
+    students.write(odd, tomorrow)
+    rows = results.read()
+    results.write(rows.union(rows).union(rows.withColumn("id_municipio", F.lit(None))), tomorrow)
+    assert_rows(audits(), [(today, 3, 1, 15, 7), (tomorrow, 2 * 3 + 5, 2, 3 * 15, 7)])
+
+    students.write(odd.limit(0), tomorrow)
+    assert_rows(audits(), [(today, 3, 1, 15, 7), (tomorrow, 3 * 5, 0, 0, 7)])
